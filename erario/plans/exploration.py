@@ -52,14 +52,14 @@ def encoding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Files are read once, as Latin-1. That keeps every byte, so each field can be decoded again.
     """
     value = ["ledger", "column_name", "latin1_text"]
-    content = text.latin1_bytes(F.col("latin1_text"))
+    as_utf8 = text.read_as_utf8(text.latin1_bytes(F.col("latin1_text")))
     return (
         export_records(Books(spark, data_dir).export_files())
         .select("ledger", "file_id", text.each_field(RECORD_FIELDS).alias("column_name", "latin1_text"))
-        .where(~F.is_valid_utf8(content.cast("string")))
+        .where(as_utf8.contains(text.REPLACEMENT_CHARACTER))
         .groupBy(*value)
         .agg(F.count("*").alias("occurrences"), F.count_distinct("file_id").alias("file_count"))
-        .select(*value, text.read_as_utf8(content).alias("damaged_text"), "occurrences", "file_count")
+        .select(*value, as_utf8.alias("damaged_text"), "occurrences", "file_count")
     )
 
 

@@ -1,9 +1,9 @@
 """The stored record of a run, from which a run that was stopped can be resumed."""
 
 import logging
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from time import sleep, time
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -45,7 +45,7 @@ class RunJournal:
         """Note that an execution starts, and return its number."""
         executions = self._folder / "executions"
         execution = len(executions.names()) + 1
-        (executions / f"{execution:04d}.json").create_json({"started_at": time.time()})
+        (executions / f"{execution:04d}.json").create_json({"started_at": time()})
         return execution
 
     def end_execution(self, execution: int, unfinished: list[str]) -> None:
@@ -73,7 +73,7 @@ class RunJournal:
         """Attempt a task until it succeeds or has no retries left. Say whether it succeeded."""
         for attempt in range(1, policy.retries + 2):
             if attempt > 1:
-                time.sleep(policy.delay_seconds)
+                sleep(policy.delay_seconds)
             try:
                 action()
                 error = None

@@ -14,7 +14,8 @@ from erario.operators.consolidation import consolidate
 from erario.plans.books import Books
 from erario.session import run_together
 from erario.sources import zones
-from erario.sources.tables import SCHEMAS, both_ledgers
+from erario.sources.csv_files import read_ledger_lines
+from erario.sources.tables import SCHEMAS, both_ledgers, plain_file_id
 from erario.sources.warehouse import Table, Warehouse
 
 # The load time of a run that is given none. It is fixed so that such runs can be repeated exactly.
@@ -119,6 +120,30 @@ def build_raw_revenues(
     return write_raw(Warehouse(spark, output_root), REVENUES, files, run_time)
 
 
+def build_zones_from_large_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_root: str | None = None,
+    rate: Decimal = FIXED_RATE,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Build the raw, trusted and refined tables from CSV files that are too large to land.
+
+    The files lie in the folders ``expenses`` and ``revenues``, and are read in parallel blocks.
+    """
+    warehouse = Warehouse(spark, output_root)
+
+    def build(ledger: Ledger) -> DataFrame:
+        lines = read_ledger_lines(spark, f"{data_dir}/{ledger.name}", ledger)
+        identified = lines.withColumn("file_id", plain_file_id("file_path"))
+        raw = warehouse.replace(zones.raw(ledger), cleaning.stamp_load_time(identified, run_time))
+        return write_trusted(warehouse, ledger, raw, rate)
+
+    trusted = run_together(spark, *[partial(build, ledger) for ledger in LEDGERS])
+    return write_consolidated(warehouse, *trusted)
+
+
 def build_fx_rates(
     spark: SparkSession, data_dir: str, *, output_root: str | None = None
 ) -> DataFrame:

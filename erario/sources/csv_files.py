@@ -8,7 +8,7 @@ up splitting.
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erario.functions.text import LATIN1
@@ -21,9 +21,8 @@ def scan_csv(
 ) -> DataFrame:
     """All columns of headed CSV files as text, with each record's ``file_path`` and ``position``.
 
-    Positions sort a file's records in their order, and are the same whenever a block is read
-    again. With the encoding ``UTF-8``, undecodable bytes become U+FFFD. A file whose header
-    differs from the others' fails the scan.
+    Positions sort a file's records in their order. With the encoding ``UTF-8``, undecodable bytes
+    become U+FFFD. A file whose header differs from the others' fails the scan.
     """
     records = spark.read.csv(
         path, header=True, encoding=encoding, escape='"', enforceSchema=False, multiLine=multi_line
@@ -40,18 +39,38 @@ def drop_unnamed_columns(records: DataFrame) -> DataFrame:
     return records.drop(*[name for name in records.columns if re.fullmatch(r"_c\d+", name)])
 
 
-def drop_last_records(records: DataFrame) -> DataFrame:
-    """Drop each file's last record, whatever it holds.
+def number_records(records: DataFrame) -> DataFrame:
+    """Replace each record's ``position`` by its ``line_no`` in its file, from 1, and ``is_last``.
 
-    Positions are stored with the records first, so both uses of them are sure to agree.
+    Only the blocks are counted and ordered, so a file is never sorted or gathered in one task.
+    Positions depend on how a scan is split, so the records are stored with them first.
     """
-    records = materialize(records)
-    last = materialize(records.groupBy("file_path").agg(F.max("position").alias("position")))
-    return records.join(last, ["file_path", "position"], "left_anti").select(*records.columns)
+    records = materialize(records.select("*", "position.*").drop("position"))
+    file, size = Window.partitionBy("file_path"), F.col("size")
+    blocks = (
+        records.groupBy("file_path", "block")
+        .agg(F.min("row").alias("first_row"), F.count("*").alias("size"))
+        .select(
+            "file_path",
+            "block",
+            (F.sum(size).over(file.orderBy("block")) - size + 1 - F.col("first_row")).alias("shift"),
+            F.sum(size).over(file).alias("record_count"),
+        )
+    )
+    line_no = (F.col("row") + F.col("shift")).cast("int")
+    return (
+        records.join(materialize(blocks), ["file_path", "block"])
+        .withColumns({"line_no": line_no, "is_last": line_no == F.col("record_count")})
+        .drop("block", "row", "shift", "record_count")
+    )
 
 
-def read_ledger_records(spark: SparkSession, path: str, ledger: Ledger, **options) -> DataFrame:
-    """A ledger's CSV files as records with the raw zone's field names. Options are ``scan_csv``'s."""
-    records = drop_unnamed_columns(scan_csv(spark, path, **options))
-    fields = [F.col(f"`{header}`").alias(name) for header, name in zip(ledger.headers, RECORD_FIELDS)]
-    return records.select("file_path", "position", *fields)
+def read_ledger_lines(spark: SparkSession, path: str, ledger: Ledger, **options) -> DataFrame:
+    """The records of a ledger's CSV files, but for each file's last, with the raw zone's names.
+
+    The options are those of ``scan_csv``.
+    """
+    names = dict(zip(ledger.headers, RECORD_FIELDS))
+    records = drop_unnamed_columns(scan_csv(spark, path, **options)).withColumnsRenamed(names)
+    lines = number_records(records).where(~F.col("is_last"))
+    return lines.select("file_path", "line_no", *RECORD_FIELDS)

@@ -7,7 +7,7 @@ import re
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.dates import utc_day
@@ -59,6 +59,11 @@ def both_ledgers(rows_of: Callable[[Ledger], DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tagged)
 
 
+def plain_file_id(path: str) -> Column:
+    """An id for the plain file at a column of paths, from its name and that of its folder."""
+    return F.xxhash64(F.substring_index(path, "/", -2))
+
+
 def read_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered files: the ``export_files`` table or, without it, plain files.
 
@@ -70,13 +75,12 @@ def read_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     files = both_ledgers(
         lambda ledger: spark.read.format("binaryFile").load(f"{data_dir}/{ledger.name}")
     )
-    file_name = F.substring_index("path", "/", -1)
     return files.select(
-        F.xxhash64("ledger", file_name).alias("file_id"),
+        plain_file_id("path").alias("file_id"),
         "ledger",
         F.lit(0).cast("bigint").alias("unit_id"),
         F.trunc(utc_day("modificationTime"), "month").alias("fiscal_month"),
         F.col("modificationTime").alias("exported_at"),
-        file_name.alias("file_name"),
+        F.substring_index("path", "/", -1).alias("file_name"),
         F.col("content").alias("file_bytes"),
     )
