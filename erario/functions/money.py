@@ -1,4 +1,8 @@
-"""Exact money arithmetic. Amounts are decimals, and halves are rounded away from zero."""
+"""Exact money arithmetic. Halves are rounded away from zero.
+
+Stored and reported amounts are decimals. Between the scan and the first aggregation, where every
+line is touched, dollars are whole cents in a ``bigint``, which is about twice as fast.
+"""
 
 from decimal import Decimal
 
@@ -13,24 +17,75 @@ RATE = "decimal(10,4)"
 # Reais per dollar, for the analyses that convert at one constant rate.
 FIXED_RATE = Decimal("5.1945")
 
-# Unicode padding around an optional sign and digits with at most one comma. Dots may stand anywhere.
-_PADDED_AMOUNT = r"(?U)^\s*+(\.*+[+-]?+(?=[.,]*+[0-9])[0-9.]*+,?+[0-9.]*+)\s*+\z"
+_CENT = Decimal("0.01")
+_RATE_STEPS = 10_000
+
+# Unicode padding around a sign and digits with at most one comma. Dots may stand anywhere.
+_ANY_AMOUNT = r"(?U)^\s*+(\.*+[+-]?+(?=[.,]*+[0-9])[0-9.]*+,?+[0-9.]*+)\s*+\z"
+# Nearly all amounts have exactly two decimals, so that their digits are their cents.
+_USUAL_AMOUNT = r"^ *+-?+[0-9.]{1,16}+,[0-9][0-9] *+\z"
+
+
+def quotient(dividend: Column, divisor: Column | int) -> Column:
+    """The whole part of an exact division, as a ``bigint``."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
+def parse_cents(text: Column) -> Column:
+    """Read Brazilian notation, such as ``" 1.234,56 "``, as whole cents.
+
+    Anything else is null, and so is an amount of 10^16 or more.
+    """
+
+    def respell(amount: Column, comma: str) -> Column:
+        return F.replace(F.replace(amount, F.lit("."), F.lit("")), F.lit(","), F.lit(comma))
+
+    rounded = respell(F.regexp_extract(text, _ANY_AMOUNT, 1), comma=".").try_cast(DOLLARS)
+    usual = F.when(text.rlike(_USUAL_AMOUNT), respell(text, comma="").cast("bigint"))
+    return usual.when(text.rlike(_ANY_AMOUNT), (rounded * 100).cast("bigint"))
 
 
-def parse_amount(text: Column | str) -> Column:
-    """Read Brazilian notation, such as ``" 1.234,56 "``, to cents. Anything else is null."""
-    bare = F.nullif(F.regexp_extract(text, _PADDED_AMOUNT, 1), F.lit(""))
-    ungrouped = F.replace(bare, F.lit("."), F.lit(""))
-    return F.replace(ungrouped, F.lit(","), F.lit(".")).try_cast(DOLLARS)
+def to_dollars(cents: Column) -> Column:
+    """One line's cents as a decimal amount."""
+    return (cents * _CENT).cast(DOLLARS)
 
 
-def to_reais(dollars: Column, rate: Decimal | Column) -> Column:
-    """Convert one line's amount, rounded to cents."""
-    return (dollars * F.lit(rate).cast(RATE)).cast(REAIS)
+def to_reais(cents: Column, rate: Decimal | Column) -> Column:
+    """Convert one line's dollar cents, rounded to two places."""
+    return (cents * (F.lit(rate).cast(RATE) * _CENT)).cast(REAIS)
+
+
+def dollar_total(cents: Column) -> Column:
+    """Aggregate: the sum of lines' cents in dollars, null if none is known."""
+    return _total_from_parts(cents, F.lit(1), tail=cents % _RATE_STEPS)
+
+
+def converted_total(cents: Column, rate: Decimal | Column) -> Column:
+    """Aggregate: the sum of ``to_reais`` over lines, null if none is known.
+
+    A rate has four places, so only a line's last four digits can give a fraction of a cent. They
+    are converted and rounded line by line. The rest is summed first and converted once.
+    """
+    rate = F.lit(rate).cast(RATE)
+    half = F.when(cents < 0, -_RATE_STEPS // 2).otherwise(_RATE_STEPS // 2)
+    unrounded = cents % _RATE_STEPS * (rate * _RATE_STEPS).cast("bigint")
+    return _total_from_parts(cents, rate, tail=quotient(unrounded + half, _RATE_STEPS))
+
+
+def _total_from_parts(cents: Column, rate: Column, tail: Column) -> Column:
+    """The lines' whole hundreds of dollars at ``rate``, plus their ``tail`` in cents.
+
+    The hundreds are summed in two parts of seven digits, which leaves room in a ``bigint`` for
+    nearly a trillion lines of the largest readable amount.
+    """
+    hundreds, carry = quotient(cents, _RATE_STEPS), 10**7
+    high, low = F.sum(quotient(hundreds, carry)), F.sum(hundreds % carry)
+    all_hundreds = (high * Decimal(carry) + low).cast("decimal(27,0)")
+    return (all_hundreds * (rate * 100).cast("decimal(10,2)") + F.sum(tail) * _CENT).cast(TOTAL)
 
 
 def total(amount: Column | str) -> Column:
-    """Aggregate: the sum of the known amounts, null if none is known."""
+    """Aggregate: the sum of the known decimal amounts, null if none is known."""
     return F.sum(amount).cast(TOTAL)
 
 
@@ -40,7 +95,7 @@ def or_zero(amount: Column | str) -> Column:
 
 
 def total_or_zero(amount: Column | str) -> Column:
-    """Aggregate: the sum of the known amounts, zero if none is known."""
+    """Aggregate: the sum of the known decimal amounts, zero if none is known."""
     return or_zero(F.sum(amount))
 
 
@@ -62,8 +117,8 @@ def to_cents(amount: Column) -> Column:
 def exact_mean(amount_sum: Column, amount_count: Column) -> Column:
     """A sum divided by its count and rounded once to cents. Null if nothing was counted.
 
-    ``avg`` rounds to six places first, so rounding its result again can be a cent off. This
-    divides whole cents instead, after adding half of the divisor.
+    ``avg`` keeps only six places, so rounding its result again can be a cent off. This divides
+    whole cents instead, after adding half of the divisor.
     """
     cents = to_cents(amount_sum)
     count = F.when(amount_count > 0, amount_count)

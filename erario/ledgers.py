@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A report is one ledger of one unit for one month. A later export restates it whole.
-REPORT_KEY = ["ledger", "unit_id", "fiscal_month"]
+REPORT_KEY = ["unit_id", "fiscal_month", "ledger"]
 LOAD_KEY = ["ledger", "load_id"]
 LINE_KEY = ["ledger", "load_id", "line_no"]
 

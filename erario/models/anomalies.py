@@ -1,4 +1,4 @@
-"""Score how surprising each ledger line is, given what its unit, source, item and month usually show.
+"""Score how surprising each ledger line is, given its unit, source, item and month.
 
 A score is the sum of three surprises, each a negative log-probability:
 
@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from erario.functions.money import FIXED_RATE
 from erario.ledgers import LINE_KEY, LOAD_KEY
-from erario.operators.groups import join_group_facts
+from erario.operators.repeats import without_repeats
 from erario.plans.books import Books
-from erario.sources.scratch import materialize
+from erario.sources.scratch import materialize, materialize_all
 
 # A wider group's estimate counts as much as this many lines of the narrower group.
 PRIOR_LINES = 3
@@ -26,12 +26,12 @@ PRIOR_LINES = 3
 # Even where amounts never vary, a difference of this much in their logarithm is ordinary.
 MIN_SPREAD = 0.1
 
-SIGNS = ("positive", "negative", "zero", "unreadable")
+# The kinds of amount, with the share of lines that each is taken to have in a new item.
+SIGNS = {"positive": 0.97, "negative": 0.01, "zero": 0.01, "unreadable": 0.01}
+REASONS = ("size", "pairing", "sign")
 
-_ITEM = ["ledger", "item"]
-_UNIT = ["ledger", "unit_id"]
 # A cell holds the lines that are most alike: those of one unit, source and item.
-_CELL = ["ledger", "unit_id", "source_id", "item"]
+_CELL = ["unit_key", "source_key", "item_key"]
 
 
 def _leaning(own_sum: Column, own_lines: Column, prior: Column | float) -> Column:
@@ -39,30 +39,43 @@ def _leaning(own_sum: Column, own_lines: Column, prior: Column | float) -> Colum
     return (F.zeroifnull(own_sum) + PRIOR_LINES * prior) / (own_lines + PRIOR_LINES)
 
 
+def _two_places(number: Column) -> Column:
+    return F.rint(number * 100) / 100
+
+
 def _describe(lines: DataFrame) -> DataFrame:
-    """Add each line's ``sign`` and ``size``, which is its log amount with the ``season`` taken out."""
+    """Add each line's cell, its ``sign``, and its ``size``: the log amount less the ``season``.
+
+    Cells are keyed by hashes, which are much cheaper to join on than the texts.
+    """
     amount = F.col("amount")
     sign = F.when(amount > 0, 0).when(amount < 0, 1).when(amount == 0, 2).otherwise(3)
-    described = lines.withColumns(
-        {"sign": sign, "log_amount": F.log(F.abs(amount)), "month": F.month("fiscal_month")}
-    )
+    features = {
+        "unit_key": F.xxhash64("ledger", "unit_id"),
+        "source_key": F.xxhash64("source_id"),
+        "item_key": F.xxhash64("ledger", "item"),
+        "month": F.zeroifnull(F.month("fiscal_month")),
+    }
+    stored = materialize(lines.withColumns({"sign": sign, "log_amount": F.log(F.abs(amount))}))
+    described = stored.withColumns(features)
     ledger = Window.partitionBy("ledger")
     mean = F.zeroifnull(F.try_divide(F.sum("log_sum").over(ledger), F.sum("sized").over(ledger)))
-    # At most thirteen rows per ledger: the calendar months, and one for lines without a month.
     seasons = (
         described.groupBy("ledger", "month")
         .agg(F.sum("log_amount").alias("log_sum"), F.count("log_amount").alias("sized"))
         .select("ledger", "month", _leaning(F.col("log_sum"), F.col("sized"), mean).alias("season"))
     )
-    seasonal = join_group_facts(described, F.broadcast(materialize(seasons)), ["ledger", "month"])
+    seasonal = described.join(materialize(seasons), ["ledger", "month"])
     return seasonal.withColumn("size", F.col("log_amount") - F.col("season"))
 
 
-def _learn_cells(described: DataFrame) -> DataFrame:
-    """Per cell: its own sizes, and what its item, its unit and its ledger lead one to expect."""
-    lines, sized, size_sum = F.col("lines"), F.col("sized"), F.col("size_sum")
+def _learn(described: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per cell, its own sizes and what its item and unit lead one to expect; per ledger, the
+    ``spread`` of sizes within a cell.
+    """
+    sized, size_sum = F.col("sized"), F.col("size_sum")
     cells = materialize(
-        described.groupBy(*_CELL).agg(
+        described.groupBy(*_CELL, "ledger").agg(
             F.count("*").alias("lines"),
             F.count("size").alias("sized"),
             F.zeroifnull(F.sum("size")).alias("size_sum"),
@@ -70,38 +83,38 @@ def _learn_cells(described: DataFrame) -> DataFrame:
             *[F.count_if(F.col("sign") == code).alias(sign) for code, sign in enumerate(SIGNS)],
         )
     )
+
+    def summed(group: str, keys: list[str], *columns: str) -> DataFrame:
+        return cells.groupBy(*keys).agg(*[F.sum(name).alias(f"{group}_{name}") for name in columns])
+
     variance = F.try_divide(F.sum("squares"), F.sum(F.greatest(sized - 1, F.lit(0))))
-    ledgers = cells.groupBy("ledger").agg(
-        F.greatest(F.coalesce(F.sqrt(variance), F.lit(1.0)), F.lit(MIN_SPREAD)).alias("spread")
+    spread = F.greatest(F.coalesce(F.sqrt(variance), F.lit(1.0)), F.lit(MIN_SPREAD))
+    ledgers, *groups = materialize_all(
+        cells.groupBy("ledger").agg(spread.alias("spread")),
+        summed("item_source", ["item_key", "source_key"], "lines"),
+        summed("unit_source", ["unit_key", "source_key"], "lines"),
+        summed("unit", ["unit_key"], "lines", "sized", "size_sum"),
+        summed("item", ["item_key"], "lines", "sized", "size_sum", *SIGNS),
     )
+    informed = cells
+    for group in groups:
+        informed = informed.join(group, [key for key in _CELL if key in group.columns])
 
-    def by_source(group: list[str], name: str, *more: Column) -> DataFrame:
-        """Per group and source: the group's totals, and its lines on that source."""
-        on_source = cells.groupBy(*group, "source_id").agg(F.sum(lines).alias(f"{name}_source_lines"))
-        whole = cells.groupBy(*group).agg(
-            *[F.sum(column).alias(f"{name}_{column}") for column in ("lines", "sized", "size_sum")], *more
-        )
-        return join_group_facts(on_source, whole, group)
-
-    def size_elsewhere(name: str) -> Column:
-        return _leaning(F.col(f"{name}_size_sum") - size_sum, F.col(f"{name}_sized") - sized, 0.0)
+    def size_elsewhere(group: str) -> Column:
+        return _leaning(F.col(f"{group}_size_sum") - size_sum, F.col(f"{group}_sized") - sized, 0.0)
 
-    def rarity(name: str) -> Column:
-        return -F.log((F.col(f"{name}_source_lines") - 0.5) / F.col(f"{name}_lines"))
+    def rarity(group: str) -> Column:
+        return -F.log((F.col(f"{group}_source_lines") - 0.5) / F.col(f"{group}_lines"))
 
-    items = by_source(_ITEM, "item", F.array(*map(F.sum, SIGNS)).alias("item_signs"))
-    informed = join_group_facts(cells, items, [*_ITEM, "source_id"])
-    informed = join_group_facts(informed, by_source(_UNIT, "unit"), [*_UNIT, "source_id"])
-    return informed.join(F.broadcast(ledgers), "ledger").select(
+    expectations = informed.select(
         *_CELL,
         sized,
         size_sum,
-        "spread",
-        "item_lines",
-        "item_signs",
+        *[f"item_{name}" for name in ("lines", *SIGNS)],
         (size_elsewhere("item") + size_elsewhere("unit")).alias("prior_size"),
-        ((rarity("item") + rarity("unit")) / 2).alias("pairing_surprise"),
+        ((rarity("item") + rarity("unit")) / 2).alias("rarity"),
     )
+    return expectations, ledgers
 
 
 def score_lines(lines: DataFrame) -> DataFrame:
@@ -109,29 +122,33 @@ def score_lines(lines: DataFrame) -> DataFrame:
 
     ``lines`` has ``ledger``, ``unit_id``, ``fiscal_month``, ``source_id``, ``item`` and ``amount``.
     """
-    described = _describe(materialize(lines))
+    described = _describe(lines)
+    cells, ledgers = _learn(described)
+
     size = F.col("size")
     peers = F.col("sized") - size.isNotNull().cast("int")
     expected = _leaning(F.col("size_sum") - F.zeroifnull(size), peers, F.col("prior_size"))
     # The fewer peers a line has, the less certain is the expectation that it is measured against.
     deviation = (size - expected) / (F.col("spread") * F.sqrt(1 + 1 / (peers + 1)))
-    usual_share = F.when(F.col("sign") == 0, 0.97).otherwise(0.01)
-    sign_share = _leaning(F.get("item_signs", "sign") - 1, F.col("item_lines") - 1, usual_share)
-    reasons = ("size", "pairing", "sign")
-    surprises = [F.col(f"{reason}_surprise") for reason in reasons]
-    greatest = F.greatest(
-        *[F.struct(value.alias("value"), F.lit(name).alias("name")) for name, value in zip(reasons, surprises)]
-    )
+    alike_in_sign = F.get(F.array(*[f"item_{sign}" for sign in SIGNS]), "sign") - 1
+    usual_share = F.get(F.lit(list(SIGNS.values())), "sign")
+    sign_share = _leaning(alike_in_sign, F.col("item_lines") - 1, usual_share)
+
+    surprises = {reason: F.col(f"{reason}_surprise") for reason in REASONS}
+    greatest = F.greatest(*surprises.values())
+    main_reason = F.coalesce(*[F.when(value == greatest, name) for name, value in surprises.items()])
     return (
-        join_group_facts(described, _learn_cells(described), _CELL)
+        described.join(cells, _CELL)
+        .join(ledgers, "ledger")
         .select(
             *lines.columns,
-            F.round(F.exp(expected + F.col("season")), 2).alias("expected_amount"),
-            F.round(F.zeroifnull(deviation * deviation / 2), 4).alias("size_surprise"),
-            F.round("pairing_surprise", 4).alias("pairing_surprise"),
-            F.round(-F.log(sign_share), 4).alias("sign_surprise"),
+            _two_places(F.exp(expected + F.col("season"))).alias("expected_amount"),
+            _two_places(F.zeroifnull(deviation * deviation / 2)).alias("size_surprise"),
+            _two_places(F.col("rarity")).alias("pairing_surprise"),
+            _two_places(-F.log(sign_share)).alias("sign_surprise"),
         )
-        .withColumns({"anomaly_score": F.round(sum(surprises), 4), "main_reason": greatest["name"]})
+        .withColumn("anomaly_score", _two_places(sum(surprises.values())))
+        .withColumn("main_reason", main_reason)
     )
 
 
@@ -143,6 +160,6 @@ def score_line_anomalies(
     Repeated rows count once. Lines of unlogged loads are scored without a unit or month.
     """
     books = Books(spark, data_dir, rate)
-    lines = books.lines().select(*LINE_KEY, "source_id", "item", "amount").distinct()
+    lines = without_repeats(books.lines().select(*LINE_KEY, "source_id", "item", "amount"))
     reports = books.loads().select(*LOAD_KEY, "unit_id", "fiscal_month")
-    return score_lines(lines.join(reports, LOAD_KEY, "left"))
+    return score_lines(lines.drop("page").join(reports, LOAD_KEY, "left"))

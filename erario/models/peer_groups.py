@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from erario.functions.money import to_cents, total
 from erario.ledgers import EXPENSES
-from erario.operators.cleaning import where_computed
+from erario.operators.cleaning import sum_lines, where_computed
 from erario.operators.ordering import number_rows
-from erario.operators.restatements import in_force, sum_per_load
 from erario.plans.books import Books
 from erario.sources.scratch import materialize
 
@@ -139,6 +138,6 @@ def cluster_units_by_funding(
     group's mean. Only current expense lines above zero count.
     """
     books = Books(spark, data_dir)
-    payments = where_computed(books.lines(EXPENSES), F.col("amount") > 0)
-    current = in_force(sum_per_load(payments, "source_id"), books.loads(EXPENSES))
-    return cluster_profiles(funding_profiles(current), clusters, seed)
+    payments = where_computed(books.current_lines(EXPENSES), F.col("usd_cents") > 0)
+    spending = sum_lines(payments, books.rate, "unit_id", "source_id")
+    return cluster_profiles(funding_profiles(spending), clusters, seed)

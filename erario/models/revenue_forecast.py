@@ -150,7 +150,7 @@ def forecast_source_revenue(
     and written beside the forecasts.
     """
     warehouse = Warehouse(spark, output_root)
-    revenues = Books(spark, data_dir).current_sums("source_name", ledger=REVENUES)
+    revenues = Books(spark, data_dir).current_sums("source_name", "fiscal_month", ledger=REVENUES)
     forecasts = warehouse.replace(FORECASTS, forecast_revenue(revenues, first_month, months))
     errors = forecasts.agg(
         F.count("*").alias("forecasts"),

@@ -1,8 +1,8 @@
 """Propose a funding source for expense lines whose label is missing or malformed.
 
-The model is a smoothed frequency table. It answers with the source that the line's unit most often
-used for the item, weighing the unit's own lines against what all units do. For an item that the
-unit never booked it falls back on the item alone, then on the unit alone, then on all lines.
+The model answers with the source that most often pays for the line's item, unless the line's own
+unit has clearly preferred another one for that item. For an item that was never seen, it falls
+back on the unit's commonest source, and then on the commonest of all.
 """
 
 import logging
@@ -13,16 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.dates import day_start
-from erario.ledgers import EXPENSES
-from erario.operators.groups import join_group_facts, with_group_aggregates
+from erario.ledgers import EXPENSES, LINE_KEY
+from erario.operators.repeats import without_repeats
 from erario.plans.books import Books
-from erario.sources.scratch import materialize
+from erario.sources.scratch import materialize, materialize_all
 from erario.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
 # The practice of all units counts as much as this many of the unit's own lines.
-PRIOR_LINES = 8
+PRIOR_LINES = 4
 
 PREDICTIONS = Table(
     "models",
@@ -38,10 +38,9 @@ PREDICTION_ACCURACY = Table(
 )
 
 
-def _favourite(weight: Column) -> Column:
-    """Aggregate: the ``source`` with the greatest weight, the smallest id among equals."""
-    best = F.min(F.struct((-weight).alias("lack"), F.col("actual_id").alias("source")))
-    return F.struct(best["source"].alias("source"), (-best["lack"]).alias("weight"))
+def _favourite(lines: Column) -> Column:
+    """Aggregate: the source with the most lines, the smallest id among equals."""
+    return F.min(F.struct(-lines, "actual_id"))["actual_id"]
 
 
 def _add_up(counts: DataFrame, *context: str) -> DataFrame:
@@ -50,7 +49,7 @@ def _add_up(counts: DataFrame, *context: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class SourceModel:
-    """The likeliest source per unit and item, per item, per unit and overall."""
+    """The likeliest source per item, per unit and overall, and the units' exceptions per item."""
 
     by_unit_and_item: DataFrame
     by_item: DataFrame
@@ -64,37 +63,42 @@ class SourceModel:
         counts = materialize(
             training.groupBy("unit_id", "item", "actual_id").agg(F.count("*").alias("lines"))
         )
-        item_sources = _add_up(counts, "item")
-        priors = materialize(
-            with_group_aggregates(item_sources, ["item"], F.sum(lines).alias("item_lines")).select(
-                "item", "actual_id", (PRIOR_LINES * lines / F.col("item_lines")).alias("prior")
-            )
+        item_sources, unit_sources = materialize_all(_add_up(counts, "item"), _add_up(counts, "unit_id"))
+        by_item, by_unit = materialize_all(
+            item_sources.groupBy("item").agg(
+                _favourite(lines).alias("item_source"),
+                F.max(lines).alias("item_source_lines"),
+                F.sum(lines).alias("item_lines"),
+            ),
+            unit_sources.groupBy("unit_id").agg(_favourite(lines).alias("unit_source")),
         )
-        return cls(
-            by_unit_and_item=counts.join(priors, ["item", "actual_id"])
+        # The item's commonest source has a head start, the longer the more all units agree on it.
+        head_start = PRIOR_LINES * F.col("item_source_lines") / F.col("item_lines")
+        is_usual = F.col("actual_id") == F.col("item_source")
+        lead = F.max(F.when(~is_usual, lines - head_start)) - F.zeroifnull(F.max(F.when(is_usual, lines)))
+        exceptions = (
+            counts.join(by_item, "item")
+            .where(is_usual | (lines > head_start))
             .groupBy("unit_id", "item")
-            .agg(_favourite(lines + F.col("prior")).alias("own_habit")),
-            by_item=priors.groupBy("item").agg(_favourite(F.col("prior")).alias("item_habit")),
-            by_unit=_add_up(counts, "unit_id")
-            .groupBy("unit_id")
-            .agg(_favourite(lines).alias("unit_habit")),
-            overall=_add_up(counts).agg(_favourite(lines)["source"]).first()[0],
+            .agg(_favourite(lines).alias("own_source"), lead.alias("lead"))
+            .where(F.col("lead") > 0)
+            .drop("lead")
         )
+        overall = _add_up(unit_sources).agg(_favourite(lines)).first()[0]
+        return cls(materialize(exceptions), by_item.select("item", "item_source"), by_unit, overall)
 
     def predict(self, lines: DataFrame) -> DataFrame:
         """Add ``predicted_id``, and ``baseline_id``: the commonest source of the line's item."""
-        own_source = F.when(
-            F.col("own_habit.weight") >= F.col("item_habit.weight"), F.col("own_habit.source")
-        )
         overall = F.lit(self.overall).cast("string")
-        predicted = F.coalesce(own_source, "item_habit.source", "unit_habit.source", overall)
-        informed = join_group_facts(lines, self.by_unit_and_item, ["unit_id", "item"], "left")
-        informed = join_group_facts(informed, self.by_item, ["item"], "left")
-        informed = join_group_facts(informed, self.by_unit, ["unit_id"], "left")
-        return informed.select(
-            *lines.columns,
-            predicted.alias("predicted_id"),
-            F.coalesce("item_habit.source", overall).alias("baseline_id"),
+        return (
+            lines.join(self.by_unit_and_item, ["unit_id", "item"], "left")
+            .join(self.by_item, "item", "left")
+            .join(self.by_unit, "unit_id", "left")
+            .select(
+                *lines.columns,
+                F.coalesce("own_source", "item_source", "unit_source", overall).alias("predicted_id"),
+                F.coalesce("item_source", overall).alias("baseline_id"),
+            )
         )
 
 
@@ -115,13 +119,10 @@ def predict_missing_sources(
     is_training = is_labelled & (F.col("loaded_at") < day_start(train_until))
 
     def lines_where(condition: Column) -> DataFrame:
-        return (
-            books.lines(EXPENSES)
-            .where(condition)
-            .select("load_id", "line_no", "item", F.when(is_labelled, F.col("source_id")).alias("actual_id"))
-            .distinct()
-            .join(books.loads(EXPENSES).select("load_id", "unit_id"), "load_id", "left")
-        )
+        actual_id = F.when(is_labelled, F.col("source_id")).alias("actual_id")
+        lines = books.lines(EXPENSES).where(condition).select(*LINE_KEY, "item", actual_id)
+        units = books.loads(EXPENSES).select("load_id", "unit_id")
+        return without_repeats(lines).join(units, "load_id", "left")
 
     model = SourceModel.fit(lines_where(is_training))
     predictions = warehouse.replace(PREDICTIONS, model.predict(lines_where(~is_training)))

@@ -5,20 +5,19 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from erario.functions.money import to_cents, total
+from erario.functions.money import quotient, to_cents, total
+from erario.ledgers import LINE_KEY
 from erario.operators.cleaning import where_computed
 from erario.operators.ordering import running_totals
 from erario.operators.quantiles import BandedValues, lower_median
+from erario.operators.repeats import PAGE_KEY, PAGE_LINES, page_of_line, without_repeats
 from erario.sources.scratch import materialize
 
-# Loads are sampled in pages of this many line numbers, so that a huge load is shared among tasks.
-PAGE_LINES = 4_096
 
-
-def _distinct_payments(expenses: DataFrame, *columns: str) -> DataFrame:
+def _distinct_payments(expenses: DataFrame, *columns: str, page_lines: int = PAGE_LINES) -> DataFrame:
     """The lines with ``spent`` above zero, with repeated rows taken once."""
-    narrow = expenses.select("load_id", "line_no", *columns, "spent")
-    return where_computed(narrow, F.col("spent") > 0).distinct()
+    narrow = expenses.select(*LINE_KEY, *columns, "spent")
+    return without_repeats(where_computed(narrow, F.col("spent") > 0), page_lines)
 
 
 def outliers_by_item(expenses: DataFrame, min_peers: int, factor: Decimal) -> DataFrame:
@@ -54,31 +53,27 @@ def monetary_unit_sample(expenses: DataFrame, size: int, page_lines: int = PAGE_
     """
     if size < 1:
         raise ValueError("the sample needs at least one point")
-    page_key = ["load_id", "page"]
-    paged = expenses.withColumn("page", F.floor(F.col("line_no") / page_lines))
-    pages = materialize(
-        _distinct_payments(paged, "page").groupBy(*page_key).agg(total("spent").alias("page_sum"))
-    )
+    payments = _distinct_payments(expenses, page_lines=page_lines)
+    pages = materialize(payments.groupBy(*PAGE_KEY).agg(total("spent").alias("page_sum")))
     whole = to_cents(F.lit(pages.agg(total("page_sum")).first()[0]))
 
     def points_up_to(amount: Column) -> Column:
         # Point k lies at (2k - 1) * T / 2n, so floor((2n * x + T) / 2T) points lie at or below x.
-        return F.call_function("div", to_cents(amount) * (2 * size) + whole, 2 * whole)
+        return quotient(to_cents(amount) * (2 * size) + whole, 2 * whole)
 
     def hits(start: Column, end: Column) -> Column:
         return (points_up_to(end) - points_up_to(start)).cast("int")
 
     # Each of these pages holds a point, so there are at most `size` of them.
     hit_pages = materialize(
-        running_totals(pages, page_key, {"page_end": F.col("page_sum")})
+        running_totals(pages, PAGE_KEY, {"page_end": F.col("page_sum")})
         .withColumn("page_start", F.col("page_end") - F.col("page_sum"))
         .where(hits(F.col("page_start"), F.col("page_end")) > 0)
-        .select(*page_key, "page_start")
-    )
-    lines = _distinct_payments(
-        paged.join(hit_pages, page_key), "page", "page_start", "source_name", "item"
+        .select(*PAGE_KEY, "page_start")
     )
-    on_page = F.sum("spent").over(Window.partitionBy(*page_key).orderBy("line_no"))
+    on_hit_pages = expenses.withColumn("page", page_of_line(page_lines)).join(hit_pages, PAGE_KEY)
+    lines = _distinct_payments(on_hit_pages, "page_start", "source_name", "item", page_lines=page_lines)
+    on_page = F.sum("spent").over(Window.partitionBy(*PAGE_KEY).orderBy("line_no"))
     return (
         lines.withColumn("line_end", F.col("page_start") + on_page)
         .withColumn("hits", hits(F.col("line_end") - F.col("spent"), F.col("line_end")))

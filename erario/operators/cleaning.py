@@ -1,4 +1,4 @@
-"""From raw lines to trusted lines. Every step is a projection or a filter, so none shuffles."""
+"""From raw lines to trusted lines, in projections and filters that fuse with the scan."""
 
 from datetime import datetime
 from decimal import Decimal
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from erario.functions import text
 from erario.functions.dates import as_utc
-from erario.functions.money import parse_amount, to_reais
+from erario.functions.money import converted_total, parse_cents, to_dollars, to_reais
 from erario.ledgers import Ledger
 
 
@@ -32,13 +32,14 @@ def split_source_label(raw: DataFrame) -> DataFrame:
 
 
 def read_amounts(raw: DataFrame) -> DataFrame:
-    """Add ``amount_usd``, null where ``amount_text`` is missing or unreadable."""
-    return raw.withColumn("amount_usd", parse_amount("amount_text"))
+    """Add ``usd_cents`` and ``amount_usd``, null where ``amount_text`` can't be read."""
+    in_cents = raw.withColumn("usd_cents", parse_cents(F.col("amount_text")))
+    return in_cents.withColumn("amount_usd", to_dollars(F.col("usd_cents")))
 
 
 def convert_currency(lines: DataFrame, rate: Decimal | Column) -> DataFrame:
-    """Add ``amount``: ``amount_usd`` in reais, rounded line by line, before any sum."""
-    return lines.withColumn("amount", to_reais(F.col("amount_usd"), rate))
+    """Add ``amount``: the dollars in reais, rounded line by line, before any sum."""
+    return lines.withColumn("amount", to_reais(F.col("usd_cents"), rate))
 
 
 def interpret(raw: DataFrame, rate: Decimal) -> DataFrame:
@@ -58,9 +59,22 @@ def to_trusted(raw: DataFrame, ledger: Ledger, rate: Decimal) -> DataFrame:
     )
 
 
+def sum_lines(lines: DataFrame, rate: Decimal, *by: Column | str) -> DataFrame:
+    """Per ledger and ``by``: the cleaned lines' ``line_count``, ``known_amounts`` and ``amount``.
+
+    Any operator that adds up the ``amount`` of lines gives the same result from these sums.
+    """
+    cents = F.col("usd_cents")
+    return lines.groupBy("ledger", *by).agg(
+        F.count("*").alias("line_count"),
+        F.count(cents).alias("known_amounts"),
+        converted_total(cents, rate).alias("amount"),
+    )
+
+
 def lines_without_amount(raw: DataFrame) -> DataFrame:
     """The real bookings whose amount is missing or unreadable."""
-    return drop_total_lines(raw).where(parse_amount("amount_text").isNull())
+    return drop_total_lines(raw).where(parse_cents(F.col("amount_text")).isNull())
 
 
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:

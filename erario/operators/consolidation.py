@@ -18,13 +18,6 @@ def ledger_totals() -> list[Column]:
     return [total_or_zero(ledger.only("amount")).alias(ledger.total) for ledger in LEDGERS]
 
 
-def sum_per_source(lines: DataFrame) -> DataFrame:
-    """Both ledgers' ``amount`` and number of ``known_amounts``, per source id and name."""
-    return lines.groupBy("ledger", "source_id", "source_name").agg(
-        total("amount").alias("amount"), F.count("amount").alias("known_amounts")
-    )
-
-
 def expense_totals(expenses: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Spending per source id and name."""
     by_source = expenses.groupBy(*within, "source_id", "source_name")

@@ -72,11 +72,13 @@ def export_records(
     written = records.withColumn("_fields", csv_text.fields(F.col("_record"))).withColumns(
         {name: _written_field(F.col("_fields"), name) for name in RECORD_FIELDS}
     )
+    values = F.struct(*[csv_text.field_value(F.col(name)).alias(name) for name in RECORD_FIELDS])
     line_no = F.col("_index") + 1
-    return written.select(
+    # Fields leave through a generator, or Spark would parse them again inside each later filter.
+    return written.withColumn("_values", values).select(
         *details,
         line_no.alias("line_no"),
-        *[csv_text.field_value(F.col(name)).alias(name) for name in RECORD_FIELDS],
+        F.inline(F.array("_values")),
         (line_no == F.col("record_count")).alias("is_last"),
     )
 

@@ -65,7 +65,6 @@ def year_over_year(lines: DataFrame) -> DataFrame:
     key = ["ledger", "source_name", "fiscal_year"]
     years = materialize(
         lines.where(F.col("source_name").isNotNull())
-        .withColumn("fiscal_year", F.year("fiscal_month"))
         .groupBy(*key)
         .agg(total_or_zero("amount").alias("amount"))
     )
@@ -120,16 +119,13 @@ def deficit_runs(lines: DataFrame, min_months: int) -> DataFrame:
     )
 
 
-def name_versions(sums: DataFrame) -> DataFrame:
-    """Per source id, the periods in which one name was on most of its lines.
-
-    ``sums`` has a ``line_count`` per id, name and ``fiscal_month``, in any number of rows.
-    """
+def name_versions(lines: DataFrame) -> DataFrame:
+    """Per source id, the periods of fiscal months in which one name was on most of its lines."""
     most_used = F.min(F.struct(-F.col("line_count"), "source_name"))["source_name"]
     monthly_names = (
-        sums.where(F.col("source_name").isNotNull())
+        lines.where(F.col("source_name").isNotNull())
         .groupBy("source_id", "fiscal_month", "source_name")
-        .agg(F.sum("line_count").alias("line_count"))
+        .agg(F.count("*").alias("line_count"))
         .groupBy("source_id", "fiscal_month")
         .agg(most_used.alias("source_name"))
     )

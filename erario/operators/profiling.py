@@ -113,7 +113,7 @@ def last_rows(rows: DataFrame, group: Sequence[str], position: str, count: int)
         rows.withColumn("_part", F.spark_partition_id())
         .withColumn("_rank", local_rank)
         .where(F.col("_rank") <= count)
-        .select(*rows.columns)
         .distinct()
     )
-    return contenders.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
+    last = contenders.withColumn("_rank", rank).where(F.col("_rank") <= count)
+    return last.select(*rows.columns).distinct()

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.functions import text
-from erario.functions.money import parse_amount, total, total_or_zero
+from erario.functions.money import converted_total, parse_cents, total_or_zero
 from erario.ledgers import LEDGERS, LOAD_KEY
-from erario.operators.cleaning import interpret
+from erario.operators.cleaning import interpret, sum_lines
 from erario.operators.consolidation import consolidate_lines
 from erario.sources.scratch import materialize
 
@@ -25,7 +25,7 @@ def screen_lines(raw: DataFrame) -> DataFrame:
         "bad_source": ~label.rlike(_WELL_FORMED_LABEL),
         "no_item": item.isNull() | (F.trim(item) == ""),
         "no_amount": amount.isNull(),
-        "bad_amount": amount.isNotNull() & parse_amount(amount).isNull(),
+        "bad_amount": amount.isNotNull() & parse_cents(amount).isNull(),
         "lost_characters": text.has_lost_characters(label) | text.has_lost_characters(item),
     }
     reasons = F.concat_ws(",", *[F.when(applies, name) for name, applies in faults.items()])
@@ -91,6 +91,7 @@ def check_zones(raw: DataFrame, rate: Decimal) -> DataFrame:
 
     Rows that no check can tell apart are counted together first, so amounts are read only once.
     """
+    cents = F.col("usd_cents")
     kinds = materialize(
         interpret(raw, rate)
         .groupBy(
@@ -99,9 +100,9 @@ def check_zones(raw: DataFrame, rate: Decimal) -> DataFrame:
             "source_name",
             F.col("item").isNotNull().alias("has_item"),
             text.is_line_item(F.col("item")).alias("is_trusted"),
-            (F.col("amount") < 0).alias("is_negative"),
+            ((cents < 0) & (F.col("amount") < 0)).alias("is_negative"),
         )
-        .agg(F.count("*").alias("row_count"), total("amount").alias("amount"))
+        .agg(F.count("*").alias("row_count"), converted_total(cents, rate).alias("amount"))
     )
     trusted = kinds.where("is_trusted")
     loads = line_number_census(raw)
@@ -146,23 +147,15 @@ def account_for_rows(raw: DataFrame, rate: Decimal) -> DataFrame:
         .when(text.is_total_line(F.col("item")), "total_line")
         .when(F.col("source_name").isNull(), "null_name")
     )
-    names = (
-        interpret(raw, rate)
-        .groupBy("ledger", "source_name", dropped_as.alias("dropped_as"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count("amount").alias("known_amounts"),
-            total("amount").alias("amount"),
-        )
-    )
+    names = sum_lines(interpret(raw, rate), rate, "source_name", dropped_as.alias("dropped_as"))
     ledgers_with_name = F.count("*").over(Window.partitionBy("source_name", "dropped_as"))
     joined_as = F.when(ledgers_with_name == len(LEDGERS), "consolidated").otherwise("one_sided")
     return (
         names.withColumn("fate", F.coalesce("dropped_as", joined_as))
         .groupBy("ledger", "fate")
         .agg(
-            F.sum("row_count").alias("row_count"),
-            (F.sum("row_count") - F.sum("known_amounts")).alias("null_amounts"),
+            F.sum("line_count").alias("row_count"),
+            (F.sum("line_count") - F.sum("known_amounts")).alias("null_amounts"),
             total_or_zero("amount").alias("amount"),
         )
     )

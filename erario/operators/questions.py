@@ -1,14 +1,13 @@
 """The eight budget questions, asked of the refined and trusted tables."""
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.money import exact_mean, gross_margin, total
-from erario.ledgers import EXPENSES, REVENUES, Ledger
-from erario.operators.consolidation import consolidate_lines, sum_per_source
+from erario.ledgers import EXPENSES, REVENUES
+from erario.operators.consolidation import consolidate_lines
 from erario.operators.ordering import number_rows, top_ranks
 from erario.sources.scratch import materialize
 
@@ -67,29 +66,28 @@ def leading_sources(consolidated: DataFrame, ranking: Ranking, count: int = TOP_
     return leaders.orderBy("source_rank", "source_name")
 
 
-def mean_line_per_source(trusted: DataFrame, ledger: Ledger) -> DataFrame:
-    """The mean line of every source name in one trusted ledger, highest first."""
-    mean = f"avg_{ledger.measure}"
-    means = trusted.groupBy("source_name").agg(
-        exact_mean(F.sum(ledger.measure), F.count(ledger.measure)).alias(mean)
-    )
-    return _number_means(means, mean, "sort_order").orderBy("sort_order")
-
+def mean_lines(sums: DataFrame) -> DataFrame:
+    """Per ledger and source name, the mean line's ``amount`` and its ``place``, highest first.
 
-def _number_means(means: DataFrame, mean: str, name: str, within: tuple[str, ...] = ()) -> DataFrame:
-    order = [F.desc_nulls_last(mean), F.asc_nulls_last("source_name")]
-    return number_rows(means, order, name, within)
+    ``sums`` holds partial sums of lines, with the number of ``known_amounts`` in each.
+    """
+    means = sums.groupBy("ledger", "source_name").agg(
+        exact_mean(total("amount"), F.sum("known_amounts")).alias("amount")
+    )
+    order = [F.desc_nulls_last("amount"), F.asc_nulls_last("source_name")]
+    return number_rows(means, order, "place", within=["ledger"])
 
 
-def answer_all_questions(lines: DataFrame) -> DataFrame:
-    """All eight answers from one pass over both ledgers' cleaned lines.
+def answer_all_questions(sums: DataFrame) -> DataFrame:
+    """All eight answers from one state of both ledgers' sums per source id and name.
 
     Each row has the ``question``, a ``source_name``, its ``amount`` and its ``place``.
     """
-    sources = materialize(sum_per_source(lines))
-    answers = [_all_rankings(consolidate_lines(sources)), _all_means(sources)]
+    sums = materialize(sums)
+    question = F.coalesce(*[ledger.only(F.lit(number)) for number, ledger in MEANS.items()])
     columns = ["question", "source_name", "amount", "place"]
-    return reduce(DataFrame.union, [answer.select(*columns) for answer in answers])
+    means = mean_lines(sums).withColumn("question", question).select(*columns)
+    return _all_rankings(consolidate_lines(sums)).select(*columns).union(means)
 
 
 def _all_rankings(consolidated: DataFrame) -> DataFrame:
@@ -105,11 +103,3 @@ def _all_rankings(consolidated: DataFrame) -> DataFrame:
     names = with_gross_margin(consolidated).groupBy("source_name")
     entered = names.agg(F.array(*entries).alias("entries")).select("source_name", F.inline("entries"))
     return top_ranks(entered, "merit", TOP_COUNT, "place", within=["question"])
-
-
-def _all_means(sources: DataFrame) -> DataFrame:
-    question = F.coalesce(*[ledger.only(F.lit(number)) for number, ledger in MEANS.items()])
-    means = sources.groupBy(question.alias("question"), "source_name").agg(
-        exact_mean(total("amount"), F.sum("known_amounts")).alias("amount")
-    )
-    return _number_means(means, "amount", "place", ("question",))

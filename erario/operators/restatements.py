@@ -24,7 +24,7 @@ def latest_exports(
 ) -> DataFrame:
     """One row per report, with the time and id of its latest export. Works on streams too."""
     return (
-        exports.groupBy(*within, *REPORT_KEY)
+        exports.groupBy(*REPORT_KEY, *within)
         .agg(F.max(F.struct("exported_at", id_column)).alias("latest"))
         .select(*within, *REPORT_KEY, "latest.*")
     )
@@ -38,15 +38,8 @@ def in_force(lines: DataFrame, loads: DataFrame) -> DataFrame:
     return lines.join(latest_exports(loads).drop("exported_at"), LOAD_KEY)
 
 
-def sum_per_load(lines: DataFrame, *by: str) -> DataFrame:
-    """``line_count`` and ``amount`` per load and ``by`` columns, to join in place of the lines."""
-    return lines.groupBy(*LOAD_KEY, *by).agg(
-        F.count("*").alias("line_count"), total("amount").alias("amount")
-    )
-
-
 def in_force_at(lines: DataFrame, loads: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
-    """The lines, or sums per load, once for each ``cutoff`` at which their load was in force.
+    """The lines that were in force at any of the cutoffs, each with the list of those ``cutoffs``.
 
     At a cutoff, only exports made before the start of that UTC day are known.
     """
@@ -54,9 +47,12 @@ def in_force_at(lines: DataFrame, loads: DataFrame, cutoffs: Sequence[date]) ->
     known = loads.withColumn("cutoff", F.explode(days)).where(
         utc_day("exported_at") < F.col("cutoff")
     )
-    terms = latest_exports(known, within=["cutoff"])
-    cutoffs_of_load = terms.select(*LOAD_KEY, "cutoff")
-    return lines.join(cutoffs_of_load, LOAD_KEY)
+    terms = (
+        latest_exports(known, within=["cutoff"])
+        .groupBy(*LOAD_KEY)
+        .agg(F.sort_array(F.collect_list("cutoff")).alias("cutoffs"))
+    )
+    return lines.join(materialize(terms), LOAD_KEY)
 
 
 def successions(loads: DataFrame) -> DataFrame:
@@ -77,7 +73,7 @@ def changes_between_versions(lines: DataFrame, loads: DataFrame) -> DataFrame:
     An entry is a source and an item. A load takes part in at most two comparisons, as the newer
     and as the older side, so one join and one aggregation do all comparisons together.
     """
-    sides = successions(loads).withColumn(
+    sides = materialize(successions(loads)).withColumn(
         "side_load_id", F.explode(F.array("load_id", "previous_load_id"))
     )
     entries = lines.select(

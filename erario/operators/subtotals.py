@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from erario.functions.money import parse_amount, total_or_zero
+from erario.functions.money import dollar_total, parse_cents, to_dollars, total_or_zero
 from erario.functions.text import SUBTOTAL_MARKER, is_line_item
 from erario.ledgers import LINE_KEY, LOAD_KEY
+from erario.operators.repeats import PAGE_LINES, without_repeats
 
-# Loads are handled in pages of this many line numbers, so that a huge load is shared among tasks.
-PAGE_LINES = 16_384
-
-_SECTION = [*LOAD_KEY, "source_label"]
+_SECTION = ["load_id", "ledger", "source_label"]
 
 
 def compare_subtotals(raw: DataFrame, page_lines: int = PAGE_LINES) -> DataFrame:
@@ -41,22 +39,21 @@ def compare_subtotals(raw: DataFrame, page_lines: int = PAGE_LINES) -> DataFrame
 
 def _close_within_pages(raw: DataFrame, page_lines: int) -> DataFrame:
     """Sum each page's lines by their ``closer``: the next subtotal on the page, if there is one."""
-    item, is_subtotal = F.col("item"), F.col("is_subtotal")
-    rows = (
+    item, is_subtotal, cents = F.col("item"), F.col("is_subtotal"), F.col("cents")
+    relevant = (
         raw.withColumn("is_subtotal", item.startswith(SUBTOTAL_MARKER))
         .where(is_subtotal | is_line_item(item))
-        .select(*LINE_KEY, "source_label", is_subtotal, parse_amount("amount_text").alias("usd"))
-        .distinct()
-        .withColumn("page", F.floor(F.col("line_no") / page_lines))
+        .withColumn("cents", parse_cents(F.col("amount_text")))
     )
+    rows = without_repeats(relevant.select(*LINE_KEY, "source_label", is_subtotal, cents), page_lines)
     from_here_on = Window.partitionBy(*_SECTION, "page").orderBy(F.desc("line_no"))
     return (
         rows.withColumn("closer", F.min(F.when(is_subtotal, F.col("line_no"))).over(from_here_on))
         .groupBy(*_SECTION, "page", "closer")
         .agg(
-            F.max(F.when(is_subtotal, F.col("usd"))).alias("stated_usd"),
+            to_dollars(F.max(F.when(is_subtotal, cents))).alias("stated_usd"),
             F.count_if(~is_subtotal).alias("covered_lines"),
-            F.sum(F.when(~is_subtotal, F.col("usd"))).alias("lines_usd"),
+            dollar_total(F.when(~is_subtotal, cents)).alias("lines_usd"),
         )
     )
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from erario.functions.money import FIXED_RATE
 from erario.ledgers import EXPENSES, REVENUES, Ledger
-from erario.operators.cleaning import clean_lines, to_trusted
-from erario.operators.consolidation import consolidate
-from erario.operators.restatements import in_force, sum_per_load
+from erario.operators.cleaning import clean_lines, sum_lines, to_trusted
+from erario.operators.consolidation import consolidate, lines_of
+from erario.operators.restatements import in_force
 from erario.sources.tables import both_ledgers, read_export_files, read_table
 
 
@@ -61,14 +61,25 @@ class Books:
         """The rows of one trusted table."""
         return to_trusted(self.raw_table(ledger), ledger, self.rate)
 
+    def sums(self, *by: str, ledger: Ledger | None = None) -> DataFrame:
+        """The cleaned lines of all loads, summed per ledger and ``by`` columns."""
+        return sum_lines(self.lines(ledger), self.rate, *by)
+
     def consolidated(self) -> DataFrame:
         """The rows of the refined table."""
-        return consolidate(self.trusted(EXPENSES), self.trusted(REVENUES))
+        spent = self.sums("source_id", "source_name", ledger=EXPENSES)
+        collected = self.sums("source_name", ledger=REVENUES)
+        return consolidate(lines_of(spent, EXPENSES), lines_of(collected, REVENUES))
 
     def current_lines(self, ledger: Ledger | None = None) -> DataFrame:
-        """Cleaned lines of each report's latest export, with its unit and month."""
-        return in_force(self.lines(ledger), self.loads(ledger))
+        """Cleaned lines of each report's latest export, with its unit, month and year."""
+        current = in_force(self.lines(ledger), self.loads(ledger))
+        return current.withColumn("fiscal_year", F.year("fiscal_month"))
 
     def current_sums(self, *by: str, ledger: Ledger | None = None) -> DataFrame:
-        """``line_count`` and ``amount`` of the current lines, per report and ``by`` columns."""
-        return in_force(sum_per_load(self.lines(ledger), *by), self.loads(ledger))
+        """The current lines, summed per ledger and ``by`` columns."""
+        return sum_lines(self.current_lines(ledger), self.rate, *by)
+
+    def report_sums(self) -> DataFrame:
+        """The current lines summed per report. Loads are summed first, so no line is shuffled."""
+        return in_force(self.sums("load_id"), self.loads())

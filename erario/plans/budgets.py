@@ -5,10 +5,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.functions.money import FIXED_RATE, or_zero, total
-from erario.ledgers import LEDGERS
+from erario.functions.money import FIXED_RATE, or_zero
+from erario.ledgers import EXPENSES, LEDGERS, REVENUES
 from erario.operators import periods
-from erario.operators.consolidation import consolidate_lines, ledger_totals
+from erario.operators.consolidation import consolidate, ledger_totals, lines_of
 from erario.operators.graphs import sum_over_descendants
 from erario.operators.ordering import dense_ranks
 from erario.operators.questions import with_gross_margin
@@ -36,8 +36,10 @@ def consolidate_per_budget(
         "spent_rank": "total_spent",
         "margin_rank": "gross_margin",
     }
-    sums = Books(spark, data_dir, rate).current_sums("source_id", "source_name")
-    consolidated = consolidate_lines(sums.withColumn("fiscal_year", F.year("fiscal_month")), budget)
+    books = Books(spark, data_dir, rate)
+    spent = books.current_sums(*budget, "source_id", "source_name", ledger=EXPENSES)
+    collected = books.current_sums(*budget, "source_name", ledger=REVENUES)
+    consolidated = consolidate(lines_of(spent, EXPENSES), lines_of(collected, REVENUES), budget)
     ranked = dense_ranks(with_gross_margin(consolidated), ranks, budget)
     return ranked.withColumns({name: F.col(name).cast("int") for name in ranks})
 
@@ -46,21 +48,23 @@ def monthly_source_balance(
     spark: SparkSession, data_dir: str, *, rate: Decimal = FIXED_RATE
 ) -> DataFrame:
     """Follow each source name's spending, revenue and year-to-date margin, month by month."""
-    return periods.monthly_balance(Books(spark, data_dir, rate).current_sums("source_name"))
+    sums = Books(spark, data_dir, rate).current_sums("source_name", "fiscal_month")
+    return periods.monthly_balance(sums)
 
 
 def source_year_over_year(
     spark: SparkSession, data_dir: str, *, rate: Decimal = FIXED_RATE
 ) -> DataFrame:
     """Compare each source name's yearly totals with the year before, new and ended ones included."""
-    return periods.year_over_year(Books(spark, data_dir, rate).current_sums("source_name"))
+    sums = Books(spark, data_dir, rate).current_sums("source_name", "fiscal_year")
+    return periods.year_over_year(sums)
 
 
 def deficit_streaks(
     spark: SparkSession, data_dir: str, *, min_months: int = 3, rate: Decimal = FIXED_RATE
 ) -> DataFrame:
     """Find units that spent more than they collected for several months in a row."""
-    return periods.deficit_runs(Books(spark, data_dir, rate).current_sums(), min_months)
+    return periods.deficit_runs(Books(spark, data_dir, rate).report_sums(), min_months)
 
 
 def budget_rollup(spark: SparkSession, data_dir: str, *, rate: Decimal = FIXED_RATE) -> DataFrame:
@@ -71,9 +75,7 @@ def budget_rollup(spark: SparkSession, data_dir: str, *, rate: Decimal = FIXED_R
     books = Books(spark, data_dir, rate)
     columns = ["fiscal_year", "unit_kind", "unit_id", "source_name"]
     finest = (
-        books.current_sums("source_name")
-        .groupBy(F.year("fiscal_month").alias("fiscal_year"), "unit_id", "source_name")
-        .agg(*ledger_totals())
+        books.current_sums("fiscal_year", "unit_id", "source_name")
         .join(books.units().select("unit_id", "unit_kind"), "unit_id", "left")
         .withColumn("counted_unit", F.col("unit_id"))
     )
@@ -88,7 +90,7 @@ def budget_rollup(spark: SparkSession, data_dir: str, *, rate: Decimal = FIXED_R
         finest.groupingSets(list(GRAINS.values()), *columns)
         .agg(
             grain.alias("grain"),
-            *[total(name).alias(name) for name in _TOTALS],
+            *ledger_totals(),
             F.count_distinct("counted_unit").alias("unit_count"),
         )
         .where(F.col("unit_count") > 0)
@@ -101,7 +103,7 @@ def rollup_unit_hierarchy(
 ) -> DataFrame:
     """Total both ledgers for every unit together with all units below it, at any depth."""
     books = Books(spark, data_dir, rate)
-    own_totals = books.current_sums().groupBy("unit_id").agg(*ledger_totals())
+    own_totals = books.report_sums().groupBy("unit_id").agg(*ledger_totals())
     as_totals = {name: or_zero(name) for name in _TOTALS}
     units = (
         books.units()

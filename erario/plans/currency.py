@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.functions.money import FIXED_RATE, RATE, difference, to_reais, total
+from erario.functions.money import FIXED_RATE, RATE, converted_total, difference
 from erario.functions.quotes import PRICES
 from erario.operators import rates
 from erario.operators.consolidation import consolidate_lines
@@ -30,8 +30,8 @@ def convert_at_month_end_rate(
         .join(closing, "fiscal_month")
         .groupBy("ledger", "fiscal_month", "source_name", "rate")
         .agg(
-            total(to_reais(F.col("amount_usd"), F.col("rate"))).alias("at_month_rate"),
-            total("amount").alias("at_fixed_rate"),
+            converted_total(F.col("usd_cents"), F.col("rate")).alias("at_month_rate"),
+            converted_total(F.col("usd_cents"), rate).alias("at_fixed_rate"),
         )
         .withColumn("fx_effect", difference("at_month_rate", "at_fixed_rate"))
     )
@@ -51,7 +51,7 @@ def fx_quote_sensitivity(
         F.struct(
             F.lit(basis).alias("basis"),
             F.lit(prices.get(basis)).cast(RATE).alias("rate"),
-            total(to_reais(F.col("amount_usd"), F.lit(prices.get(basis)))).alias("amount"),
+            converted_total(F.col("usd_cents"), F.lit(prices.get(basis))).alias("amount"),
         )
         for basis in PRICES
     ]

@@ -100,7 +100,7 @@ def merge_files(warehouse: Warehouse, files: DataFrame, rate: Decimal) -> DataFr
         .otherwise("replaced")
     )
     reports = before.join(candidates, REPORT_KEY, "full")
-    return reports.select(*REPORT_KEY, outcome.alias("outcome"), "file_id")
+    return reports.select("ledger", "unit_id", "fiscal_month", outcome.alias("outcome"), "file_id")
 
 
 def upsert_restated_exports(
@@ -137,6 +137,8 @@ def merge_new_export_files(
         .groupBy(*REPORT_KEY)
         .agg(F.count("*").alias("line_count"), total("amount").alias("amount"))
     )
-    return outcomes.join(stored, REPORT_KEY, "left").withColumns(
-        {"line_count": F.zeroifnull("line_count"), "amount": or_zero("amount")}
+    return outcomes.join(stored, REPORT_KEY, "left").select(
+        *outcomes.columns,
+        F.zeroifnull("line_count").alias("line_count"),
+        or_zero("amount").alias("amount"),
     )

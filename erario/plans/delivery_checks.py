@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.dates import whole_seconds_between
-from erario.functions.money import difference, total_or_zero
+from erario.functions.money import difference, dollar_total, or_zero, to_dollars
 from erario.functions.text import is_line_item
 from erario.ledgers import LOAD_KEY, REPORT_KEY
 from erario.operators.cleaning import read_amounts
@@ -38,15 +38,15 @@ def validate_export_files(
 
 def reconcile_export_footers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each accepted file's last record with the sum of its lines, in dollars."""
-    amount = F.col("amount_usd")
+    cents = F.col("usd_cents")
     is_line = ~F.col("is_last") & is_line_item(F.col("item"))
     return (
         read_amounts(export_records(Books(spark, data_dir).export_files()))
         .groupBy("file_id")
         .agg(
-            F.max(F.when(F.col("is_last"), amount)).alias("footer_usd"),
-            total_or_zero(F.when(is_line, amount)).alias("lines_usd"),
-            F.count_if(is_line & amount.isNull()).alias("unreadable_lines"),
+            to_dollars(F.max(F.when(F.col("is_last"), cents))).alias("footer_usd"),
+            or_zero(dollar_total(F.when(is_line, cents))).alias("lines_usd"),
+            F.count_if(is_line & cents.isNull()).alias("unreadable_lines"),
         )
         .withColumn("difference_usd", difference("footer_usd", "lines_usd"))
         .withColumn("balanced", F.col("difference_usd") == 0)

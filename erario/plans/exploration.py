@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from erario.functions import text
 from erario.functions.money import FIXED_RATE
-from erario.ledgers import LEDGERS, LINE_KEY, LOAD_KEY, RECORD_FIELDS
+from erario.ledgers import LEDGERS, LINE_KEY, RECORD_FIELDS
 from erario.operators import cleaning
-from erario.operators.consolidation import consolidate_lines, sort_consolidated, sum_per_source
+from erario.operators.consolidation import consolidate_lines, sort_consolidated
 from erario.operators.exports import export_records
 from erario.operators.profiling import last_rows, profile_columns
 from erario.plans.books import Books
@@ -29,7 +29,8 @@ def explore_export_files(
     No record is dropped for its position, so a footer that lacks the total marker counts as a line.
     """
     records = export_records(Books(spark, data_dir).export_files())
-    sources = materialize(sum_per_source(cleaning.clean_lines(records, rate)))
+    lines = cleaning.clean_lines(records, rate)
+    sources = materialize(cleaning.sum_lines(lines, rate, "source_id", "source_name"))
     return sort_consolidated(consolidate_lines(sources))
 
 
@@ -74,7 +75,7 @@ def preview_trusted_tail(
 ) -> DataFrame:
     """Show the last cleaned lines of every load, to confirm that no total line is left there."""
     bookings = cleaning.drop_total_lines(Books(spark, data_dir).raw()).drop("loaded_at")
-    tails = last_rows(bookings, LOAD_KEY, "line_no", count)
+    tails = last_rows(bookings, ["load_id", "ledger"], "line_no", count)
     return cleaning.interpret(tails, rate).select(*LINE_KEY, *_TRUSTED_FIELDS)
 
 

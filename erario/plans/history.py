@@ -5,12 +5,14 @@ from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from erario.functions.money import FIXED_RATE
 from erario.ledgers import EXPENSES
+from erario.operators.cleaning import sum_lines
 from erario.operators.consolidation import ledger_totals
 from erario.operators.periods import name_versions
-from erario.operators.restatements import changes_between_versions, in_force_at, sum_per_load
+from erario.operators.restatements import changes_between_versions, in_force_at
 from erario.plans.books import Books
 from erario.sources.warehouse import Table, Warehouse
 
@@ -45,8 +47,8 @@ def source_name_history(
 
     A version is valid from its first month up to, but not including, the next version's.
     """
-    sums = Books(spark, data_dir).current_sums("source_id", "source_name", ledger=EXPENSES)
-    return Warehouse(spark, output_root).replace(NAME_HISTORY, name_versions(sums))
+    lines = Books(spark, data_dir).current_lines(EXPENSES)
+    return Warehouse(spark, output_root).replace(NAME_HISTORY, name_versions(lines))
 
 
 def source_totals_as_known(
@@ -61,5 +63,10 @@ def source_totals_as_known(
     Later exports and restatements never change a cutoff's rows. All cutoffs share one scan.
     """
     books = Books(spark, data_dir, rate)
-    known = in_force_at(sum_per_load(books.lines(), "source_name"), books.loads(), cutoffs)
-    return known.groupBy("cutoff", "source_name").agg(*ledger_totals())
+    known = in_force_at(books.lines(), books.loads(), cutoffs)
+    return (
+        sum_lines(known, rate, "source_name", "cutoffs")
+        .withColumn("cutoff", F.explode("cutoffs"))
+        .groupBy("cutoff", "source_name")
+        .agg(*ledger_totals())
+    )

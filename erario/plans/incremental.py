@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.dates import day_start, utc_day
-from erario.functions.money import FIXED_RATE, total, total_or_zero
+from erario.functions.money import FIXED_RATE, converted_total, total, total_or_zero
 from erario.ledgers import EXPENSES, REVENUES
 from erario.operators.cleaning import clean_lines
 from erario.operators.consolidation import join_totals
@@ -139,17 +139,19 @@ class ConsolidatedTotals:
         """
         sides = self._sides
         if not sides.has_applied(batch):
-            new_lines = (
+            latest = F.max("loaded_at").alias("loaded_at")
+            new_sums = (
                 clean_lines(raw, self._rate)
                 .where(F.col("source_name").isNotNull())
                 .withColumn("source_id", EXPENSES.only("source_id"))
-                .select(*sides.schema.names)
+                .groupBy(*sides.table.key)
+                .agg(converted_total(F.col("usd_cents"), self._rate).alias("amount"), latest)
             )
             merged = (
                 sides.read()
-                .union(new_lines)
+                .unionByName(new_sums)
                 .groupBy(*sides.table.key)
-                .agg(total("amount").alias("amount"), F.max("loaded_at").alias("loaded_at"))
+                .agg(total("amount").alias("amount"), latest)
             )
             sides.replace(merged, batch)
         if not self._refined.has_applied(batch):

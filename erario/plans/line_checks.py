@@ -7,10 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions import text
-from erario.functions.money import FIXED_RATE, RATE, TOTAL, difference, total, total_or_zero
-from erario.ledgers import LOAD_KEY
+from erario.functions.money import (
+    FIXED_RATE,
+    RATE,
+    TOTAL,
+    converted_total,
+    difference,
+    dollar_total,
+    or_zero,
+)
 from erario.operators import quality
-from erario.operators.cleaning import read_amounts, where_computed
+from erario.operators.cleaning import read_amounts
+from erario.operators.repeats import double_bookings
 from erario.operators.subtotals import compare_subtotals
 from erario.plans.books import Books
 from erario.session import run_together
@@ -84,15 +92,7 @@ def repair_misread_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def double_booked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the same source, item and non-zero amount under several line numbers of one export."""
-    booking = [*LOAD_KEY, "source_label", "item", "amount_usd"]
-    lines = Books(spark, data_dir).lines().select(*booking, "line_no")
-    return (
-        where_computed(lines, F.col("amount_usd") != 0)
-        .groupBy(*booking)
-        .agg(F.count_distinct("line_no").alias("bookings"), F.min("line_no").alias("first_line_no"))
-        .where(F.col("bookings") > 1)
-        .withColumn("excess_usd", (F.col("amount_usd") * (F.col("bookings") - 1)).cast(TOTAL))
-    )
+    return double_bookings(Books(spark, data_dir).lines())
 
 
 def zone_quality_checks(
@@ -127,7 +127,7 @@ def total_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             looks_like_total.alias("looks_like_total"),
             (dropped != looks_like_total).alias("suspect"),
             F.count("*").alias("row_count"),
-            total_or_zero("amount_usd").alias("amount_usd"),
+            or_zero(dollar_total(F.col("usd_cents"))).alias("amount_usd"),
         )
     )
 
@@ -139,14 +139,15 @@ def check_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rounding_drift(spark: SparkSession, data_dir: str, *, rate: Decimal = FIXED_RATE) -> DataFrame:
     """Show per source how far converting line by line is from converting the dollar total once."""
+    cents = F.col("usd_cents")
     return (
         Books(spark, data_dir, rate)
         .lines()
         .groupBy("ledger", "source_name")
         .agg(
-            F.count("amount_usd").alias("line_count"),
-            total("amount_usd").alias("total_usd"),
-            total("amount").alias("rounded_per_line"),
+            F.count(cents).alias("line_count"),
+            dollar_total(cents).alias("total_usd"),
+            converted_total(cents, rate).alias("rounded_per_line"),
         )
         .where(F.col("line_count") > 0)
         .withColumn("rounded_once", (F.col("total_usd") * F.lit(rate).cast(RATE)).cast(TOTAL))

@@ -32,7 +32,7 @@ def link_source_identities(
     spark: SparkSession, data_dir: str, *, rate: Decimal = FIXED_RATE
 ) -> DataFrame:
     """Link renamed and recoded funding sources into identities, and total both ledgers for each."""
-    return identities.link_sources(Books(spark, data_dir, rate).lines())
+    return identities.link_sources(Books(spark, data_dir, rate).sums("source_id", "source_name"))
 
 
 def group_item_spellings(spark: SparkSession, data_dir: str) -> DataFrame:

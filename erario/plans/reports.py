@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.money import FIXED_RATE, TOTAL, total
-from erario.ledgers import EXPENSES, REVENUES
+from erario.ledgers import EXPENSES, REVENUES, Ledger
 from erario.operators import questions
-from erario.operators.consolidation import consolidate, ledger_totals
-from erario.operators.groups import join_group_facts
+from erario.operators.cleaning import sum_lines
+from erario.operators.consolidation import consolidate, ledger_totals, lines_of
 from erario.operators.identities import name_presence
 from erario.operators.ordering import dense_ranks, running_totals, top_ranks
 from erario.operators.questions import TOP_COUNT, leading_sources, with_gross_margin
@@ -81,18 +81,27 @@ def worst_margin_sources(
     return leading_sources(consolidated, questions.WORST_MARGIN, count)
 
 
+def _mean_report(books: Books, ledger: Ledger) -> DataFrame:
+    means = questions.mean_lines(books.sums("source_name", ledger=ledger)).orderBy("place")
+    return means.select(
+        "source_name",
+        F.col("amount").alias(f"avg_{ledger.measure}"),
+        F.col("place").alias("sort_order"),
+    )
+
+
 def avg_collected_per_source(
     spark: SparkSession, data_dir: str, *, rate: Decimal = FIXED_RATE
 ) -> DataFrame:
     """Question 7: the mean revenue line of every source name, highest first."""
-    return questions.mean_line_per_source(Books(spark, data_dir, rate).trusted(REVENUES), REVENUES)
+    return _mean_report(Books(spark, data_dir, rate), REVENUES)
 
 
 def avg_spent_per_source(
     spark: SparkSession, data_dir: str, *, rate: Decimal = FIXED_RATE
 ) -> DataFrame:
     """Question 8: the mean expense line of every source name, highest first."""
-    return questions.mean_line_per_source(Books(spark, data_dir, rate).trusted(EXPENSES), EXPENSES)
+    return _mean_report(Books(spark, data_dir, rate), EXPENSES)
 
 
 def publish_report_pack(
@@ -102,17 +111,21 @@ def publish_report_pack(
 
     Each question is a partition of the pack. Readers see the old pack until the new one is whole.
     """
-    answers = questions.answer_all_questions(Books(spark, data_dir, rate).lines())
-    return Warehouse(spark, output_root).replace(REPORT_PACK, answers)
+    sums = Books(spark, data_dir, rate).sums("source_id", "source_name")
+    return Warehouse(spark, output_root).replace(REPORT_PACK, questions.answer_all_questions(sums))
 
 
 def publish_zone_reports(spark: SparkSession, output_root: str) -> DataFrame:
     """Answer all eight questions from the trusted tables that a run of the whole job stored."""
     warehouse = Warehouse(spark, output_root)
-    lines = both_ledgers(
-        lambda ledger: warehouse.read(zones.trusted(ledger)).withColumnRenamed(ledger.measure, "amount")
-    )
-    pack = warehouse.replace(REPORT_PACK, questions.answer_all_questions(lines))
+
+    def sums(ledger: Ledger) -> DataFrame:
+        by_source = warehouse.read(zones.trusted(ledger)).groupBy("source_id", "source_name")
+        return by_source.agg(
+            total(ledger.measure).alias("amount"), F.count(ledger.measure).alias("known_amounts")
+        )
+
+    pack = warehouse.replace(REPORT_PACK, questions.answer_all_questions(both_ledgers(sums)))
     return pack.orderBy("question", "place", "source_name")
 
 
@@ -125,9 +138,10 @@ def source_drilldown(
     expenses = books.lines(EXPENSES).where(
         F.col("source_label").startswith(source_id) & (F.col("source_id") == source_id)
     )
-    spent = materialize(expenses.groupBy("source_id", "source_name").agg(total("amount").alias("spent")))
-    revenues = books.trusted(REVENUES).join(spent, "source_name", "left_semi")
-    return consolidate(spent, revenues)
+    spent = materialize(sum_lines(expenses, rate, "source_id", "source_name"))
+    revenues = books.lines(REVENUES).join(spent, "source_name", "left_semi")
+    collected = sum_lines(revenues, rate, "source_name")
+    return consolidate(lines_of(spent, EXPENSES), lines_of(collected, REVENUES))
 
 
 def source_gross_margin(
@@ -163,7 +177,7 @@ def consolidate_all_sources(
         .when(F.bool_and(REVENUES.owns_row()), "revenues_only")
         .otherwise("both")
     )
-    names = Books(spark, data_dir, rate).lines().groupBy("source_name")
+    names = Books(spark, data_dir, rate).sums("source_name").groupBy("source_name")
     return with_gross_margin(names.agg(presence.alias("presence"), *ledger_totals()))
 
 
@@ -171,27 +185,18 @@ def source_item_statement(
     spark: SparkSession, data_dir: str, *, rate: Decimal = FIXED_RATE
 ) -> DataFrame:
     """Break each consolidated source name's totals down into its expense and revenue items."""
-    items = materialize(
-        Books(spark, data_dir, rate)
-        .lines()
-        .groupBy("source_name", "ledger", "item")
-        .agg(F.count("*").alias("line_count"), total("amount").alias("amount"))
-    )
-    in_both = name_presence(items).where(F.col("in_expenses") & F.col("in_revenues"))
-    return join_group_facts(items, in_both, ["source_name"], "left_semi")
+    books = Books(spark, data_dir, rate)
+    in_both = name_presence(books.lines()).where(F.col("in_expenses") & F.col("in_revenues"))
+    items = books.sums("source_name", "item").join(materialize(in_both), "source_name")
+    return items.select("source_name", "ledger", "item", "line_count", "amount")
 
 
 def top_items_per_source(
     spark: SparkSession, data_dir: str, *, count: int = TOP_COUNT, rate: Decimal = FIXED_RATE
 ) -> DataFrame:
     """Find the largest expense and revenue items of every source name, with ties."""
-    items = (
-        Books(spark, data_dir, rate)
-        .lines()
-        .where(F.col("source_name").isNotNull())
-        .groupBy("ledger", "source_name", "item")
-        .agg(total("amount").alias("amount"))
-    )
+    sums = Books(spark, data_dir, rate).sums("source_name", "item").dropna(subset="source_name")
+    items = sums.select("ledger", "source_name", "item", "amount")
     return top_ranks(items, "amount", count, "item_rank", within=["ledger", "source_name"])
 
 
@@ -208,8 +213,8 @@ def expense_item_pareto(
     are left out.
     """
     spent, running = F.col("spent"), F.col("running_spent").cast(TOTAL)
-    expenses = Books(spark, data_dir, rate).trusted(EXPENSES)
-    items = materialize(expenses.groupBy("item").agg(total(spent).alias("spent")).where(spent > 0))
+    sums = Books(spark, data_dir, rate).sums("item", ledger=EXPENSES)
+    items = materialize(sums.select("item", F.col("amount").alias("spent")).where(spent > 0))
     grand_total = F.lit(items.agg(total(spent)).first()[0]).cast(TOTAL)
     ordered = running_totals(
         items, [spent.desc(), F.asc("item")], {"sort_order": F.lit(1), "running_spent": spent}

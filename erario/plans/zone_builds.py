@@ -11,6 +11,7 @@ from erario.functions.money import FIXED_RATE
 from erario.ledgers import EXPENSES, LEDGERS, REVENUES, Ledger
 from erario.operators import cleaning, exports, rates
 from erario.operators.consolidation import consolidate
+from erario.operators.repeats import without_repeats
 from erario.plans.books import Books
 from erario.session import run_together
 from erario.sources import zones
@@ -215,7 +216,7 @@ def dedupe_raw_zone(
     books, warehouse = Books(spark, data_dir), Warehouse(spark, output_root)
 
     def rewrite(ledger: Ledger) -> None:
-        warehouse.replace(deduplicated_raw(ledger), books.raw_table(ledger).distinct())
+        warehouse.replace(deduplicated_raw(ledger), without_repeats(books.raw(ledger)))
 
     run_together(spark, *[partial(rewrite, ledger) for ledger in LEDGERS])
     return both_ledgers(lambda ledger: warehouse.read(deduplicated_raw(ledger)))

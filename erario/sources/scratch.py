@@ -3,10 +3,11 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from erario.session import run_together
 from erario.sources.files import Location, TemporaryFolder
 
 
@@ -35,6 +36,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store_in(TemporaryFolder(shared_folder(rows.sparkSession), "stage"), rows)
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """``materialize`` several independent tables at the same time."""
+    return run_together(tables[0].sparkSession, *[partial(materialize, rows) for rows in tables])
+
+
 @contextmanager
 def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """Like ``materialize``, but read through ``spark``, and kept only for the ``with`` block."""

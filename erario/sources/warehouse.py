@@ -22,18 +22,13 @@ from erario.sources.scratch import shared_folder
 
 @dataclass(frozen=True)
 class Table:
-    """What a table is. ``lineage`` names, for each column, the columns it is computed from.
-
-    Rows of a partitioned table are rebalanced before they are written, which avoids both small
-    files and one task per hot partition. ``arrives_in_order`` spares that shuffle.
-    """
+    """What a table is. ``lineage`` names, for each column, the columns it is computed from."""
 
     zone: str
     name: str
     description: str
     schema: str
     partition_by: str | None = None
-    arrives_in_order: bool = False
     key: tuple[str, ...] = ()
     lineage: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
 
@@ -61,12 +56,12 @@ class _StoredTable:
         rows, column = self._conform(rows), self.table.partition_by
         if column is None:
             return rows.write
-        balanced = rows if self.table.arrives_in_order else rows.hint("rebalance", column)
-        return balanced.write.partitionBy(column)
+        # Rebalancing avoids both a spray of small files and a single task for a hot partition.
+        return rows.hint("rebalance", column).write.partitionBy(column)
 
     def _scan(self, *paths: str) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", self.location.path)
-        return reader.parquet(*paths).select(*self.schema.names)
+        return reader.parquet(*paths)
 
     def _partition_value(self) -> Column:
         return F.col(self.table.partition_by).cast("string")
@@ -83,7 +78,7 @@ class PlainTable(_StoredTable):
         """All rows of the table."""
         if not self.exists():
             raise FileNotFoundError(f"no complete table at {self.location.path}")
-        return self._scan(self.location.path)
+        return self._scan(self.location.path).select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the table's rows and schema, and return it as written."""
@@ -162,11 +157,7 @@ class VersionedTable(_StoredTable):
             folders = [folder for folder in folders if _partition_of(folder) in partitions]
         if not folders:
             return self._no_rows()
-        return self._scan(*[(self.location / folder).path for folder in folders])
-
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions in which ``rows`` fall."""
-        return {value for (value,) in rows.select(self._partition_value()).distinct().collect()}
+        return self._scan_folders(folders).select(*self.schema.names)
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Replace all rows, and return the table as written."""
@@ -181,21 +172,20 @@ class VersionedTable(_StoredTable):
         """Store ``rows`` in place of all stored rows with the same keys.
 
         ``replacing`` names the keys to take out, if those are more than the keys of ``rows``.
-        Only the partitions that gain or lose rows are rewritten.
+        Only the partitions of these keys are rewritten or, in a table without partitions, the
+        earlier changes that hold any of them. A partition column must be part of the key.
         """
         folders = self._current()["folders"]
         if not folders:
             self._commit(rows, [], None)
             return
-        key, column = list(self.table.key), self.table.partition_by
+        key = list(self.table.key)
         keys = (rows if replacing is None else replacing).select(*key)
-        if column is None:
-            affected = {_partition_of(folder) for folder in folders}
-        elif column in key:
-            affected = self.partitions_of(keys)
+        if self.table.partition_by:
+            places = keys.select(self._partition_value())
         else:
-            leaving = self.read().join(keys, key, "left_semi")
-            affected = self.partitions_of(rows.select(column).union(leaving.select(column)))
+            places = self._scan_folders(folders).join(keys, key, "left_semi").select("change")
+        affected = {place for (place,) in places.distinct().collect()}
         staying = self.read(affected).join(keys, key, "left_anti")
         untouched = [folder for folder in folders if _partition_of(folder) not in affected]
         self._commit(staying.unionByName(self._conform(rows)), untouched, None)
@@ -206,6 +196,9 @@ class VersionedTable(_StoredTable):
         stored = [folder for name in self.location.names() for folder in self._folders_in(name)]
         return [(self.location / folder).path for folder in stored if folder not in in_force]
 
+    def _scan_folders(self, folders: list[str]) -> DataFrame:
+        return self._scan(*[(self.location / folder).path for folder in folders])
+
     def _folders_in(self, change: str) -> list[str]:
         if self.table.partition_by is None:
             return [change]

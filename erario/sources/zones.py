@@ -45,8 +45,6 @@ def landing(ledger: Ledger) -> Table:
         ledger.name,
         f"Every delivered export of {ledger.name}, byte for byte, with its delivery details.",
         schema,
-        partition_by="fiscal_month",
-        arrives_in_order=True,
         key=("file_id",),
         lineage={name: (f"input.export_files.{name}",) for name in names},
     )

@@ -11,6 +11,7 @@ from erario.ledgers import LINE_KEY
 from erario.operators.cleaning import drop_total_lines, interpret, stamp_load_time
 from erario.operators.exports import export_lines, rejected_files
 from erario.operators.rates import RATE_DATE, require_rate
+from erario.operators.repeats import without_repeats
 from erario.plans.books import Books
 from erario.plans.incremental import DayRange
 from erario.sources.warehouse import Table, VersionedTable, Warehouse
@@ -77,7 +78,7 @@ def append_unseen_lines(table: VersionedTable, raw: DataFrame, rate: Decimal) ->
     months = {day.replace(day=1).isoformat() for day in days}
     stored = DayRange(min(days), max(days)).loaded_rows(table.read(months))
     seen = stored.where(utc_day("loaded_at").isin(days))
-    unseen = drop_total_lines(raw).distinct().join(seen, LINE_KEY, "left_anti")
+    unseen = without_repeats(drop_total_lines(raw)).join(seen, LINE_KEY, "left_anti")
     table.append(interpret(unseen, rate).withColumn("load_month", F.trunc(utc_day("loaded_at"), "month")))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from erario.functions.money import FIXED_RATE
 from erario.ledgers import EXPENSES, LOAD_KEY, REPORT_KEY, REVENUES, Ledger
 from erario.operators.consolidation import ledger_totals
-from erario.operators.restatements import latest_exports, sum_per_load
+from erario.operators.restatements import latest_exports
 from erario.plans.books import Books
 from erario.sources.warehouse import Table, Warehouse
 from erario.streaming.runner import Arrivals, on_changes, run_streams
@@ -42,7 +42,7 @@ MONTH_READINESS = Table(
 )
 
 
-def update_unit_totals(warehouse: Warehouse, current_loads: DataFrame, lines: DataFrame) -> None:
+def update_unit_totals(warehouse: Warehouse, current_loads: DataFrame, books: Books) -> None:
     """Store the sums of some reports' current loads, and total their units' years again.
 
     Both steps store whole values rather than add to them, so repeating a batch changes nothing.
@@ -55,7 +55,7 @@ def update_unit_totals(warehouse: Warehouse, current_loads: DataFrame, lines: Da
     if not years:
         return
     # Ids are given in order of loading, so their range lets the scan skip most of the raw zone.
-    sums = sum_per_load(lines.where(F.col("load_id").between(first_id, last_id)))
+    sums = books.sums("load_id").where(F.col("load_id").between(first_id, last_id))
     reports = warehouse.versioned(REPORT_TOTALS)
     reports.upsert(loads.join(sums, LOAD_KEY, "left"), replacing=loads)
     totals = (
@@ -82,7 +82,7 @@ def stream_current_unit_totals(
     """
     books, warehouse = Books(spark, data_dir, rate), Warehouse(spark, output_root)
     current = latest_exports(Arrivals(spark, data_dir, files_per_batch).table("export_loads"))
-    writer = on_changes(current, lambda loads: update_unit_totals(warehouse, loads, books.lines()))
+    writer = on_changes(current, lambda loads: update_unit_totals(warehouse, loads, books))
     run_streams(warehouse, {"unit_totals": writer}, every)
     return warehouse.read(UNIT_TOTALS)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.dates import utc_day
-from erario.functions.money import FIXED_RATE, total_or_zero
+from erario.functions.money import FIXED_RATE, dollar_total, or_zero
 from erario.functions.text import is_line_item
 from erario.operators.cleaning import read_amounts
 from erario.plans.incremental import ConsolidatedTotals
@@ -57,15 +57,15 @@ def stream_daily_load_totals(
     The state is one row per ledger and day, so it needs no watermark to stay small.
     """
     warehouse = Warehouse(spark, output_root)
-    is_kept, amount = is_line_item(F.col("item")), F.col("amount_usd")
+    is_kept, cents = is_line_item(F.col("item")), F.col("usd_cents")
     days = (
         read_amounts(Arrivals(spark, data_dir, files_per_batch).raw())
         .groupBy("ledger", utc_day("loaded_at").alias("load_date"))
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(~is_kept).alias("dropped_rows"),
-            F.count_if(is_kept & amount.isNull()).alias("unreadable_rows"),
-            total_or_zero(F.when(is_kept, amount)).alias("amount_usd"),
+            F.count_if(is_kept & cents.isNull()).alias("unreadable_rows"),
+            or_zero(dollar_total(F.when(is_kept, cents))).alias("amount_usd"),
         )
     )
     table = warehouse.versioned(DAILY_LOAD_TOTALS)

@@ -3,9 +3,18 @@
 import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from erario.functions.money import FIXED_RATE, exact_mean, parse_amount, to_reais
+from erario.functions.money import (
+    FIXED_RATE,
+    converted_total,
+    dollar_total,
+    exact_mean,
+    parse_cents,
+    to_dollars,
+    to_reais,
+)
 from tests import brute_force
 from tests.building import frame
 from tests.comparing import ordered_rows, rows
@@ -13,7 +22,7 @@ from tests.comparing import ordered_rows, rows
 
 def parsed(spark, texts):
     table = frame(spark, [(text,) for text in texts], "text string")
-    return dict(rows(table.select("text", parse_amount("text"))))
+    return dict(rows(table.select("text", to_dollars(parse_cents(F.col("text"))))))
 
 
 def test_readable_amounts(spark):
@@ -54,11 +63,28 @@ def test_parsing_undoes_formatting(spark):
 
 
 def test_conversion_rounds_halves_away_from_zero(spark):
-    dollars = frame(spark, [(Decimal(x),) for x in ("10.00", "-10.00", "0.01")], "usd decimal(18,2)")
-    converted = ordered_rows(dollars.select(to_reais(F.col("usd"), FIXED_RATE)))
+    lines = frame(spark, [(1000,), (-1000,), (1,)], "cents bigint")
+    converted = ordered_rows(lines.select(to_reais(F.col("cents"), FIXED_RATE)))
     assert converted == [(Decimal("51.95"),), (Decimal("-51.95"),), (Decimal("0.05"),)]
 
 
+@pytest.mark.parametrize("rate", [FIXED_RATE, Decimal("0.0001"), Decimal("999999.9999")])
+def test_totals_equal_the_sum_of_rounded_lines(spark, rate):
+    chance = random.Random(3)
+    groups = [[chance.randrange(1 - 10**n, 10**n) for _ in range(40)] for n in range(1, 19)]
+    groups += [[1, 1, 1], [5000, -15000], [10**18 - 1] * 1000]
+    lines = [(n, cents) for n, group in enumerate(groups) for cents in [*group, None]]
+    cents = F.col("cents")
+    totals = frame(spark, [*lines, (-1, None)], "n int, cents bigint").groupBy("n")
+    assert rows(totals.agg(dollar_total(cents), converted_total(cents, rate))) == [
+        (-1, None, None),
+        *[
+            (n, Decimal(sum(group)) / 100, sum(brute_force.cents(rate * x / 100) for x in group))
+            for n, group in enumerate(groups)
+        ],
+    ]
+
+
 def test_mean_is_rounded_only_once(spark):
     cases = [
         (Decimal("0.01"), 2, Decimal("0.01")),

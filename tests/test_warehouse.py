@@ -17,7 +17,8 @@ from tests.comparing import rows
 SCHEMA = "id int, note string, year int"
 WHOLE = Table("zone", "whole", "Replaced whole.", SCHEMA)
 BY_YEAR = Table("zone", "by_year", "Replaced by year.", SCHEMA, partition_by="year")
-MERGED = Table("zone", "merged", "Merged by id.", SCHEMA, partition_by="year", key=("id",))
+MERGED = Table("zone", "merged", "Merged by id.", SCHEMA, key=("id",))
+MERGED_BY_YEAR = Table("zone", "yearly", "Merged.", SCHEMA, partition_by="year", key=("id", "year"))
 WRITE_ERRORS = (PySparkException, Py4JJavaError)
 
 
@@ -71,14 +72,25 @@ def test_replacing_partitions_touches_only_those_named(warehouse, notes):
     assert rows(table.read()) == [(1, "a", 2020), (5, "e", 2021)]
 
 
-def test_upsert_follows_a_key_into_another_partition_and_spares_the_rest(warehouse, notes):
-    table = warehouse.versioned(MERGED)
-    table.upsert(notes((1, "a", 2020), (2, "b", 2021), (3, "c", 2022)))
+def test_upsert_rewrites_only_the_partitions_of_its_keys(warehouse, notes):
+    table = warehouse.versioned(MERGED_BY_YEAR)
+    table.upsert(notes((1, "a", 2021), (2, "b", 2021), (3, "c", 2022)))
     spared = table.read(["2022"]).inputFiles()
-    table.upsert(notes((1, "moved", 2021), (4, "d", 2023)))
-    assert rows(table.read()) == [(1, "moved", 2021), (2, "b", 2021), (3, "c", 2022), (4, "d", 2023)]
+    table.upsert(notes((1, "new", 2021), (4, "d", 2023)))
+    assert rows(table.read()) == [(1, "new", 2021), (2, "b", 2021), (3, "c", 2022), (4, "d", 2023)]
     assert table.read(["2022"]).inputFiles() == spared
-    assert sorted(Path(path).name for path in table.superseded_folders()) == ["year=2020", "year=2021"]
+    assert [Path(path).name for path in table.superseded_folders()] == ["year=2021"]
+
+
+def test_upsert_without_partitions_rewrites_only_the_changes_that_hold_its_keys(warehouse, notes):
+    table = warehouse.versioned(MERGED)
+    table.upsert(notes((1, "a", 2020)))
+    spared = set(table.read().inputFiles())
+    table.upsert(notes((2, "b", 2021), (3, "c", 2022)))
+    table.upsert(notes((2, "moved", 2023)))
+    assert rows(table.read()) == [(1, "a", 2020), (2, "moved", 2023), (3, "c", 2022)]
+    assert spared < set(table.read().inputFiles())
+    assert len(table.superseded_folders()) == 1
 
 
 def test_upsert_can_take_out_keys_that_get_no_rows(warehouse, notes):
