@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 from types import NoneType
 from typing import get_args, get_origin
 
@@ -81,12 +82,13 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(flag, action="store_true")
         return
     required = parameter.default is inspect.Parameter.empty
+    default = datetime.now(timezone.utc) if parameter.name == "run_time" else parameter.default
     parser.add_argument(
         flag,
         type=getattr(kind, "fromisoformat", kind),
         nargs="+" if get_origin(hint) is Sequence else None,
         required=required,
-        default=None if required else parameter.default,
+        default=None if required else default,
         help=None if required else "default: %(default)s",
     )
 

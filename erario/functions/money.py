@@ -17,9 +17,6 @@ RATE = "decimal(10,4)"
 # Reais per dollar, for the analyses that convert at one constant rate.
 FIXED_RATE = Decimal("5.1945")
 
-_CENT = Decimal("0.01")
-_RATE_STEPS = 10_000
-
 # Unicode padding around a sign and digits with at most one comma. Dots may stand anywhere.
 _ANY_AMOUNT = r"(?U)^\s*+(\.*+[+-]?+(?=[.,]*+[0-9])[0-9.]*+,?+[0-9.]*+)\s*+\z"
 # Nearly all amounts have exactly two decimals, so that their digits are their cents.
@@ -31,57 +28,52 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def parse_cents(text: Column) -> Column:
-    """Read Brazilian notation, such as ``" 1.234,56 "``, as whole cents.
+def parse_cents(text: str) -> Column:
+    """Read a column in Brazilian notation, such as ``" 1.234,56 "``, as whole cents.
 
     Anything else is null, and so is an amount of 10^16 or more.
     """
-
-    def respell(amount: Column, comma: str) -> Column:
-        return F.replace(F.replace(amount, F.lit("."), F.lit("")), F.lit(","), F.lit(comma))
-
-    rounded = respell(F.regexp_extract(text, _ANY_AMOUNT, 1), comma=".").try_cast(DOLLARS)
-    usual = F.when(text.rlike(_USUAL_AMOUNT), respell(text, comma="").cast("bigint"))
-    return usual.when(text.rlike(_ANY_AMOUNT), (rounded * 100).cast("bigint"))
+    bare = f"regexp_extract({text}, r'{_ANY_AMOUNT}', 1)"
+    return F.expr(f"""
+        CASE WHEN {text} RLIKE r'{_USUAL_AMOUNT}'
+            THEN bigint(replace(replace({text}, '.', ''), ',', ''))
+        WHEN {text} RLIKE r'{_ANY_AMOUNT}'
+            THEN bigint(100 * try_cast(replace(replace({bare}, '.', ''), ',', '.') AS {DOLLARS}))
+        END""")
 
 
 def to_dollars(cents: Column) -> Column:
     """One line's cents as a decimal amount."""
-    return (cents * _CENT).cast(DOLLARS)
-
-
-def to_reais(cents: Column, rate: Decimal | Column) -> Column:
-    """Convert one line's dollar cents, rounded to two places."""
-    return (cents * (F.lit(rate).cast(RATE) * _CENT)).cast(REAIS)
+    return (cents * Decimal("0.01")).cast(DOLLARS)
 
 
-def dollar_total(cents: Column) -> Column:
-    """Aggregate: the sum of lines' cents in dollars, null if none is known."""
-    return _total_from_parts(cents, F.lit(1), tail=cents % _RATE_STEPS)
-
-
-def converted_total(cents: Column, rate: Decimal | Column) -> Column:
-    """Aggregate: the sum of ``to_reais`` over lines, null if none is known.
-
-    A rate has four places, so only a line's last four digits can give a fraction of a cent. They
-    are converted and rounded line by line. The rest is summed first and converted once.
-    """
-    rate = F.lit(rate).cast(RATE)
-    half = F.when(cents < 0, -_RATE_STEPS // 2).otherwise(_RATE_STEPS // 2)
-    unrounded = cents % _RATE_STEPS * (rate * _RATE_STEPS).cast("bigint")
-    return _total_from_parts(cents, rate, tail=quotient(unrounded + half, _RATE_STEPS))
+def to_reais(cents: str, rate: Decimal) -> Column:
+    """Convert a column of dollar cents line by line, rounding to two places."""
+    return F.expr(f"CAST({cents} * (CAST({rate} AS {RATE}) * 0.01) AS {REAIS})")
 
 
-def _total_from_parts(cents: Column, rate: Column, tail: Column) -> Column:
-    """The lines' whole hundreds of dollars at ``rate``, plus their ``tail`` in cents.
+def converted_total(cents: str, rate: Decimal | str) -> Column:
+    """Aggregate: the sum of ``to_reais`` over a column of cents, null if no amount is known.
 
-    The hundreds are summed in two parts of seven digits, which leaves room in a ``bigint`` for
-    nearly a trillion lines of the largest readable amount.
+    ``rate`` is a number, or the name of a grouping column. It has four places, so only a line's
+    last four digits can give a fraction of a cent. They are converted and rounded line by line.
+    The whole hundreds of dollars are summed first, in two parts of seven digits, which leaves room
+    in a ``bigint`` for nearly a trillion lines of the largest readable amount.
     """
-    hundreds, carry = quotient(cents, _RATE_STEPS), 10**7
-    high, low = F.sum(quotient(hundreds, carry)), F.sum(hundreds % carry)
-    all_hundreds = (high * Decimal(carry) + low).cast("decimal(27,0)")
-    return (all_hundreds * (rate * 100).cast("decimal(10,2)") + F.sum(tail) * _CENT).cast(TOTAL)
+    rate = f"CAST({rate} AS {RATE})"
+    hundreds = f"{cents} DIV 10000"
+    all_hundreds = f"sum({hundreds} DIV 10000000) * 10000000BD + sum({hundreds} % 10000000)"
+    half = f"if({cents} < 0, -5000, 5000)"
+    return F.expr(f"""
+        CAST(
+            CAST({all_hundreds} AS decimal(27,0)) * CAST(100 * {rate} AS decimal(10,2))
+            + 0.01 * sum(({cents} % 10000 * bigint(10000 * {rate}) + {half}) DIV 10000)
+        AS {TOTAL})""")
+
+
+def dollar_total(cents: str) -> Column:
+    """Aggregate: the sum of a column of cents in dollars, null if no amount is known."""
+    return converted_total(cents, Decimal(1))
 
 
 def total(amount: Column | str) -> Column:

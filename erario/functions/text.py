@@ -19,8 +19,10 @@ def source_id(label: Column) -> Column:
 
 def source_name(label: Column) -> Column:
     """The label after its first separator, which may hold more separators. Null if it has none."""
-    separator_at = F.instr(label, LABEL_SEPARATOR)
-    return F.when(separator_at > 0, F.substr(label, separator_at + len(LABEL_SEPARATOR)))
+    # With a branch that can't be null, a test for a name reduces to the cheap test for a separator.
+    known = F.coalesce(label, F.lit(""))
+    name = F.substr(known, F.instr(known, LABEL_SEPARATOR) + len(LABEL_SEPARATOR))
+    return F.when(label.contains(LABEL_SEPARATOR), name)
 
 
 def is_total_line(item: Column) -> Column:

@@ -1,5 +1,7 @@
-"""Pick lines for an auditor: outliers, and a sample in proportion to money."""
+"""Leads for an auditor: outliers, a sample in proportion to money, and unnatural digits."""
 
+import math
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -80,3 +82,34 @@ def monetary_unit_sample(expenses: DataFrame, size: int, page_lines: int = PAGE_
         .where(F.col("hits") > 0)
         .select("load_id", "line_no", "source_name", "item", "spent", "hits")
     )
+
+
+def first_digit_test(lines: DataFrame, group: Sequence[str], cents: str) -> DataFrame:
+    """Per group, how far the first digits of the non-zero amounts are from Benford's law.
+
+    Gives Pearson's ``chi_square``, the ``mean_deviation`` of the nine digits' shares, and the
+    digit that most exceeds its expected share.
+    """
+    first_digit = F.substring(F.abs(cents).cast("string"), 1, 1).cast("int")
+    counts = F.array(*[F.count_if(F.col("digit") == digit) for digit in range(1, 10)])
+    law = F.lit([math.log10(1 + 1 / digit) for digit in range(1, 10)])
+    line_count = F.col("line_count")
+
+    def added(terms: Column) -> Column:
+        return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+
+    return (
+        lines.withColumn("digit", first_digit)
+        .groupBy(*group)
+        .agg(F.count_if(F.col("digit") > 0).alias("line_count"), counts.alias("counts"))
+        .where(line_count > 0)
+        .withColumn("gaps", F.zip_with("counts", law, lambda count, share: count / line_count - share))
+        .withColumn("terms", F.zip_with("gaps", law, lambda gap, share: gap * gap / share))
+        .select(
+            *group,
+            line_count,
+            (line_count * added(F.col("terms"))).alias("chi_square"),
+            (added(F.transform("gaps", F.abs)) / 9).alias("mean_deviation"),
+            F.array_position("gaps", F.array_max("gaps")).cast("int").alias("overused_digit"),
+        )
+    )

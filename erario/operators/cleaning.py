@@ -33,13 +33,13 @@ def split_source_label(raw: DataFrame) -> DataFrame:
 
 def read_amounts(raw: DataFrame) -> DataFrame:
     """Add ``usd_cents`` and ``amount_usd``, null where ``amount_text`` can't be read."""
-    in_cents = raw.withColumn("usd_cents", parse_cents(F.col("amount_text")))
+    in_cents = raw.withColumn("usd_cents", parse_cents("amount_text"))
     return in_cents.withColumn("amount_usd", to_dollars(F.col("usd_cents")))
 
 
-def convert_currency(lines: DataFrame, rate: Decimal | Column) -> DataFrame:
+def convert_currency(lines: DataFrame, rate: Decimal) -> DataFrame:
     """Add ``amount``: the dollars in reais, rounded line by line, before any sum."""
-    return lines.withColumn("amount", to_reais(F.col("usd_cents"), rate))
+    return lines.withColumn("amount", to_reais("usd_cents", rate))
 
 
 def interpret(raw: DataFrame, rate: Decimal) -> DataFrame:
@@ -60,21 +60,20 @@ def to_trusted(raw: DataFrame, ledger: Ledger, rate: Decimal) -> DataFrame:
 
 
 def sum_lines(lines: DataFrame, rate: Decimal, *by: Column | str) -> DataFrame:
-    """Per ledger and ``by``: the cleaned lines' ``line_count``, ``known_amounts`` and ``amount``.
+    """Per group: the cleaned lines' ``line_count``, ``known_amounts`` and ``amount``.
 
     Any operator that adds up the ``amount`` of lines gives the same result from these sums.
     """
-    cents = F.col("usd_cents")
-    return lines.groupBy("ledger", *by).agg(
+    return lines.groupBy(*by).agg(
         F.count("*").alias("line_count"),
-        F.count(cents).alias("known_amounts"),
-        converted_total(cents, rate).alias("amount"),
+        F.count("usd_cents").alias("known_amounts"),
+        converted_total("usd_cents", rate).alias("amount"),
     )
 
 
 def lines_without_amount(raw: DataFrame) -> DataFrame:
     """The real bookings whose amount is missing or unreadable."""
-    return drop_total_lines(raw).where(parse_cents(F.col("amount_text")).isNull())
+    return drop_total_lines(raw).where(parse_cents("amount_text").isNull())
 
 
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from erario.functions import csv_text
 from erario.functions.text import detect_charset, is_total_line, read_as_latin1
 from erario.ledgers import LEDGERS, RECORD_FIELDS
+from erario.operators.cleaning import where_computed
 
 Decoder = Callable[[Column], Column]
 
@@ -28,9 +29,8 @@ def _split_files(files: DataFrame, decode: Decoder) -> DataFrame:
     """Add each file's records, its header, and where the header puts the three fields."""
     split = files.withColumn("_records", csv_text.records(decode(F.col("file_bytes"))))
     headed = split.withColumn("_header", _header_names(F.get("_records", 0)))
-    places = F.transform(
-        _expected_headers(), lambda name: (F.array_position("_header", name) - 1).cast("int")
-    )
+    expected = [_expected_headers()[index] for index in range(len(RECORD_FIELDS))]
+    places = F.array(*[F.array_position("_header", name) - 1 for name in expected]).cast("array<int>")
     return headed.withColumns({"_places": places, "record_count": F.array_size("_records") - 1})
 
 
@@ -50,7 +50,8 @@ def check_headers(files: DataFrame) -> DataFrame:
 
 def rejected_files(files: DataFrame) -> DataFrame:
     """The files that can't be loaded, without their bytes and with the headers they lack."""
-    return check_headers(files).where(F.array_size("missing_headers") > 0).drop("file_bytes")
+    checked = check_headers(files).drop("file_bytes")
+    return where_computed(checked, F.array_size("missing_headers") > 0)
 
 
 def export_records(
@@ -74,12 +75,13 @@ def export_records(
     )
     values = F.struct(*[csv_text.field_value(F.col(name)).alias(name) for name in RECORD_FIELDS])
     line_no = F.col("_index") + 1
-    # Fields leave through a generator, or Spark would parse them again inside each later filter.
+    # The generator and the null-safe test keep later filters from being pushed down to the scan,
+    # where Spark would split every file and record again to evaluate them.
     return written.withColumn("_values", values).select(
         *details,
         line_no.alias("line_no"),
         F.inline(F.array("_values")),
-        (line_no == F.col("record_count")).alias("is_last"),
+        line_no.eqNullSafe(F.col("record_count")).alias("is_last"),
     )
 
 

@@ -106,7 +106,7 @@ def group_spellings(lines: DataFrame) -> DataFrame:
     """Each distinct item, with the most used spelling in its group and the group's size.
 
     Items are linked if, case and spacing aside, they are at most one edit apart and hold the same
-    digits: contract 12 is no misspelling of contract 13. A group is all that links connect.
+    digits: lot 12 is no misspelling of lot 13. A group is all that links connect.
     """
     items = materialize(
         lines.groupBy("item")

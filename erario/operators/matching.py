@@ -14,13 +14,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from erario.operators.groups import join_group_facts
 from erario.sources.scratch import materialize
 
 # A block is compared directly once one of its sides has at most this many texts.
 SMALL_SIDE = 128
 
 # With more targets than this, near matches are settled first, since wide searches cost the most.
-STEPWISE_FROM = 20_000
+STEPWISE_FROM = 5_000
 
 _BLOCK = ["scope", "block", "size"]
 
@@ -89,7 +90,7 @@ def _mark_crowded(entries: DataFrame, limit: int, small_side: int) -> DataFrame:
             ((F.col("smaller_side") > small_side) & (F.col("size") > limit)).alias("crowded"),
         )
     )
-    return entries.join(materialize(blocks), _BLOCK)
+    return join_group_facts(entries, blocks, _BLOCK)
 
 
 def _choose_cuts(targets: DataFrame, limit: int) -> DataFrame:
@@ -115,7 +116,7 @@ def _choose_cuts(targets: DataFrame, limit: int) -> DataFrame:
 
 def _split_blocks(crowded: DataFrame, limit: int) -> DataFrame:
     """Send each entry to one smaller block for every piece that it could share with a match."""
-    cuts = materialize(_choose_cuts(crowded.where("is_target"), limit))
+    cuts = _choose_cuts(crowded.where("is_target"), limit)
     rest, piece, start, width = F.col("rest"), F.col("piece"), F.col("start"), F.col("width")
     # Some intact piece has at most `piece` edits before it and at most `limit - piece` after it.
     surplus = F.char_length(rest) - F.col("size")
@@ -124,7 +125,7 @@ def _split_blocks(crowded: DataFrame, limit: int) -> DataFrame:
     )
     shifts = F.when(F.col("is_target"), F.lit([0])).otherwise(probe_shifts)
     return (
-        crowded.join(cuts, _BLOCK)
+        join_group_facts(crowded, cuts, _BLOCK)
         .withColumn("piece", F.explode(F.lit(list(range(limit + 1)))))
         .withColumn("shift", F.explode(shifts))
         .withColumn("start", F.get("cuts", piece) + F.col("shift"))

@@ -25,7 +25,7 @@ def screen_lines(raw: DataFrame) -> DataFrame:
         "bad_source": ~label.rlike(_WELL_FORMED_LABEL),
         "no_item": item.isNull() | (F.trim(item) == ""),
         "no_amount": amount.isNull(),
-        "bad_amount": amount.isNotNull() & parse_cents(amount).isNull(),
+        "bad_amount": amount.isNotNull() & parse_cents("amount_text").isNull(),
         "lost_characters": text.has_lost_characters(label) | text.has_lost_characters(item),
     }
     reasons = F.concat_ws(",", *[F.when(applies, name) for name, applies in faults.items()])
@@ -102,7 +102,7 @@ def check_zones(raw: DataFrame, rate: Decimal) -> DataFrame:
             text.is_line_item(F.col("item")).alias("is_trusted"),
             ((cents < 0) & (F.col("amount") < 0)).alias("is_negative"),
         )
-        .agg(F.count("*").alias("row_count"), converted_total(cents, rate).alias("amount"))
+        .agg(F.count("*").alias("row_count"), converted_total("usd_cents", rate).alias("amount"))
     )
     trusted = kinds.where("is_trusted")
     loads = line_number_census(raw)
@@ -147,7 +147,7 @@ def account_for_rows(raw: DataFrame, rate: Decimal) -> DataFrame:
         .when(text.is_total_line(F.col("item")), "total_line")
         .when(F.col("source_name").isNull(), "null_name")
     )
-    names = sum_lines(interpret(raw, rate), rate, "source_name", dropped_as.alias("dropped_as"))
+    names = sum_lines(interpret(raw, rate), rate, "ledger", "source_name", dropped_as.alias("dropped_as"))
     ledgers_with_name = F.count("*").over(Window.partitionBy("source_name", "dropped_as"))
     joined_as = F.when(ledgers_with_name == len(LEDGERS), "consolidated").otherwise("one_sided")
     return (

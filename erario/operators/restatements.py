@@ -6,14 +6,17 @@ they were loaded doesn't matter.
 
 from collections.abc import Sequence
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.dates import utc_day
-from erario.functions.money import or_zero, total
-from erario.ledgers import LOAD_KEY, REPORT_KEY
+from erario.functions.money import TOTAL, or_zero, total, total_or_zero
+from erario.ledgers import LINE_KEY, LOAD_KEY, REPORT_KEY
+from erario.operators.cleaning import sum_lines
 from erario.operators.ordering import number_rows
+from erario.operators.repeats import without_repeats
 from erario.sources.scratch import materialize
 
 ENTRY_KEY = ["source_id", "source_name", "item"]
@@ -89,3 +92,29 @@ def changes_between_versions(lines: DataFrame, loads: DataFrame) -> DataFrame:
     return compared.where(~old.eqNullSafe(new)).select(
         "load_id", "previous_load_id", *ENTRY_KEY, change_kind.alias("change_kind"), old, new
     )
+
+
+def split_by_standing(lines: DataFrame, loads: DataFrame, rate: Decimal) -> DataFrame:
+    """Per ledger and source name, the ``amount`` of all rows and its four parts.
+
+    Distinct lines are ``in_force``, ``superseded`` or ``unlogged``, as their load is. What remains
+    was ``repeated``.
+    """
+    source = ["ledger", "source_name"]
+    standings = ["in_force", "superseded", "unlogged"]
+    latest = latest_exports(loads).select(*LOAD_KEY, F.lit("in_force").alias("standing"))
+    logged = loads.select(*LOAD_KEY).join(latest, LOAD_KEY, "left").fillna({"standing": "superseded"})
+    distinct_lines = (
+        without_repeats(lines.select(*LINE_KEY, "source_name", "usd_cents"))
+        .join(materialize(logged), LOAD_KEY, "left")
+        .fillna({"standing": "unlogged"})
+    )
+    sums = sum_lines(distinct_lines, rate, *source, "standing").unionByName(
+        sum_lines(lines, rate, *source).withColumn("standing", F.lit("amount"))
+    )
+    parts = [
+        total_or_zero(F.when(F.col("standing") == name, F.col("amount"))).alias(name)
+        for name in ["amount", *standings]
+    ]
+    repeated = F.col("amount") - sum(map(F.col, standings))
+    return sums.groupBy(*source).agg(*parts).withColumn("repeated", repeated.cast(TOTAL))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from erario.operators.groups import join_group_facts
+
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
     """Links that connect all texts of a family that are one edit apart.
@@ -22,10 +24,11 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
 
 
 def _wildcard_patterns(texts: DataFrame) -> DataFrame:
-    """Each text's patterns, as 128 bits of hash.
+    """The patterns that a text may share with another, as 128 bits of hash.
 
     A pattern is cut into chunks as long as the root of its length. The text around a chunk is
-    hashed once for all wildcards in the chunk, which keeps texts of many thousand characters cheap.
+    hashed once for all wildcards in the chunk, which keeps texts of many thousand characters
+    cheap. A chunk whose surroundings no other text has needs no wildcards at all.
     """
     text, size, width, start = F.col("text"), F.col("size"), F.col("width"), F.col("start")
     replaced, chunk, at = F.col("replaced"), F.col("chunk"), F.col("at")
@@ -45,7 +48,10 @@ def _wildcard_patterns(texts: DataFrame) -> DataFrame:
             F.least(width, size - start).alias("places"),
         )
     )
+    shared = chunks.groupBy("outer_hash").count().where(F.col("count") > 1)
     inner_hash = F.xxhash64("seed", at, F.left(chunk, at), F.substr(chunk, at + 1 + replaced))
-    return chunks.withColumn("at", F.explode(F.sequence(F.lit(0), F.col("places") - 1))).select(
-        "node", "outer_hash", inner_hash.alias("inner_hash")
+    return (
+        join_group_facts(chunks, shared, ["outer_hash"], "left_semi")
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.col("places") - 1)))
+        .select("node", "outer_hash", inner_hash.alias("inner_hash"))
     )

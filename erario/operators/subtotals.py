@@ -43,17 +43,18 @@ def _close_within_pages(raw: DataFrame, page_lines: int) -> DataFrame:
     relevant = (
         raw.withColumn("is_subtotal", item.startswith(SUBTOTAL_MARKER))
         .where(is_subtotal | is_line_item(item))
-        .withColumn("cents", parse_cents(F.col("amount_text")))
+        .withColumn("cents", parse_cents("amount_text"))
     )
     rows = without_repeats(relevant.select(*LINE_KEY, "source_label", is_subtotal, cents), page_lines)
     from_here_on = Window.partitionBy(*_SECTION, "page").orderBy(F.desc("line_no"))
     return (
         rows.withColumn("closer", F.min(F.when(is_subtotal, F.col("line_no"))).over(from_here_on))
+        .withColumn("line_cents", F.when(~is_subtotal, cents))
         .groupBy(*_SECTION, "page", "closer")
         .agg(
             to_dollars(F.max(F.when(is_subtotal, cents))).alias("stated_usd"),
             F.count_if(~is_subtotal).alias("covered_lines"),
-            dollar_total(F.when(~is_subtotal, cents)).alias("lines_usd"),
+            dollar_total("line_cents").alias("lines_usd"),
         )
     )
 

@@ -1,15 +1,21 @@
-"""Choose the expense lines that an auditor should look at."""
+"""Choose the lines and units that an auditor should look at."""
 
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from erario.functions.money import FIXED_RATE
 from erario.ledgers import EXPENSES
-from erario.operators.auditing import monetary_unit_sample, outliers_by_item
+from erario.operators.auditing import first_digit_test, monetary_unit_sample, outliers_by_item
 from erario.operators.consolidation import lines_of
 from erario.plans.books import Books
 
+# Chance exceeds this chi-square, at eight degrees of freedom, once in a thousand tests.
+CHI_SQUARE_LIMIT = 26.12
+# The usual limit of conformity for the mean absolute deviation of first-digit shares.
+DEVIATION_LIMIT = 0.015
+
 
 def amount_outliers(
     spark: SparkSession,
@@ -36,3 +42,14 @@ def sample_lines_for_audit(
     """
     expenses = lines_of(Books(spark, data_dir, rate).lines(EXPENSES), EXPENSES)
     return monetary_unit_sample(expenses, size)
+
+
+def first_digit_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test each unit's current dollar amounts against Benford's law, per ledger.
+
+    Invented, split or capped amounts have first digits that real ones don't. A unit is ``suspect``
+    if its deviation is both too large for chance and large enough to matter.
+    """
+    tested = first_digit_test(Books(spark, data_dir).current_lines(), ["unit_id", "ledger"], "usd_cents")
+    suspect = (F.col("chi_square") > CHI_SQUARE_LIMIT) & (F.col("mean_deviation") > DEVIATION_LIMIT)
+    return tested.withColumn("suspect", suspect)

@@ -27,3 +27,18 @@ AUDIT_SAMPLE = statement(
     stretches="SELECT *, sum(spent) OVER (ORDER BY load_id, line_no) AS through FROM payments",
     points="SELECT (2 * unnest(range(1, 1001)) - 1) * sum(spent) AS scaled_point FROM payments",
 )
+
+FIRST_DIGIT_SCREENING = statement(
+    """
+    SELECT unit_id, ledger, line_count, line_count * sum(gap * gap / share) AS chi_square,
+        avg(abs(gap)) AS mean_deviation, arg_max(digit, gap)::INT AS overused_digit,
+        chi_square > 26.12 AND mean_deviation > 0.015 AS suspect
+    FROM gaps GROUP BY unit_id, ledger, line_count""",
+    digits="""
+    SELECT unit_id, ledger, count(*) AS line_count, unnest(range(1, 10)) AS digit,
+        histogram(regexp_extract(amount_usd::VARCHAR, '[1-9]')::BIGINT) AS counts
+    FROM current_lines WHERE amount_usd <> 0 GROUP BY unit_id, ledger""",
+    gaps="""
+    SELECT *, log10(1 + 1 / digit) AS share, coalesce(counts[digit], 0) / line_count - share AS gap
+    FROM digits""",
+)

@@ -63,7 +63,7 @@ class Books:
 
     def sums(self, *by: str, ledger: Ledger | None = None) -> DataFrame:
         """The cleaned lines of all loads, summed per ledger and ``by`` columns."""
-        return sum_lines(self.lines(ledger), self.rate, *by)
+        return self._sum(self.lines(ledger), by, ledger)
 
     def consolidated(self) -> DataFrame:
         """The rows of the refined table."""
@@ -78,8 +78,13 @@ class Books:
 
     def current_sums(self, *by: str, ledger: Ledger | None = None) -> DataFrame:
         """The current lines, summed per ledger and ``by`` columns."""
-        return sum_lines(self.current_lines(ledger), self.rate, *by)
+        return self._sum(self.current_lines(ledger), by, ledger)
 
     def report_sums(self) -> DataFrame:
         """The current lines summed per report. Loads are summed first, so no line is shuffled."""
         return in_force(self.sums("load_id"), self.loads())
+
+    def _sum(self, lines: DataFrame, by: tuple[str, ...], ledger: Ledger | None) -> DataFrame:
+        if ledger is None:
+            return sum_lines(lines, self.rate, *by, "ledger")
+        return sum_lines(lines, self.rate, *by).withColumn("ledger", F.lit(ledger.name))

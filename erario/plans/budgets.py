@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.functions.money import FIXED_RATE, or_zero
+from erario.functions.money import FIXED_RATE, or_zero, total
 from erario.ledgers import EXPENSES, LEDGERS, REVENUES
 from erario.operators import periods
 from erario.operators.consolidation import consolidate, ledger_totals, lines_of
@@ -67,6 +67,32 @@ def deficit_streaks(
     return periods.deficit_runs(Books(spark, data_dir, rate).report_sums(), min_months)
 
 
+def revenue_concentration(
+    spark: SparkSession, data_dir: str, *, rate: Decimal = FIXED_RATE
+) -> DataFrame:
+    """Show how much each unit's yearly revenue depends on few funding sources.
+
+    ``concentration`` is the sum of the sources' squared shares: 1 for a single source, and 1/n for
+    n equal ones. Only named sources with net revenue count.
+    """
+    amount = F.col("amount")
+    collected = F.sum(amount).cast("double")
+    sums = Books(spark, data_dir, rate).current_sums(
+        "unit_id", "fiscal_year", "source_name", ledger=REVENUES
+    )
+    return (
+        sums.where(F.col("source_name").isNotNull() & (amount > 0))
+        .groupBy("unit_id", "fiscal_year")
+        .agg(
+            F.count("*").alias("source_count"),
+            total(amount).alias("total_collected"),
+            F.min(F.struct(-amount, "source_name"))["source_name"].alias("main_source"),
+            (F.max(amount).cast("double") / collected).alias("main_share"),
+            (F.sum(F.pow(amount, 2)) / F.pow(collected, 2)).alias("concentration"),
+        )
+    )
+
+
 def budget_rollup(spark: SparkSession, data_dir: str, *, rate: Decimal = FIXED_RATE) -> DataFrame:
     """Total both ledgers overall, by year, and within years by kind of unit, by unit and by source.
 

@@ -72,6 +72,19 @@ DEFICIT_STREAKS = statement(
     FROM deficits""",
 )
 
+REVENUE_CONCENTRATION = statement(
+    f"""
+    SELECT unit_id, fiscal_year, count(*) AS source_count, {total("collected")} AS total_collected,
+        first(source_name ORDER BY collected DESC, source_name) AS main_source,
+        max(share) AS main_share, sum(share * share) AS concentration
+    FROM sources GROUP BY ALL""",
+    sources=f"""
+    SELECT unit_id, fiscal_year, source_name, sum(amount) AS collected,
+        sum(amount) / sum(sum(amount)) OVER (PARTITION BY unit_id, fiscal_year) AS share
+    FROM current_lines WHERE {IS_REVENUE} AND source_name IS NOT NULL
+    GROUP BY unit_id, fiscal_year, source_name HAVING sum(amount) > 0""",
+)
+
 _GRAINS = {
     "all": "",
     "year": "fiscal_year,",

@@ -30,8 +30,8 @@ def convert_at_month_end_rate(
         .join(closing, "fiscal_month")
         .groupBy("ledger", "fiscal_month", "source_name", "rate")
         .agg(
-            converted_total(F.col("usd_cents"), F.col("rate")).alias("at_month_rate"),
-            converted_total(F.col("usd_cents"), rate).alias("at_fixed_rate"),
+            converted_total("usd_cents", "rate").alias("at_month_rate"),
+            converted_total("usd_cents", rate).alias("at_fixed_rate"),
         )
         .withColumn("fx_effect", difference("at_month_rate", "at_fixed_rate"))
     )
@@ -51,7 +51,7 @@ def fx_quote_sensitivity(
         F.struct(
             F.lit(basis).alias("basis"),
             F.lit(prices.get(basis)).cast(RATE).alias("rate"),
-            converted_total(F.col("usd_cents"), F.lit(prices.get(basis))).alias("amount"),
+            converted_total("usd_cents", prices.get(basis, Decimal(0))).alias("amount"),
         )
         for basis in PRICES
     ]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.functions.dates import whole_seconds_between
+from erario.functions.dates import utc_day, whole_seconds_between
 from erario.functions.money import difference, dollar_total, or_zero, to_dollars
 from erario.functions.text import is_line_item
 from erario.ledgers import LOAD_KEY, REPORT_KEY
@@ -42,10 +42,11 @@ def reconcile_export_footers(spark: SparkSession, data_dir: str) -> DataFrame:
     is_line = ~F.col("is_last") & is_line_item(F.col("item"))
     return (
         read_amounts(export_records(Books(spark, data_dir).export_files()))
+        .withColumn("line_cents", F.when(is_line, cents))
         .groupBy("file_id")
         .agg(
             to_dollars(F.max(F.when(F.col("is_last"), cents))).alias("footer_usd"),
-            or_zero(dollar_total(F.when(is_line, cents))).alias("lines_usd"),
+            or_zero(dollar_total("line_cents")).alias("lines_usd"),
             F.count_if(is_line & cents.isNull()).alias("unreadable_lines"),
         )
         .withColumn("difference_usd", difference("footer_usd", "lines_usd"))
@@ -104,3 +105,27 @@ def missing_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     books = Books(spark, data_dir)
     return uncovered_months(books.units(), books.loads())
+
+
+def export_timeliness(spark: SparkSession, data_dir: str, *, due_days: int = 30) -> DataFrame:
+    """Show how promptly each unit reports each ledger per year, and how often it restates.
+
+    A report's delay is the number of UTC days from the end of its month to its first export. It is
+    late after ``due_days``.
+    """
+    delay = F.col("delay_days")
+    first_delay = F.datediff(utc_day(F.min("exported_at")), F.last_day("fiscal_month"))
+    return (
+        Books(spark, data_dir)
+        .loads()
+        .groupBy(*REPORT_KEY)
+        .agg(first_delay.alias("delay_days"), F.count("*").alias("exports"))
+        .groupBy("unit_id", "ledger", F.year("fiscal_month").alias("fiscal_year"))
+        .agg(
+            F.count("*").alias("reports"),
+            F.count_if(delay > due_days).alias("late_reports"),
+            F.count_if(F.col("exports") > 1).alias("restated_reports"),
+            F.avg(delay).alias("mean_delay_days"),
+            F.max(delay).alias("max_delay_days"),
+        )
+    )

@@ -64,3 +64,14 @@ WITH span AS (
 SELECT unit_id, ledger, min(fiscal_month) AS first_month, max(fiscal_month) AS last_month,
     count(*)::INT AS month_count
 FROM uncovered GROUP BY unit_id, ledger, run"""
+
+EXPORT_TIMELINESS = """
+SELECT unit_id, ledger, year(fiscal_month)::INT AS fiscal_year, count(*) AS reports,
+    count(*) FILTER (delay > 30) AS late_reports, count(*) FILTER (exports > 1) AS restated_reports,
+    avg(delay) AS mean_delay_days, max(delay)::INT AS max_delay_days
+FROM (
+    SELECT unit_id, ledger, fiscal_month, count(*) AS exports,
+        make_timestamp(epoch_us(min(exported_at)))::DATE - last_day(fiscal_month) AS delay
+    FROM export_loads GROUP BY unit_id, ledger, fiscal_month
+)
+GROUP BY ALL"""

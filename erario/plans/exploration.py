@@ -30,7 +30,7 @@ def explore_export_files(
     """
     records = export_records(Books(spark, data_dir).export_files())
     lines = cleaning.clean_lines(records, rate)
-    sources = materialize(cleaning.sum_lines(lines, rate, "source_id", "source_name"))
+    sources = materialize(cleaning.sum_lines(lines, rate, "ledger", "source_id", "source_name"))
     return sort_consolidated(consolidate_lines(sources))
 
 

@@ -12,7 +12,7 @@ from erario.ledgers import EXPENSES
 from erario.operators.cleaning import sum_lines
 from erario.operators.consolidation import ledger_totals
 from erario.operators.periods import name_versions
-from erario.operators.restatements import changes_between_versions, in_force_at
+from erario.operators.restatements import changes_between_versions, in_force_at, split_by_standing
 from erario.plans.books import Books
 from erario.sources.warehouse import Table, Warehouse
 
@@ -65,8 +65,20 @@ def source_totals_as_known(
     books = Books(spark, data_dir, rate)
     known = in_force_at(books.lines(), books.loads(), cutoffs)
     return (
-        sum_lines(known, rate, "source_name", "cutoffs")
+        sum_lines(known, rate, "ledger", "source_name", "cutoffs")
         .withColumn("cutoff", F.explode("cutoffs"))
         .groupBy("cutoff", "source_name")
         .agg(*ledger_totals())
     )
+
+
+def source_overstatement(
+    spark: SparkSession, data_dir: str, *, rate: Decimal = FIXED_RATE
+) -> DataFrame:
+    """Split each source name's total into what is in force and what a full load counts on top.
+
+    The refined table adds up every raw row. Here that ``amount`` is split into ``repeated`` rows
+    of retried loads and, of the rest, lines of ``superseded``, ``unlogged`` and current loads.
+    """
+    books = Books(spark, data_dir, rate)
+    return split_by_standing(books.lines(), books.loads(), rate)

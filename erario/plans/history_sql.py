@@ -59,3 +59,21 @@ TOTALS_AS_KNOWN = statement(
         PARTITION BY cutoff, ledger, unit_id, fiscal_month
         ORDER BY exported_at DESC, load_id DESC) = 1""",
 )
+
+SOURCE_OVERSTATEMENT = statement(
+    f"""
+    SELECT ledger, source_name, {total_or_zero("line_amount")} AS amount,
+        {total_or_zero("line_amount", "is_first AND is_current")} AS in_force,
+        {total_or_zero("line_amount", "is_first AND is_logged AND NOT is_current")} AS superseded,
+        {total_or_zero("line_amount", "is_first AND NOT is_logged")} AS unlogged,
+        {total_or_zero("line_amount", "NOT is_first")} AS repeated
+    FROM marked GROUP BY ledger, source_name""",
+    marked="""
+    SELECT ledger, source_name, amount AS line_amount,
+        row_number() OVER (PARTITION BY ledger, load_id, line_no) = 1 AS is_first,
+        export_loads.unit_id IS NOT NULL AS is_logged,
+        current_loads.unit_id IS NOT NULL AS is_current
+    FROM lines
+    LEFT JOIN export_loads USING (ledger, load_id)
+    LEFT JOIN current_loads USING (ledger, load_id)""",
+)

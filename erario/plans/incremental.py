@@ -131,11 +131,11 @@ class ConsolidatedTotals:
         """The refined table after the batches merged so far."""
         return self._refined.read()
 
-    def merge(self, raw: DataFrame, batch: str) -> None:
-        """Add a named batch of both ledgers' raw rows: new sources enter, known ones are updated.
+    def merge(self, raw: DataFrame, batch: int) -> None:
+        """Add a numbered batch of both ledgers' raw rows: new sources enter, known ones are updated.
 
-        Each table records the batch in the same step that applies it, so a batch that is offered
-        again, or was interrupted, counts exactly once.
+        Batches come with rising numbers. Each table records the number in the same step that
+        applies the batch, so one that is offered again, or was interrupted, counts exactly once.
         """
         sides = self._sides
         if not sides.has_applied(batch):
@@ -145,7 +145,7 @@ class ConsolidatedTotals:
                 .where(F.col("source_name").isNotNull())
                 .withColumn("source_id", EXPENSES.only("source_id"))
                 .groupBy(*sides.table.key)
-                .agg(converted_total(F.col("usd_cents"), self._rate).alias("amount"), latest)
+                .agg(converted_total("usd_cents", self._rate).alias("amount"), latest)
             )
             merged = (
                 sides.read()
@@ -157,6 +157,13 @@ class ConsolidatedTotals:
         if not self._refined.has_applied(batch):
             self._refined.replace(_consolidate_totals(sides.read()), batch)
 
+    def merge_loaded_until(self, raw: DataFrame, end_micros: int) -> None:
+        """Merge the rows loaded since the last such merge, through an instant that numbers them."""
+        loaded_at, merged_until = F.col("loaded_at"), self._sides.last_batch()
+        if merged_until is not None:
+            raw = raw.where(loaded_at > F.timestamp_micros(F.lit(merged_until)))
+        self.merge(raw.where(loaded_at <= F.timestamp_micros(F.lit(end_micros))), end_micros)
+
 
 def _consolidate_totals(totals: DataFrame) -> DataFrame:
     spent = totals.where(EXPENSES.owns_row()).withColumnRenamed("amount", "total_spent")
@@ -174,13 +181,13 @@ def merge_consolidated_increments(
 ) -> DataFrame:
     """Bring the refined table up to date by merging the raw rows one load year at a time.
 
-    Years that the warehouse has merged before are skipped. The last year is offered a second time,
-    as it is after a restart, and changes nothing then.
+    A later run on the same warehouse merges only the rows loaded after those it already holds.
+    The last batch is offered a second time, as it is after a restart, and changes nothing then.
     """
     totals = ConsolidatedTotals(Warehouse(spark, output_root), "merged_consolidated", rate)
     raw = Books(spark, data_dir).raw()
-    years = sorted(year for (year,) in raw.select(F.year(utc_day("loaded_at"))).distinct().collect())
-    for year in years + years[-1:]:
-        batch = DayRange(date(year, 1, 1), date(year, 12, 31)).loaded_rows(raw)
-        totals.merge(batch, f"year-{year}")
+    years = raw.groupBy(F.year(utc_day("loaded_at"))).agg(F.unix_micros(F.max("loaded_at")))
+    ends = sorted(end for _, end in years.collect())
+    for end in ends + ends[-1:]:
+        totals.merge_loaded_until(raw, end)
     return totals.read()

@@ -15,6 +15,7 @@ from erario.functions.money import (
     difference,
     dollar_total,
     or_zero,
+    parse_cents,
 )
 from erario.operators import quality
 from erario.operators.cleaning import read_amounts, where_computed
@@ -46,6 +47,7 @@ CHECK_RESULTS = Table(
 
 # A replacement character, or the start of a UTF-8 sequence as it looks when read as Latin-1.
 _SIGN_OF_MISREADING = r"�|[\xC2-\xF4][\x80-\xBF]"
+_DECIMAL_POINT = r"\.[0-9]{1,2}[^0-9.,]*\z"
 
 
 def quarantine_bad_lines(
@@ -127,7 +129,32 @@ def total_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             looks_like_total.alias("looks_like_total"),
             (dropped != looks_like_total).alias("suspect"),
             F.count("*").alias("row_count"),
-            or_zero(dollar_total(F.col("usd_cents"))).alias("amount_usd"),
+            or_zero(dollar_total("usd_cents")).alias("amount_usd"),
+        )
+    )
+
+
+def amount_notation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the notations in which amounts are written, and what the Brazilian reading makes of them.
+
+    A notation is the text with each run of digits shown as 9. Amounts in US notation are readable
+    but wrong, since their decimal point is dropped. ``misread_lines`` counts those with a point
+    before their last one or two digits, and ``misread_usd`` is how much too high they are read.
+    """
+    written = F.col("amount_text")
+    as_meant = F.when(written.rlike(_DECIMAL_POINT), F.translate(written, ".,", ",."))
+    return (
+        Books(spark, data_dir)
+        .lines()
+        .withColumn("as_meant", as_meant)
+        .withColumn("surplus", F.col("usd_cents") - parse_cents("as_meant"))
+        .groupBy("ledger", F.regexp_replace(F.trim(written), "[0-9]+", "9").alias("notation"))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_if(F.col("usd_cents").isNull()).alias("unreadable_lines"),
+            or_zero(dollar_total("usd_cents")).alias("amount_usd"),
+            F.count_if(F.col("surplus") != 0).alias("misread_lines"),
+            or_zero(dollar_total("surplus")).alias("misread_usd"),
         )
     )
 
@@ -139,15 +166,14 @@ def check_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rounding_drift(spark: SparkSession, data_dir: str, *, rate: Decimal = FIXED_RATE) -> DataFrame:
     """Show per source how far converting line by line is from converting the dollar total once."""
-    cents = F.col("usd_cents")
     return (
         Books(spark, data_dir, rate)
         .lines()
         .groupBy("ledger", "source_name")
         .agg(
-            F.count(cents).alias("line_count"),
-            dollar_total(cents).alias("total_usd"),
-            converted_total(cents, rate).alias("rounded_per_line"),
+            F.count("usd_cents").alias("line_count"),
+            dollar_total("usd_cents").alias("total_usd"),
+            converted_total("usd_cents", rate).alias("rounded_per_line"),
         )
         .where(F.col("line_count") > 0)
         .withColumn("rounded_once", (F.col("total_usd") * F.lit(rate).cast(RATE)).cast(TOTAL))

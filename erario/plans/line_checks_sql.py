@@ -1,6 +1,6 @@
 """What the jobs in ``line_checks`` return, in DuckDB's SQL."""
 
-from erario.plans.books_sql import FIXED_RATE, statement, total, total_or_zero
+from erario.plans.books_sql import FIXED_RATE, interpreted, statement, total, total_or_zero
 
 QUARANTINED_LINES = statement("""
 SELECT ledger, load_id, line_no, source_label, item, amount_text, loaded_at, concat_ws(',',
@@ -88,6 +88,21 @@ SELECT ledger, item, contains(item, 'TOTAL') AS dropped,
     {total_or_zero("amount_usd")} AS amount_usd
 FROM raw_rows WHERE contains(translate(item, 'TOAL', 'toal'), 'total') GROUP BY ledger, item""")
 
+AMOUNT_NOTATIONS = statement(
+    f"""
+    SELECT ledger, notation, count(*) AS line_count, count(*) - count(as_read) AS unreadable_lines,
+        {total_or_zero("as_read")} AS amount_usd,
+        count(*) FILTER (as_read <> meant.amount_usd) AS misread_lines,
+        {total_or_zero("as_read::DECIMAL(24,2) - meant.amount_usd")} AS misread_usd
+    FROM ({interpreted("respelt")}) AS meant GROUP BY ledger, notation""",
+    respelt=r"""
+    SELECT ledger, source_label, amount_usd AS as_read,
+        regexp_replace(trim(amount_text, ' '), '[0-9]+', '9', 'g') AS notation,
+        CASE WHEN regexp_matches(amount_text, '\.[0-9][0-9]?[^0-9.,]*$')
+            THEN translate(amount_text, '.,', ',.') END AS amount_text
+    FROM lines""",
+)
+
 SUBTOTAL_CHECKS = statement(
     f"""
     SELECT s.ledger, s.load_id, s.line_no, s.amount_usd AS stated_usd,

@@ -13,7 +13,7 @@ from erario.functions.money import FIXED_RATE, TOTAL, total
 from erario.ledgers import EXPENSES, REVENUES, Ledger
 from erario.operators import questions
 from erario.operators.cleaning import sum_lines
-from erario.operators.consolidation import consolidate, ledger_totals, lines_of
+from erario.operators.consolidation import consolidate, ledger_totals
 from erario.operators.identities import name_presence
 from erario.operators.ordering import dense_ranks, running_totals, top_ranks
 from erario.operators.questions import TOP_COUNT, leading_sources, with_gross_margin
@@ -141,7 +141,9 @@ def source_drilldown(
     spent = materialize(sum_lines(expenses, rate, "source_id", "source_name"))
     revenues = books.lines(REVENUES).join(spent, "source_name", "left_semi")
     collected = sum_lines(revenues, rate, "source_name")
-    return consolidate(lines_of(spent, EXPENSES), lines_of(collected, REVENUES))
+    return consolidate(
+        spent.withColumnRenamed("amount", "spent"), collected.withColumnRenamed("amount", "collected")
+    )
 
 
 def source_gross_margin(
@@ -185,10 +187,10 @@ def source_item_statement(
     spark: SparkSession, data_dir: str, *, rate: Decimal = FIXED_RATE
 ) -> DataFrame:
     """Break each consolidated source name's totals down into its expense and revenue items."""
-    books = Books(spark, data_dir, rate)
-    in_both = name_presence(books.lines()).where(F.col("in_expenses") & F.col("in_revenues"))
-    items = books.sums("source_name", "item").join(materialize(in_both), "source_name")
-    return items.select("source_name", "ledger", "item", "line_count", "amount")
+    sums = Books(spark, data_dir, rate).sums("source_name", "item")
+    items = materialize(sums.select("source_name", "ledger", "item", "line_count", "amount"))
+    in_both = name_presence(items).where(F.col("in_expenses") & F.col("in_revenues"))
+    return items.join(materialize(in_both), "source_name", "left_semi")
 
 
 def top_items_per_source(

@@ -19,7 +19,8 @@ from erario.sources.csv_files import read_ledger_lines
 from erario.sources.tables import SCHEMAS, both_ledgers, plain_file_id
 from erario.sources.warehouse import Table, Warehouse
 
-# The load time of a run that is given none. It is fixed so that such runs can be repeated exactly.
+# The load time of a call that names none, fixed so that such calls can be repeated exactly.
+# The command line passes the present instead.
 DEFAULT_RUN_TIME = datetime(2024, 4, 1, tzinfo=timezone.utc)
 
 

@@ -10,6 +10,7 @@ Each table has one writer at a time. Write errors always reach the caller.
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -124,7 +125,7 @@ class VersionedTable(_StoredTable):
     """A table that is merged into. Each change is all or nothing, and old files stay as they are.
 
     A change writes the partitions it affects to a new folder, and then a numbered note in
-    ``_versions`` that lists the folders now in force and the batches applied so far. Partition
+    ``_versions`` that lists the folders now in force and the batch applied last. Partition
     columns are calendar periods, so lists of partitions stay short however many rows there are.
     """
 
@@ -135,20 +136,25 @@ class VersionedTable(_StoredTable):
     def _note(self, version: int) -> Location:
         return self.location / "_versions" / f"{version:09d}.json"
 
-    def _current(self) -> dict[str, list[str]]:
+    def _current(self) -> dict[str, Any]:
         while self._note(self._version + 1).exists():
             self._version += 1
         if self._version == 0:
-            return {"folders": [], "batches": []}
+            return {"folders": [], "last_batch": None}
         return self._note(self._version).read_json()
 
     def exists(self) -> bool:
         """Whether any change has completed."""
         return self._note(1).exists()
 
-    def has_applied(self, batch: str) -> bool:
-        """Whether a change was completed under this batch name."""
-        return batch in self._current()["batches"]
+    def last_batch(self) -> int | None:
+        """The number of the latest batch that was applied, if any was. Batch numbers only rise."""
+        return self._current()["last_batch"]
+
+    def has_applied(self, batch: int) -> bool:
+        """Whether this batch, or a later one, has been applied."""
+        last = self.last_batch()
+        return last is not None and batch <= last
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows now in force, of all partitions or of some. Later changes don't affect them."""
@@ -159,14 +165,14 @@ class VersionedTable(_StoredTable):
             return self._no_rows()
         return self._scan_folders(folders).select(*self.schema.names)
 
-    def replace(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        """Replace all rows, and return the table as written."""
+    def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
+        """Replace all rows, recording ``batch`` in the same step, and return the new table."""
         self._commit(rows, [], batch)
         return self.read()
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> None:
+    def append(self, rows: DataFrame) -> None:
         """Add rows to those already stored."""
-        self._commit(rows, self._current()["folders"], batch)
+        self._commit(rows, self._current()["folders"])
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Store ``rows`` in place of all stored rows with the same keys.
@@ -177,7 +183,7 @@ class VersionedTable(_StoredTable):
         """
         folders = self._current()["folders"]
         if not folders:
-            self._commit(rows, [], None)
+            self._commit(rows, [])
             return
         key = list(self.table.key)
         keys = (rows if replacing is None else replacing).select(*key)
@@ -188,7 +194,7 @@ class VersionedTable(_StoredTable):
         affected = {place for (place,) in places.distinct().collect()}
         staying = self.read(affected).join(keys, key, "left_anti")
         untouched = [folder for folder in folders if _partition_of(folder) not in affected]
-        self._commit(staying.unionByName(self._conform(rows)), untouched, None)
+        self._commit(staying.unionByName(self._conform(rows)), untouched)
 
     def superseded_folders(self) -> list[str]:
         """Paths that the current version no longer uses, for the store's retention policy."""
@@ -204,12 +210,17 @@ class VersionedTable(_StoredTable):
             return [change]
         return [f"{change}/{name}" for name in (self.location / change).names()]
 
-    def _commit(self, rows: DataFrame, kept_folders: list[str], batch: str | None) -> None:
-        batches = self._current()["batches"] + ([batch] if batch else [])
+    def _commit(self, rows: DataFrame, kept_folders: list[str], batch: int | None = None) -> None:
+        earlier_batch = self.last_batch()
         note = self._note(self._version + 1)
         change = f"change=c{uuid.uuid4().hex}"
         self._writer(rows).parquet((self.location / change).path)
-        note.create_json({"folders": kept_folders + self._folders_in(change), "batches": batches})
+        note.create_json(
+            {
+                "folders": kept_folders + self._folders_in(change),
+                "last_batch": earlier_batch if batch is None else batch,
+            }
+        )
 
 
 def _partition_of(folder: str) -> str:

@@ -72,14 +72,16 @@ def append_unseen_lines(table: VersionedTable, raw: DataFrame, rate: Decimal) ->
     But copies agree in ``loaded_at``, so it is enough to look among the stored lines of the
     batch's own load days. That also makes a replayed batch harmless.
     """
-    days = [day for (day,) in raw.select(utc_day("loaded_at")).distinct().collect()]
-    if not days:
-        return
-    months = {day.replace(day=1).isoformat() for day in days}
-    stored = DayRange(min(days), max(days)).loaded_rows(table.read(months))
-    seen = stored.where(utc_day("loaded_at").isin(days))
-    unseen = without_repeats(drop_total_lines(raw)).join(seen, LINE_KEY, "left_anti")
-    table.append(interpret(unseen, rate).withColumn("load_month", F.trunc(utc_day("loaded_at"), "month")))
+    unseen = without_repeats(drop_total_lines(raw))
+    if table.exists():
+        days = [day for (day,) in raw.select(utc_day("loaded_at")).distinct().collect()]
+        if not days:
+            return
+        months = {day.replace(day=1).isoformat() for day in days}
+        stored = DayRange(min(days), max(days)).loaded_rows(table.read(months))
+        unseen = unseen.join(stored.where(utc_day("loaded_at").isin(days)), LINE_KEY, "left_anti")
+    load_month = F.trunc(utc_day("loaded_at"), "month")
+    table.append(interpret(unseen, rate).withColumn("load_month", load_month))
 
 
 def stream_trusted_lines(

@@ -39,7 +39,7 @@ def stream_consolidated(
     warehouse = Warehouse(spark, output_root)
     totals = ConsolidatedTotals(warehouse, "streamed_consolidated", rate)
     raw = Arrivals(spark, data_dir, files_per_batch).raw()
-    writer = raw.writeStream.foreachBatch(lambda batch, number: totals.merge(batch, str(number)))
+    writer = raw.drop("load_id", "line_no").writeStream.foreachBatch(totals.merge)
     run_streams(warehouse, {"consolidated": writer}, every)
     return totals.read().drop("last_loaded_at")
 
@@ -60,12 +60,13 @@ def stream_daily_load_totals(
     is_kept, cents = is_line_item(F.col("item")), F.col("usd_cents")
     days = (
         read_amounts(Arrivals(spark, data_dir, files_per_batch).raw())
+        .withColumn("kept_cents", F.when(is_kept, cents))
         .groupBy("ledger", utc_day("loaded_at").alias("load_date"))
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(~is_kept).alias("dropped_rows"),
             F.count_if(is_kept & cents.isNull()).alias("unreadable_rows"),
-            or_zero(dollar_total(F.when(is_kept, cents))).alias("amount_usd"),
+            or_zero(dollar_total("kept_cents")).alias("amount_usd"),
         )
     )
     table = warehouse.versioned(DAILY_LOAD_TOTALS)

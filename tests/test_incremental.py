@@ -11,7 +11,7 @@ from erario.plans import current_ledger, current_ledger_sql, incremental, increm
 from erario.plans.books import Books
 from erario.plans.incremental import ConsolidatedTotals, DayRange
 from erario.sources.warehouse import VersionedTable, Warehouse
-from tests.building import REVENUES_CSV, export_file, instant, load, raw_line, raw_lines, write_books
+from tests.building import REVENUES_CSV, add_rows, export_file, instant, load, raw_line, raw_lines, write_books
 from tests.comparing import assert_matches_sql, rows
 
 
@@ -35,17 +35,27 @@ def test_a_run_replaces_exactly_its_own_days(spark, tmp_path, output_root):
 
 def test_batch_boundaries_and_repeats_do_not_matter(spark, odd_dir, output_root):
     raw = Books(spark, odd_dir).raw()
-    batches = {
-        "a": "ledger = 'revenues' AND line_no < 5",
-        "b": "ledger = 'revenues' AND line_no >= 5",
-        "c": "ledger = 'expenses'",
-    }
-    for name in "acabc":
+    batches = [
+        "ledger = 'revenues' AND line_no < 5",
+        "ledger = 'expenses'",
+        "ledger = 'revenues' AND line_no >= 5",
+    ]
+    for number in (0, 1, 0, 2, 1):
         totals = ConsolidatedTotals(Warehouse(spark, output_root), "totals", FIXED_RATE)
-        totals.merge(raw.where(batches[name]), name)
+        totals.merge(raw.where(batches[number]), number)
     assert_matches_sql(totals.read(), incremental_sql.CONSOLIDATED_WITH_LAST_LOAD, odd_dir)
 
 
+def test_a_later_run_merges_the_rest_of_a_year(spark, tmp_path, output_root):
+    lines = raw_lines(("1 - A", "x", "3"), loaded_at="2023-01-15")
+    books = write_books(tmp_path, raw_expenses=lines, raw_revenues=lines)
+    options = {"output_root": output_root, "rate": Decimal(1)}
+    incremental.merge_consolidated_increments(spark, books, **options)
+    add_rows(books, "raw_expenses", [raw_line(2, 1, "1 - A", "x", "4", "2023-08-01")])
+    merged = incremental.merge_consolidated_increments(spark, books, **options)
+    assert rows(merged) == [("1", "A", 7, 3, instant("2023-08-01"))]
+
+
 def test_a_merge_that_was_interrupted_counts_once(spark, tmp_path, output_root, monkeypatch):
     lines = raw_lines(("1 - A", "x", "3"))
     raw = Books(spark, write_books(tmp_path, raw_expenses=lines, raw_revenues=lines)).raw()
@@ -58,8 +68,8 @@ def test_a_merge_that_was_interrupted_counts_once(spark, tmp_path, output_root,
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(VersionedTable, "replace", replace_and_stop)
-        totals.merge(raw, "only")
-    totals.merge(raw, "only")
+        totals.merge(raw, 0)
+    totals.merge(raw, 0)
     assert rows(totals.read()) == [("1", "A", 3, 3, instant("2023-01-15"))]
 
 

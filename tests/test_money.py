@@ -22,7 +22,7 @@ from tests.comparing import ordered_rows, rows
 
 def parsed(spark, texts):
     table = frame(spark, [(text,) for text in texts], "text string")
-    return dict(rows(table.select("text", to_dollars(parse_cents(F.col("text"))))))
+    return dict(rows(table.select("text", to_dollars(parse_cents("text")))))
 
 
 def test_readable_amounts(spark):
@@ -64,7 +64,7 @@ def test_parsing_undoes_formatting(spark):
 
 def test_conversion_rounds_halves_away_from_zero(spark):
     lines = frame(spark, [(1000,), (-1000,), (1,)], "cents bigint")
-    converted = ordered_rows(lines.select(to_reais(F.col("cents"), FIXED_RATE)))
+    converted = ordered_rows(lines.select(to_reais("cents", FIXED_RATE)))
     assert converted == [(Decimal("51.95"),), (Decimal("-51.95"),), (Decimal("0.05"),)]
 
 
@@ -74,9 +74,8 @@ def test_totals_equal_the_sum_of_rounded_lines(spark, rate):
     groups = [[chance.randrange(1 - 10**n, 10**n) for _ in range(40)] for n in range(1, 19)]
     groups += [[1, 1, 1], [5000, -15000], [10**18 - 1] * 1000]
     lines = [(n, cents) for n, group in enumerate(groups) for cents in [*group, None]]
-    cents = F.col("cents")
     totals = frame(spark, [*lines, (-1, None)], "n int, cents bigint").groupBy("n")
-    assert rows(totals.agg(dollar_total(cents), converted_total(cents, rate))) == [
+    assert rows(totals.agg(dollar_total("cents"), converted_total("cents", rate))) == [
         (-1, None, None),
         *[
             (n, Decimal(sum(group)) / 100, sum(brute_force.cents(rate * x / 100) for x in group))

@@ -108,6 +108,11 @@ STATEMENTS = {
     totals.stream_daily_load_totals: streams_sql.DAILY_LOAD_TOTALS,
     loads.stream_current_unit_totals: streams_sql.UNIT_TOTALS,
     loads.stream_pair_ledger_exports: streams_sql.MONTH_READINESS,
+    line_checks.amount_notation_audit: line_checks_sql.AMOUNT_NOTATIONS,
+    history.source_overstatement: history_sql.SOURCE_OVERSTATEMENT,
+    delivery_checks.export_timeliness: delivery_checks_sql.EXPORT_TIMELINESS,
+    audits.first_digit_screening: audits_sql.FIRST_DIGIT_SCREENING,
+    budgets.revenue_concentration: budgets_sql.REVENUE_CONCENTRATION,
     steps.show_export_records: steps_sql.EXPORT_RECORDS,
     steps.show_bookings: steps_sql.BOOKINGS,
     steps.show_split_labels: steps_sql.SPLIT_LABELS,

@@ -102,12 +102,12 @@ def test_upsert_can_take_out_keys_that_get_no_rows(warehouse, notes):
 
 def test_failed_change_keeps_the_last_version(spark, warehouse, notes, failing_rows, output_root):
     table = warehouse.versioned(MERGED)
-    table.replace(notes((1, "a", 2020)), batch="first")
+    table.replace(notes((1, "a", 2020)), batch=0)
     with pytest.raises(WRITE_ERRORS):
-        table.replace(failing_rows, batch="second")
+        table.replace(failing_rows, batch=1)
     reopened = Warehouse(spark, output_root).versioned(MERGED)
     assert rows(reopened.read()) == [(1, "a", 2020)]
-    assert reopened.has_applied("first") and not reopened.has_applied("second")
+    assert reopened.has_applied(0) and not reopened.has_applied(1)
 
 
 def test_readers_keep_the_version_they_started_with(warehouse, notes):
