@@ -42,7 +42,9 @@ def has_lost_characters(text: Column) -> Column:
 
 def each_field(names: list[str]) -> Column:
     """Generator: one row with the name and the value of each of a row's named text columns."""
-    return F.stack(F.lit(len(names)), *[part for name in names for part in (F.lit(name), F.col(name))])
+    return F.stack(
+        F.lit(len(names)), *[part for name in names for part in (F.lit(name), F.col(name))]
+    )
 
 
 def read_as_latin1(content: Column) -> Column:

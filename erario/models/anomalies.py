@@ -136,7 +136,9 @@ def score_lines(lines: DataFrame) -> DataFrame:
 
     surprises = {reason: F.col(f"{reason}_surprise") for reason in REASONS}
     greatest = F.greatest(*surprises.values())
-    main_reason = F.coalesce(*[F.when(value == greatest, name) for name, value in surprises.items()])
+    main_reason = F.coalesce(
+        *[F.when(value == greatest, name) for name, value in surprises.items()]
+    )
     return (
         described.join(cells, _CELL)
         .join(ledgers, "ledger")

@@ -1,6 +1,8 @@
 """Group budget units whose spending is funded by a similar mix of sources."""
 
+import json
 import logging
+from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -23,7 +25,7 @@ COMMON_ONE_IN = 10
 MISPLACED_SHARE = 0.005
 MAX_PASSES = 100
 
-Centres = dict[int, list[float]]
+Profile = list[float]
 
 
 def funding_profiles(payments: DataFrame) -> DataFrame:
@@ -32,7 +34,9 @@ def funding_profiles(payments: DataFrame) -> DataFrame:
     The first share is that of all other sources. There can't be more common sources than ten times
     the sources of an average unit, so profiles don't get longer as units are added.
     """
-    spending = materialize(payments.groupBy("unit_id", "source_id").agg(total("amount").alias("spent")))
+    spending = materialize(
+        payments.groupBy("unit_id", "source_id").agg(total("amount").alias("spent"))
+    )
     unit_count = spending.select("unit_id").distinct().count()
     users = spending.where(F.col("source_id").isNotNull()).groupBy("source_id").count()
     common = users.where(F.col("count") * COMMON_ONE_IN >= unit_count).select("source_id")
@@ -56,46 +60,42 @@ def funding_profiles(payments: DataFrame) -> DataFrame:
     )
 
 
-def _squared_distance(centre: list[float]) -> Column:
-    gaps = F.zip_with("profile", F.lit(centre), lambda share, mean: (share - mean) * (share - mean))
+def _squared_distance(centre: Profile) -> Column:
+    means = F.from_json(F.lit(json.dumps(centre)), "array<double>")
+    gaps = F.zip_with("profile", means, lambda share, mean: (share - mean) * (share - mean))
     return F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap)
 
 
-def _distances(centres: Centres) -> Column:
-    """The squared distance to each centre, by the centre's id."""
-    ids = F.lit(list(centres)).cast("array<bigint>")
-    return F.map_from_arrays(ids, F.array(*map(_squared_distance, centres.values())))
+def _distances(centres: Sequence[Profile]) -> Column:
+    """A unit's squared distance to each of the centres."""
+    return F.array(*map(_squared_distance, centres))
 
 
-def _regroup(profiles: DataFrame, centres: Centres) -> tuple[DataFrame, Centres]:
+def _regroup(profiles: DataFrame, centres: Sequence[Profile]) -> tuple[DataFrame, list[Profile]]:
     """Put each unit with its nearest centre. Returns the units, and the means of the new groups.
 
-    A group's id is its smallest unit id. Units get their squared distance to their ``own`` group's
-    mean and to the ``nearest`` mean.
+    Units get the ``cluster_id`` of their group, which is its smallest unit id, and their squared
+    distances to their ``own`` group's mean and to the ``nearest`` mean.
     """
-    by_nearness = F.transform(
-        F.map_entries(_distances(centres)), lambda entry: F.struct(entry["value"], entry["key"].alias("id"))
+    assigned = profiles.withColumn("to_centres", _distances(centres)).withColumn(
+        "centre", F.array_position("to_centres", F.array_min("to_centres"))
     )
-    assigned = profiles.withColumn("centre", F.array_min(by_nearness)["id"])
-    coordinates = (
+    groups = (
         assigned.select("centre", "unit_id", F.posexplode("profile").alias("place", "share"))
         .groupBy("centre", "place")
-        .agg(F.min("unit_id").alias("cluster_id"), F.avg("share").alias("mean"))
+        .agg(F.min("unit_id").alias("unit_id"), F.avg("share").alias("share"))
+        .groupBy("centre")
+        .agg(F.min("unit_id"), F.sort_array(F.collect_list(F.struct("place", "share")))["share"])
     )
-    cluster_ids: dict[int, int] = {}
-    means: Centres = {}
-    for coordinate in sorted(coordinates.collect()):
-        cluster_ids[coordinate.centre] = coordinate.cluster_id
-        means.setdefault(coordinate.cluster_id, []).append(coordinate.mean)
-
-    cluster_id = F.coalesce(*[F.when(F.col("centre") == old, new) for old, new in cluster_ids.items()])
-    measured = assigned.withColumns({"cluster_id": cluster_id.cast("bigint"), "to_means": _distances(means)})
-    return measured.select(
+    used_centres, cluster_ids, means = map(list, zip(*sorted(groups.collect())))
+    group = (F.array_position(F.lit(used_centres), F.col("centre")) - 1).cast("int")
+    units = assigned.withColumn("to_means", _distances(means)).select(
         *profiles.columns,
-        "cluster_id",
-        F.try_element_at("to_means", "cluster_id").alias("own"),
-        F.array_min(F.map_values("to_means")).alias("nearest"),
-    ), means
+        F.get(F.lit(cluster_ids), group).cast("bigint").alias("cluster_id"),
+        F.get("to_means", group).alias("own"),
+        F.array_min("to_means").alias("nearest"),
+    )
+    return materialize(units), means
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
@@ -115,14 +115,13 @@ def cluster_profiles(profiles: DataFrame, clusters: int, seed: int) -> DataFrame
         model = KMeans(k=wanted, maxIter=MAX_PASSES, seed=seed).fit(vectors)
         samples = [centre.tolist() for centre in model.clusterCenters()]
 
-    centres = dict(enumerate(samples[:wanted]))
+    centres = samples[:wanted]
+    misplaced_share = F.avg((F.col("own") > F.col("nearest")).cast("int"))
     for _ in range(MAX_PASSES):
         units, centres = _regroup(profiles, centres)
-        units = materialize(units)
         if len(centres) < wanted:
-            farthest = units.orderBy(F.desc("own"), "unit_id").first()
-            centres = dict(enumerate([*centres.values(), farthest.profile]))
-        elif units.agg(F.avg((F.col("own") > F.col("nearest")).cast("int"))).first()[0] <= MISPLACED_SHARE:
+            centres.append(units.orderBy(F.desc("own"), "unit_id").first().profile)
+        elif units.agg(misplaced_share).first()[0] <= MISPLACED_SHARE:
             break
     else:
         log.warning("peer groups had not settled after %d passes", MAX_PASSES)

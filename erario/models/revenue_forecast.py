@@ -73,7 +73,11 @@ class SeasonalIndex:
             .agg(F.median("relative"))
         )
         typical = dict(sorted(typical_months.collect()))
-        yearly = [value - typical[month - YEAR] for month, value in typical.items() if month - YEAR in typical]
+        yearly = [
+            value - typical[month - YEAR]
+            for month, value in typical.items()
+            if month - YEAR in typical
+        ]
         growth = median(yearly) / YEAR if yearly else 0.0
         detrended: dict[int, list[float]] = {}
         for month, value in typical.items():
@@ -81,14 +85,16 @@ class SeasonalIndex:
         return cls(growth, {month: fmean(values) for month, values in detrended.items()})
 
     def at(self, offset: int) -> float:
-        """The factor of one month. A calendar month that was never seen counts as an average one."""
+        """The factor of one month. A calendar month that was never seen counts as average."""
         average = fmean(self.season.values()) if self.season else 0.0
         return math.exp(self.season.get(offset % YEAR, average) + self.growth * offset)
 
 
 def _level(index: SeasonalIndex) -> Column:
-    """The median of a source's ``last_year``, with the index taken out and its unborn months cut."""
-    adjusted = F.array(*[F.get("last_year", month + YEAR) / index.at(month) for month in range(-YEAR, 0)])
+    """The median of a source's ``last_year`` since it first appeared, with the index taken out."""
+    adjusted = F.array(
+        *[F.get("last_year", month + YEAR) / index.at(month) for month in range(-YEAR, 0)]
+    )
     age = F.least(F.greatest(-F.col("first_offset"), F.lit(SILENT_MONTHS)), F.lit(YEAR))
     in_order = F.sort_array(F.slice(adjusted, -age, age))
     middle = (F.get(in_order, F.shiftright(age - 1, 1)) + F.get(in_order, F.shiftright(age, 1))) / 2
@@ -105,7 +111,8 @@ def forecast_revenue(revenues: DataFrame, first_month: date, months: int) -> Dat
     start = F.lit(first_month.replace(day=1))
     monthly = materialize(
         revenues.where(F.col("source_name").isNotNull())
-        .groupBy("source_name", (month_number("fiscal_month") - month_number(start)).alias("offset"))
+        .withColumn("offset", month_number("fiscal_month") - month_number(start))
+        .groupBy("source_name", "offset")
         .agg(total_or_zero("amount").alias("revenue"))
     )
     index = SeasonalIndex.fit(monthly.where(offset < 0))
@@ -113,6 +120,7 @@ def forecast_revenue(revenues: DataFrame, first_month: date, months: int) -> Dat
     def revenue_in(offsets: range) -> list[Column]:
         return [total_or_zero(F.when(offset == month, F.col("revenue"))) for month in offsets]
 
+    factors = F.lit([index.at(month) for month in range(months)])
     last_year_sum = total_or_zero(F.when(offset.between(-YEAR, -1), F.col("revenue")))
     return (
         monthly.groupBy("source_name")
@@ -125,13 +133,15 @@ def forecast_revenue(revenues: DataFrame, first_month: date, months: int) -> Dat
         )
         .where(F.col("first_offset") < 0)
         .withColumn("level", _level(index))
-        .select("source_name", "baseline", "level", F.posexplode("actual").alias("offset", "collected"))
+        .select(
+            "source_name", "baseline", "level", F.posexplode("actual").alias("offset", "collected")
+        )
         .select(
             "source_name",
             F.add_months(start, offset).alias("fiscal_month"),
             "collected",
             "baseline",
-            (F.col("level") * F.get(F.lit([index.at(month) for month in range(months)]), offset)).alias("forecast"),
+            (F.col("level") * F.get(factors, offset)).alias("forecast"),
         )
     )
 

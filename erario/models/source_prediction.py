@@ -58,12 +58,14 @@ class SourceModel:
 
     @classmethod
     def fit(cls, training: DataFrame) -> "SourceModel":
-        """Learn from lines with a ``unit_id``, which may be null, an ``item`` and an ``actual_id``."""
+        """Learn from lines with an ``item``, an ``actual_id`` and, if known, a ``unit_id``."""
         lines = F.col("lines")
         counts = materialize(
             training.groupBy("unit_id", "item", "actual_id").agg(F.count("*").alias("lines"))
         )
-        item_sources, unit_sources = materialize_all(_add_up(counts, "item"), _add_up(counts, "unit_id"))
+        item_sources, unit_sources = materialize_all(
+            _add_up(counts, "item"), _add_up(counts, "unit_id")
+        )
         by_item, by_unit = materialize_all(
             item_sources.groupBy("item").agg(
                 _favourite(lines).alias("item_source"),
@@ -75,7 +77,8 @@ class SourceModel:
         # The item's commonest source has a head start, the longer the more all units agree on it.
         head_start = PRIOR_LINES * F.col("item_source_lines") / F.col("item_lines")
         is_usual = F.col("actual_id") == F.col("item_source")
-        lead = F.max(F.when(~is_usual, lines - head_start)) - F.zeroifnull(F.max(F.when(is_usual, lines)))
+        usual_lines = F.zeroifnull(F.max(F.when(is_usual, lines)))
+        lead = F.max(F.when(~is_usual, lines - head_start)) - usual_lines
         exceptions = (
             counts.join(by_item, "item")
             .where(is_usual | (lines > head_start))
@@ -90,13 +93,14 @@ class SourceModel:
     def predict(self, lines: DataFrame) -> DataFrame:
         """Add ``predicted_id``, and ``baseline_id``: the commonest source of the line's item."""
         overall = F.lit(self.overall).cast("string")
+        predicted = F.coalesce("own_source", "item_source", "unit_source", overall)
         return (
             lines.join(self.by_unit_and_item, ["unit_id", "item"], "left")
             .join(self.by_item, "item", "left")
             .join(self.by_unit, "unit_id", "left")
             .select(
                 *lines.columns,
-                F.coalesce("own_source", "item_source", "unit_source", overall).alias("predicted_id"),
+                predicted.alias("predicted_id"),
                 F.coalesce("item_source", overall).alias("baseline_id"),
             )
         )
@@ -131,5 +135,6 @@ def predict_missing_sources(
         F.avg((F.col("predicted_id") == F.col("actual_id")).cast("int")).alias("accuracy"),
         F.avg((F.col("baseline_id") == F.col("actual_id")).cast("int")).alias("baseline_accuracy"),
     )
-    log.info("source prediction: %s", warehouse.replace(PREDICTION_ACCURACY, accuracy).first().asDict())
+    report = warehouse.replace(PREDICTION_ACCURACY, accuracy)
+    log.info("source prediction: %s", report.first().asDict())
     return predictions.drop("baseline_id")

@@ -16,7 +16,9 @@ from erario.operators.repeats import PAGE_KEY, PAGE_LINES, page_of_line, without
 from erario.sources.scratch import materialize
 
 
-def _distinct_payments(expenses: DataFrame, *columns: str, page_lines: int = PAGE_LINES) -> DataFrame:
+def _distinct_payments(
+    expenses: DataFrame, *columns: str, page_lines: int = PAGE_LINES
+) -> DataFrame:
     """The lines with ``spent`` above zero, with repeated rows taken once."""
     narrow = expenses.select(*LINE_KEY, *columns, "spent")
     return without_repeats(where_computed(narrow, F.col("spent") > 0), page_lines)
@@ -74,7 +76,9 @@ def monetary_unit_sample(expenses: DataFrame, size: int, page_lines: int = PAGE_
         .select(*PAGE_KEY, "page_start")
     )
     on_hit_pages = expenses.withColumn("page", page_of_line(page_lines)).join(hit_pages, PAGE_KEY)
-    lines = _distinct_payments(on_hit_pages, "page_start", "source_name", "item", page_lines=page_lines)
+    lines = _distinct_payments(
+        on_hit_pages, "page_start", "source_name", "item", page_lines=page_lines
+    )
     on_page = F.sum("spent").over(Window.partitionBy(*PAGE_KEY).orderBy("line_no"))
     return (
         lines.withColumn("line_end", F.col("page_start") + on_page)
@@ -103,7 +107,9 @@ def first_digit_test(lines: DataFrame, group: Sequence[str], cents: str) -> Data
         .groupBy(*group)
         .agg(F.count_if(F.col("digit") > 0).alias("line_count"), counts.alias("counts"))
         .where(line_count > 0)
-        .withColumn("gaps", F.zip_with("counts", law, lambda count, share: count / line_count - share))
+        .withColumn(
+            "gaps", F.zip_with("counts", law, lambda count, share: count / line_count - share)
+        )
         .withColumn("terms", F.zip_with("gaps", law, lambda gap, share: gap * gap / share))
         .select(
             *group,

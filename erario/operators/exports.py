@@ -30,7 +30,7 @@ def _split_files(files: DataFrame, decode: Decoder) -> DataFrame:
     split = files.withColumn("_records", csv_text.records(decode(F.col("file_bytes"))))
     headed = split.withColumn("_header", _header_names(F.get("_records", 0)))
     expected = [_expected_headers()[index] for index in range(len(RECORD_FIELDS))]
-    places = F.array(*[F.array_position("_header", name) - 1 for name in expected]).cast("array<int>")
+    places = F.array(*[F.array_position("_header", name).cast("int") - 1 for name in expected])
     return headed.withColumns({"_places": places, "record_count": F.array_size("_records") - 1})
 
 

@@ -60,7 +60,9 @@ def _follow(rows: DataFrame, merge: DataFrame) -> DataFrame:
     return merged.withColumn("component", F.coalesce("_merged", "component")).select(*rows.columns)
 
 
-def sum_over_descendants(nodes: DataFrame, node: str, parent: str, values: Sequence[str]) -> DataFrame:
+def sum_over_descendants(
+    nodes: DataFrame, node: str, parent: str, values: Sequence[str]
+) -> DataFrame:
     """For each node, the sums of ``values`` over itself and all nodes that lead up to it.
 
     A null or unknown parent ends a chain. Parents may form loops; every node still counts once, so
@@ -107,7 +109,9 @@ def _double_reach(state: DataFrame, values: Sequence[str]) -> DataFrame:
         .groupBy(F.col("ancestor").alias("node"))
         .agg(F.struct(*[F.sum(value).alias(value) for value in values]).alias("below"))
     )
-    from_above = state.select(F.col("node").alias("ancestor"), F.struct("ancestor", "lowest").alias("above"))
+    from_above = state.select(
+        F.col("node").alias("ancestor"), F.struct("ancestor", "lowest").alias("above")
+    )
     reached = F.col("below").isNotNull()
     lowest = F.least("lowest", "above.lowest")
     unsettled = (reached != F.col("reached")) | (reached & (lowest != F.col("lowest")))
@@ -120,6 +124,9 @@ def _double_reach(state: DataFrame, values: Sequence[str]) -> DataFrame:
             lowest.alias("lowest"),
             reached.alias("reached"),
             unsettled.alias("unsettled"),
-            *[(F.col(value) + F.zeroifnull(F.col("below")[value])).alias(value) for value in values],
+            *[
+                (F.col(value) + F.zeroifnull(F.col("below")[value])).alias(value)
+                for value in values
+            ],
         )
     )

@@ -51,7 +51,9 @@ def nearest_texts(
     return reduce(DataFrame.union, settled)
 
 
-def _nearest_within(probes: DataFrame, targets: DataFrame, limit: int, small_side: int) -> DataFrame:
+def _nearest_within(
+    probes: DataFrame, targets: DataFrame, limit: int, small_side: int
+) -> DataFrame:
     entries = _length_blocks(probes, targets, limit)
     comparable = []
     while True:

@@ -104,7 +104,7 @@ def top_ranks(
     highest: bool = True,
     within: Sequence[str] = (),
 ) -> DataFrame:
-    """The rows holding one of the ``count`` best distinct values, with their dense rank as ``name``.
+    """The rows with one of the ``count`` best distinct values, and their dense rank as ``name``.
 
     Ties can give more than ``count`` rows, and null values are not ranked. Only distinct values
     are ranked, and each task passes on just its best few, so neither a large group nor a mass of

@@ -42,7 +42,9 @@ def monthly_balance(lines: DataFrame) -> DataFrame:
         .groupBy("source_name", F.trunc("fiscal_month", "month").alias("booked_month"))
         .agg(*[total(ledger.only("amount")).alias(ledger.measure) for ledger in LEDGERS])
     )
-    next_booked = F.lead("booked_month").over(Window.partitionBy("source_name").orderBy("booked_month"))
+    next_booked = F.lead("booked_month").over(
+        Window.partitionBy("source_name").orderBy("booked_month")
+    )
     until_next = F.sequence("booked_month", "quiet_until", F.expr("INTERVAL 1 MONTH"))
     is_booked = F.col("fiscal_month") == F.col("booked_month")
     year_to_date = Window.partitionBy("source_name", F.year("fiscal_month")).orderBy("fiscal_month")

@@ -45,7 +45,7 @@ def profile_columns(tables: Mapping[str, DataFrame], label: str = "table_name")
     )
     positions = {name: nearest_rank(share) for name, share in QUARTILES.items()}
     statistics = _moments(histogram, key).join(values.values_at(positions, histogram), key)
-    value_count = F.coalesce("text_count", "value_count", F.lit(0))
+    value_count = F.coalesce("value_count", "text_count")
     return overview.join(statistics, key, "left").select(
         *key,
         value_count.alias("value_count"),
@@ -74,7 +74,7 @@ def _overview(table: DataFrame) -> DataFrame:
             F.struct(
                 F.lit(name).alias("column_name"),
                 F.count("*").alias("row_count"),
-                (F.lit(None).cast("bigint") if name in numeric else F.count(value)).alias("text_count"),
+                F.count(value).alias("text_count"),
                 F.min(value).cast("string").alias("min_text"),
                 F.max(value).cast("string").alias("max_text"),
             )

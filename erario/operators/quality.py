@@ -147,7 +147,9 @@ def account_for_rows(raw: DataFrame, rate: Decimal) -> DataFrame:
         .when(text.is_total_line(F.col("item")), "total_line")
         .when(F.col("source_name").isNull(), "null_name")
     )
-    names = sum_lines(interpret(raw, rate), rate, "ledger", "source_name", dropped_as.alias("dropped_as"))
+    names = sum_lines(
+        interpret(raw, rate), rate, "ledger", "source_name", dropped_as.alias("dropped_as")
+    )
     ledgers_with_name = F.count("*").over(Window.partitionBy("source_name", "dropped_as"))
     joined_as = F.when(ledgers_with_name == len(LEDGERS), "consolidated").otherwise("one_sided")
     return (

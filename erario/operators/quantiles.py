@@ -54,7 +54,9 @@ class BandedValues:
                 "_below": F.sum(count).over(group.orderBy("_band")) - count,
             }
         )
-        places = {name: at(F.col("value_count")) - F.col("_below") for name, at in positions.items()}
+        places = {
+            name: at(F.col("value_count")) - F.col("_below") for name, at in positions.items()
+        }
         wanted_bands = located.select(
             *band_key,
             "value_count",

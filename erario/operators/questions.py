@@ -100,6 +100,10 @@ def _all_rankings(consolidated: DataFrame) -> DataFrame:
         )
         for question, ranking in RANKINGS.items()
     ]
-    names = with_gross_margin(consolidated).groupBy("source_name")
-    entered = names.agg(F.array(*entries).alias("entries")).select("source_name", F.inline("entries"))
+    entered = (
+        with_gross_margin(consolidated)
+        .groupBy("source_name")
+        .agg(F.array(*entries).alias("entries"))
+        .select("source_name", F.inline("entries"))
+    )
     return top_ranks(entered, "merit", TOP_COUNT, "place", within=["question"])

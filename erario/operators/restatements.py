@@ -103,10 +103,10 @@ def split_by_standing(lines: DataFrame, loads: DataFrame, rate: Decimal) -> Data
     source = ["ledger", "source_name"]
     standings = ["in_force", "superseded", "unlogged"]
     latest = latest_exports(loads).select(*LOAD_KEY, F.lit("in_force").alias("standing"))
-    logged = loads.select(*LOAD_KEY).join(latest, LOAD_KEY, "left").fillna({"standing": "superseded"})
+    logged = loads.select(*LOAD_KEY).join(latest, LOAD_KEY, "left")
     distinct_lines = (
         without_repeats(lines.select(*LINE_KEY, "source_name", "usd_cents"))
-        .join(materialize(logged), LOAD_KEY, "left")
+        .join(materialize(logged.fillna({"standing": "superseded"})), LOAD_KEY, "left")
         .fillna({"standing": "unlogged"})
     )
     sums = sum_lines(distinct_lines, rate, *source, "standing").unionByName(

@@ -64,11 +64,11 @@ def distinct_counts_by_period(lines: DataFrame) -> DataFrame:
     # Sketches skip empty text but not its hash, and the empty name is a name.
     counted = {"item_estimate": F.col("item"), "source_estimate": F.col("source_name")}
     hashes = {name: F.when(text.isNotNull(), F.xxhash64(text)) for name, text in counted.items()}
-    months = lines.groupBy("ledger", F.year("fiscal_month").alias("fiscal_year"), "fiscal_month").agg(
-        F.count("*").alias("line_count"),
-        *[F.hll_sketch_agg(value, _DISTINCT_COUNT_BITS).alias(name) for name, value in hashes.items()],
-    )
+    sketches = [
+        F.hll_sketch_agg(value, _DISTINCT_COUNT_BITS).alias(name) for name, value in hashes.items()
+    ]
     period = ["ledger", "fiscal_year", "fiscal_month"]
+    months = lines.groupBy(*period).agg(F.count("*").alias("line_count"), *sketches)
     grain = (
         F.when(F.grouping("fiscal_year") == 1, "all")
         .when(F.grouping("fiscal_month") == 1, "year")
@@ -96,19 +96,16 @@ def frequent_items(lines: DataFrame, support: float, error: float) -> DataFrame:
     # A summary of m counters is off by at most 3.5 / m of the lines: here, under half the error.
     counters = math.ceil(8 / error)
     threshold = support - error / 2
-    partial = lines.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy(
-        "ledger", "merge_group"
-    ).agg(
-        F.count("*").alias("ledger_lines"),
-        F.call_function("approx_top_k_accumulate", F.col("item"), F.lit(counters)).alias("summary"),
-    )
-    merged = partial.groupBy("ledger").agg(
-        F.sum("ledger_lines").alias("ledger_lines"),
-        F.call_function("approx_top_k_combine", F.col("summary"), F.lit(counters)).alias("summary"),
-    )
-    most = math.ceil(1 / (support - error))
-    leaders = F.call_function("approx_top_k_estimate", F.col("summary"), F.lit(min(most, counters)))
+    accumulate = F.call_function("approx_top_k_accumulate", F.col("item"), F.lit(counters))
+    combine = F.call_function("approx_top_k_combine", F.col("summary"), F.lit(counters))
+    most_items = math.ceil(1 / threshold)
+    leaders = F.call_function("approx_top_k_estimate", F.col("summary"), F.lit(2 * most_items))
     return (
-        merged.select("ledger", F.inline(leaders).alias("item", "line_estimate"), "ledger_lines")
+        lines.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("ledger", "merge_group")
+        .agg(F.count("*").alias("ledger_lines"), accumulate.alias("summary"))
+        .groupBy("ledger")
+        .agg(F.sum("ledger_lines").alias("ledger_lines"), combine.alias("summary"))
+        .select("ledger", F.inline(leaders).alias("item", "line_estimate"), "ledger_lines")
         .where(F.col("line_estimate") >= F.col("ledger_lines") * threshold)
     )

@@ -45,7 +45,9 @@ def _close_within_pages(raw: DataFrame, page_lines: int) -> DataFrame:
         .where(is_subtotal | is_line_item(item))
         .withColumn("cents", parse_cents("amount_text"))
     )
-    rows = without_repeats(relevant.select(*LINE_KEY, "source_label", is_subtotal, cents), page_lines)
+    rows = without_repeats(
+        relevant.select(*LINE_KEY, "source_label", is_subtotal, cents), page_lines
+    )
     from_here_on = Window.partitionBy(*_SECTION, "page").orderBy(F.desc("line_no"))
     return (
         rows.withColumn("closer", F.min(F.when(is_subtotal, F.col("line_no"))).over(from_here_on))

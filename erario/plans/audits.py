@@ -50,6 +50,8 @@ def first_digit_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     Invented, split or capped amounts have first digits that real ones don't. A unit is ``suspect``
     if its deviation is both too large for chance and large enough to matter.
     """
-    tested = first_digit_test(Books(spark, data_dir).current_lines(), ["unit_id", "ledger"], "usd_cents")
+    tested = first_digit_test(
+        Books(spark, data_dir).current_lines(), ["unit_id", "ledger"], "usd_cents"
+    )
     suspect = (F.col("chi_square") > CHI_SQUARE_LIMIT) & (F.col("mean_deviation") > DEVIATION_LIMIT)
     return tested.withColumn("suspect", suspect)

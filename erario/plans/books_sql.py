@@ -114,7 +114,8 @@ fx_rates AS (
 ),
 file_texts AS (
     SELECT file_id, ledger, array_to_string(list_transform(
-        regexp_extract_all(hex(file_bytes), '..'), lambda byte: chr(('0x' || byte)::INT)), '') AS text
+        regexp_extract_all(hex(file_bytes), '..'), lambda byte: chr(('0x' || byte)::INT)
+    ), '') AS text
     FROM export_files
 ),
 written_records AS (

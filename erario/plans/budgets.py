@@ -55,7 +55,7 @@ def monthly_source_balance(
 def source_year_over_year(
     spark: SparkSession, data_dir: str, *, rate: Decimal = FIXED_RATE
 ) -> DataFrame:
-    """Compare each source name's yearly totals with the year before, new and ended ones included."""
+    """Compare each source name's yearly totals with the year before, also new and ended ones."""
     sums = Books(spark, data_dir, rate).current_sums("source_name", "fiscal_year")
     return periods.year_over_year(sums)
 

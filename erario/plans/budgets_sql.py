@@ -113,5 +113,6 @@ UNIT_HIERARCHY_TOTALS = statement(
     covers="""
     SELECT unit_id AS top_id, unit_id FROM budget_units
     UNION
-    SELECT top_id, below.unit_id FROM covers JOIN budget_units below ON parent_id = covers.unit_id""",
+    SELECT top_id, below.unit_id
+    FROM covers JOIN budget_units below ON parent_id = covers.unit_id""",
 )

@@ -18,7 +18,9 @@ from erario.sources import zones
 from erario.sources.literals import literal_rows
 from erario.sources.warehouse import Table, Warehouse
 
-_PER_LEDGER = (zones.landing, zones.raw, zones.rejected_files, zones.trusted, zones.unreadable_amounts)
+_PER_LEDGER = (
+    zones.landing, zones.raw, zones.rejected_files, zones.trusted, zones.unreadable_amounts
+)
 ZONE_TABLES = (
     *(table_of(ledger) for table_of in _PER_LEDGER for ledger in LEDGERS),
     zones.FX_RATES,
@@ -149,13 +151,22 @@ def publish_zone_catalog(
     root = warehouse.root.path
     run_together(
         spark,
-        partial(run_budget_etl, spark, data_dir, output_root=root, rate_date=rate_date, run_time=run_time),
+        partial(
+            run_budget_etl,
+            spark,
+            data_dir,
+            output_root=root,
+            rate_date=rate_date,
+            run_time=run_time,
+        ),
         partial(build_fx_rates, spark, data_dir, output_root=root),
     )
     entries = (
         _definitions(warehouse)
         .join(_row_counts(warehouse), "table_name", "left")
         .join(_newest_inputs(warehouse, Books(spark, data_dir)), "table_name", "left")
-        .withColumns({"row_count": F.zeroifnull("row_count"), "refreshed_at": F.lit(as_utc(run_time))})
+        .withColumns(
+            {"row_count": F.zeroifnull("row_count"), "refreshed_at": F.lit(as_utc(run_time))}
+        )
     )
     return warehouse.replace(CATALOG, entries).orderBy("table_name", "position")

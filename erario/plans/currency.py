@@ -24,7 +24,9 @@ def convert_at_month_end_rate(
     """Convert each current line at its own month's closing rate, beside the one fixed ``rate``."""
     books = Books(spark, data_dir, rate)
     # One row per month of the calendar, however many lines there are.
-    closing = F.broadcast(rates.closing_rates(books.loads(), rates.daily_rates(books.fx_responses())))
+    closing = F.broadcast(
+        rates.closing_rates(books.loads(), rates.daily_rates(books.fx_responses()))
+    )
     return (
         books.current_lines()
         .join(closing, "fiscal_month")

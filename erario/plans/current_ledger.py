@@ -86,7 +86,8 @@ def merge_files(warehouse: Warehouse, files: DataFrame, rate: Decimal) -> DataFr
     checked = materialize(check_headers(files).drop("file_bytes"))
     is_accepted = F.array_size("missing_headers") == 0
     warehouse.replace(UNMERGED_FILES, checked.where(~is_accepted))
-    candidates = latest_exports(checked.where(is_accepted), "file_id").withColumn("load_id", _no_id())
+    accepted = checked.where(is_accepted)
+    candidates = latest_exports(accepted, "file_id").withColumn("load_id", _no_id())
 
     before = warehouse.read(CURRENT_EXPORTS).select(*REPORT_KEY, _recency().alias("stored"))
     newer = _newer_than_stored(warehouse, candidates)
@@ -123,7 +124,11 @@ def upsert_restated_exports(
 
 
 def merge_new_export_files(
-    spark: SparkSession, data_dir: str, *, output_root: str | None = None, rate: Decimal = FIXED_RATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_root: str | None = None,
+    rate: Decimal = FIXED_RATE,
 ) -> DataFrame:
     """Merge the delivered files into the current ledger, after any logged loads that it lacks.
 

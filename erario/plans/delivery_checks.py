@@ -83,7 +83,7 @@ def duplicate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the load log with the raw zone, to find empty, unlogged, replayed and partial loads."""
+    """Compare the load log with the raw zone: find empty, unlogged, replayed and partial loads."""
     books = Books(spark, data_dir)
     counts = ["row_count", "repeated_rows", "missing_lines"]
     return (

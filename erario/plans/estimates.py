@@ -17,7 +17,7 @@ def approx_amount_quartiles(
 
 
 def approx_distinct_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many items and source names the current lines use, by month, year and overall."""
+    """Estimate the current lines' distinct items and source names, by month, year and overall."""
     return sketches.distinct_counts_by_period(Books(spark, data_dir).current_lines())
 
 

@@ -38,7 +38,8 @@ def preview_export_head(
     spark: SparkSession, data_dir: str, *, count: int = PREVIEW_LINES
 ) -> DataFrame:
     """Show the first records of every accepted file, verbatim."""
-    return export_records(Books(spark, data_dir).export_files(), first=count).select(*_RECORD_COLUMNS)
+    files = Books(spark, data_dir).export_files()
+    return export_records(files, first=count).select(*_RECORD_COLUMNS)
 
 
 def scan_exports_lossy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,9 @@ def encoding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     as_utf8 = text.read_as_utf8(text.latin1_bytes(F.col("latin1_text")))
     return (
         export_records(Books(spark, data_dir).export_files())
-        .select("ledger", "file_id", text.each_field(RECORD_FIELDS).alias("column_name", "latin1_text"))
+        .select(
+            "ledger", "file_id", text.each_field(RECORD_FIELDS).alias("column_name", "latin1_text")
+        )
         .where(as_utf8.contains(text.REPLACEMENT_CHARACTER))
         .groupBy(*value)
         .agg(F.count("*").alias("occurrences"), F.count_distinct("file_id").alias("file_count"))
@@ -82,7 +85,7 @@ def preview_trusted_tail(
 def profile_trusted_columns(
     spark: SparkSession, data_dir: str, *, rate: Decimal = FIXED_RATE
 ) -> DataFrame:
-    """Profile both cleaned ledgers: counts, nulls, extremes, mean, deviation and exact quartiles."""
+    """Profile both cleaned ledgers: nulls, extremes, mean, deviation and exact quartiles."""
     books = Books(spark, data_dir, rate)
     ledgers = {ledger.name: books.lines(ledger).select(*_TRUSTED_FIELDS) for ledger in LEDGERS}
     return profile_columns(ledgers, label="ledger")

@@ -111,7 +111,7 @@ class ConsolidatedTotals:
             Table(
                 "refined",
                 name,
-                "Consolidated totals of all batches so far, with the time of each row's latest line.",
+                "The totals of the batches merged so far, with the time of their latest line.",
                 f"{zones.CONSOLIDATED.schema}, last_loaded_at timestamp",
                 key=("source_id", "source_name"),
             )
@@ -132,7 +132,7 @@ class ConsolidatedTotals:
         return self._refined.read()
 
     def merge(self, raw: DataFrame, batch: int) -> None:
-        """Add a numbered batch of both ledgers' raw rows: new sources enter, known ones are updated.
+        """Add a batch of both ledgers' raw rows: new sources enter, and known ones are updated.
 
         Batches come with rising numbers. Each table records the number in the same step that
         applies the batch, so one that is offered again, or was interrupted, counts exactly once.
@@ -177,7 +177,11 @@ def _consolidate_totals(totals: DataFrame) -> DataFrame:
 
 
 def merge_consolidated_increments(
-    spark: SparkSession, data_dir: str, *, output_root: str | None = None, rate: Decimal = FIXED_RATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_root: str | None = None,
+    rate: Decimal = FIXED_RATE,
 ) -> DataFrame:
     """Bring the refined table up to date by merging the raw rows one load year at a time.
 

@@ -98,7 +98,11 @@ def double_booked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_quality_checks(
-    spark: SparkSession, data_dir: str, *, output_root: str | None = None, rate: Decimal = FIXED_RATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_root: str | None = None,
+    rate: Decimal = FIXED_RATE,
 ) -> DataFrame:
     """Run every data-quality check on the raw, trusted and refined zones, and write the outcomes.
 
@@ -135,7 +139,7 @@ def total_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def amount_notation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the notations in which amounts are written, and what the Brazilian reading makes of them.
+    """List the notations that amounts come in, and what the Brazilian reading makes of them.
 
     A notation is the text with each run of digits shown as 9. Amounts in US notation are readable
     but wrong, since their decimal point is dropped. ``misread_lines`` counts those with a point

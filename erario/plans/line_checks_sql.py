@@ -14,7 +14,8 @@ FROM raw_rows WHERE NOT coalesce(contains(item, 'TOTAL'), false) AND reasons <>
 
 MISREAD_TEXT = statement(
     r"""
-    SELECT column_name, stored_text, if(contains(stored_text, chr(65533)), 'lost', 'repaired') AS status,
+    SELECT column_name, stored_text,
+        if(contains(stored_text, chr(65533)), 'lost', 'repaired') AS status,
         CASE WHEN regexp_full_match(stored_text, '[\x00-\xFF]*') THEN try(decode(unhex(
             array_to_string([printf('%02x', unicode(c)) FOR c IN string_split(stored_text, '')], '')
         ))) END AS repaired_text,
@@ -41,7 +42,8 @@ CHECK_RESULTS = statement(
     """
     SELECT table_name, check_name, count(outcomes.check_name) AS checked_rows,
         checked_rows - count(*) FILTER (holds) AS failed_rows, failed_rows = 0 AS passed
-    FROM checks LEFT JOIN outcomes USING (table_name, check_name) GROUP BY table_name, check_name""",
+    FROM checks LEFT JOIN outcomes USING (table_name, check_name)
+    GROUP BY table_name, check_name""",
     checks="""
     SELECT unnest([zone || '_expenses', zone || '_revenues']) AS table_name, check_name
     FROM (VALUES
@@ -58,7 +60,8 @@ CHECK_RESULTS = statement(
     FROM raw_rows
     UNION ALL
     SELECT 'trusted_' || ledger, unnest(['id_digits', 'name_present', 'amount_not_negative']),
-        unnest([regexp_full_match(source_id, '[0-9]+'), source_name <> '', coalesce(amount, 0) >= 0])
+        unnest([regexp_full_match(source_id, '[0-9]+'), source_name <> '',
+            coalesce(amount, 0) >= 0])
     FROM lines
     UNION ALL
     SELECT 'consolidated', unnest(['name_unique', 'totals_present']),
@@ -83,7 +86,8 @@ ROW_FATES = statement(
 
 TOTAL_FILTER_AUDIT = statement(f"""
 SELECT ledger, item, contains(item, 'TOTAL') AS dropped,
-    regexp_matches(translate(item, 'SUBTOAL', 'subtoal'), '^ *(sub)?total( |$)') AS looks_like_total,
+    regexp_matches(translate(item, 'SUBTOAL', 'subtoal'), '^ *(sub)?total( |$)')
+        AS looks_like_total,
     dropped <> looks_like_total AS suspect, count(*) AS row_count,
     {total_or_zero("amount_usd")} AS amount_usd
 FROM raw_rows WHERE contains(translate(item, 'TOAL', 'toal'), 'total') GROUP BY ledger, item""")

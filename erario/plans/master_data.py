@@ -19,7 +19,9 @@ def source_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.key_conflicts(Books(spark, data_dir).lines())
 
 
-def suggest_source_matches(spark: SparkSession, data_dir: str, *, max_distance: int = 3) -> DataFrame:
+def suggest_source_matches(
+    spark: SparkSession, data_dir: str, *, max_distance: int = 3
+) -> DataFrame:
     """For each name that consolidation drops as one-sided, suggest the other ledger's nearest.
 
     Nearness is the edit distance between upper-case forms. A name with nothing within

@@ -105,7 +105,11 @@ def avg_spent_per_source(
 
 
 def publish_report_pack(
-    spark: SparkSession, data_dir: str, *, output_root: str | None = None, rate: Decimal = FIXED_RATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_root: str | None = None,
+    rate: Decimal = FIXED_RATE,
 ) -> DataFrame:
     """Answer all eight questions from one scan of the raw tables, and publish them together.
 
@@ -142,7 +146,8 @@ def source_drilldown(
     revenues = books.lines(REVENUES).join(spent, "source_name", "left_semi")
     collected = sum_lines(revenues, rate, "source_name")
     return consolidate(
-        spent.withColumnRenamed("amount", "spent"), collected.withColumnRenamed("amount", "collected")
+        spent.withColumnRenamed("amount", "spent"),
+        collected.withColumnRenamed("amount", "collected"),
     )
 
 

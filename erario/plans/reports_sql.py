@@ -2,7 +2,9 @@
 
 from erario.plans.books_sql import IS_EXPENSE, LEDGER_TOTALS, statement, total
 
-_MARGINS = "(SELECT *, (total_collected - total_spent)::DECIMAL(30,2) AS gross_margin FROM consolidated)"
+_MARGINS = """(
+    SELECT *, (total_collected - total_spent)::DECIMAL(30,2) AS gross_margin FROM consolidated
+)"""
 
 
 def _leaders(measure: str, direction: str) -> str:
@@ -89,7 +91,8 @@ FROM lines WHERE source_name IN (SELECT source_name FROM consolidated) GROUP BY
 TOP_ITEMS_PER_SOURCE = statement(
     """
     SELECT *,
-        (dense_rank() OVER (PARTITION BY ledger, source_name ORDER BY amount DESC))::INT AS item_rank
+        (dense_rank() OVER (PARTITION BY ledger, source_name ORDER BY amount DESC))::INT
+            AS item_rank
     FROM items QUALIFY item_rank <= 5""",
     items=f"""
     SELECT ledger, source_name, item, {total("amount")} AS amount

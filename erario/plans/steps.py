@@ -63,5 +63,5 @@ def show_sorted_consolidated(
 def show_ranking_inputs(
     spark: SparkSession, data_dir: str, *, measure: str = "total_spent", rate: Decimal = FIXED_RATE
 ) -> DataFrame:
-    """Per consolidated name, the value that a top-five report would show and the sum it ranks by."""
+    """Per consolidated name, the value that a top-five report shows and the sum it ranks by."""
     return measure_per_name(Books(spark, data_dir, rate).consolidated(), measure)

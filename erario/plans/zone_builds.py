@@ -28,7 +28,9 @@ class UnreadableAmountError(ValueError):
     """A strict build met an amount that is present but can't be read."""
 
 
-def write_raw(warehouse: Warehouse, ledger: Ledger, files: DataFrame, run_time: datetime) -> DataFrame:
+def write_raw(
+    warehouse: Warehouse, ledger: Ledger, files: DataFrame, run_time: datetime
+) -> DataFrame:
     """Replace a ledger's raw table with the lines of ``files``, and list the files it rejects."""
     lines = cleaning.stamp_load_time(exports.export_lines(files), run_time)
     raw, _ = run_together(
@@ -50,7 +52,9 @@ def write_trusted(
         {"load_id": "export_id", "file_id": "export_id"}
     )
     report = partial(warehouse.replace, zones.unreadable_amounts(ledger), unreadable)
-    build = partial(warehouse.replace, zones.trusted(ledger), cleaning.to_trusted(raw, ledger, rate))
+    build = partial(
+        warehouse.replace, zones.trusted(ledger), cleaning.to_trusted(raw, ledger, rate)
+    )
     if not strict:
         return run_together(warehouse.spark, build, report)[0]
     culprit = report().where(F.col("amount_text").isNotNull()).first()
@@ -193,7 +197,11 @@ def build_trusted_revenues(
 
 
 def build_consolidated(
-    spark: SparkSession, data_dir: str, *, output_root: str | None = None, rate: Decimal = FIXED_RATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_root: str | None = None,
+    rate: Decimal = FIXED_RATE,
 ) -> DataFrame:
     """Build the refined table: what each funding source spent and collected."""
     books = Books(spark, data_dir, rate)

@@ -1,4 +1,4 @@
-"""The Spark session that the jobs are tuned for, and a way to run independent writes side by side."""
+"""The Spark session that the jobs are tuned for, and a way to run actions side by side."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor

@@ -47,13 +47,14 @@ def number_records(records: DataFrame) -> DataFrame:
     """
     records = materialize(records.select("*", "position.*").drop("position"))
     file, size = Window.partitionBy("file_path"), F.col("size")
+    first_line_no = F.sum(size).over(file.orderBy("block")) - size + 1
     blocks = (
         records.groupBy("file_path", "block")
         .agg(F.min("row").alias("first_row"), F.count("*").alias("size"))
         .select(
             "file_path",
             "block",
-            (F.sum(size).over(file.orderBy("block")) - size + 1 - F.col("first_row")).alias("shift"),
+            (first_line_no - F.col("first_row")).alias("shift"),
             F.sum(size).over(file).alias("record_count"),
         )
     )

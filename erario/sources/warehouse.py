@@ -93,7 +93,8 @@ class PlainTable(_StoredTable):
 
     def appending(self, stream: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream through Spark's file sink, each batch exactly once."""
-        writer = self._conform(stream).writeStream.format("parquet").option("path", self.location.path)
+        writer = self._conform(stream).writeStream.format("parquet")
+        writer = writer.option("path", self.location.path)
         return writer.partitionBy(self.table.partition_by) if self.table.partition_by else writer
 
     def partitions(self) -> list[str]:

@@ -101,6 +101,8 @@ def stream_trusted_lines(
     warehouse = Warehouse(spark, output_root)
     trusted = warehouse.versioned(STREAMED_TRUSTED_LINES)
     raw = Arrivals(spark, data_dir, files_per_batch).raw()
-    writer = raw.writeStream.foreachBatch(lambda batch, _: append_unseen_lines(trusted, batch, rate))
+    writer = raw.writeStream.foreachBatch(
+        lambda batch, _: append_unseen_lines(trusted, batch, rate)
+    )
     run_streams(warehouse, {"trusted_lines": writer}, every)
     return trusted.read().drop("load_month")

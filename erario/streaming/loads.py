@@ -103,12 +103,15 @@ def stream_pair_ledger_exports(
     def current_load(ledger: Ledger) -> Column:
         return F.max(ledger.only(F.struct("exported_at", "load_id")))["load_id"]
 
-    first_expenses, first_revenues = (F.min(side.only("exported_at")) for side in (EXPENSES, REVENUES))
+    first_expenses, first_revenues = (
+        F.min(side.only("exported_at")) for side in (EXPENSES, REVENUES)
+    )
     status = (
         F.when(first_expenses.isNull(), "awaits_expenses")
         .when(first_revenues.isNull(), "awaits_revenues")
         .otherwise("ready")
     )
+    ready_since = F.when(status == "ready", F.greatest(first_expenses, first_revenues))
     months = (
         Arrivals(spark, data_dir, files_per_batch)
         .table("export_loads")
@@ -117,7 +120,7 @@ def stream_pair_ledger_exports(
             current_load(EXPENSES).alias("expense_load_id"),
             current_load(REVENUES).alias("revenue_load_id"),
             status.alias("status"),
-            F.when(status == "ready", F.greatest(first_expenses, first_revenues)).alias("ready_since"),
+            ready_since.alias("ready_since"),
         )
         .withColumn("fiscal_year", F.year("fiscal_month"))
     )

@@ -41,12 +41,16 @@ def lines(data_dir: str) -> Iterator[Line]:
                 continue
             source = [None, None] if label is None else [*label.split(" - ", 1), None][:2]
             reais = None if dollars is None else cents(dollars * Decimal("5.1945"))
-            yield Line(ledger.name, row["load_id"], row["line_no"], *source, item, reais, row["loaded_at"])
+            yield Line(
+                ledger.name, row["load_id"], row["line_no"], *source, item, reais, row["loaded_at"]
+            )
 
 
 def current_loads(data_dir: str) -> dict[tuple[str, int], dict]:
     """Each report's latest load, by ledger and load id."""
-    loads = sorted(table(data_dir, "export_loads"), key=lambda row: (row["exported_at"], row["load_id"]))
+    loads = sorted(
+        table(data_dir, "export_loads"), key=lambda row: (row["exported_at"], row["load_id"])
+    )
     latest = {(row["ledger"], row["unit_id"], row["fiscal_month"]): row for row in loads}
     return {(row["ledger"], row["load_id"]): row for row in latest.values()}
 

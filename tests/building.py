@@ -61,7 +61,9 @@ def export_file(file_id, ledger, content, unit_id=1, month="2024-01", exported_a
     return (*load(file_id, ledger, unit_id, month, exported_at), "relatório.csv", content)
 
 
-def response(response_id, body, day="2022-06-22", fetched_at="2022-06-23", status=200, pair="USD-BRL"):
+def response(
+    response_id, body, day="2022-06-22", fetched_at="2022-06-23", status=200, pair="USD-BRL"
+):
     text = body if body is None or isinstance(body, str) else json.dumps(body)
     return (response_id, pair, date.fromisoformat(day), instant(fetched_at), status, text)
 

@@ -32,7 +32,7 @@ def _tuples(table: pa.Table) -> list[tuple]:
 
 
 def in_any_order(rows: Iterable[tuple]) -> list[tuple]:
-    """Rows in one canonical order, nulls first. Floats are compared last, as they may be inexact."""
+    """Rows in one canonical order, nulls first. Floats come last, as they may be inexact."""
 
     def key(row: tuple) -> list:
         exact = [None if isinstance(value, float) else value for value in row]

@@ -62,7 +62,9 @@ def _loads_and_lines(chance: random.Random) -> dict[str, list]:
         month = chance.choice(MONTHS) if load_id else "2020-05"
         if chance.random() < 0.93:
             unit_id = chance.choice([1, 2, 3, 5, 8, 99])
-            tables["export_loads"].append(load(load_id, ledger, unit_id, month, chance.choice(EXPORT_TIMES)))
+            tables["export_loads"].append(
+                load(load_id, ledger, unit_id, month, chance.choice(EXPORT_TIMES))
+            )
         numbers = [n for n in range(1, chance.choice([1, 3, 9, 16, 70])) if chance.random() < 0.9]
         numbers += chance.choice([[], [], [], [0, -70], [2**31 - 1, 16_383, 16_384, 40_000]])
         for table in [ledger] if chance.random() < 0.9 else [ledger, other]:
@@ -104,20 +106,33 @@ def _files(chance: random.Random) -> list:
     for file_id in range(1, 90):
         ledger = chance.choice(LEDGERS)
         is_new = chance.random() < 0.8
-        contents.append(_file_content(ledger.headers, chance) if is_new else chance.choice(contents))
+        contents.append(
+            _file_content(ledger.headers, chance) if is_new else chance.choice(contents)
+        )
         content = contents[file_id % 4] if file_id < 9 else contents[-1]
         month = chance.choice([*MONTHS, "2024-01"])
         files.append(
-            export_file(file_id, ledger.name, content, chance.choice([1, 2, 4]), month, chance.choice(EXPORT_TIMES))
+            export_file(
+                file_id,
+                ledger.name,
+                content,
+                chance.choice([1, 2, 4]),
+                month,
+                chance.choice(EXPORT_TIMES),
+            )
         )
     return files
 
 
 def _responses(chance: random.Random) -> list:
-    bids = ["5.1", 5.25, "4.99995", "0.00004", "0.00005", 999999.99995, "", None, "n/d", "-5", "5,1"]
+    bids = [
+        "5.1", 5.25, "4.99995", "0.00004", "0.00005", 999999.99995, "", None, "n/d", "-5", "5,1"
+    ]
     bids += ["1e1", True, 6]
     bodies = [[{"bid": "1"}, {"bid": bid}] for bid in bids]
-    bodies += [None, "", "[]", "[", '{"bid":"5"}', '[{"bid":"5"}] x', '[{"bid":5},7]', '[7,{"bid":5e0}]']
+    bodies += [
+        None, "", "[]", "[", '{"bid":"5"}', '[{"bid":"5"}] x', '[{"bid":5},7]', '[7,{"bid":5e0}]'
+    ]
     quote = {"bid": "5.17655", "ask": 5.2, "high": "n/d", "low": "0.5"}
     responses = [response(1, [quote]), response(2, "[]", fetched_at="2022-07-01")]
     for response_id in range(3, 200):

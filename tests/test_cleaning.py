@@ -24,7 +24,9 @@ def test_labels_split_at_their_first_separator(spark):
 
 
 def test_total_filter_is_case_sensitive_and_drops_null_items(spark):
-    items = frame(spark, [("SUBTOTAL",), ("Total",), (None,), ("",), ("PERDA TOTAL",)], "item string")
+    items = frame(
+        spark, [("SUBTOTAL",), ("Total",), (None,), ("",), ("PERDA TOTAL",)], "item string"
+    )
     assert rows(cleaning.drop_total_lines(items)) == [("",), ("Total",)]
 
 
@@ -42,6 +44,10 @@ def test_filter_on_computed_columns_keeps_what_a_plain_filter_keeps(spark):
 
 def test_only_misread_utf8_is_repaired(spark):
     # The garbled text is made up for the test.
-    cases = [("AÃ\x87Ã\x83O", "AÇÃO"), ("AÇÃO", None), ("plain", None), ("Ã©€", None), ("Ã\x83Â©", "Ã©")]
+    cases = [
+        ("AÃ\x87Ã\x83O", "AÇÃO"), ("AÇÃO", None), ("plain", None), ("Ã©€", None), ("Ã\x83Â©", "Ã©")
+    ]
     texts = frame(spark, [case[:1] for case in cases], "text string")
-    assert ordered_rows(texts.withColumn("original", undo_latin1_misreading(F.col("text")))) == cases
+    assert ordered_rows(
+        texts.withColumn("original", undo_latin1_misreading(F.col("text")))
+    ) == cases

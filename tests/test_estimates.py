@@ -40,7 +40,9 @@ def test_quantiles_are_real_amounts_near_their_rank(spark, data_dir):
         if line.amount is not None:
             groups[line.ledger, line.source_name].append(line.amount)
     found = rows(estimates.approx_amount_quartiles(spark, data_dir))
-    assert Counter(row[:3] for row in found) == Counter((*key, len(group)) for key, group in groups.items())
+    assert Counter(row[:3] for row in found) == Counter(
+        (*key, len(group)) for key, group in groups.items()
+    )
     for ledger, name, n, *quantiles in found:
         amounts = sorted(groups[ledger, name])
         assert quantiles == sorted(quantiles)
@@ -55,10 +57,14 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
     for line in brute_force.lines(data_dir):
         if (line.ledger, line.load_id) in current:
             month = current[line.ledger, line.load_id]["fiscal_month"]
-            for period in [("month", month.year, month), ("year", month.year, None), ("all", None, None)]:
+            for period in [
+                ("month", month.year, month), ("year", month.year, None), ("all", None, None)
+            ]:
                 periods[(line.ledger, *period)].append(line)
     found = rows(estimates.approx_distinct_items(spark, data_dir))
-    assert Counter(row[:5] for row in found) == Counter((*key, len(lines)) for key, lines in periods.items())
+    assert Counter(row[:5] for row in found) == Counter(
+        (*key, len(lines)) for key, lines in periods.items()
+    )
     for *period, _, item_estimate, source_estimate in found:
         lines = periods[tuple(period)]
         assert item_estimate == pytest.approx(len({line.item for line in lines}), rel=0.05, abs=2)
@@ -71,7 +77,9 @@ def test_frequent_items_are_all_found_and_rare_ones_are_not(spark, data_dir):
     sizes = Counter(ledger for ledger, _ in counts.elements())
     found = rows(estimates.approx_frequent_items(spark, data_dir))
     assert len({row[:2] for row in found}) == len(found)
-    assert {key for key, n in counts.items() if n >= 0.002 * sizes[key[0]]} <= {row[:2] for row in found}
+    assert {
+        key for key, n in counts.items() if n >= 0.002 * sizes[key[0]]
+    } <= {row[:2] for row in found}
     for ledger, item, estimate, ledger_lines in found:
         assert ledger_lines == sizes[ledger]
         assert counts[ledger, item] >= 0.001 * ledger_lines

@@ -43,7 +43,9 @@ def csv_folder(tmp_path):
 
 @pytest.fixture
 def run(spark, books, output_root):
-    return etl.EtlRun.set_up(Warehouse(spark, output_root), books, Decimal("5.1945"), instant("2024-05-05"))
+    return etl.EtlRun.set_up(
+        Warehouse(spark, output_root), books, Decimal("5.1945"), instant("2024-05-05")
+    )
 
 
 def test_run_gives_the_refined_table_and_the_eight_answers(spark, books, output_root):
@@ -64,7 +66,9 @@ def test_run_gives_the_refined_table_and_the_eight_answers(spark, books, output_
 
 
 def test_rerun_replaces_every_zone(spark, books, tmp_path, output_root):
-    earlier = write_books(tmp_path / "earlier", export_files=[*FILES, export_file(4, "expenses", EXPENSES_CSV)])
+    earlier = write_books(
+        tmp_path / "earlier", export_files=[*FILES, export_file(4, "expenses", EXPENSES_CSV)]
+    )
     etl.run_budget_etl(spark, earlier, output_root=output_root)
     assert rows(etl.run_budget_etl(spark, books, output_root=output_root)) == CONSOLIDATED
     warehouse = Warehouse(spark, output_root)
@@ -112,7 +116,9 @@ def test_a_failed_run_resumes_from_what_it_stored(spark, run, output_root):
 
 
 def test_catalog_describes_every_stored_column(spark, books, output_root):
-    entries = catalog.publish_zone_catalog(spark, books, output_root=output_root).toArrow().to_pylist()
+    entries = catalog.publish_zone_catalog(
+        spark, books, output_root=output_root
+    ).toArrow().to_pylist()
     warehouse = Warehouse(spark, output_root)
     for table in catalog.ZONE_TABLES:
         stored = warehouse.read(table)
@@ -140,14 +146,27 @@ def test_command_line_runs_the_job_on_plain_csv_files(
 ):
     monkeypatch.setattr(cli, "build_session", lambda name, cores: spark)
     saved = str(tmp_path / "saved")
-    cli.main(["--save", saved, "run_budget_etl", csv_folder, "--rate", "5.1945", "--output-root", output_root])
+    cli.main(
+        [
+            "--save",
+            saved,
+            "run_budget_etl",
+            csv_folder,
+            "--rate",
+            "5.1945",
+            "--output-root",
+            output_root,
+        ]
+    )
     assert "10389.05" in capsys.readouterr().out
     assert rows(spark.read.parquet(saved)) == CONSOLIDATED
 
 
 def test_command_line_reads_options_by_their_types():
     parser = cli.build_parser()
-    options = parser.parse_args(["load_trusted_daily", "in", "--runs", "..2023-01-31", "2023-03-10", "--rate", "5.5"])
+    options = parser.parse_args(
+        ["load_trusted_daily", "in", "--runs", "..2023-01-31", "2023-03-10", "--rate", "5.5"]
+    )
     assert [(str(days.first), str(days.last)) for days in options.runs] == [
         ("None", "2023-01-31"),
         ("2023-03-10", "2023-03-10"),

@@ -59,7 +59,9 @@ def test_both_readings_match_brute_force(spark, request, books):
     data_dir = request.getfixturevalue(books)
     latin1 = show_export_records(spark, data_dir).drop("is_last")
     assert_same_rows(rows(latin1), brute_force.export_records(data_dir, "latin-1"))
-    assert_same_rows(rows(scan_exports_lossy(spark, data_dir)), brute_force.export_records(data_dir, "utf-8"))
+    assert_same_rows(
+        rows(scan_exports_lossy(spark, data_dir)), brute_force.export_records(data_dir, "utf-8")
+    )
 
 
 @pytest.mark.parametrize("books", ["larger_sample_dir", "odd_dir", "empty_dir"])
@@ -70,7 +72,9 @@ def test_encoding_audit_matches_brute_force(spark, request, books):
     for latin1, lossy in zip(*readings, strict=True):
         for name in ("source_label", "item", "amount_text"):
             if "�" in (getattr(lossy, name) or ""):
-                files_of[lossy.ledger, name, getattr(latin1, name), getattr(lossy, name)].append(lossy.file_id)
+                files_of[
+                    lossy.ledger, name, getattr(latin1, name), getattr(lossy, name)
+                ].append(lossy.file_id)
     expected = [(*value, len(files), len(set(files))) for value, files in files_of.items()]
     assert_same_rows(rows(encoding_audit(spark, data_dir)), expected)
 
@@ -85,13 +89,19 @@ def test_each_ill_formed_subpart_becomes_one_replacement_character(spark):
 
 
 def test_each_file_loses_its_last_record_whatever_it_holds(spark):
-    files = revenue_files(spark, HEADER + b"\na,TOTAL,1\nb,NA,\nc,real,3\n\n", HEADER + b"\nd,only,4", HEADER)
-    lines = exports.export_lines(files).select("file_id", "line_no", "source_label", "item", "amount_text")
+    files = revenue_files(
+        spark, HEADER + b"\na,TOTAL,1\nb,NA,\nc,real,3\n\n", HEADER + b"\nd,only,4", HEADER
+    )
+    lines = exports.export_lines(files).select(
+        "file_id", "line_no", "source_label", "item", "amount_text"
+    )
     assert rows(lines) == [(0, 1, "a", "TOTAL", "1"), (0, 2, "b", "NA", None)]
 
 
 def test_columns_are_found_by_their_first_header(spark):
-    files = revenue_files(spark, b'x,Arrecadado,"Receita",Fonte de Recursos,Receita\n0,1,2,3,4,5\n0,1')
+    files = revenue_files(
+        spark, b'x,Arrecadado,"Receita",Fonte de Recursos,Receita\n0,1,2,3,4,5\n0,1'
+    )
     records = exports.export_records(files).select("source_label", "item", "amount_text")
     assert ordered_rows(records) == [("3", "2", "1"), (None, None, "1")]
 
@@ -133,7 +143,9 @@ def test_files_in_many_blocks_lose_only_their_last_record(spark, tmp_path, confi
 
 def test_file_scan_drops_unnamed_columns_and_can_read_lossily(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(EXPENSES_CSV)
-    records = csv_files.drop_unnamed_columns(csv_files.scan_csv(spark, str(tmp_path), encoding="UTF-8"))
+    records = csv_files.drop_unnamed_columns(
+        csv_files.scan_csv(spark, str(tmp_path), encoding="UTF-8")
+    )
     assert records.columns == [*EXPENSES.headers, "file_path", "position"]
     assert records.orderBy("position").first()["Despesa"] == "SAL�RIOS"
 

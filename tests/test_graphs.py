@@ -19,7 +19,9 @@ def test_components_match_brute_force(spark):
     nodes = range(2010)
 
     found = defaultdict(set)
-    labelled = with_components(spark.range(len(nodes)), "id", frame(spark, links, "a bigint, b bigint"))
+    labelled = with_components(
+        spark.range(len(nodes)), "id", frame(spark, links, "a bigint, b bigint")
+    )
     for node, component in rows(labelled):
         found[component].add(node)
     expected = brute_force.groups(nodes, links).values()
@@ -49,5 +51,9 @@ def test_sums_over_descendants_match_brute_force(spark):
 
 
 def test_a_long_loop_alone_is_summed_once(spark):
-    nodes = frame(spark, [(n, (n + 1) % 9, 1) for n in range(9)], "id int, parent int, value bigint")
-    assert rows(sum_over_descendants(nodes, "id", "parent", ["value"])) == [(n, 9) for n in range(9)]
+    nodes = frame(
+        spark, [(n, (n + 1) % 9, 1) for n in range(9)], "id int, parent int, value bigint"
+    )
+    assert rows(
+        sum_over_descendants(nodes, "id", "parent", ["value"])
+    ) == [(n, 9) for n in range(9)]

@@ -11,22 +11,38 @@ from erario.plans import current_ledger, current_ledger_sql, incremental, increm
 from erario.plans.books import Books
 from erario.plans.incremental import ConsolidatedTotals, DayRange
 from erario.sources.warehouse import VersionedTable, Warehouse
-from tests.building import REVENUES_CSV, add_rows, export_file, instant, load, raw_line, raw_lines, write_books
+from tests.building import (
+    REVENUES_CSV,
+    add_rows,
+    export_file,
+    instant,
+    load,
+    raw_line,
+    raw_lines,
+    write_books,
+)
 from tests.comparing import assert_matches_sql, rows
 
 
 def test_a_run_replaces_exactly_its_own_days(spark, tmp_path, output_root):
     def load_days(name, amounts, days):
-        lines = [raw_line(day, 1, "1 - A", "x", amount, f"2023-03-{day} 23:59:59") for day, amount in amounts.items()]
+        lines = [
+            raw_line(day, 1, "1 - A", "x", amount, f"2023-03-{day} 23:59:59")
+            for day, amount in amounts.items()
+        ]
         books = write_books(tmp_path / name, raw_expenses=lines)
-        stored = incremental.load_trusted_daily(spark, books, output_root=output_root, runs=[days], rate=Decimal(1))
+        stored = incremental.load_trusted_daily(
+            spark, books, output_root=output_root, runs=[days], rate=Decimal(1)
+        )
         return dict(rows(stored.select(F.day("load_date"), "amount")))
 
     def files_of_first_day():
         files = Warehouse(spark, output_root).read(incremental.DAILY_LINES).inputFiles()
         return [path for path in files if "2023-03-10" in path]
 
-    assert load_days("first", dict.fromkeys([10, 11, 12, 13], "1"), DayRange()) == {10: 1, 11: 1, 12: 1, 13: 1}
+    assert load_days(
+        "first", dict.fromkeys([10, 11, 12, 13], "1"), DayRange()
+    ) == {10: 1, 11: 1, 12: 1, 13: 1}
     untouched = files_of_first_day()
     middle = DayRange(date(2023, 3, 11), date(2023, 3, 12))
     assert load_days("second", dict.fromkeys([10, 11, 13], "2"), middle) == {10: 1, 11: 2, 13: 1}
@@ -76,15 +92,21 @@ def test_a_merge_that_was_interrupted_counts_once(spark, tmp_path, output_root,
 def test_loads_can_be_merged_in_any_order_and_again(spark, odd_dir, output_root):
     books, warehouse = Books(spark, odd_dir), Warehouse(spark, output_root)
     for part in (2, 0, 1):
-        current_ledger.merge_loads(warehouse, books.loads().where(F.pmod("load_id", 3) == part), books.lines())
+        current_ledger.merge_loads(
+            warehouse, books.loads().where(F.pmod("load_id", 3) == part), books.lines()
+        )
     merged = warehouse.read(current_ledger.CURRENT_LINES)
     assert_matches_sql(merged.drop("file_id"), current_ledger_sql.CURRENT_LINES, odd_dir)
     current_ledger.merge_loads(warehouse, books.loads(), books.lines())
-    assert sorted(warehouse.read(current_ledger.CURRENT_LINES).inputFiles()) == sorted(merged.inputFiles())
+    assert sorted(
+        warehouse.read(current_ledger.CURRENT_LINES).inputFiles()
+    ) == sorted(merged.inputFiles())
 
 
 def test_an_empty_restatement_takes_all_lines_away(spark, tmp_path):
-    loads = [load(1, "expenses", exported_at="2022-06-01"), load(2, "expenses", exported_at="2023-06-01")]
+    loads = [
+        load(1, "expenses", exported_at="2022-06-01"), load(2, "expenses", exported_at="2023-06-01")
+    ]
     books = write_books(tmp_path, export_loads=loads, raw_expenses=raw_lines(("1 - A", "x", "3")))
     assert rows(current_ledger.upsert_restated_exports(spark, books)) == []
 
@@ -93,7 +115,10 @@ def test_files_add_replace_or_are_stale_and_merge_only_once(spark, tmp_path, out
     months = {1: "2023-01", 2: "2023-02", 3: "2023-03"}
     books = write_books(
         tmp_path,
-        export_loads=[load(n, "revenues", month=month, exported_at="2023-06-01") for n, month in months.items()],
+        export_loads=[
+            load(n, "revenues", month=month, exported_at="2023-06-01")
+            for n, month in months.items()
+        ],
         raw_revenues=[raw_line(n, 1, "1 - A", "x", "1") for n in months],
         export_files=[
             export_file(11, "revenues", REVENUES_CSV, month="2023-01", exported_at="2023-05-31"),
@@ -103,7 +128,8 @@ def test_files_add_replace_or_are_stale_and_merge_only_once(spark, tmp_path, out
         ],
     )
     outcomes = current_ledger.merge_new_export_files(spark, books, output_root=output_root)
-    assert [row[1:] for row in rows(outcomes.select("fiscal_month", "outcome", "file_id", "line_count"))] == [
+    by_month = rows(outcomes.select("fiscal_month", "outcome", "file_id", "line_count"))
+    assert [row[1:] for row in by_month] == [
         ("stale", 11, 1),
         ("replaced", 12, 4),
         ("untouched", None, 1),

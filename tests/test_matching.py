@@ -34,13 +34,22 @@ def test_nearest_texts_match_brute_force(spark, small_side, stepwise_from):
 
     def names(count):
         words = ["".join(chance.choices("ABCDEÇ😀", k=chance.randrange(9))) for _ in range(count)]
-        return {chance.choice(["{}", "FUNDO {} DE OBRAS", "FUNDO DE OBRAS {}"]).format(word) for word in words}
+        return {
+            chance.choice(["{}", "FUNDO {} DE OBRAS", "FUNDO DE OBRAS {}"]).format(word)
+            for word in words
+        }
 
     targets = {f"label {text}": text for text in names(300)}
-    probes = names(150) | {mistyped(text, chance.randrange(6), chance) for text in sorted(targets.values())}
+    probes = names(150) | {
+        mistyped(text, chance.randrange(6), chance) for text in sorted(targets.values())
+    }
     found = nearest_texts(
         frame(spark, [("a", text) for text in probes] + [("b", "A")], "scope string, text string"),
-        frame(spark, [("a", *pair) for pair in targets.items()], "scope string, label string, text string"),
+        frame(
+            spark,
+            [("a", *pair) for pair in targets.items()],
+            "scope string, label string, text string",
+        ),
         3,
         small_side=small_side,
         stepwise_from=stepwise_from,
@@ -53,7 +62,9 @@ def test_nearest_texts_match_brute_force(spark, small_side, stepwise_from):
 def test_one_edit_links_connect_what_all_pairs_connect(spark):
     chance = random.Random(11)
     originals = ["".join(chance.choices("ABÇ😀", k=length)) for length in [*range(40), 300, 3000]]
-    texts = sorted({mistyped(text, chance.randrange(4), chance) for text in originals for _ in range(12)})
+    texts = sorted(
+        {mistyped(text, chance.randrange(4), chance) for text in originals for _ in range(12)}
+    )
     table = [(node, "", text) for node, text in enumerate(texts)]
     links = rows(one_edit_links(frame(spark, table, "node bigint, family string, text string")))
     nodes = range(len(texts))

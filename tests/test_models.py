@@ -23,7 +23,9 @@ def altered_copy(data_dir, folder, name, alter):
     """The same books, with ``alter`` applied to each row of one table."""
     tables = {table: brute_force.table(data_dir, table) for table in SCHEMAS}
     tables[name] = [{**row, **alter(row)} for row in tables[name]]
-    return write_books(folder, **{key: [tuple(row.values()) for row in table] for key, table in tables.items()})
+    return write_books(
+        folder, **{key: [tuple(row.values()) for row in table] for key, table in tables.items()}
+    )
 
 
 def commonest(counts: Counter):
@@ -31,23 +33,36 @@ def commonest(counts: Counter):
 
 
 @pytest.mark.parametrize("books", ["sample_dir", "larger_sample_dir", "odd_dir"])
-def test_source_prediction_holds_up_against_the_commonest_source(spark, request, books, output_root):
+def test_source_prediction_holds_up_against_the_commonest_source(
+    spark, request, books, output_root
+):
     data_dir = request.getfixturevalue(books)
     lines = {line for line in brute_force.lines(data_dir) if line.ledger == "expenses"}
-    training = {line for line in lines if line.source_name is not None and line.loaded_at < HELD_OUT_FROM}
+    training = {
+        line for line in lines if line.source_name is not None and line.loaded_at < HELD_OUT_FROM
+    }
     overall, by_item = Counter(line.source_id for line in training), defaultdict(Counter)
     for line in training:
         by_item[line.item][line.source_id] += 1
 
-    found = rows(source_prediction.predict_missing_sources(spark, data_dir, output_root=output_root))
+    found = rows(
+        source_prediction.predict_missing_sources(spark, data_dir, output_root=output_root)
+    )
     assert_same_rows(
         [row[:3] for row in found],
-        [(line.load_id, line.line_no, None if line.source_name is None else line.source_id) for line in lines - training],
+        [
+            (line.load_id, line.line_no, None if line.source_name is None else line.source_id)
+            for line in lines - training
+        ],
     )
     assert {row[3] for row in found} <= set(overall)
     held_out = [line for line in lines - training if line.source_name is not None]
-    baseline = np.mean([commonest(by_item.get(line.item, overall)) == line.source_id for line in held_out])
-    accuracy = np.mean([actual == predicted for *_, actual, predicted in found if actual is not None])
+    baseline = np.mean(
+        [commonest(by_item.get(line.item, overall)) == line.source_id for line in held_out]
+    )
+    accuracy = np.mean(
+        [actual == predicted for *_, actual, predicted in found if actual is not None]
+    )
     assert accuracy >= baseline * (0.9 if books == "odd_dir" else 1)
     reported = Warehouse(spark, output_root).read(source_prediction.PREDICTION_ACCURACY)
     assert_same_rows(rows(reported), [(len(held_out), float(accuracy), float(baseline))])
@@ -58,12 +73,17 @@ def test_held_out_labels_change_no_prediction(spark, sample_dir, tmp_path):
         return {"source_label": "999 - OUTRA"} if row["loaded_at"] >= HELD_OUT_FROM else {}
 
     relabelled = altered_copy(sample_dir, tmp_path, "raw_expenses", relabel)
-    first, second = (source_prediction.predict_missing_sources(spark, books) for books in (sample_dir, relabelled))
+    first, second = (
+        source_prediction.predict_missing_sources(spark, books)
+        for books in (sample_dir, relabelled)
+    )
     assert rows(first.drop("actual_id")) == rows(second.drop("actual_id"))
 
 
 def test_nothing_is_predicted_without_training_lines(spark, tmp_path):
-    books = write_books(tmp_path, raw_expenses=raw_lines(("1 - A", "x", "1"), loaded_at="2023-07-01"))
+    books = write_books(
+        tmp_path, raw_expenses=raw_lines(("1 - A", "x", "1"), loaded_at="2023-07-01")
+    )
     assert rows(source_prediction.predict_missing_sources(spark, books)) == [(1, 1, "1", None)]
 
 
@@ -77,7 +97,9 @@ def test_forecast_beats_the_mean_of_the_last_year(spark, request, books, output_
             revenue[line.source_name][report["fiscal_month"]] += line.amount or 0
     expected = []
     for name, months in revenue.items():
-        last_year = sum(value for month, value in months.items() if date(2022, 10, 1) <= month < QUARTER[0])
+        last_year = sum(
+            value for month, value in months.items() if date(2022, 10, 1) <= month < QUARTER[0]
+        )
         if min(months) < QUARTER[0]:
             expected += [(name, month, months[month], float(last_year) / 12) for month in QUARTER]
 
@@ -98,7 +120,9 @@ def test_later_amounts_change_no_forecast(spark, sample_dir, tmp_path):
         return {"amount_text": "123.456.789,00"} if row["load_id"] in later else {}
 
     inflated = altered_copy(sample_dir, tmp_path, "raw_revenues", inflate)
-    first, second = (revenue_forecast.forecast_source_revenue(spark, books) for books in (sample_dir, inflated))
+    first, second = (
+        revenue_forecast.forecast_source_revenue(spark, books) for books in (sample_dir, inflated)
+    )
     assert rows(first.drop("collected")) == rows(second.drop("collected"))
 
 
@@ -108,25 +132,36 @@ def assert_sound_peer_groups(spark, data_dir):
         report = current.get((line.ledger, line.load_id))
         if report and line.ledger == "expenses" and (line.amount or 0) > 0:
             spending[report["unit_id"]][line.source_id] += line.amount
-    users = Counter(source for sources in spending.values() for source in sources if source is not None)
+    users = Counter(
+        source for sources in spending.values() for source in sources if source is not None
+    )
     common = [source for source, count in users.items() if 10 * count >= len(spending)]
     profiles = {}
     for unit, sources in spending.items():
         parts = [sources[source] for source in common]
-        profiles[unit] = tuple(float(part / sources.total()) for part in [*parts, sources.total() - sum(parts)])
+        profiles[unit] = tuple(
+            float(part / sources.total()) for part in [*parts, sources.total() - sum(parts)]
+        )
 
     found = rows(peer_groups.cluster_units_by_funding(spark, data_dir))
-    assert [row[:2] for row in found] == sorted((unit, sources.total()) for unit, sources in spending.items())
+    assert [row[:2] for row in found] == sorted(
+        (unit, sources.total()) for unit, sources in spending.items()
+    )
     members = defaultdict(list)
     for unit, _, cluster, _ in found:
         members[cluster].append(unit)
     assert len(members) == min(6, len(set(profiles.values())))
     assert all(cluster == min(units) for cluster, units in members.items())
-    means = {cluster: np.mean([profiles[unit] for unit in units], axis=0) for cluster, units in members.items()}
+    means = {
+        cluster: np.mean([profiles[unit] for unit in units], axis=0)
+        for cluster, units in members.items()
+    }
     misplaced = 0
     for unit, _, cluster, distance in found:
         assert distance == pytest.approx(math.dist(profiles[unit], means[cluster]), abs=1e-9)
-        misplaced += any(math.dist(profiles[unit], mean) < distance - 1e-9 for mean in means.values())
+        misplaced += any(
+            math.dist(profiles[unit], mean) < distance - 1e-9 for mean in means.values()
+        )
     assert misplaced <= peer_groups.MISPLACED_SHARE * len(found)
 
 
@@ -140,7 +175,11 @@ def test_peer_groups_of_nearly_identical_units(spark, tmp_path, distinct_profile
     lines = []
     for unit in range(60):
         second = 10 ** min(unit, distinct_profiles - 1)
-        lines += raw_lines(("1 - A", "x", f"{(unit + 1) * 10**9}"), ("2 - B", "x", f"{(unit + 1) * second}"), load_id=unit)
+        lines += raw_lines(
+            ("1 - A", "x", f"{(unit + 1) * 10**9}"),
+            ("2 - B", "x", f"{(unit + 1) * second}"),
+            load_id=unit,
+        )
     loads = [load(unit, "expenses", unit_id=unit) for unit in range(60)]
     assert_sound_peer_groups(spark, write_books(tmp_path, raw_expenses=lines, export_loads=loads))
 
@@ -162,9 +201,13 @@ def test_planted_anomalies_score_highest_and_for_the_right_reason(spark, tmp_pat
         104: ("9 - FONTE", "ITEM 2", "1600", "pairing"),
     }
     lines += [raw_line(0, line_no, *line[:3]) for line_no, line in planted.items()]
-    scored = anomalies.score_line_anomalies(spark, write_books(tmp_path, raw_expenses=lines, export_loads=loads))
+    scored = anomalies.score_line_anomalies(
+        spark, write_books(tmp_path, raw_expenses=lines, export_loads=loads)
+    )
     top = scored.orderBy("anomaly_score", ascending=False).limit(len(planted))
-    assert rows(top.select("line_no", "main_reason")) == [(n, line[3]) for n, line in planted.items()]
+    assert rows(top.select("line_no", "main_reason")) == [
+        (n, line[3]) for n, line in planted.items()
+    ]
 
 
 @pytest.mark.parametrize("books", ["sample_dir", "odd_dir", "empty_dir"])

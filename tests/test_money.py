@@ -51,13 +51,19 @@ def test_unreadable_amounts_are_null(spark):
 
 def test_random_texts_follow_the_rule(spark):
     chance = random.Random(1)
-    texts = {"".join(chance.choices("0159959..,,+- \xa0e", k=chance.randrange(9))) for _ in range(20_000)}
+    texts = {
+        "".join(chance.choices("0159959..,,+- \xa0e", k=chance.randrange(9))) for _ in range(20_000)
+    }
     assert parsed(spark, texts) == {text: brute_force.amount(text) for text in texts}
 
 
 def test_parsing_undoes_formatting(spark):
     chance = random.Random(2)
-    amounts = [Decimal(chance.randrange(-(10**n), 10**n)).scaleb(-2) for n in range(1, 19) for _ in range(50)]
+    amounts = [
+        Decimal(chance.randrange(-(10**n), 10**n)).scaleb(-2)
+        for n in range(1, 19)
+        for _ in range(50)
+    ]
     written = {f" {amount:,} ".translate(str.maketrans(",.", ".,")): amount for amount in amounts}
     assert parsed(spark, written) == written
 

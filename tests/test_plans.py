@@ -29,7 +29,9 @@ def final_plan_of(table) -> str:
 
 @pytest.fixture(autouse=True)
 def whole_plans(configured):
-    configured({"spark.sql.maxMetadataStringLength": "10000", "spark.sql.debug.maxToStringFields": "1000"})
+    configured(
+        {"spark.sql.maxMetadataStringLength": "10000", "spark.sql.debug.maxToStringFields": "1000"}
+    )
 
 
 @pytest.fixture
@@ -104,7 +106,9 @@ def test_each_raw_table_is_scanned_once_and_without_unused_columns(spark, sample
 def test_a_range_of_days_reaches_the_scan(spark, sample_dir):
     one_day = DayRange(date(2023, 3, 10), date(2023, 3, 10))
     plan = plan_of(one_day.loaded_rows(Books(spark, sample_dir).raw()))
-    assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(loaded_at.*LessThan\(loaded_at", plan)) == 2
+    assert len(
+        re.findall(r"PushedFilters: .*GreaterThanOrEqual\(loaded_at.*LessThan\(loaded_at", plan)
+    ) == 2
 
 
 def test_a_hot_group_is_split_when_its_facts_are_joined_back(spark, as_if_large):

@@ -36,8 +36,12 @@ def test_usable_bodies(spark):
 
 
 def test_unusable_bodies(spark):
-    bodies = [None, "", "[]", "null", "<html>", '{"bid":5}', '[{"bid":5}', '[{"bid":5}]]', "[{'bid':5}]"]
-    bodies += ['[{"bid":5}],[{"bid":5}]', '[{"bid":5}] [{"bid":5}]', '[{"bid":5},1]', '[{"bid":5},{}]']
+    bodies = [
+        None, "", "[]", "null", "<html>", '{"bid":5}', '[{"bid":5}', '[{"bid":5}]]', "[{'bid':5}]"
+    ]
+    bodies += [
+        '[{"bid":5}],[{"bid":5}]', '[{"bid":5}] [{"bid":5}]', '[{"bid":5},1]', '[{"bid":5},{}]'
+    ]
     bodies += ['["{\\"bid\\":5}"]', '[[{"bid":5}]]', '[{"BID":5}]']
     values = ["NaN", "null", "true", "0", "-1", "[5]", "1e6", "999999.99995"]
     values += ['""', '"5e0"', '" 5"', '"5,1"', '"0.00004"']
@@ -55,7 +59,9 @@ def test_latest_usable_response_wins_and_the_rest_are_set_aside(spark, tmp_path,
         response(5, [], fetched_at="2022-07-01"),
         response(6, [{"bid": "n/d"}], fetched_at="2022-07-01"),
     ]
-    built = build_fx_rates(spark, write_books(tmp_path, fx_responses=answers), output_root=output_root)
+    built = build_fx_rates(
+        spark, write_books(tmp_path, fx_responses=answers), output_root=output_root
+    )
     assert rows(built) == [("USD-BRL", rates.RATE_DATE, Decimal(6), 2)]
     set_aside = Warehouse(spark, output_root).read(zones.UNUSABLE_RESPONSES)
     reasons = dict(rows(set_aside.select("response_id", "reason")))
@@ -64,17 +70,23 @@ def test_latest_usable_response_wins_and_the_rest_are_set_aside(spark, tmp_path,
 
 def test_another_pair_or_day_does_not_stand_in_for_a_missing_rate(spark):
     others = responses(
-        spark, response(1, [{"bid": 5}], pair="EUR-BRL"), response(2, [{"bid": 5}], day="2022-06-21")
+        spark, response(1, [{"bid": 5}], pair="EUR-BRL"), response(
+            2, [{"bid": 5}], day="2022-06-21"
+        )
     )
     with pytest.raises(rates.MissingRateError):
         rates.require_rate(others, rates.RATE_DATE)
 
 
 def test_a_month_closes_at_the_latest_rate_known_by_its_end(spark):
-    answers = [response(1, [{"bid": 5}], day="2022-02-28"), response(2, [{"bid": 6}], day="2022-04-01")]
+    answers = [
+        response(1, [{"bid": 5}], day="2022-02-28"), response(2, [{"bid": 6}], day="2022-04-01")
+    ]
     months = frame(spark, [(date(2022, n, 1),) for n in (1, 2, 3, 3, 9)], "fiscal_month date")
     closing = rates.closing_rates(months, rates.daily_rates(responses(spark, *answers)))
-    assert [(month.month, rate) for month, rate in rows(closing)] == [(1, None), (2, 5), (3, 5), (9, 6)]
+    assert [
+        (month.month, rate) for month, rate in rows(closing)
+    ] == [(1, None), (2, 5), (3, 5), (9, 6)]
 
 
 def test_sensitivity_is_empty_without_a_quote(spark, tmp_path):

@@ -23,13 +23,19 @@ def test_ties_share_a_rank_and_can_give_more_than_five_rows(spark, tmp_path):
 def test_a_name_under_two_expense_ids_repeats_its_revenue(spark, tmp_path):
     books = write_books(
         tmp_path,
-        raw_expenses=raw_lines(("1 - A", "x", "1"), ("2 - A", "x", "2"), ("3 - B", "x", "4"), ("4", "x", "8")),
-        raw_revenues=raw_lines(("7 - A", "x", "10"), ("8 - A", "x", "20"), ("3 - b", "x", "4"), ("4", "x", "8")),
+        raw_expenses=raw_lines(
+            ("1 - A", "x", "1"), ("2 - A", "x", "2"), ("3 - B", "x", "4"), ("4", "x", "8")
+        ),
+        raw_revenues=raw_lines(
+            ("7 - A", "x", "10"), ("8 - A", "x", "20"), ("3 - b", "x", "4"), ("4", "x", "8")
+        ),
     )
     consolidated = steps.show_sorted_consolidated(spark, books, rate=AT_PAR)
     assert ordered_rows(consolidated) == [("2", "A", 2, 30, 1), ("1", "A", 1, 30, 2)]
     assert rows(reports.top_sources_collected(spark, books, rate=AT_PAR)) == [("A", 30, 60, 1)]
-    assert rows(reports.source_drilldown(spark, books, source_id="2", rate=AT_PAR)) == [("2", "A", 2, 30)]
+    assert rows(
+        reports.source_drilldown(spark, books, source_id="2", rate=AT_PAR)
+    ) == [("2", "A", 2, 30)]
     assert rows(reports.source_drilldown(spark, books, source_id="3")) == []
 
 

@@ -28,7 +28,7 @@ STREAMS = {
 
 
 def forget_last_commits(output_root: str) -> None:
-    """Leave the checkpoints as a crash just after a batch's output would, so the batch is replayed."""
+    """Leave the checkpoints as a crash just after a batch's output would, so it is replayed."""
     for commits in Path(output_root).glob("checkpoints/*/commits"):
         last = max(int(path.name) for path in commits.glob("[0-9]*"))
         (commits / str(last)).unlink()
@@ -39,20 +39,26 @@ def forget_last_commits(output_root: str) -> None:
 def test_shuffled_arrivals_with_a_crash_and_a_restart(spark, tmp_path, output_root, job):
     streamed, statement = STREAMS[job]
     tables = odd_books(seed=12)
-    arriving = {name: random.Random(13).sample(tables[name], len(tables[name])) for name in streamed}
+    arriving = {
+        name: random.Random(13).sample(tables[name], len(tables[name])) for name in streamed
+    }
     books = write_books(tmp_path, **{**tables, **{name: arriving[name][0::3] for name in streamed}})
     job(spark, books, output_root=output_root)
     forget_last_commits(output_root)
     for name in streamed:
         add_rows(books, name, arriving[name][1::3])
         add_rows(books, name, arriving[name][2::3])
-    assert_matches_sql(job(spark, books, output_root=output_root, files_per_batch=1), statement, books)
+    assert_matches_sql(
+        job(spark, books, output_root=output_root, files_per_batch=1), statement, books
+    )
     assert_matches_sql(job(spark, books, output_root=output_root), statement, books)
 
 
 def test_ingest_lists_rejected_files_and_stamps_each_file_once(spark, tmp_path, output_root):
     files = [export_file(1, "revenues", REVENUES_CSV), export_file(2, "expenses", REVENUES_CSV)]
-    ingestion.stream_export_ingest(spark, write_books(tmp_path, export_files=files), output_root=output_root)
+    ingestion.stream_export_ingest(
+        spark, write_books(tmp_path, export_files=files), output_root=output_root
+    )
     warehouse = Warehouse(spark, output_root)
     assert rows(warehouse.read(ingestion.STREAMED_REJECTS).select("file_id")) == [(2,)]
     stamps = warehouse.read(ingestion.STREAMED_RAW_LINES).groupBy("file_id", "loaded_at").count()
@@ -61,11 +67,15 @@ def test_ingest_lists_rejected_files_and_stamps_each_file_once(spark, tmp_path,
 
 def test_trusted_stream_does_not_start_without_a_rate(spark, tmp_path, output_root):
     with pytest.raises(MissingRateError):
-        ingestion.stream_trusted_lines(spark, write_books(tmp_path, fx_responses=[]), output_root=output_root)
+        ingestion.stream_trusted_lines(
+            spark, write_books(tmp_path, fx_responses=[]), output_root=output_root
+        )
     assert not Path(output_root).exists()
 
 
-def test_a_failed_write_stops_the_stream_and_loses_nothing(spark, tmp_path, output_root, monkeypatch):
+def test_a_failed_write_stops_the_stream_and_loses_nothing(
+    spark, tmp_path, output_root, monkeypatch
+):
     books = write_books(tmp_path, export_loads=[load(1, "expenses")])
 
     def fail(*_):
@@ -89,7 +99,13 @@ def test_a_continuous_stream_picks_up_arrivals_until_it_is_stopped(spark, tmp_pa
             time.sleep(0.2)
 
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(loads.stream_pair_ledger_exports, spark, books, output_root=output_root, every="1 second")
+        running = pool.submit(
+            loads.stream_pair_ledger_exports,
+            spark,
+            books,
+            output_root=output_root,
+            every="1 second",
+        )
         try:
             wait_for("awaits_revenues")
             add_rows(books, "export_loads", [load(2, "revenues")])

@@ -36,7 +36,9 @@ def notes(spark):
 def failing_rows(spark):
     """Rows of which most are written before one task fails."""
     note = F.when(F.col("id") == 999, F.raise_error("made-up failure")).otherwise("new")
-    return spark.range(1000, numPartitions=4).select("id", note.alias("note"), F.lit(2020).alias("year"))
+    return spark.range(1000, numPartitions=4).select(
+        "id", note.alias("note"), F.lit(2020).alias("year")
+    )
 
 
 def test_replacing_leaves_neither_old_rows_nor_old_columns(spark, warehouse, notes, output_root):
@@ -45,7 +47,7 @@ def test_replacing_leaves_neither_old_rows_nor_old_columns(spark, warehouse, not
     assert rows(spark.read.parquet(f"{output_root}/zone/whole")) == [(3,)]
 
 
-def test_replacing_is_whole_even_if_the_session_overwrites_dynamically(warehouse, notes, configured):
+def test_replacing_is_whole_even_in_a_dynamic_overwrite_session(warehouse, notes, configured):
     configured({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     warehouse.replace(BY_YEAR, notes((1, "a", 2020)))
     assert rows(warehouse.replace(BY_YEAR, notes((2, "b", 2021)))) == [(2, "b", 2021)]

@@ -15,11 +15,15 @@ from tests import brute_force
 from tests.building import EXPENSES_CSV, REVENUES_CSV, export_file, instant, raw_lines, write_books
 from tests.comparing import rows
 
-LINES = raw_lines(("1 - A", "x", "1,00"), ("1 - A", "y", None), ("1 - A", "z", "?"), (None, "TOTAL", "?"))
+LINES = raw_lines(
+    ("1 - A", "x", "1,00"), ("1 - A", "y", None), ("1 - A", "z", "?"), (None, "TOTAL", "?")
+)
 
 
 def test_landing_again_replaces_copies_and_keeps_earlier_deliveries(spark, tmp_path, output_root):
-    first = [export_file(n, "expenses", content) for n, content in enumerate([b"", b"\xe7\r\n", b"old"])]
+    first = [
+        export_file(n, "expenses", content) for n, content in enumerate([b"", b"\xe7\r\n", b"old"])
+    ]
     second = [export_file(2, "revenues", b"new", month="2023-05"), export_file(3, "expenses", b"")]
     for number, delivery in enumerate([first, second, second]):
         books = write_books(tmp_path / str(number), export_files=delivery)
@@ -34,7 +38,9 @@ def test_raw_build_lists_rejected_files_and_adds_nothing_on_a_rerun(spark, tmp_p
     files = [export_file(1, "expenses", EXPENSES_CSV), export_file(2, "expenses", REVENUES_CSV)]
     books = write_books(tmp_path, export_files=files)
     for run_time in (instant("2024-05-01"), instant("2024-06-01")):
-        raw = zone_builds.build_raw_expenses(spark, books, output_root=output_root, run_time=run_time)
+        raw = zone_builds.build_raw_expenses(
+            spark, books, output_root=output_root, run_time=run_time
+        )
     assert rows(raw.select("line_no", "loaded_at")) == [(n, run_time) for n in range(1, 6)]
     rejected = Warehouse(spark, output_root).read(zones.rejected_files(EXPENSES))
     assert rows(rejected.drop("file_name")) == [(2, ["Despesa", "Liquidado"])]
@@ -43,14 +49,20 @@ def test_raw_build_lists_rejected_files_and_adds_nothing_on_a_rerun(spark, tmp_p
 def test_trusted_build_keeps_and_reports_lines_without_an_amount(spark, tmp_path, output_root):
     books = write_books(tmp_path, raw_expenses=LINES)
     trusted = zone_builds.build_trusted_expenses(spark, books, output_root=output_root)
-    assert rows(trusted.select("item", "spent")) == [("x", Decimal("5.19")), ("y", None), ("z", None)]
+    assert rows(trusted.select("item", "spent")) == [
+        ("x", Decimal("5.19")), ("y", None), ("z", None)
+    ]
     reported = Warehouse(spark, output_root).read(zones.unreadable_amounts(EXPENSES))
-    assert rows(reported.select("export_id", "line_no", "amount_text")) == [(1, 2, None), (1, 3, "?")]
+    assert rows(
+        reported.select("export_id", "line_no", "amount_text")
+    ) == [(1, 2, None), (1, 3, "?")]
 
 
-def test_strict_build_fails_on_unreadable_text_and_keeps_the_old_table(spark, tmp_path, output_root):
+def test_strict_build_fails_on_bad_text_and_keeps_the_old_table(spark, tmp_path, output_root):
     sound = write_books(tmp_path / "sound", raw_expenses=LINES[:2] + LINES[3:])
-    before = rows(zone_builds.build_trusted_expenses(spark, sound, output_root=output_root, strict=True))
+    before = rows(
+        zone_builds.build_trusted_expenses(spark, sound, output_root=output_root, strict=True)
+    )
     faulty = write_books(tmp_path / "faulty", raw_expenses=LINES)
     with pytest.raises(zone_builds.UnreadableAmountError, match="line 3"):
         zone_builds.build_trusted_expenses(spark, faulty, output_root=output_root, strict=True)
