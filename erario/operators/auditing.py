@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from erario.functions.money import quotient, to_cents, total
+from erario.functions.money import converted_total, quotient, to_cents, to_reais, total
 from erario.ledgers import LINE_KEY
 from erario.operators.cleaning import where_computed
 from erario.operators.ordering import running_totals
@@ -16,49 +16,53 @@ from erario.operators.repeats import PAGE_KEY, PAGE_LINES, page_of_line, without
 from erario.sources.scratch import materialize
 
 
-def _distinct_payments(
-    expenses: DataFrame, *columns: str, page_lines: int = PAGE_LINES
-) -> DataFrame:
-    """The lines with ``spent`` above zero, with repeated rows taken once."""
-    narrow = expenses.select(*LINE_KEY, *columns, "spent")
-    return without_repeats(where_computed(narrow, F.col("spent") > 0), page_lines)
+def _payments(lines: DataFrame, rate: Decimal, *columns: str) -> DataFrame:
+    """The lines that come to at least a cent in reais, with their key and ``usd_cents``."""
+    least_cents = math.ceil(Decimal("0.5") / rate)
+    narrow = lines.select(*LINE_KEY, *columns, "usd_cents")
+    return where_computed(narrow, F.col("usd_cents") >= least_cents)
+
 
+def outliers_by_item(lines: DataFrame, rate: Decimal, min_peers: int, factor: Decimal) -> DataFrame:
+    """Payments above ``factor`` times the exact median of an item with ``min_peers`` payments.
 
-def outliers_by_item(expenses: DataFrame, min_peers: int, factor: Decimal) -> DataFrame:
-    """Payments above ``factor`` times the exact median of an item with ``min_peers`` payments."""
-    payments = materialize(_distinct_payments(expenses, "item"))
-    amounts = BandedValues(payments, ["item"], "spent", resolution=8)
-    item = Window.partitionBy("item")
+    Repeated rows count once. Conversion keeps the order of amounts, so medians are found in cents.
+    """
+    payments = materialize(without_repeats(_payments(lines, rate, "item")))
+    amounts = BandedValues(payments, ["item"], "usd_cents", resolution=4)
     histogram = (
         amounts.histogram()
-        .withColumn("peers", F.sum("band_count").over(item))
+        .withColumn("peers", F.sum("band_count").over(Window.partitionBy("item")))
         .where(F.col("peers") >= min_peers)
     )
-    medians = materialize(amounts.values_at({"median_spent": lower_median}, histogram))
+    medians = amounts.values_at({"median": lower_median}, histogram).select(
+        "item",
+        to_reais("median", rate).alias("median_spent"),
+        F.col("value_count").alias("peer_count"),
+    )
     return (
-        payments.join(medians, "item")
+        payments.withColumn("spent", to_reais("usd_cents", rate))
+        .join(materialize(medians), "item")
         .where(F.col("spent") > F.col("median_spent") * F.lit(factor))
-        .select(
-            "load_id",
-            "line_no",
-            "item",
-            "spent",
-            "median_spent",
-            F.col("value_count").alias("peer_count"),
-        )
+        .select("load_id", "line_no", "item", "spent", "median_spent", "peer_count")
     )
 
 
-def monetary_unit_sample(expenses: DataFrame, size: int, page_lines: int = PAGE_LINES) -> DataFrame:
+def monetary_unit_sample(
+    lines: DataFrame, rate: Decimal, size: int, page_lines: int = PAGE_LINES
+) -> DataFrame:
     """The payments hit by ``size`` evenly spaced points on the running total, with their ``hits``.
 
-    Payments are laid end to end by load and line number. Running totals are taken over page sums
-    first, and then line by line only on the pages that hold a point.
+    Payments are laid end to end by load and line number, repeated rows once. Running totals are
+    taken over page sums first, and then line by line only on the pages that hold a point.
     """
     if size < 1:
         raise ValueError("the sample needs at least one point")
-    payments = _distinct_payments(expenses, page_lines=page_lines)
-    pages = materialize(payments.groupBy(*PAGE_KEY).agg(total("spent").alias("page_sum")))
+    pages = materialize(
+        without_repeats(_payments(lines, rate), page_lines)
+        .groupBy(*PAGE_KEY)
+        .agg(converted_total("usd_cents", rate).alias("page_sum"))
+    )
     whole = to_cents(F.lit(pages.agg(total("page_sum")).first()[0]))
 
     def points_up_to(amount: Column) -> Column:
@@ -68,20 +72,25 @@ def monetary_unit_sample(expenses: DataFrame, size: int, page_lines: int = PAGE_
     def hits(start: Column, end: Column) -> Column:
         return (points_up_to(end) - points_up_to(start)).cast("int")
 
-    # Each of these pages holds a point, so there are at most `size` of them.
     hit_pages = materialize(
         running_totals(pages, PAGE_KEY, {"page_end": F.col("page_sum")})
         .withColumn("page_start", F.col("page_end") - F.col("page_sum"))
         .where(hits(F.col("page_start"), F.col("page_end")) > 0)
         .select(*PAGE_KEY, "page_start")
     )
-    on_hit_pages = expenses.withColumn("page", page_of_line(page_lines)).join(hit_pages, PAGE_KEY)
-    lines = _distinct_payments(
-        on_hit_pages, "page_start", "source_name", "item", page_lines=page_lines
+    # At most `size` loads hold a point. Naming them lets the second scan skip nearly everything.
+    hit_loads = ",".join(str(load_id) for (load_id,) in hit_pages.select("load_id").collect())
+    on_hit_pages = (
+        lines.where(f"load_id IN ({hit_loads or 'NULL'})")
+        .withColumn("page", page_of_line(page_lines))
+        .join(hit_pages, PAGE_KEY)
     )
+    payments = _payments(on_hit_pages, rate, "page_start", "source_name", "item")
     on_page = F.sum("spent").over(Window.partitionBy(*PAGE_KEY).orderBy("line_no"))
     return (
-        lines.withColumn("line_end", F.col("page_start") + on_page)
+        without_repeats(payments, page_lines)
+        .withColumn("spent", to_reais("usd_cents", rate))
+        .withColumn("line_end", F.col("page_start") + on_page)
         .withColumn("hits", hits(F.col("line_end") - F.col("spent"), F.col("line_end")))
         .where(F.col("hits") > 0)
         .select("load_id", "line_no", "source_name", "item", "spent", "hits")

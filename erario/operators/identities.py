@@ -113,10 +113,11 @@ def group_spellings(lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("line_count"))
         .withColumn("text", typed_form(F.col("item")))
     )
+    # Each form fans out into many patterns, so even a small table is spread over all cores.
+    tasks = max(len(items.inputFiles()), lines.sparkSession.sparkContext.defaultParallelism)
+    texts = items.select("text").distinct().repartition(tasks)
     # Short numbers stand in for the texts in the graph. Storing them keeps them fixed.
-    forms = materialize(
-        items.select("text").distinct().withColumn("node", F.monotonically_increasing_id())
-    )
+    forms = materialize(texts.withColumn("node", F.monotonically_increasing_id()))
     links = one_edit_links(forms.withColumn("family", F.regexp_replace("text", "[^0-9]+", "")))
     grouped = materialize(items.join(with_components(forms, "node", links), "text"))
     most_used = F.min(F.struct(-F.col("line_count"), "item"))["item"]

@@ -7,6 +7,7 @@ from erario.functions.money import dollar_total, parse_cents, to_dollars, total_
 from erario.functions.text import SUBTOTAL_MARKER, is_line_item
 from erario.ledgers import LINE_KEY, LOAD_KEY
 from erario.operators.repeats import PAGE_LINES, without_repeats
+from erario.sources.scratch import materialize
 
 _SECTION = ["load_id", "ledger", "source_label"]
 
@@ -17,7 +18,8 @@ def compare_subtotals(raw: DataFrame, page_lines: int = PAGE_LINES) -> DataFrame
     A subtotal covers the bookings of its load and label since that label's previous subtotal.
     Repeated rows count once.
     """
-    stretches = _close_across_pages(_close_within_pages(raw, page_lines))
+    rows = without_repeats(_rows_to_compare(raw), page_lines)
+    stretches = _close_across_pages(_close_within_pages(rows))
     return (
         stretches.groupBy(*_SECTION, "inner_closer", "closer")
         .agg(
@@ -37,17 +39,24 @@ def compare_subtotals(raw: DataFrame, page_lines: int = PAGE_LINES) -> DataFrame
     )
 
 
-def _close_within_pages(raw: DataFrame, page_lines: int) -> DataFrame:
-    """Sum each page's lines by their ``closer``: the next subtotal on the page, if there is one."""
-    item, is_subtotal, cents = F.col("item"), F.col("is_subtotal"), F.col("cents")
-    relevant = (
-        raw.withColumn("is_subtotal", item.startswith(SUBTOTAL_MARKER))
-        .where(is_subtotal | is_line_item(item))
-        .withColumn("cents", parse_cents("amount_text"))
-    )
-    rows = without_repeats(
-        relevant.select(*LINE_KEY, "source_label", is_subtotal, cents), page_lines
+def _rows_to_compare(raw: DataFrame) -> DataFrame:
+    """The subtotals and bookings of the sections that have a subtotal, which few do."""
+    item = F.col("item")
+    is_subtotal = item.startswith(SUBTOTAL_MARKER)
+    # A hash keeps the list of sections small. If it lets another section in, no harm is done.
+    hashed = raw.withColumn("section", F.xxhash64(*_SECTION))
+    sections = materialize(hashed.where(is_subtotal).select("section").distinct())
+    return (
+        hashed.where(is_subtotal | is_line_item(item))
+        .withColumn("is_subtotal", is_subtotal)
+        .join(sections, "section", "left_semi")
+        .select(*LINE_KEY, "source_label", "is_subtotal", parse_cents("amount_text").alias("cents"))
     )
+
+
+def _close_within_pages(rows: DataFrame) -> DataFrame:
+    """Sum each page's lines by their ``closer``: the next subtotal on the page, if there is one."""
+    is_subtotal, cents = F.col("is_subtotal"), F.col("cents")
     from_here_on = Window.partitionBy(*_SECTION, "page").orderBy(F.desc("line_no"))
     return (
         rows.withColumn("closer", F.min(F.when(is_subtotal, F.col("line_no"))).over(from_here_on))

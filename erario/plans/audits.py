@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from erario.functions.money import FIXED_RATE
 from erario.ledgers import EXPENSES
 from erario.operators.auditing import first_digit_test, monetary_unit_sample, outliers_by_item
-from erario.operators.consolidation import lines_of
 from erario.plans.books import Books
 
 # Chance exceeds this chi-square, at eight degrees of freedom, once in a thousand tests.
@@ -29,8 +28,7 @@ def amount_outliers(
 
     Items with fewer than ``min_peers`` payments are not judged.
     """
-    expenses = lines_of(Books(spark, data_dir, rate).lines(EXPENSES), EXPENSES)
-    return outliers_by_item(expenses, min_peers, factor)
+    return outliers_by_item(Books(spark, data_dir).lines(EXPENSES), rate, min_peers, factor)
 
 
 def sample_lines_for_audit(
@@ -40,8 +38,7 @@ def sample_lines_for_audit(
 
     Every line that holds at least one ``size``-th of all spending is certain to be drawn.
     """
-    expenses = lines_of(Books(spark, data_dir, rate).lines(EXPENSES), EXPENSES)
-    return monetary_unit_sample(expenses, size)
+    return monetary_unit_sample(Books(spark, data_dir).lines(EXPENSES), rate, size)
 
 
 def first_digit_screening(spark: SparkSession, data_dir: str) -> DataFrame:
