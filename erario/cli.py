@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from erario.models import anomalies, peer_groups, revenue_forecast, source_prediction
 from erario.plans import (
+    ad_hoc,
     audits,
     budgets,
     catalog,
@@ -38,6 +39,7 @@ _JOB_MODULES = (
     etl,
     zone_builds,
     reports,
+    ad_hoc,
     exploration,
     steps,
     delivery_checks,

@@ -76,10 +76,10 @@ def upstream_columns(column: str, tables: Sequence[Table] = ZONE_TABLES) -> set[
     return parents.union(*(upstream_columns(parent, tables) for parent in parents))
 
 
-def _definitions(warehouse: Warehouse) -> DataFrame:
+def _definitions(spark: SparkSession) -> DataFrame:
     rows = []
     for table in ZONE_TABLES:
-        for position, column in enumerate(warehouse.open(table).schema, start=1):
+        for position, column in enumerate(table.columns, start=1):
             upstream = upstream_columns(f"{table.full_name}.{column.name}")
             rows.append(
                 (
@@ -94,7 +94,7 @@ def _definitions(warehouse: Warehouse) -> DataFrame:
                     ", ".join(sorted(name for name in upstream if name.startswith("input."))),
                 )
             )
-    return literal_rows(warehouse.spark, rows, _DEFINITIONS)
+    return literal_rows(spark, rows, _DEFINITIONS)
 
 
 def _row_counts(warehouse: Warehouse) -> DataFrame:
@@ -162,7 +162,7 @@ def publish_zone_catalog(
         partial(build_fx_rates, spark, data_dir, output_root=root),
     )
     entries = (
-        _definitions(warehouse)
+        _definitions(spark)
         .join(_row_counts(warehouse), "table_name", "left")
         .join(_newest_inputs(warehouse, Books(spark, data_dir)), "table_name", "left")
         .withColumns(

@@ -62,8 +62,8 @@ def _newer_than_stored(warehouse: Warehouse, offered: DataFrame) -> DataFrame:
 def _replace_reports(warehouse: Warehouse, exports: DataFrame, lines: DataFrame) -> None:
     """Lines go first: if the job stops in between, the same merge is simply done again."""
     if not exports.isEmpty():
-        warehouse.versioned(CURRENT_LINES).upsert(lines, replacing=exports)
-        warehouse.versioned(CURRENT_EXPORTS).upsert(exports)
+        warehouse.open(CURRENT_LINES).upsert(lines, replacing=exports)
+        warehouse.open(CURRENT_EXPORTS).upsert(exports)
 
 
 def merge_loads(warehouse: Warehouse, loads: DataFrame, lines: DataFrame) -> None:

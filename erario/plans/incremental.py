@@ -66,10 +66,10 @@ def replace_load_days(warehouse: Warehouse, raw: DataFrame, days: DayRange, rate
 
     A stored day in the range that no longer has lines is emptied.
     """
-    table = warehouse.plain(DAILY_LINES)
+    table = warehouse.open(DAILY_LINES)
     lines = clean_lines(days.loaded_rows(raw), rate).withColumn("load_date", utc_day("loaded_at"))
-    stored_days = [day for day in table.partitions() if date.fromisoformat(day) in days]
-    table.replace_partitions(lines, also_emptying=stored_days)
+    stored_days = {day for day in table.partitions() if date.fromisoformat(day) in days}
+    table.replace_partitions(lines, stored_days)
 
 
 def load_trusted_daily(
@@ -107,7 +107,7 @@ class ConsolidatedTotals:
 
     def __init__(self, warehouse: Warehouse, name: str, rate: Decimal):
         self._rate = rate
-        self._refined = warehouse.versioned(
+        self._refined = warehouse.open(
             Table(
                 "refined",
                 name,
@@ -116,7 +116,7 @@ class ConsolidatedTotals:
                 key=("source_id", "source_name"),
             )
         )
-        self._sides = warehouse.versioned(
+        self._sides = warehouse.open(
             Table(
                 "refined",
                 f"{name}_sides",

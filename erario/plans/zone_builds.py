@@ -82,7 +82,7 @@ def land_export_files(
     books, warehouse = Books(spark, data_dir), Warehouse(spark, output_root)
 
     def land(ledger: Ledger) -> DataFrame:
-        area = warehouse.versioned(zones.landing(ledger))
+        area = warehouse.open(zones.landing(ledger))
         area.upsert(books.export_files(ledger), replacing=books.export_files())
         return area.read()
 

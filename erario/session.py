@@ -35,6 +35,7 @@ def build_session(
     else:
         sized = {
             "spark.master": f"local[{cores}]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
             "spark.sql.files.openCostInBytes": "512k",

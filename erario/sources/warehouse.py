@@ -1,8 +1,8 @@
 """Parquet tables under one root folder, at ``<root>/<zone>/<name>``.
 
-A table that can be rebuilt from its inputs is a ``PlainTable`` and is overwritten in place. A
-table whose next state is computed from its own rows must not lose them to a failed write, so it
-is a ``VersionedTable``: changes go to a new folder and count only once they are complete.
+Nothing is overwritten in place. Each write goes to a new ``version=...`` folder, and counts only
+once a note names that folder as being in force. So a failed write leaves the table as it was,
+readers never see half a table, and a table can safely be merged with its own rows.
 
 Each table has one writer at a time. Write errors always reach the caller.
 """
@@ -12,7 +12,7 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -23,7 +23,11 @@ from erario.sources.scratch import shared_folder
 
 @dataclass(frozen=True)
 class Table:
-    """What a table is. ``lineage`` names, for each column, the columns it is computed from."""
+    """What a table is.
+
+    Tables that are merged into have a ``key``. Partition columns have few values, such as calendar
+    periods. ``lineage`` names, for each column, the columns it is computed from.
+    """
 
     zone: str
     name: str
@@ -38,220 +42,189 @@ class Table:
         """The name that is unique over all zones."""
         return f"{self.zone}.{self.name}"
 
+    @property
+    def columns(self) -> StructType:
+        """The parsed schema."""
+        return StructType.fromDDL(self.schema)
 
-class _StoredTable:
-    def __init__(self, root: Location, table: Table):
-        self.spark = root.spark
-        self.table = table
-        self.location = root / table.zone / table.name
-        self.schema = StructType.fromDDL(table.schema)
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
-
-    def _no_rows(self) -> DataFrame:
-        nulls = [F.lit(None).alias(name) for name in self.schema.names]
-        return self._conform(self.spark.range(0).select(*nulls).limit(0))
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows, column = self._conform(rows), self.table.partition_by
-        if column is None:
-            return rows.write
-        # Rebalancing avoids both a spray of small files and a single task for a hot partition.
-        return rows.hint("rebalance", column).write.partitionBy(column)
-
-    def _scan(self, *paths: str) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("basePath", self.location.path)
-        return reader.parquet(*paths)
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The table's columns out of ``rows``, in its order and with its types."""
+        return rows.select(*[F.col(column.name).cast(column.dataType) for column in self.columns])
 
-    def _partition_value(self) -> Column:
-        return F.col(self.table.partition_by).cast("string")
 
+class StoredTable:
+    """A table in a warehouse. Every change to it is all or nothing."""
 
-class PlainTable(_StoredTable):
-    """An ordinary Parquet folder, which any engine can read."""
+    def __init__(self, location: Location, table: Table):
+        self.location = location
+        self.table = table
+        self._version = 0
 
     def exists(self) -> bool:
-        """Whether a write has completed. What a failed write leaves behind is not a table."""
-        return any((self.location / mark).exists() for mark in ("_SUCCESS", "_spark_metadata"))
-
-    def read(self) -> DataFrame:
-        """All rows of the table."""
-        if not self.exists():
-            raise FileNotFoundError(f"no complete table at {self.location.path}")
-        return self._scan(self.location.path).select(*self.schema.names)
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace the table's rows and schema, and return it as written."""
-        (
-            self._writer(rows)
-            .option("partitionOverwriteMode", "static")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(self.location.path, mode="overwrite")
-        )
-        return self.read()
-
-    def appending(self, stream: DataFrame) -> DataStreamWriter:
-        """A writer that appends a stream through Spark's file sink, each batch exactly once."""
-        writer = self._conform(stream).writeStream.format("parquet")
-        writer = writer.option("path", self.location.path)
-        return writer.partitionBy(self.table.partition_by) if self.table.partition_by else writer
-
-    def partitions(self) -> list[str]:
-        """The stored values of the partition column, as text."""
-        return [name.partition("=")[2] for name in self.location.names()]
+        """Whether any write has completed."""
+        return self._note(1).exists()
 
-    def replace_partitions(self, rows: DataFrame, also_emptying: Collection[str] = ()) -> None:
-        """Replace the partitions in which ``rows`` fall, and touch no others.
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows now in force, of all partitions or of some. Later changes don't affect them.
 
-        The partitions in ``also_emptying`` lose their old rows even if they get no new ones.
+        A table that is merged into starts out empty. Any other must have been written.
         """
-        if not self.exists() and not self.partitions():
-            self.replace(self._no_rows())
-        written = Observation()
-        observed = rows.observe(written, F.collect_set(self._partition_value()).alias("values"))
-        (
-            self._writer(observed)
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.location.path, mode="overwrite")
-        )
-        column = self.table.partition_by
-        if also_emptying:
-            for value in set(also_emptying).difference(written.get.get("values", ())):
-                partition = self.location / f"{column}={value}"
-                self._no_rows().drop(column).write.parquet(partition.path, mode="overwrite")
-
-
-class VersionedTable(_StoredTable):
-    """A table that is merged into. Each change is all or nothing, and old files stay as they are.
-
-    A change writes the partitions it affects to a new folder, and then a numbered note in
-    ``_versions`` that lists the folders now in force and the batch applied last. Partition
-    columns are calendar periods, so lists of partitions stay short however many rows there are.
-    """
-
-    def __init__(self, root: Location, table: Table):
-        super().__init__(root, table)
-        self._version = 0
-
-    def _note(self, version: int) -> Location:
-        return self.location / "_versions" / f"{version:09d}.json"
-
-    def _current(self) -> dict[str, Any]:
-        while self._note(self._version + 1).exists():
-            self._version += 1
-        if self._version == 0:
-            return {"folders": [], "last_batch": None}
-        return self._note(self._version).read_json()
-
-    def exists(self) -> bool:
-        """Whether any change has completed."""
-        return self._note(1).exists()
+        if not self.table.key and not self.exists():
+            raise FileNotFoundError(f"no table has been written to {self.location.path}")
+        folders = self._folders()
+        if partitions is not None:
+            folders = [folder for folder in folders if _partition_of(folder) in partitions]
+        names = self.table.columns.names
+        if folders:
+            return self._scan(folders).select(*names)
+        nulls = self.location.spark.range(0).select(*[F.lit(None).alias(name) for name in names])
+        return self.table.conform(nulls.limit(0))
+
+    def partitions(self) -> set[str]:
+        """The values of the partition column that are in force, as text."""
+        return set(map(_partition_of, self._folders()))
+
+    def paths(self) -> list[str]:
+        """The Parquet folders now in force, for readers outside this library."""
+        return [(self.location / folder).path for folder in self._folders()]
+
+    def superseded_paths(self) -> list[str]:
+        """The folders that are not in force, for the store's retention policy."""
+        versions = [name for name in self.location.names() if name.startswith("version=")]
+        stored = [folder for version in versions for folder in self._folders_in(version)]
+        return sorted({(self.location / folder).path for folder in stored} - set(self.paths()))
 
     def last_batch(self) -> int | None:
         """The number of the latest batch that was applied, if any was. Batch numbers only rise."""
-        return self._current()["last_batch"]
+        return self._current_note()["last_batch"]
 
     def has_applied(self, batch: int) -> bool:
         """Whether this batch, or a later one, has been applied."""
         last = self.last_batch()
         return last is not None and batch <= last
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows now in force, of all partitions or of some. Later changes don't affect them."""
-        folders = self._current()["folders"]
-        if partitions is not None:
-            folders = [folder for folder in folders if _partition_of(folder) in partitions]
-        if not folders:
-            return self._no_rows()
-        return self._scan_folders(folders).select(*self.schema.names)
-
     def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
-        """Replace all rows, recording ``batch`` in the same step, and return the new table."""
-        self._commit(rows, [], batch)
+        """Replace rows and schema, recording ``batch`` in the same step. Returns the new table."""
+        self._write(rows, replacing=self.partitions(), batch=batch)
         return self.read()
 
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Take out the rows of ``partitions`` and add ``rows``. Other partitions aren't touched."""
+        self._write(rows, replacing=partitions)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows to those already stored."""
-        self._commit(rows, self._current()["folders"])
+        self._write(rows, replacing=())
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Store ``rows`` in place of all stored rows with the same keys.
 
         ``replacing`` names the keys to take out, if those are more than the keys of ``rows``.
         Only the partitions of these keys are rewritten or, in a table without partitions, the
-        earlier changes that hold any of them. A partition column must be part of the key.
+        earlier writes that hold any of them. A partition column must be part of the key.
         """
-        folders = self._current()["folders"]
-        if not folders:
-            self._commit(rows, [])
+        if not self._folders():
+            self.append(rows)
             return
-        key = list(self.table.key)
+        key, column = list(self.table.key), self.table.partition_by
         keys = (rows if replacing is None else replacing).select(*key)
-        if self.table.partition_by:
-            places = keys.select(self._partition_value())
+        if column:
+            places = keys.select(F.col(column).cast("string"))
         else:
-            places = self._scan_folders(folders).join(keys, key, "left_semi").select("change")
+            places = self._scan(self._folders()).join(keys, key, "left_semi").select("version")
         affected = {place for (place,) in places.distinct().collect()}
         staying = self.read(affected).join(keys, key, "left_anti")
-        untouched = [folder for folder in folders if _partition_of(folder) not in affected]
-        self._commit(staying.unionByName(self._conform(rows)), untouched)
+        self._write(staying.unionByName(self.table.conform(rows)), replacing=affected)
 
-    def superseded_folders(self) -> list[str]:
-        """Paths that the current version no longer uses, for the store's retention policy."""
-        in_force = set(self._current()["folders"])
-        stored = [folder for name in self.location.names() for folder in self._folders_in(name)]
-        return [(self.location / folder).path for folder in stored if folder not in in_force]
+    def _note(self, version: int) -> Location:
+        return self.location / "_versions" / f"{version:09d}.json"
 
-    def _scan_folders(self, folders: list[str]) -> DataFrame:
-        return self._scan(*[(self.location / folder).path for folder in folders])
+    def _current_note(self) -> dict[str, Any]:
+        while self._note(self._version + 1).exists():
+            self._version += 1
+        if self._version == 0:
+            return {"folders": [], "last_batch": None}
+        return self._note(self._version).read_json()
+
+    def _folders(self) -> list[str]:
+        return self._current_note()["folders"]
 
-    def _folders_in(self, change: str) -> list[str]:
+    def _folders_in(self, version: str) -> list[str]:
         if self.table.partition_by is None:
-            return [change]
-        return [f"{change}/{name}" for name in (self.location / change).names()]
-
-    def _commit(self, rows: DataFrame, kept_folders: list[str], batch: int | None = None) -> None:
-        earlier_batch = self.last_batch()
-        note = self._note(self._version + 1)
-        change = f"change=c{uuid.uuid4().hex}"
-        self._writer(rows).parquet((self.location / change).path)
-        note.create_json(
+            return [version]
+        return [f"{version}/{name}" for name in (self.location / version).names()]
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        reader = self.location.spark.read.schema(self.table.schema)
+        paths = [(self.location / folder).path for folder in folders]
+        return reader.option("basePath", self.location.path).parquet(*paths)
+
+    def _write(self, rows: DataFrame, replacing: Collection[str], batch: int | None = None) -> None:
+        before = self._current_note()
+        number = self._version + 1
+        version = f"version=v{number:09d}-{uuid.uuid4().hex[:12]}"
+        rows, column = self.table.conform(rows), self.table.partition_by
+        # Rebalancing avoids both a spray of small files and a single task for a hot partition.
+        writer = rows.hint("rebalance", column).write.partitionBy(column) if column else rows.write
+        writer.parquet((self.location / version).path)
+
+        kept = [folder for folder in before["folders"] if _partition_of(folder) not in replacing]
+        self._note(number).create_json(
             {
-                "folders": kept_folders + self._folders_in(change),
-                "last_batch": earlier_batch if batch is None else batch,
+                "folders": kept + self._folders_in(version),
+                "last_batch": before["last_batch"] if batch is None else batch,
             }
         )
 
 
 def _partition_of(folder: str) -> str:
+    """A folder's partition value or, in a table without partitions, its version."""
     return folder.rpartition("=")[2]
 
 
+@dataclass(frozen=True)
+class StreamSink:
+    """A table that one stream appends to through Spark's file sink, each batch exactly once."""
+
+    location: Location
+    table: Table
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """A writer that appends the stream's rows."""
+        writer = self.table.conform(stream).writeStream.format("parquet")
+        writer = writer.option("path", self.location.path)
+        return writer.partitionBy(self.table.partition_by) if self.table.partition_by else writer
+
+    def read(self) -> DataFrame:
+        """The rows of all completed batches."""
+        rows = self.location.spark.read.schema(self.table.schema).parquet(self.location.path)
+        return self.table.conform(rows)
+
+
 class Warehouse:
     """The zones under ``root`` or, without a root, under a new folder in the shared folder."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = Location(spark, root) if root else shared_folder(spark).new_child("warehouse")
-        self._versioned: dict[str, VersionedTable] = {}
-
-    def plain(self, table: Table) -> PlainTable:
-        """A table that is rebuilt from its inputs."""
-        return PlainTable(self.root, table)
+        self._opened: dict[str, StoredTable] = {}
 
-    def versioned(self, table: Table) -> VersionedTable:
-        """A table that is merged into by its key."""
-        return self._versioned.setdefault(table.full_name, VersionedTable(self.root, table))
+    def open(self, table: Table) -> StoredTable:
+        """A table of this warehouse, whether or not it has been written yet."""
+        opened = self._opened.get(table.full_name)
+        if opened is None or opened.table != table:
+            opened = StoredTable(self.root / table.zone / table.name, table)
+            self._opened[table.full_name] = opened
+        return opened
 
-    def open(self, table: Table) -> PlainTable | VersionedTable:
-        """Any table. Those that declare a key are versioned."""
-        return self.versioned(table) if table.key else self.plain(table)
+    def sink(self, table: Table) -> StreamSink:
+        """A table of this warehouse that only a stream writes to."""
+        return StreamSink(self.root / table.zone / table.name, table)
 
     def read(self, table: Table) -> DataFrame:
         """All rows of a table."""
         return self.open(table).read()
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace all rows of a table, and return it as written."""
+        """Replace a table's rows and schema, and return it as written."""
         return self.open(table).replace(rows)

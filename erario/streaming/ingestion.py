@@ -14,7 +14,7 @@ from erario.operators.rates import RATE_DATE, require_rate
 from erario.operators.repeats import without_repeats
 from erario.plans.books import Books
 from erario.plans.incremental import DayRange
-from erario.sources.warehouse import Table, VersionedTable, Warehouse
+from erario.sources.warehouse import StoredTable, Table, Warehouse
 from erario.streaming.runner import Arrivals, run_streams
 
 STREAMED_RAW_LINES = Table(
@@ -56,16 +56,16 @@ def stream_export_ingest(
     """
     warehouse = Warehouse(spark, output_root)
     files = Arrivals(spark, data_dir, files_per_batch).table("export_files")
-    raw, rejects = warehouse.plain(STREAMED_RAW_LINES), warehouse.plain(STREAMED_REJECTS)
+    raw, rejects = warehouse.sink(STREAMED_RAW_LINES), warehouse.sink(STREAMED_REJECTS)
     writers = {
-        "raw_lines": raw.appending(stamp_load_time(export_lines(files))),
-        "rejected_files": rejects.appending(rejected_files(files)),
+        "raw_lines": raw.writer(stamp_load_time(export_lines(files))),
+        "rejected_files": rejects.writer(rejected_files(files)),
     }
     run_streams(warehouse, writers, every)
     return raw.read().drop("loaded_at")
 
 
-def append_unseen_lines(table: VersionedTable, raw: DataFrame, rate: Decimal) -> None:
+def append_unseen_lines(table: StoredTable, raw: DataFrame, rate: Decimal) -> None:
     """Clean raw rows and append those that the table doesn't hold yet.
 
     Copies may arrive any time apart, so streaming state would have to keep every line forever.
@@ -99,7 +99,7 @@ def stream_trusted_lines(
     """
     rate = require_rate(Books(spark, data_dir).fx_responses(), rate_date)
     warehouse = Warehouse(spark, output_root)
-    trusted = warehouse.versioned(STREAMED_TRUSTED_LINES)
+    trusted = warehouse.open(STREAMED_TRUSTED_LINES)
     raw = Arrivals(spark, data_dir, files_per_batch).raw()
     writer = raw.writeStream.foreachBatch(
         lambda batch, _: append_unseen_lines(trusted, batch, rate)

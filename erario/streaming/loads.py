@@ -56,7 +56,7 @@ def update_unit_totals(warehouse: Warehouse, current_loads: DataFrame, books: Bo
         return
     # Ids are given in order of loading, so their range lets the scan skip most of the raw zone.
     sums = books.sums("load_id").where(F.col("load_id").between(first_id, last_id))
-    reports = warehouse.versioned(REPORT_TOTALS)
+    reports = warehouse.open(REPORT_TOTALS)
     reports.upsert(loads.join(sums, LOAD_KEY, "left"), replacing=loads)
     totals = (
         reports.read(years)
@@ -64,7 +64,7 @@ def update_unit_totals(warehouse: Warehouse, current_loads: DataFrame, books: Bo
         .groupBy(*budget)
         .agg(*ledger_totals(), F.count("*").alias("current_loads"))
     )
-    warehouse.versioned(UNIT_TOTALS).upsert(totals, replacing=loads)
+    warehouse.open(UNIT_TOTALS).upsert(totals, replacing=loads)
 
 
 def stream_current_unit_totals(
@@ -125,6 +125,6 @@ def stream_pair_ledger_exports(
         .withColumn("fiscal_year", F.year("fiscal_month"))
     )
     warehouse = Warehouse(spark, output_root)
-    table = warehouse.versioned(MONTH_READINESS)
+    table = warehouse.open(MONTH_READINESS)
     run_streams(warehouse, {"month_readiness": on_changes(months, table.upsert)}, every)
     return table.read().drop("fiscal_year")

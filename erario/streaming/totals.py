@@ -69,6 +69,6 @@ def stream_daily_load_totals(
             or_zero(dollar_total("kept_cents")).alias("amount_usd"),
         )
     )
-    table = warehouse.versioned(DAILY_LOAD_TOTALS)
+    table = warehouse.open(DAILY_LOAD_TOTALS)
     run_streams(warehouse, {"daily_load_totals": on_changes(days, table.upsert)}, every)
     return table.read()

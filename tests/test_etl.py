@@ -8,6 +8,7 @@ import pytest
 from erario import EXPENSES, REVENUES, cli
 from erario.operators.rates import MissingRateError
 from erario.plans import catalog, etl
+from erario.plans.ad_hoc import query_zones
 from erario.plans.journal import RetryPolicy
 from erario.plans.reports import publish_zone_reports
 from erario.plans.zone_builds import build_zones_from_large_files
@@ -65,6 +66,15 @@ def test_run_gives_the_refined_table_and_the_eight_answers(spark, books, output_
     }
 
 
+def test_stored_zones_answer_sql_under_both_sets_of_names(spark, books, output_root):
+    etl.run_budget_etl(spark, books, output_root=output_root)
+    assert rows(query_zones(spark, output_root, sql="TABLE refined_consolidated")) == CONSOLIDATED
+    covered = """
+        SELECT despesa FROM despesas JOIN consolidado USING (id_fonte_recurso, nome_fonte_recurso)
+        WHERE liquidado < total_arrecadado"""
+    assert rows(query_zones(spark, output_root, sql=covered)) == [("AUXÍLIO, 13º",), ("SALÁRIOS",)]
+
+
 def test_rerun_replaces_every_zone(spark, books, tmp_path, output_root):
     earlier = write_books(
         tmp_path / "earlier", export_files=[*FILES, export_file(4, "expenses", EXPENSES_CSV)]

@@ -10,7 +10,7 @@ from erario.functions.money import FIXED_RATE
 from erario.plans import current_ledger, current_ledger_sql, incremental, incremental_sql
 from erario.plans.books import Books
 from erario.plans.incremental import ConsolidatedTotals, DayRange
-from erario.sources.warehouse import VersionedTable, Warehouse
+from erario.sources.warehouse import StoredTable, Warehouse
 from tests.building import (
     REVENUES_CSV,
     add_rows,
@@ -76,14 +76,14 @@ def test_a_merge_that_was_interrupted_counts_once(spark, tmp_path, output_root,
     lines = raw_lines(("1 - A", "x", "3"))
     raw = Books(spark, write_books(tmp_path, raw_expenses=lines, raw_revenues=lines)).raw()
     totals = ConsolidatedTotals(Warehouse(spark, output_root), "totals", Decimal(1))
-    replace = VersionedTable.replace
+    replace = StoredTable.replace
 
     def replace_and_stop(table, *arguments):
         replace(table, *arguments)
         raise OSError("made-up crash")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(VersionedTable, "replace", replace_and_stop)
+        patch.setattr(StoredTable, "replace", replace_and_stop)
         totals.merge(raw, 0)
     totals.merge(raw, 0)
     assert rows(totals.read()) == [("1", "A", 3, 3, instant("2023-01-15"))]

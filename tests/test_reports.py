@@ -48,7 +48,7 @@ def test_means_come_highest_first(spark, sample_dir, many_partitions):
 
 def test_a_new_pack_replaces_the_old_one_whole(spark, sample_dir, tmp_path, output_root):
     reports.publish_report_pack(spark, sample_dir, output_root=output_root)
-    pack = Warehouse(spark, output_root).versioned(reports.REPORT_PACK)
+    pack = Warehouse(spark, output_root).open(reports.REPORT_PACK)
     alone = reports.best_margin_sources(spark, sample_dir).drop("gross_margin")
     assert rows(pack.read(["3"]).drop("question")) == rows(alone)
 

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from erario.operators.rates import MissingRateError
 from erario.plans import zone_builds_sql
-from erario.sources.warehouse import VersionedTable, Warehouse
+from erario.sources.warehouse import StoredTable, Warehouse
 from erario.streaming import ingestion, loads, streams_sql, totals
 from tests.building import REVENUES_CSV, add_rows, export_file, load, write_books
 from tests.comparing import assert_matches_sql, rows
@@ -60,8 +60,9 @@ def test_ingest_lists_rejected_files_and_stamps_each_file_once(spark, tmp_path,
         spark, write_books(tmp_path, export_files=files), output_root=output_root
     )
     warehouse = Warehouse(spark, output_root)
-    assert rows(warehouse.read(ingestion.STREAMED_REJECTS).select("file_id")) == [(2,)]
-    stamps = warehouse.read(ingestion.STREAMED_RAW_LINES).groupBy("file_id", "loaded_at").count()
+    assert rows(warehouse.sink(ingestion.STREAMED_REJECTS).read().select("file_id")) == [(2,)]
+    lines = warehouse.sink(ingestion.STREAMED_RAW_LINES).read()
+    stamps = lines.groupBy("file_id", "loaded_at").count()
     assert rows(stamps.dropna().drop("loaded_at")) == [(1, 4)]
 
 
@@ -82,7 +83,7 @@ def test_a_failed_write_stops_the_stream_and_loses_nothing(
         raise OSError("made-up failure")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(VersionedTable, "upsert", fail)
+        patch.setattr(StoredTable, "upsert", fail)
         loads.stream_pair_ledger_exports(spark, books, output_root=output_root)
     months = loads.stream_pair_ledger_exports(spark, books, output_root=output_root)
     assert rows(months.select("status")) == [("awaits_revenues",)]
@@ -90,7 +91,7 @@ def test_a_failed_write_stops_the_stream_and_loses_nothing(
 
 def test_a_continuous_stream_picks_up_arrivals_until_it_is_stopped(spark, tmp_path, output_root):
     books = write_books(tmp_path, export_loads=[load(1, "expenses")])
-    table = Warehouse(spark, output_root).versioned(loads.MONTH_READINESS)
+    table = Warehouse(spark, output_root).open(loads.MONTH_READINESS)
 
     def wait_for(status):
         deadline = time.monotonic() + 120

@@ -41,10 +41,10 @@ def failing_rows(spark):
     )
 
 
-def test_replacing_leaves_neither_old_rows_nor_old_columns(spark, warehouse, notes, output_root):
+def test_replacing_leaves_neither_old_rows_nor_old_columns(spark, warehouse, notes):
     warehouse.replace(WHOLE, notes((1, "a", 2020), (2, "b", 2021)))
     warehouse.replace(Table("zone", "whole", "Narrower.", "id int"), notes((3, "c", 2022)))
-    assert rows(spark.read.parquet(f"{output_root}/zone/whole")) == [(3,)]
+    assert rows(spark.read.parquet(*warehouse.open(WHOLE).paths())) == [(3,)]
 
 
 def test_replacing_is_whole_even_in_a_dynamic_overwrite_session(warehouse, notes, configured):
@@ -66,48 +66,59 @@ def test_failed_write_leaves_no_partial_table(warehouse, failing_rows):
         warehouse.read(WHOLE)
 
 
+def test_replacing_removes_no_file(warehouse, notes, output_root):
+    foreign = Path(output_root, "zone", "whole", "notes.txt")
+    foreign.parent.mkdir(parents=True)
+    foreign.write_text("someone else's file")
+    warehouse.replace(WHOLE, notes((1, "a", 2020)))
+    before = set(Path(output_root).rglob("*"))
+    assert rows(warehouse.replace(WHOLE, notes((2, "b", 2021)))) == [(2, "b", 2021)]
+    assert foreign in before and before < set(Path(output_root).rglob("*"))
+    assert len(warehouse.open(WHOLE).superseded_paths()) == 1
+
+
 def test_replacing_partitions_touches_only_those_named(warehouse, notes):
-    table = warehouse.plain(BY_YEAR)
-    table.replace_partitions(notes((1, "a", 2020), (2, "b", 2021), (3, "c", 2022), (4, "d", 2023)))
-    table.replace_partitions(notes((5, "e", 2021)), also_emptying=["2021", "2022"])
-    table.replace_partitions(notes(), also_emptying=["2023"])
+    table = warehouse.open(BY_YEAR)
+    table.replace(notes((1, "a", 2020), (2, "b", 2021), (3, "c", 2022), (4, "d", 2023)))
+    table.replace_partitions(notes((5, "e", 2021)), ["2021", "2022"])
+    table.replace_partitions(notes(), ["2023"])
     assert rows(table.read()) == [(1, "a", 2020), (5, "e", 2021)]
 
 
 def test_upsert_rewrites_only_the_partitions_of_its_keys(warehouse, notes):
-    table = warehouse.versioned(MERGED_BY_YEAR)
+    table = warehouse.open(MERGED_BY_YEAR)
     table.upsert(notes((1, "a", 2021), (2, "b", 2021), (3, "c", 2022)))
     spared = table.read(["2022"]).inputFiles()
     table.upsert(notes((1, "new", 2021), (4, "d", 2023)))
     assert rows(table.read()) == [(1, "new", 2021), (2, "b", 2021), (3, "c", 2022), (4, "d", 2023)]
     assert table.read(["2022"]).inputFiles() == spared
-    assert [Path(path).name for path in table.superseded_folders()] == ["year=2021"]
+    assert [Path(path).name for path in table.superseded_paths()] == ["year=2021"]
 
 
 def test_upsert_without_partitions_rewrites_only_the_changes_that_hold_its_keys(warehouse, notes):
-    table = warehouse.versioned(MERGED)
+    table = warehouse.open(MERGED)
     table.upsert(notes((1, "a", 2020)))
     spared = set(table.read().inputFiles())
     table.upsert(notes((2, "b", 2021), (3, "c", 2022)))
     table.upsert(notes((2, "moved", 2023)))
     assert rows(table.read()) == [(1, "a", 2020), (2, "moved", 2023), (3, "c", 2022)]
     assert spared < set(table.read().inputFiles())
-    assert len(table.superseded_folders()) == 1
+    assert len(table.superseded_paths()) == 1
 
 
 def test_upsert_can_take_out_keys_that_get_no_rows(warehouse, notes):
-    table = warehouse.versioned(MERGED)
+    table = warehouse.open(MERGED)
     table.upsert(notes((1, "a", 2020), (2, "b", 2021)))
     table.upsert(notes(), replacing=notes((2, None, None)))
     assert rows(table.read()) == [(1, "a", 2020)]
 
 
 def test_failed_change_keeps_the_last_version(spark, warehouse, notes, failing_rows, output_root):
-    table = warehouse.versioned(MERGED)
+    table = warehouse.open(MERGED)
     table.replace(notes((1, "a", 2020)), batch=0)
     with pytest.raises(WRITE_ERRORS):
         table.replace(failing_rows, batch=1)
-    reopened = Warehouse(spark, output_root).versioned(MERGED)
+    reopened = Warehouse(spark, output_root).open(MERGED)
     assert rows(reopened.read()) == [(1, "a", 2020)]
     assert reopened.has_applied(0) and not reopened.has_applied(1)
 
