@@ -143,7 +143,7 @@ def amount_notation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A notation is the text with each run of digits shown as 9. Amounts in US notation are readable
     but wrong, since their decimal point is dropped. ``misread_lines`` counts those with a point
-    before their last one or two digits, and ``misread_usd`` is how much too high they are read.
+    before their last one or two digits, and ``misread_usd`` is their sum as read less as meant.
     """
     written = F.col("amount_text")
     as_meant = F.when(written.rlike(_DECIMAL_POINT), F.translate(written, ".,", ",."))

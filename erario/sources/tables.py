@@ -68,7 +68,8 @@ def read_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered files: the ``export_files`` table or, without it, plain files.
 
     Plain files lie in the folders ``expenses`` and ``revenues``. They are identified by their
-    ledger and name, dated by their modification time and all attributed to unit 0.
+    ledger and name, dated by their modification time and all attributed to unit 0. Spark skips
+    plain files that are empty or hidden.
     """
     if (Location(spark, data_dir) / "export_files.parquet").exists():
         return read_table(spark, data_dir, "export_files")

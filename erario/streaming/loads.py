@@ -1,4 +1,8 @@
-"""Follow the load log as a stream. Restatements may come any time, so no load is too late."""
+"""Follow the load log as a stream.
+
+A report can be restated at any time, so no load is too late and no state may expire. The state is
+one small row per report. On a cluster, ``build_session`` keeps it in RocksDB rather than the heap.
+"""
 
 from decimal import Decimal
 
@@ -49,15 +53,14 @@ def update_unit_totals(warehouse: Warehouse, current_loads: DataFrame, books: Bo
     """
     budget = list(UNIT_TOTALS.key)
     loads = current_loads.withColumn("fiscal_year", F.year("fiscal_month"))
-    first_id, last_id, years = loads.agg(
-        F.min("load_id"), F.max("load_id"), F.collect_set(F.col("fiscal_year").cast("string"))
-    ).first()
-    if not years:
-        return
-    # Ids are given in order of loading, so their range lets the scan skip most of the raw zone.
-    sums = books.sums("load_id").where(F.col("load_id").between(first_id, last_id))
+    years = [str(year) for (year,) in loads.select("fiscal_year").distinct().collect()]
     reports = warehouse.open(REPORT_TOTALS)
-    reports.upsert(loads.join(sums, LOAD_KEY, "left"), replacing=loads)
+    new_loads = loads.join(reports.read(years), LOAD_KEY, "left_anti")
+    first_id, last_id = new_loads.agg(F.min("load_id"), F.max("load_id")).first()
+    if first_id is not None:
+        # Ids rise in order of loading, so their range lets the scan skip most of the raw zone.
+        sums = books.sums("load_id").where(F.col("load_id").between(first_id, last_id))
+        reports.upsert(new_loads.join(sums, LOAD_KEY, "left"), replacing=new_loads)
     totals = (
         reports.read(years)
         .join(loads, budget, "left_semi")
