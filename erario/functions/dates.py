@@ -5,12 +5,14 @@ from datetime import date, datetime, time, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from erario.functions.money import quotient
+
 _MICROS_PER_SECOND = 1_000_000
 _MICROS_PER_DAY = 86_400 * _MICROS_PER_SECOND
 
 
 def _floor_div(number: Column, divisor: int) -> Column:
-    return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
+    return quotient(number - F.pmod(number, F.lit(divisor)), divisor)
 
 
 def as_utc(moment: datetime) -> datetime:

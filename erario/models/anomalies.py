@@ -60,12 +60,13 @@ def _describe(lines: DataFrame) -> DataFrame:
     described = stored.withColumns(features)
     ledger = Window.partitionBy("ledger")
     mean = F.zeroifnull(F.try_divide(F.sum("log_sum").over(ledger), F.sum("sized").over(ledger)))
+    # At most thirteen rows per ledger: the calendar months, and one for lines without a month.
     seasons = (
         described.groupBy("ledger", "month")
         .agg(F.sum("log_amount").alias("log_sum"), F.count("log_amount").alias("sized"))
         .select("ledger", "month", _leaning(F.col("log_sum"), F.col("sized"), mean).alias("season"))
     )
-    seasonal = described.join(materialize(seasons), ["ledger", "month"])
+    seasonal = described.join(F.broadcast(materialize(seasons)), ["ledger", "month"])
     return seasonal.withColumn("size", F.col("log_amount") - F.col("season"))
 
 
@@ -141,7 +142,7 @@ def score_lines(lines: DataFrame) -> DataFrame:
     )
     return (
         described.join(cells, _CELL)
-        .join(ledgers, "ledger")
+        .join(F.broadcast(ledgers), "ledger")
         .select(
             *lines.columns,
             _two_places(F.exp(expected + F.col("season"))).alias("expected_amount"),

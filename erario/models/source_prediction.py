@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from erario.functions.dates import day_start
 from erario.ledgers import EXPENSES, LINE_KEY
+from erario.operators.groups import join_group_facts
 from erario.operators.repeats import without_repeats
 from erario.plans.books import Books
 from erario.sources.scratch import materialize, materialize_all
@@ -80,7 +81,7 @@ class SourceModel:
         usual_lines = F.zeroifnull(F.max(F.when(is_usual, lines)))
         lead = F.max(F.when(~is_usual, lines - head_start)) - usual_lines
         exceptions = (
-            counts.join(by_item, "item")
+            join_group_facts(counts, by_item, ["item"])
             .where(is_usual | (lines > head_start))
             .groupBy("unit_id", "item")
             .agg(_favourite(lines).alias("own_source"), lead.alias("lead"))

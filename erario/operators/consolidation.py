@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from erario.functions.money import total, total_or_zero
 from erario.ledgers import EXPENSES, LEDGERS, REVENUES, Ledger
+from erario.operators.groups import join_group_facts
 from erario.operators.ordering import number_rows
 
 
@@ -35,7 +36,8 @@ def join_totals(spent: DataFrame, collected: DataFrame, within: tuple[str, ...]
     Names that are null or in one ledger only vanish. Two expense ids that share a name each get
     the name's whole revenue.
     """
-    return spent.join(collected, [*within, "source_name"])
+    named = collected.where(F.col("source_name").isNotNull())
+    return join_group_facts(spent, named, [*within, "source_name"])
 
 
 def consolidate(

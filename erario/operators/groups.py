@@ -11,8 +11,9 @@ def join_group_facts(
 ) -> DataFrame:
     """Join ``facts``, an aggregate with one row per key, onto rows whose keys may be very uneven.
 
-    Null keys match each other, as they do in a grouping. That comparison also gives the facts a
-    shuffle of their own, without which adaptive execution could not split a hot key.
+    Null keys match each other, as they do in a grouping. That comparison also gives the join
+    shuffles of its own. Adaptive execution won't split a hot key in a join that shares a shuffle
+    with an aggregation before or after it.
     """
     renamed = {key: f"_fact_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

@@ -91,7 +91,8 @@ def check_zones(raw: DataFrame, rate: Decimal) -> DataFrame:
 
     Rows that no check can tell apart are counted together first, so amounts are read only once.
     """
-    cents = F.col("usd_cents")
+    # Null for an unreadable amount, which so forms a kind of its own. The first test is cheaper.
+    is_negative = (F.col("usd_cents") < 0) & (F.col("amount") < 0)
     kinds = materialize(
         interpret(raw, rate)
         .groupBy(
@@ -100,7 +101,7 @@ def check_zones(raw: DataFrame, rate: Decimal) -> DataFrame:
             "source_name",
             F.col("item").isNotNull().alias("has_item"),
             text.is_line_item(F.col("item")).alias("is_trusted"),
-            ((cents < 0) & (F.col("amount") < 0)).alias("is_negative"),
+            is_negative.alias("is_negative"),
         )
         .agg(F.count("*").alias("row_count"), converted_total("usd_cents", rate).alias("amount"))
     )

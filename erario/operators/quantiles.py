@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.operators.cleaning import where_computed
+from erario.operators.groups import join_group_facts
 from erario.operators.ordering import running_totals
 from erario.sources.scratch import materialize
 
@@ -20,7 +21,7 @@ Position = Callable[[Column], Column]
 
 @dataclass(frozen=True)
 class BandedValues:
-    """The non-null numbers in column ``value`` of ``rows``, grouped by non-null ``keys``.
+    """The non-null numbers in column ``value`` of ``rows``, grouped by ``keys``.
 
     ``resolution`` is the number of bands per factor of e. A group of amounts has fewer than a
     hundred times that many bands, so a high resolution suits few large groups and a low one many
@@ -64,8 +65,7 @@ class BandedValues:
         ).dropna(how="all", subset=list(positions))
 
         candidates = (
-            self._banded()
-            .join(materialize(wanted_bands), band_key)
+            join_group_facts(self._banded(), materialize(wanted_bands), band_key)
             .groupBy(*wanted_bands.columns, self.value)
             .count()
         )

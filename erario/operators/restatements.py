@@ -34,11 +34,12 @@ def latest_exports(
 
 
 def in_force(lines: DataFrame, loads: DataFrame) -> DataFrame:
-    """The lines, or sums per load, of each report's latest load, with its unit and month.
+    """The lines, or sums per load, of each report's latest load, with its unit, month and year.
 
     Lines of superseded and unlogged loads are left out.
     """
-    return lines.join(latest_exports(loads).drop("exported_at"), LOAD_KEY)
+    current = lines.join(latest_exports(loads).drop("exported_at"), LOAD_KEY)
+    return current.withColumn("fiscal_year", F.year("fiscal_month"))
 
 
 def in_force_at(lines: DataFrame, loads: DataFrame, cutoffs: Sequence[date]) -> DataFrame:

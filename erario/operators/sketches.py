@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.operators.groups import join_group_facts
+from erario.operators.restatements import in_force
 from erario.sources.scratch import materialize
 
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
@@ -56,19 +57,18 @@ def amount_quantiles(lines: DataFrame, rank_error: float) -> DataFrame:
     return estimates.where(~blurred).unionByName(restored)
 
 
-def distinct_counts_by_period(lines: DataFrame) -> DataFrame:
-    """Estimated numbers of distinct items and source names per ledger: by month, year and overall.
+def distinct_counts_by_period(lines: DataFrame, loads: DataFrame) -> DataFrame:
+    """Estimated distinct items and source names of the lines in force: by month, year and overall.
 
     Lines are sketched once, by month. Years and the whole are unions of the monthly sketches.
     """
-    # Sketches skip empty text but not its hash, and the empty name is a name.
+    # Hashes are cheaper to join than texts, and a sketch would skip the empty name.
     counted = {"item_estimate": F.col("item"), "source_estimate": F.col("source_name")}
     hashes = {name: F.when(text.isNotNull(), F.xxhash64(text)) for name, text in counted.items()}
-    sketches = [
-        F.hll_sketch_agg(value, _DISTINCT_COUNT_BITS).alias(name) for name, value in hashes.items()
-    ]
+    current = in_force(lines.withColumns(hashes), loads)
+    sketches = [F.hll_sketch_agg(name, _DISTINCT_COUNT_BITS).alias(name) for name in counted]
     period = ["ledger", "fiscal_year", "fiscal_month"]
-    months = lines.groupBy(*period).agg(F.count("*").alias("line_count"), *sketches)
+    months = current.groupBy(*period).agg(F.count("*").alias("line_count"), *sketches)
     grain = (
         F.when(F.grouping("fiscal_year") == 1, "all")
         .when(F.grouping("fiscal_month") == 1, "year")

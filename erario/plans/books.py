@@ -73,11 +73,14 @@ class Books:
 
     def current_lines(self, ledger: Ledger | None = None) -> DataFrame:
         """Cleaned lines of each report's latest export, with its unit, month and year."""
-        current = in_force(self.lines(ledger), self.loads(ledger))
-        return current.withColumn("fiscal_year", F.year("fiscal_month"))
+        return in_force(self.lines(ledger), self.loads(ledger))
 
     def current_sums(self, *by: str, ledger: Ledger | None = None) -> DataFrame:
-        """The current lines, summed per ledger and ``by`` columns."""
+        """The current lines, summed per ledger and ``by`` columns.
+
+        A load has few lines per source, so summing them before the join would cost a shuffle and
+        save less. Only the needed columns are joined, and Spark splits a hot load.
+        """
         return self._sum(self.current_lines(ledger), by, ledger)
 
     def report_sums(self) -> DataFrame:

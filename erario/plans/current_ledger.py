@@ -59,6 +59,12 @@ def _newer_than_stored(warehouse: Warehouse, offered: DataFrame) -> DataFrame:
     return materialize(newer.drop("stored"))
 
 
+def _in_id_range(exports: DataFrame, id_column: str) -> Column:
+    """Ids rise in order of arrival, so a batch's range of them lets a scan skip most rows."""
+    first, last = exports.agg(F.min(id_column), F.max(id_column)).first()
+    return F.col(id_column).between(first, last)
+
+
 def _replace_reports(warehouse: Warehouse, exports: DataFrame, lines: DataFrame) -> None:
     """Lines go first: if the job stops in between, the same merge is simply done again."""
     if not exports.isEmpty():
@@ -73,7 +79,8 @@ def merge_loads(warehouse: Warehouse, loads: DataFrame, lines: DataFrame) -> Non
     otherwise. So batches can be merged in any order, and any number of times.
     """
     newer = _newer_than_stored(warehouse, latest_exports(loads).withColumn("file_id", _no_id()))
-    _replace_reports(warehouse, newer, lines.join(newer, LOAD_KEY))
+    new_lines = lines.where(_in_id_range(newer, "load_id")).join(newer, LOAD_KEY)
+    _replace_reports(warehouse, newer, new_lines)
 
 
 def merge_files(warehouse: Warehouse, files: DataFrame, rate: Decimal) -> DataFrame:
@@ -91,7 +98,8 @@ def merge_files(warehouse: Warehouse, files: DataFrame, rate: Decimal) -> DataFr
 
     before = warehouse.read(CURRENT_EXPORTS).select(*REPORT_KEY, _recency().alias("stored"))
     newer = _newer_than_stored(warehouse, candidates)
-    lines = clean_lines(export_lines(files.join(newer, "file_id", "left_semi")), rate)
+    winners = files.where(_in_id_range(newer, "file_id")).join(newer, "file_id", "left_semi")
+    lines = clean_lines(export_lines(winners), rate)
     _replace_reports(warehouse, newer, lines.withColumn("load_id", _no_id()))
 
     outcome = (

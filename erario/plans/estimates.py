@@ -18,7 +18,8 @@ def approx_amount_quartiles(
 
 def approx_distinct_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the current lines' distinct items and source names, by month, year and overall."""
-    return sketches.distinct_counts_by_period(Books(spark, data_dir).current_lines())
+    books = Books(spark, data_dir)
+    return sketches.distinct_counts_by_period(books.lines(), books.loads())
 
 
 def approx_frequent_items(

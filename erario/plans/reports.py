@@ -14,6 +14,7 @@ from erario.ledgers import EXPENSES, REVENUES, Ledger
 from erario.operators import questions
 from erario.operators.cleaning import sum_lines
 from erario.operators.consolidation import consolidate, ledger_totals
+from erario.operators.groups import join_group_facts
 from erario.operators.identities import name_presence
 from erario.operators.ordering import dense_ranks, running_totals, top_ranks
 from erario.operators.questions import TOP_COUNT, leading_sources, with_gross_margin
@@ -143,7 +144,7 @@ def source_drilldown(
         F.col("source_label").startswith(source_id) & (F.col("source_id") == source_id)
     )
     spent = materialize(sum_lines(expenses, rate, "source_id", "source_name"))
-    revenues = books.lines(REVENUES).join(spent, "source_name", "left_semi")
+    revenues = join_group_facts(books.lines(REVENUES), spent, ["source_name"], "left_semi")
     collected = sum_lines(revenues, rate, "source_name")
     return consolidate(
         spent.withColumnRenamed("amount", "spent"),
@@ -202,8 +203,9 @@ def top_items_per_source(
     spark: SparkSession, data_dir: str, *, count: int = TOP_COUNT, rate: Decimal = FIXED_RATE
 ) -> DataFrame:
     """Find the largest expense and revenue items of every source name, with ties."""
-    sums = Books(spark, data_dir, rate).sums("source_name", "item").dropna(subset="source_name")
-    items = sums.select("ledger", "source_name", "item", "amount")
+    sums = Books(spark, data_dir, rate).sums("source_name", "item")
+    named = sums.where(F.col("source_name").isNotNull())
+    items = named.select("ledger", "source_name", "item", "amount")
     return top_ranks(items, "amount", count, "item_rank", within=["ledger", "source_name"])
 
 
