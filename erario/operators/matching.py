@@ -20,19 +20,11 @@ from erario.sources.scratch import materialize
 # A block is compared directly once one of its sides has at most this many texts.
 SMALL_SIDE = 128
 
-# With more targets than this, near matches are settled first, since wide searches cost the most.
-STEPWISE_FROM = 5_000
-
 _BLOCK = ["scope", "block", "size"]
 
 
 def nearest_texts(
-    probes: DataFrame,
-    targets: DataFrame,
-    max_distance: int,
-    *,
-    small_side: int = SMALL_SIDE,
-    stepwise_from: int = STEPWISE_FROM,
+    probes: DataFrame, targets: DataFrame, max_distance: int, small_side: int = SMALL_SIDE
 ) -> DataFrame:
     """For each probe that has a target within ``max_distance``, the nearest one.
 
@@ -42,28 +34,31 @@ def nearest_texts(
     """
     probes = probes.select("scope", "text").distinct()
     targets = materialize(targets.groupBy("scope", "text").agg(F.min("label").alias("label")))
-    nearer_limits = range(1, max_distance) if targets.count() > stepwise_from else ()
-    settled = []
-    for limit in nearer_limits:
-        settled.append(materialize(_nearest_within(probes, targets, limit, small_side)))
-        probes = probes.join(settled[-1], ["scope", "text"], "left_anti")
-    settled.append(_nearest_within(probes, targets, max_distance, small_side))
-    return reduce(DataFrame.union, settled)
+    return _nearest_within(probes, targets, max_distance, small_side)
 
 
 def _nearest_within(
-    probes: DataFrame, targets: DataFrame, limit: int, small_side: int
+    probes: DataFrame, targets: DataFrame, limit: int, small_side: int, may_narrow: bool = True
 ) -> DataFrame:
     entries = _length_blocks(probes, targets, limit)
-    comparable = []
+    comparable, crowding = [], []
     while True:
         entries = materialize(_mark_crowded(entries, limit, small_side))
         comparable.append(entries.where(~F.col("crowded")))
         crowded = entries.where("crowded")
-        if crowded.isEmpty():
+        crowding.append(crowded.count())
+        if crowding[-1] == 0:
             return _compare(reduce(DataFrame.unionByName, comparable), limit)
+        if may_narrow and limit > 1 and crowding[-1] > crowding[0]:
+            break
         entries = _split_blocks(crowded, limit)
 
+    # Cutting made matters worse, so the texts lie close together and most probes have many matches.
+    # A narrower search settles those far more cheaply, and only the others need the wide one.
+    nearer = materialize(_nearest_within(probes, targets, limit - 1, small_side))
+    unsettled = probes.join(nearer, ["scope", "text"], "left_anti")
+    return nearer.union(_nearest_within(unsettled, targets, limit, small_side, may_narrow=False))
+
 
 def _length_blocks(probes: DataFrame, targets: DataFrame, limit: int) -> DataFrame:
     """The first blocks: the targets of one length, and the probes whose length is near enough.

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from erario.operators import matching
 from erario.operators.matching import nearest_texts
 from erario.operators.spelling import one_edit_links
 from erario.plans.master_data import group_item_spellings, suggest_source_matches
@@ -28,8 +29,8 @@ def nearest(text: str, labelled: dict[str, str], limit: int):
     return min((candidate for candidate in candidates if candidate[0] <= limit), default=None)
 
 
-@pytest.mark.parametrize("small_side, stepwise_from", [(1000, 1000), (6, 1000), (20, 0)])
-def test_nearest_texts_match_brute_force(spark, small_side, stepwise_from):
+@pytest.mark.parametrize("small_side", [1000, 20, 6])
+def test_nearest_texts_match_brute_force(spark, small_side):
     chance = random.Random(10)
 
     def names(count):
@@ -51,14 +52,36 @@ def test_nearest_texts_match_brute_force(spark, small_side, stepwise_from):
             "scope string, label string, text string",
         ),
         3,
-        small_side=small_side,
-        stepwise_from=stepwise_from,
+        small_side,
     )
     matches = {text: nearest(text, targets, 3) for text in probes}
     assert {match and match[0] for match in matches.values()} == {None, 0, 1, 2, 3}
     assert_same_rows(rows(found), [("a", text, *match) for text, match in matches.items() if match])
 
 
+def test_densely_packed_texts_are_searched_narrowly_first(spark, monkeypatch):
+    chance = random.Random(16)
+    targets = {text: text for text in (f"F{chance.randrange(3000):04d}" for _ in range(900))}
+    probes = {f"F{chance.randrange(3000):04d}" for _ in range(400)} | {"FXY11", "FXYZ1", "WXYZQ"}
+    limits = []
+    length_blocks = matching._length_blocks
+
+    def note_limit(*arguments):
+        limits.append(arguments[-1])
+        return length_blocks(*arguments)
+
+    monkeypatch.setattr(matching, "_length_blocks", note_limit)
+    found = nearest_texts(
+        frame(spark, [("a", text) for text in probes], "scope string, text string"),
+        frame(spark, [("a", x, x) for x in targets], "scope string, label string, text string"),
+        3,
+        small_side=30,
+    )
+    matches = {text: nearest(text, targets, 3) for text in probes}
+    assert_same_rows(rows(found), [("a", text, *match) for text, match in matches.items() if match])
+    assert limits[:2] == [3, 2] and limits[-1] == 3
+
+
 def test_one_edit_links_connect_what_all_pairs_connect(spark):
     chance = random.Random(11)
     originals = ["".join(chance.choices("ABÇ😀", k=length)) for length in [*range(40), 300, 3000]]
