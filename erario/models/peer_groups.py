@@ -41,26 +41,34 @@ def funding_profiles(payments: DataFrame) -> DataFrame:
     users = spending.where(F.col("source_id").isNotNull()).groupBy("source_id").count()
     common = users.where(F.col("count") * COMMON_ONE_IN >= unit_count).select("source_id")
     places = materialize(number_rows(common, ["source_id"], "place"))
+    last_place = places.count()
 
-    def share(place: Column) -> Column:
-        spent = F.zeroifnull(F.try_element_at("cents_by_place", place))
-        return spent / to_cents(F.col("total_spent")).cast("double")
+    def after_zeros(part: Column, index: Column) -> Column:
+        unused = part["place"] - F.coalesce(F.get("parts", index - 1)["place"] + 1, F.lit(0))
+        share = part["cents"] / F.col("total_cents")
+        return F.array_append(F.array_repeat(F.lit(0.0), unused.cast("int")), share)
 
-    cents_by_place = F.map_from_entries(
-        F.collect_list(F.struct("place", to_cents(F.col("spent")).cast("double")))
+    trailing_zeros = F.array_repeat(
+        F.lit(0.0), (last_place - F.array_max("parts.place")).cast("int")
     )
-    all_places = F.sequence(F.lit(0).cast("bigint"), F.lit(places.count()))
+    profile = F.concat(F.flatten(F.transform("parts", after_zeros)), trailing_zeros)
+    cents = to_cents(F.col("spent")).cast("double").alias("cents")
     return (
         spending.join(places, "source_id", "left")
         .groupBy("unit_id", F.zeroifnull("place").alias("place"))
         .agg(total("spent").alias("spent"))
         .groupBy("unit_id")
-        .agg(total("spent").alias("total_spent"), cents_by_place.alias("cents_by_place"))
-        .select("unit_id", "total_spent", F.transform(all_places, share).alias("profile"))
+        .agg(
+            total("spent").alias("total_spent"),
+            to_cents(total("spent")).cast("double").alias("total_cents"),
+            F.sort_array(F.collect_list(F.struct("place", cents))).alias("parts"),
+        )
+        .select("unit_id", "total_spent", profile.alias("profile"))
     )
 
 
 def _squared_distance(centre: Profile) -> Column:
+    # One JSON literal is far quicker to build than an array of one literal per share.
     means = F.from_json(F.lit(json.dumps(centre)), "array<double>")
     gaps = F.zip_with("profile", means, lambda share, mean: (share - mean) * (share - mean))
     return F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap)
@@ -101,8 +109,7 @@ def _regroup(profiles: DataFrame, centres: Sequence[Profile]) -> tuple[DataFrame
 def cluster_profiles(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
     """Split units into ``clusters`` non-empty groups, or as many as there are distinct profiles.
 
-    k-means proposes the groups. It may leave a group empty or stop early, so its proposal is then
-    checked, and refined until no group is missing and almost no unit is misplaced.
+    k-means proposes the groups. It may leave one empty or stop early, so they are then refined.
     """
     profiles = materialize(profiles)
     samples = [row.profile for row in profiles.select("profile").distinct().take(clusters + 1)]
@@ -114,8 +121,14 @@ def cluster_profiles(profiles: DataFrame, clusters: int, seed: int) -> DataFrame
         vectors = profiles.select(array_to_vector("profile").alias("features"))
         model = KMeans(k=wanted, maxIter=MAX_PASSES, seed=seed).fit(vectors)
         samples = [centre.tolist() for centre in model.clusterCenters()]
+    return refine_groups(profiles, samples[:wanted], wanted)
 
-    centres = samples[:wanted]
+
+def refine_groups(profiles: DataFrame, centres: list[Profile], wanted: int) -> DataFrame:
+    """Regroup the units until ``wanted`` groups have members and almost no unit is misplaced.
+
+    A missing group starts from the unit that is farthest from its own group's mean.
+    """
     misplaced_share = F.avg((F.col("own") > F.col("nearest")).cast("int"))
     for _ in range(MAX_PASSES):
         units, centres = _regroup(profiles, centres)

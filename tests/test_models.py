@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from erario.models import anomalies, peer_groups, revenue_forecast, source_predi
 from erario.sources.tables import SCHEMAS
 from erario.sources.warehouse import Warehouse
 from tests import brute_force
-from tests.building import instant, load, raw_line, raw_lines, write_books
+from tests.building import frame, instant, load, raw_line, raw_lines, write_books
 from tests.comparing import assert_same_rows, rows
 
 HELD_OUT_FROM = instant("2023-07-01")
@@ -184,6 +185,14 @@ def test_peer_groups_of_nearly_identical_units(spark, tmp_path, distinct_profile
     assert_sound_peer_groups(spark, write_books(tmp_path, raw_expenses=lines, export_loads=loads))
 
 
+def test_missing_groups_are_started_from_the_farthest_units(spark):
+    shares = [0.0, 0.1, 0.5, 0.52, 0.9, 1.0]
+    units = [(unit, Decimal(1), [share, 1 - share]) for unit, share in enumerate(shares)]
+    schema = "unit_id bigint, total_spent decimal(30,2), profile array<double>"
+    groups = peer_groups.refine_groups(frame(spark, units, schema), [[0.5, 0.5]], wanted=3)
+    assert rows(groups.select("unit_id", "cluster_id")) == list(enumerate([0, 0, 2, 2, 4, 4]))
+
+
 def test_planted_anomalies_score_highest_and_for_the_right_reason(spark, tmp_path):
     chance = random.Random(15)
     loads, lines = [], []
