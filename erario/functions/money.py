@@ -1,7 +1,7 @@
 """Exact money arithmetic. Halves are rounded away from zero.
 
 Stored and reported amounts are decimals. Between the scan and the first aggregation, where every
-line is touched, dollars are whole cents in a ``bigint``, which is about twice as fast.
+line is touched, dollars are whole cents in a ``bigint``, which is markedly faster.
 """
 
 from decimal import Decimal
