@@ -42,6 +42,11 @@ def parse_cents(text: str) -> Column:
         END""")
 
 
+def is_unreadable(text: str) -> Column:
+    """Whether a column holds text that is no amount. Null text is missing, not unreadable."""
+    return F.col(text).isNotNull() & ~F.col(text).rlike(_USUAL_AMOUNT) & parse_cents(text).isNull()
+
+
 def to_dollars(cents: Column) -> Column:
     """One line's cents as a decimal amount."""
     return (cents * Decimal("0.01")).cast(DOLLARS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from erario.functions import text
 from erario.functions.dates import as_utc
-from erario.functions.money import converted_total, parse_cents, to_dollars, to_reais
+from erario.functions.money import converted_total, is_unreadable, parse_cents, to_dollars, to_reais
 from erario.ledgers import Ledger
 
 
@@ -73,7 +73,8 @@ def sum_lines(lines: DataFrame, rate: Decimal, *by: Column | str) -> DataFrame:
 
 def lines_without_amount(raw: DataFrame) -> DataFrame:
     """The real bookings whose amount is missing or unreadable."""
-    return drop_total_lines(raw).where(parse_cents("amount_text").isNull())
+    lacks_amount = F.col("amount_text").isNull() | is_unreadable("amount_text")
+    return drop_total_lines(raw).where(lacks_amount)
 
 
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.functions import text
-from erario.functions.money import converted_total, parse_cents, total_or_zero
+from erario.functions.money import converted_total, is_unreadable, total_or_zero
 from erario.ledgers import LEDGERS, LOAD_KEY
 from erario.operators.cleaning import interpret, sum_lines
 from erario.operators.consolidation import consolidate_lines
@@ -25,7 +25,7 @@ def screen_lines(raw: DataFrame) -> DataFrame:
         "bad_source": ~label.rlike(_WELL_FORMED_LABEL),
         "no_item": item.isNull() | (F.trim(item) == ""),
         "no_amount": amount.isNull(),
-        "bad_amount": amount.isNotNull() & parse_cents("amount_text").isNull(),
+        "bad_amount": is_unreadable("amount_text"),
         "lost_characters": text.has_lost_characters(label) | text.has_lost_characters(item),
     }
     reasons = F.concat_ws(",", *[F.when(applies, name) for name, applies in faults.items()])

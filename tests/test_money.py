@@ -11,6 +11,7 @@ from erario.functions.money import (
     converted_total,
     dollar_total,
     exact_mean,
+    is_unreadable,
     parse_cents,
     to_dollars,
     to_reais,
@@ -49,6 +50,14 @@ def test_unreadable_amounts_are_null(spark):
     assert parsed(spark, texts) == dict.fromkeys(texts)
 
 
+def test_missing_text_is_not_called_unreadable(spark):
+    cases = [
+        (None, False), (" 1,00 ", False), ("\t1.5", False), ("", True), ("9" * 17 + ",00", True)
+    ]
+    texts = frame(spark, [case[:1] for case in cases], "text string")
+    assert ordered_rows(texts.withColumn("unreadable", is_unreadable("text"))) == cases
+
+
 def test_random_texts_follow_the_rule(spark):
     chance = random.Random(1)
     texts = {

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from erario import EXPENSES, cli
 from erario.operators.exports import export_lines
 from erario.operators.groups import with_group_aggregates
-from erario.plans import budgets, currency, line_checks, reports, zone_builds
+from erario.plans import budgets, currency, exploration, line_checks, reports, zone_builds
 from erario.plans.books import Books
 from erario.plans.incremental import DayRange
 from tests.building import add_rows, load, raw_line, write_books
+from tests.comparing import in_any_order
 
 
 def plan_of(table) -> str:
@@ -123,3 +124,18 @@ def test_a_hot_load_is_split_when_lines_meet_their_loads(spark, tmp_path, as_if_
         lines = [raw_line(n if n < 50 else 0, n, "1 - A", "x", str(n)) for n in range(5000)]
         add_rows(books, "raw_expenses", lines)
     assert "skew=true" in final_plan_of(Books(spark, books).current_sums("source_name"))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [reports.expense_item_pareto, reports.rank_all_sources, exploration.preview_trusted_tail],
+    ids=lambda job: job.__name__,
+)
+def test_results_survive_the_loss_of_what_executors_hold(spark, sample_dir, many_partitions, job):
+    result = job(spark, sample_dir)
+    before = in_any_order(result.collect())
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert in_any_order(result.collect()) == before != []
