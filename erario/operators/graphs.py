@@ -1,6 +1,7 @@
 """Chains of links of any length, followed in a logarithmic number of passes."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,20 +16,31 @@ def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     ``links`` has two columns of nodes. Each pass merges neighbours and so removes, on average, a
     fixed share of the nodes that are left. No pass gathers a node's neighbours in one place.
     """
+    merges, _ = contract(links)
+    return follow_merges(rows, node, merges)
+
+
+def contract(links: DataFrame, leave: int = 0) -> tuple[list[DataFrame], DataFrame]:
+    """Merge neighbours until at most ``leave`` links are left. Returns the merges and those links.
+
+    Each merge maps a ``node`` to the ``component`` that stands for it in the next pass.
+    """
     merges = []
     links = materialize(_distinct_links(links))
-    while not links.isEmpty():
+    while links.count() > leave:
         merge = materialize(_merge_neighbours(links, seed=len(merges)))
         merges.append(merge)
         relinked = links.join(merge.toDF("low", "a"), "low").join(merge.toDF("high", "b"), "high")
         links = materialize(_distinct_links(relinked.select("a", "b")))
+    return merges, links
+
 
+def follow_merges(rows: DataFrame, node: str, merges: Sequence[DataFrame]) -> DataFrame:
+    """Add ``component``: where the row's ``node`` ends up after all ``merges``, in their order."""
+    rows = rows.withColumn("component", F.col(node))
     if not merges:
-        return rows.withColumn("component", F.col(node))
-    final = merges.pop()
-    for earlier in reversed(merges):
-        final = _follow(earlier, final)
-    return _follow(rows.withColumn("component", F.col(node)), final)
+        return rows
+    return _follow(rows, reduce(lambda later, earlier: _follow(earlier, later), reversed(merges)))
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:

@@ -27,6 +27,11 @@ class Location:
         store, path = self._resolve()
         return store.exists(path)
 
+    def uri(self) -> str:
+        """The absolute address, with the scheme of its file system."""
+        store, path = self._resolve()
+        return store.makeQualified(path).toString()
+
     def names(self) -> list[str]:
         """The sorted names in this folder, hidden ones aside. A missing folder has none."""
         store, path = self._resolve()
@@ -45,12 +50,16 @@ class Location:
 
     def create_json(self, document: dict[str, Any]) -> None:
         """Store a small JSON document whole or not at all. An existing file is an error."""
+        self.create(json.dumps(document).encode())
+
+    def create(self, content: bytes) -> None:
+        """Store a small file whole or not at all. An existing file is an error."""
         store, path = self._resolve()
         folder = Location(self.spark, path.getParent().toString())
         _, draft = (folder / f"_draft-{uuid.uuid4().hex}")._resolve()
         stream = store.create(draft, False)
         try:
-            stream.write(json.dumps(document).encode())
+            stream.write(content)
         finally:
             stream.close()
         if store.exists(path) or not store.rename(draft, path):
