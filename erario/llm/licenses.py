@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from erario.llm.expressions import constant, let, match_spans, running, text_or_empty, with_fields
 from erario.llm.license_signatures import NO_LICENSE, SIGNATURES, Signature
 
-# Digits, small letters and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Digits, small letters and everything beyond ASCII. Java matches a negated class far more slowly.
+_WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 _SIGNATURE_TABLE = (
     "array<struct<priority int, label string, keywords array<string>, pattern string, "
     "confidence double, evidence string>>"
