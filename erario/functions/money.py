@@ -23,6 +23,14 @@ _ANY_AMOUNT = r"(?U)^\s*+(\.*+[+-]?+(?=[.,]*+[0-9])[0-9.]*+,?+[0-9.]*+)\s*+\z"
 _USUAL_AMOUNT = r"^ *+-?+[0-9.]{1,16}+,[0-9][0-9] *+\z"
 
 
+def checked_rate(rate: Decimal) -> Decimal:
+    """A given rate, if at four places it lies above zero and below a million, as stored ones do."""
+    exact = Decimal(rate)
+    if exact.is_nan() or not Decimal("0.00005") <= exact < Decimal("999999.99995"):
+        raise ValueError(f"a rate must lie above zero and below one million, not at {rate}")
+    return rate
+
+
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """The whole part of an exact division, as a ``bigint``."""
     return F.call_function("div", dividend, F.lit(divisor))
@@ -54,7 +62,7 @@ def to_dollars(cents: Column) -> Column:
 
 def to_reais(cents: str, rate: Decimal) -> Column:
     """Convert a column of dollar cents line by line, rounding to two places."""
-    return F.expr(f"CAST({cents} * (CAST({rate} AS {RATE}) * 0.01) AS {REAIS})")
+    return F.expr(f"CAST({cents} * (CAST({checked_rate(rate)} AS {RATE}) * 0.01) AS {REAIS})")
 
 
 def converted_total(cents: str, rate: Decimal | str) -> Column:
@@ -65,7 +73,7 @@ def converted_total(cents: str, rate: Decimal | str) -> Column:
     The whole hundreds of dollars are summed first, in two parts of seven digits, which leaves room
     in a ``bigint`` for nearly a trillion lines of the largest readable amount.
     """
-    rate = f"CAST({rate} AS {RATE})"
+    rate = f"CAST({rate if isinstance(rate, str) else checked_rate(rate)} AS {RATE})"
     hundreds = f"{cents} DIV 10000"
     all_hundreds = f"sum({hundreds} DIV 10000000) * 10000000BD + sum({hundreds} % 10000000)"
     half = f"if({cents} < 0, -5000, 5000)"

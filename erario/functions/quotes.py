@@ -12,22 +12,27 @@ QUOTE_SCHEMA = ", ".join(f"{price} variant" for price in PRICES)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ENDS_WITH_OBJECT = r"\}\s*\]\s*\z"
 _PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+# The parser rounds numbers to doubles, which could lift one to a half that it lies just below.
+# Cutting a fraction after 13 significant digits can't, and a rate needs only eleven.
+_LONG_FRACTION = r"(?<![0-9.])(?=[0-9]*+\.)([0.]*+[1-9][0-9.]{12}[0-9])[0-9]++(?!\.)"
 
 
 def last_quote(body: Column) -> Column:
     """The last element of a body as a quote.
 
     Null unless the body is one well-formed JSON array that ends with an object. ``from_json``
-    ignores whatever follows the first value, so the body is parsed inside an envelope whose
-    closing field is only reached if nothing follows.
+    ignores whatever follows the first value, so the body is parsed in an array that ends with the
+    body's own digest. No body can forge that, so it comes second only after exactly one value.
     """
+    seal = F.md5(body)
+    shortened = F.regexp_replace(body, _LONG_FRACTION, "$1")
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), body, F.lit('],"complete":true}')),
-        "values array<array<string>>, complete boolean",
+        F.concat(F.lit("["), shortened, F.lit(',["'), seal, F.lit('"]]')),
+        "array<array<string>>",
         _STRICT_JSON,
     )
-    is_one_array = envelope["complete"] & (F.array_size(envelope["values"]) == 1)
-    last_element = F.try_element_at(F.get(envelope["values"], 0), F.lit(-1))
+    is_one_array = F.get(envelope, 1) == F.array(seal)
+    last_element = F.try_element_at(F.get(envelope, 0), F.lit(-1))
     return F.when(
         body.rlike(_ENDS_WITH_OBJECT) & is_one_array,
         F.from_json(last_element, QUOTE_SCHEMA, _STRICT_JSON),

@@ -1,11 +1,13 @@
 """Exchange rates from the stored responses of the rate service."""
 
+from collections.abc import Callable
 from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from erario.functions.money import checked_rate
 from erario.functions.quotes import PRICES, last_quote, price_as_rate
 from erario.operators.cleaning import where_computed
 
@@ -68,6 +70,11 @@ def require_rate(responses: DataFrame, day: date, pair: str = LEDGER_PAIR) -> De
     return prices["bid"]
 
 
+def chosen_rate(given: Decimal | None, responses: Callable[[], DataFrame], day: date) -> Decimal:
+    """The rate that the caller gave or, only without one, the stored rate of ``day``."""
+    return require_rate(responses(), day) if given is None else checked_rate(given)
+
+
 def carry_forward(rates: DataFrame) -> DataFrame:
     """Give every day between a pair's first and last rated day the latest rate known by then."""
     next_rated = F.lead("quote_date").over(Window.partitionBy("pair").orderBy("quote_date"))

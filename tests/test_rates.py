@@ -31,6 +31,9 @@ def test_usable_bodies(spark):
         '[null,"x",{"bid":51e-1}]': "5.1",
         '[{"bid":"0.00005","extra":{"bid":[]}}]': "0.0001",
         '[{"bid":999999.99994}]': "999999.9999",
+        '[{"bid":5.19454999999999999999}]': "5.1945",
+        '[{"bid":0.0519454999999999999999e2}]': "5.1945",
+        '[{"bid":5.19455000000000000000}]': "5.1946",
     }
     assert bids(spark, expected) == {body: Decimal(bid) for body, bid in expected.items()}
 
@@ -42,7 +45,7 @@ def test_unusable_bodies(spark):
     bodies += [
         '[{"bid":5}],[{"bid":5}]', '[{"bid":5}] [{"bid":5}]', '[{"bid":5},1]', '[{"bid":5},{}]'
     ]
-    bodies += ['["{\\"bid\\":5}"]', '[[{"bid":5}]]', '[{"BID":5}]']
+    bodies += ['["{\\"bid\\":5}"]', '[[{"bid":5}]]', '[{"BID":5}]', '[{"bid":"5"}]],"x":[[{}]']
     values = ["NaN", "null", "true", "0", "-1", "[5]", "1e6", "999999.99995"]
     values += ['""', '"5e0"', '" 5"', '"5,1"', '"0.00004"']
     bodies += ['[{"bid":' + value + "}]" for value in values]
