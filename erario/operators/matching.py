@@ -6,12 +6,13 @@ texts that share such a piece need to be compared.
 
 Names share long stock phrases, which makes some of those blocks huge. What is left of two texts
 after removing the shared piece is still at most k edits apart, so a crowded block is cut again,
-where its texts differ most, until one of its sides is small. No candidate is ever dropped.
+where its texts differ most, until one of its sides is small. Rests too short to cut are matched by
+wildcard patterns instead. The nearest target is never lost.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.operators.groups import join_group_facts
@@ -21,6 +22,7 @@ from erario.sources.scratch import materialize
 SMALL_SIDE = 128
 
 _BLOCK = ["scope", "block", "size"]
+_ENTRY = [*_BLOCK, "is_target", "label", "text"]
 
 
 def nearest_texts(
@@ -43,10 +45,14 @@ def _nearest_within(
     entries = _length_blocks(probes, targets, limit)
     comparable, crowding = [], []
     while True:
-        entries = materialize(_mark_crowded(entries, limit, small_side))
-        comparable.append(entries.where(~F.col("crowded")))
-        crowded = entries.where("crowded")
-        crowding.append(crowded.count())
+        entries = materialize(_mark_crowded(entries, small_side))
+        comparable.append(entries.where(~F.col("crowded")).select(*_ENTRY))
+        divisible = F.col("size") > limit
+        counts = dict(entries.where("crowded").groupBy(divisible).count().collect())
+        if counts.get(False):
+            comparable.append(_wildcard_blocks(entries.where(F.col("crowded") & ~divisible)))
+        crowded = entries.where(F.col("crowded") & divisible)
+        crowding.append(counts.get(True, 0))
         if crowding[-1] == 0:
             return _compare(reduce(DataFrame.unionByName, comparable), limit)
         if may_narrow and limit > 1 and crowding[-1] > crowding[0]:
@@ -75,17 +81,14 @@ def _length_blocks(probes: DataFrame, targets: DataFrame, limit: int) -> DataFra
     )
 
 
-def _mark_crowded(entries: DataFrame, limit: int, small_side: int) -> DataFrame:
-    """Drop the blocks that lack a side, and mark those that are large and can be cut further."""
+def _mark_crowded(entries: DataFrame, small_side: int) -> DataFrame:
+    """Drop the blocks that lack a side, and mark those that are large on both."""
     smaller_side = F.least(F.count_if("is_target"), F.count_if(~F.col("is_target")))
     blocks = (
         entries.groupBy(*_BLOCK)
         .agg(smaller_side.alias("smaller_side"))
         .where(F.col("smaller_side") > 0)
-        .select(
-            *_BLOCK,
-            ((F.col("smaller_side") > small_side) & (F.col("size") > limit)).alias("crowded"),
-        )
+        .select(*_BLOCK, (F.col("smaller_side") > small_side).alias("crowded"))
     )
     return join_group_facts(entries, blocks, _BLOCK)
 
@@ -140,6 +143,35 @@ def _split_blocks(crowded: DataFrame, limit: int) -> DataFrame:
     )
 
 
+def _wildcard_blocks(crowded: DataFrame) -> DataFrame:
+    """Replace crowded blocks of short rests by blocks that hold a single target.
+
+    An alignment keeps some letters of a target's rest and edits the others, whatever those are. So
+    of the targets that have the same letters in the kept places, only the smallest label can win.
+    A probe enters the block of each choice of places, with each run of its letters that fits.
+    """
+
+    def choices(length: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.pow(F.lit(2), length).cast("int") - 1))
+
+    letters = F.filter(F.split("rest", ""), lambda _, place: F.getbit("chosen", place) == 1)
+    spelled = crowded.withColumn("chosen", choices(F.char_length("rest")))
+    targets = (
+        spelled.where("is_target")
+        .withColumn("block", F.xxhash64("block", "chosen", letters))
+        .groupBy(*_BLOCK, "is_target")
+        .agg(F.min(F.struct("label", "text")).alias("best"))
+        .select(*_BLOCK, "is_target", "best.*")
+    )
+    probes = (
+        spelled.where(~F.col("is_target"))
+        .withColumn("places", choices(F.col("size")))
+        .where(F.bit_count("places") == F.bit_count("chosen"))
+        .withColumn("block", F.xxhash64("block", "places", letters))
+    )
+    return targets.union(probes.select(*_ENTRY))
+
+
 def _compare(entries: DataFrame, limit: int) -> DataFrame:
     probes = entries.where(~F.col("is_target")).select(*_BLOCK, "text")
     targets = entries.where("is_target").select(*_BLOCK, F.col("text").alias("target"), "label")

@@ -3,7 +3,7 @@
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
@@ -128,3 +128,27 @@ def test_spelling_groups_match_brute_force(spark, request, books):
         for item, group in brute_force.groups(counts, links).items()
     ]
     assert_same_rows(rows(group_item_spellings(spark, data_dir)), expected)
+
+
+def test_short_texts_get_few_candidates_each_and_the_right_match(spark, monkeypatch):
+    chance, compare, candidates = random.Random(11), matching._compare, []
+
+    def counting(entries, limit):
+        sides = entries.where("is_target").join(entries.where("NOT is_target"), matching._BLOCK)
+        candidates.append(sides.count())
+        return compare(entries, limit)
+
+    monkeypatch.setattr(matching, "_compare", counting)
+    codes = ["".join(letters) for letters in product("ABCDEFGHIJKLMNOPQRSÇ😀", repeat=3)]
+    for count in (800, 200):
+        probes = [*chance.sample(codes, count), "ZZZ", "ZZABC", "ZZZZZZ", "AZ"]
+        targets = {f"label {text[::-1]}": text for text in chance.sample(codes, count)}
+        labelled = [("a", *pair) for pair in targets.items()]
+        found = nearest_texts(
+            frame(spark, [("a", text) for text in probes], "scope string, text string"),
+            frame(spark, labelled, "scope string, label string, text string"),
+            3,
+        )
+        assert candidates[-1] <= 21 * count
+    matches = {text: nearest(text, targets, 3) for text in probes}
+    assert_same_rows(rows(found), [("a", text, *match) for text, match in matches.items() if match])
