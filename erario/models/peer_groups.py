@@ -1,7 +1,6 @@
 """Group budget units whose spending is funded by a similar mix of sources."""
 
 import json
-import logging
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -16,18 +15,22 @@ from erario.operators.ordering import number_rows
 from erario.plans.books import Books
 from erario.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 # A source is common if at least one unit in this many uses it.
 COMMON_ONE_IN = 10
 
 # Groups are final once no more than this share of the units is nearer to another group's mean.
 MISPLACED_SHARE = 0.005
+# After this many passes, a larger share will do. Beyond that one, the job fails.
 MAX_PASSES = 100
+TOLERATED_SHARE = 0.02
 
 Profile = list[float]
 
 
+class UnsettledGroupsError(RuntimeError):
+    """The last pass still left a group empty, or too many units nearer to another group."""
+
+
 def funding_profiles(payments: DataFrame) -> DataFrame:
     """Per unit, its ``total_spent`` and its ``profile``: the share of each common source in it.
 
@@ -132,12 +135,13 @@ def refine_groups(profiles: DataFrame, centres: list[Profile], wanted: int) -> D
     misplaced_share = F.avg((F.col("own") > F.col("nearest")).cast("int"))
     for _ in range(MAX_PASSES):
         units, centres = _regroup(profiles, centres)
+        misplaced = units.agg(misplaced_share).first()[0] if len(centres) == wanted else 1.0
+        if misplaced <= MISPLACED_SHARE:
+            break
         if len(centres) < wanted:
             centres.append(units.orderBy(F.desc("own"), "unit_id").first().profile)
-        elif units.agg(misplaced_share).first()[0] <= MISPLACED_SHARE:
-            break
-    else:
-        log.warning("peer groups had not settled after %d passes", MAX_PASSES)
+    if misplaced > TOLERATED_SHARE:
+        raise UnsettledGroupsError(f"{wanted} peer groups had not settled in {MAX_PASSES} passes")
     return units.select("unit_id", "total_spent", "cluster_id", F.sqrt("own").alias("distance"))
 
 

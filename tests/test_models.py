@@ -193,6 +193,15 @@ def test_missing_groups_are_started_from_the_farthest_units(spark):
     assert rows(groups.select("unit_id", "cluster_id")) == list(enumerate([0, 0, 2, 2, 4, 4]))
 
 
+@pytest.mark.parametrize("centres", [[[0.5]], [[0.0], [0.1]]])
+def test_groups_that_are_missing_or_unsettled_are_refused(spark, monkeypatch, centres):
+    monkeypatch.setattr(peer_groups, "MAX_PASSES", 1)
+    units = [(unit, Decimal(1), [share]) for unit, share in enumerate([0.0, 0.1, 0.9, 1.0])]
+    schema = "unit_id bigint, total_spent decimal(30,2), profile array<double>"
+    with pytest.raises(peer_groups.UnsettledGroupsError):
+        peer_groups.refine_groups(frame(spark, units, schema), centres, wanted=2)
+
+
 def test_planted_anomalies_score_highest_and_for_the_right_reason(spark, tmp_path):
     chance = random.Random(15)
     loads, lines = [], []
