@@ -1,18 +1,20 @@
 """Parquet tables under one root folder, at ``<root>/<zone>/<name>``.
 
 Nothing is overwritten in place. Each write goes to a new ``version=...`` folder, and counts only
-once a note names that folder as being in force. So a failed write leaves the table as it was,
-readers never see half a table, and a table can safely be merged with its own rows.
+once a note names that folder, or some of its files, as being in force. So a failed write leaves the
+table as it was, readers never see half a table, and a table can safely be merged with its own rows.
 
 Each table has one writer at a time. Write errors always reach the caller.
 """
 
 import uuid
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -20,13 +22,18 @@ from pyspark.sql.types import StructType
 from erario.sources.files import Location
 from erario.sources.scratch import shared_folder
 
+# Once more writes than this have left small files in one partition, those files are joined.
+MOST_SMALL_WRITES = 8
+_SMALL_FILE_BYTES = 4 << 20
+
 
 @dataclass(frozen=True)
 class Table:
     """What a table is.
 
     Tables that are merged into have a ``key``. Partition columns have few values, such as calendar
-    periods. ``lineage`` names, for each column, the columns it is computed from.
+    periods. Within a partition, rows that agree in the SQL expression ``bucket`` share their files.
+    ``lineage`` names, for each column, the columns it is computed from.
     """
 
     zone: str
@@ -34,6 +41,7 @@ class Table:
     description: str
     schema: str
     partition_by: str | None = None
+    bucket: str | None = None
     key: tuple[str, ...] = ()
     lineage: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
 
@@ -71,28 +79,31 @@ class StoredTable:
         """
         if not self.table.key and not self.exists():
             raise FileNotFoundError(f"no table has been written to {self.location.path}")
-        folders = self._folders()
-        if partitions is not None:
-            folders = [folder for folder in folders if _partition_of(folder) in partitions]
-        names = self.table.columns.names
-        if folders:
-            return self._scan(folders).select(*names)
-        nulls = self.location.spark.range(0).select(*[F.lit(None).alias(name) for name in names])
-        return self.table.conform(nulls.limit(0))
+        return self._scan(self._entries(partitions)).select(*self.table.columns.names)
+
+    def version(self) -> int:
+        """The number of changes so far. Finding it takes a logarithmic number of lookups."""
+        known, reach = self._version, 1
+        while self._note(known + reach).exists():
+            reach *= 2
+        later = range(known + 1, known + reach)
+        newer = bisect_left(later, True, reach // 2, key=lambda n: not self._note(n).exists())
+        self._version = known + newer
+        return known + newer
 
     def partitions(self) -> set[str]:
         """The values of the partition column that are in force, as text."""
-        return set(map(_partition_of, self._folders()))
+        return set(map(self._partition_of, self._entries()))
 
     def paths(self) -> list[str]:
-        """The Parquet folders now in force, for readers outside this library."""
-        return [(self.location / folder).path for folder in self._folders()]
+        """The Parquet folders and files now in force, for readers outside this library."""
+        return self._addresses(self._entries())
 
     def superseded_paths(self) -> list[str]:
-        """The folders that are not in force, for the store's retention policy."""
+        """The folders and files that are not in force, for the store's retention policy."""
         versions = [name for name in self.location.names() if name.startswith("version=")]
         stored = [folder for version in versions for folder in self._folders_in(version)]
-        return sorted({(self.location / folder).path for folder in stored} - set(self.paths()))
+        return self._addresses(self._without(stored, self._entries()))
 
     def last_batch(self) -> int | None:
         """The number of the latest batch that was applied, if any was. Batch numbers only rise."""
@@ -103,83 +114,123 @@ class StoredTable:
         last = self.last_batch()
         return last is not None and batch <= last
 
+    def confirm(self, batch: int) -> None:
+        """Record ``batch`` as applied, and change no row."""
+        self._commit(self._entries(), batch)
+
     def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Replace rows and schema, recording ``batch`` in the same step. Returns the new table."""
-        self._write(rows, replacing=self.partitions(), batch=batch)
+        self._write(rows, kept=[], batch=batch)
         return self.read()
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Take out the rows of ``partitions`` and add ``rows``. Other partitions aren't touched."""
-        self._write(rows, replacing=partitions)
+        kept = [entry for entry in self._entries() if self._partition_of(entry) not in partitions]
+        self._write(rows, kept)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to those already stored."""
-        self._write(rows, replacing=())
+        self._write(rows, kept=self._entries())
+        self._join_small_files()
 
-    def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
-        """Store ``rows`` in place of all stored rows with the same keys.
+    def upsert(
+        self, rows: DataFrame, replacing: DataFrame | None = None, batch: int | None = None
+    ) -> None:
+        """Store ``rows`` in place of all stored rows with the same keys, and record ``batch``.
 
-        ``replacing`` names the keys to take out, if those are more than the keys of ``rows``.
-        Only the partitions of these keys are rewritten or, in a table without partitions, the
-        earlier writes that hold any of them. A partition column must be part of the key.
+        ``replacing`` names the keys to take out, if those are more than the keys of ``rows``. Only
+        the files that hold any of them are rewritten, so the cost follows the change and not the
+        table. A partition column must be part of the key.
         """
-        if not self._folders():
-            self.append(rows)
-            return
         key, column = list(self.table.key), self.table.partition_by
         keys = (rows if replacing is None else replacing).select(*key)
-        if column:
-            places = keys.select(F.col(column).cast("string"))
-        else:
-            places = self._scan(self._folders()).join(keys, key, "left_semi").select("version")
-        affected = {place for (place,) in places.distinct().collect()}
-        staying = self.read(affected).join(keys, key, "left_anti")
-        self._write(staying.unionByName(self.table.conform(rows)), replacing=affected)
+        searched, rewritten = self._entries(), []
+        if column and searched:
+            searched = self._entries(_distinct_values(keys, F.col(column).cast("string")))
+        if searched:
+            stored = self._scan(searched).select(*key, "_metadata.file_path")
+            rewritten = _distinct_values(stored.join(keys, key, "left_semi"), _entry("file_path"))
+        if rewritten:
+            staying = self._scan(rewritten).join(keys, key, "left_anti")
+            rows = self.table.conform(staying).union(self.table.conform(rows))
+        self._write(rows, self._without(self._entries(), rewritten), batch)
+        self._join_small_files()
 
     def _note(self, version: int) -> Location:
         return self.location / "_versions" / f"{version:09d}.json"
 
     def _current_note(self) -> dict[str, Any]:
-        while self._note(self._version + 1).exists():
-            self._version += 1
-        if self._version == 0:
-            return {"folders": [], "last_batch": None}
-        return self._note(self._version).read_json()
+        version = self.version()
+        return self._note(version).read_json() if version else {"folders": [], "last_batch": None}
+
+    def _entries(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders and files in force, relative to the table."""
+        entries = self._current_note()["folders"]
+        return [one for one in entries if partitions is None or self._partition_of(one) in partitions]
 
-    def _folders(self) -> list[str]:
-        return self._current_note()["folders"]
+    def _addresses(self, entries: Collection[str]) -> list[str]:
+        return [(self.location / entry).path for entry in sorted(entries)]
+
+    def _partition_of(self, entry: str) -> str:
+        return entry.split("/")[1].partition("=")[2] if self.table.partition_by else ""
 
     def _folders_in(self, version: str) -> list[str]:
-        if self.table.partition_by is None:
-            return [version]
-        return [f"{version}/{name}" for name in (self.location / version).names()]
+        return self._children(version) if self.table.partition_by else [version]
+
+    def _children(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in (self.location / folder).names()]
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _without(self, entries: list[str], unwanted: Collection[str]) -> list[str]:
+        """``entries`` less the ``unwanted`` ones. A folder that loses files gives its other files."""
+        opened = {entry.rpartition("/")[0] for entry in unwanted}
+        listed = (self._children(entry) if entry in opened else [entry] for entry in entries)
+        return sorted(set().union(*listed).difference(unwanted))
+
+    def _scan(self, entries: Collection[str]) -> DataFrame:
         reader = self.location.spark.read.schema(self.table.schema)
-        paths = [(self.location / folder).path for folder in folders]
-        return reader.option("basePath", self.location.path).parquet(*paths)
+        if not entries:
+            return reader.parquet().limit(0)
+        return reader.option("basePath", self.location.path).parquet(*self._addresses(entries))
 
-    def _write(self, rows: DataFrame, replacing: Collection[str], batch: int | None = None) -> None:
-        before = self._current_note()
-        number = self._version + 1
-        version = f"version=v{number:09d}-{uuid.uuid4().hex[:12]}"
+    def _write(self, rows: DataFrame, kept: list[str], batch: int | None = None) -> None:
+        version = f"version=v{self.version() + 1:09d}-{uuid.uuid4().hex[:12]}"
         rows, column = self.table.conform(rows), self.table.partition_by
-        # Rebalancing avoids both a spray of small files and a single task for a hot partition.
-        writer = rows.hint("rebalance", column).write.partitionBy(column) if column else rows.write
-        writer.parquet((self.location / version).path)
-
-        kept = [folder for folder in before["folders"] if _partition_of(folder) not in replacing]
-        self._note(number).create_json(
-            {
-                "folders": kept + self._folders_in(version),
-                "last_batch": before["last_batch"] if batch is None else batch,
-            }
-        )
-
-
-def _partition_of(folder: str) -> str:
-    """A folder's partition value or, in a table without partitions, its version."""
-    return folder.rpartition("=")[2]
+        writer = rows.write
+        if column:
+            # Rebalancing avoids both a spray of small files and a single task for a hot partition.
+            bucketed = rows.withColumn("_bucket", F.expr(self.table.bucket or "0"))
+            writer = bucketed.hint("rebalance", column, "_bucket").drop("_bucket").write
+        writer.parquet((self.location / version).path, partitionBy=column)
+        self._commit(kept + self._folders_in(version), batch)
+
+    def _commit(self, entries: list[str], batch: int | None) -> None:
+        note = {"folders": entries, "last_batch": self.last_batch() if batch is None else batch}
+        self._note(self.version() + 1).create_json(note)
+
+    def _join_small_files(self) -> None:
+        """Keep the list of files as long as the data needs, however many writes there were."""
+
+        def in_crowded_partitions(entries: Collection[str]) -> list[str]:
+            writes = defaultdict(set)
+            for entry in entries:
+                writes[self._partition_of(entry)].add(entry.partition("/")[0])
+            return [e for e in entries if len(writes[self._partition_of(e)]) > MOST_SMALL_WRITES]
+
+        if crowded := in_crowded_partitions(self._entries()):
+            reader = self.location.spark.read.option("recursiveFileLookup", True)
+            files = reader.load(self._addresses(crowded), "binaryFile")
+            small = files.where(F.col("length") < _SMALL_FILE_BYTES)
+            if joined := in_crowded_partitions(_distinct_values(small, _entry("path"))):
+                rows = self._scan(joined).hint("rebalance")
+                self._write(rows, self._without(self._entries(), joined))
+
+
+def _entry(path: str) -> Column:
+    return F.regexp_extract(path, ".*/(version=.*)", 1)
+
+
+def _distinct_values(rows: DataFrame, value: Column) -> set[str]:
+    return {found for (found,) in rows.select(value).distinct().collect()}
 
 
 @dataclass(frozen=True)

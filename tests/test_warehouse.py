@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from erario.sources.files import Location
 from erario.sources.scratch import materialize, shared_folder, staged
-from erario.sources.warehouse import Table, Warehouse
+from erario.sources.warehouse import MOST_SMALL_WRITES, Table, Warehouse
 from tests.building import frame
 from tests.comparing import rows
 
@@ -106,6 +106,28 @@ def test_upsert_without_partitions_rewrites_only_the_changes_that_hold_its_keys(
     assert len(table.superseded_paths()) == 1
 
 
+def test_upsert_rewrites_only_the_files_that_hold_its_keys(spark, warehouse, notes, configured):
+    configured({"spark.sql.files.maxRecordsPerFile": "3"})
+    table = warehouse.open(MERGED_BY_YEAR)
+    table.upsert(notes(*[(n, "old", 2020) for n in range(12)]))
+    before = set(table.read().inputFiles())
+    table.upsert(notes((5, "new", 2020)))
+    [rewritten] = before - set(table.read().inputFiles())
+    assert table.superseded_paths() == [rewritten.removeprefix("file://")]
+    in_force = spark.read.option("recursiveFileLookup", True).parquet(*table.paths())
+    assert rows(in_force) == [(n, "new" if n == 5 else "old") for n in range(12)]
+
+
+def test_many_appends_leave_a_short_list_of_files(spark, warehouse, notes, output_root):
+    table = warehouse.open(MERGED_BY_YEAR)
+    for n in range(20):
+        table.append(notes((n, "a", 2020)))
+        assert len(table.paths()) <= MOST_SMALL_WRITES
+    reopened = Warehouse(spark, output_root).open(MERGED_BY_YEAR)
+    assert reopened.version() == table.version() > 20
+    assert rows(reopened.read()) == [(n, "a", 2020) for n in range(20)]
+
+
 def test_upsert_can_take_out_keys_that_get_no_rows(warehouse, notes):
     table = warehouse.open(MERGED)
     table.upsert(notes((1, "a", 2020), (2, "b", 2021)))
