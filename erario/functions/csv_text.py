@@ -12,12 +12,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Every quantifier is possessive, so matching takes linear time and no stack on text of any length.
-_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
-_QUOTED = rf'"{_INSIDE_QUOTES}"?+'
+INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_QUOTED = rf'"{INSIDE_QUOTES}"?+'
 _AT_FIELD_START = r"(?<![^,\n])"
 _RECORD = rf'(?:[^"\r\n]++|{_AT_FIELD_START}{_QUOTED}|"|\r(?!\n))++'
 _FIELD = rf"(?:{_QUOTED})?+[^,]*+"
-_QUOTED_FIELD = rf'(?s)^"({_INSIDE_QUOTES})"?+(.*+)'
+_QUOTED_FIELD = rf'(?s)^"({INSIDE_QUOTES})"?+(.*+)'
 
 
 def records(text: Column) -> Column:

@@ -6,13 +6,14 @@ the same row, so numbering records and recognising the last one need no shuffle
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.functions import csv_text
-from erario.functions.text import detect_charset, is_total_line, read_as_latin1
+from erario.functions.text import LATIN1, detect_charset, is_total_line, read_as_latin1
 from erario.ledgers import LEDGERS, RECORD_FIELDS
 from erario.operators.cleaning import where_computed
+from erario.operators.lookups import lookup_table
 
 Decoder = Callable[[Column], Column]
 
@@ -64,17 +65,24 @@ def export_records(
     """
     details = [name for name in files.columns if name != "file_bytes"]
     wanted = F.slice("_records", 2, F.col("record_count") if first is None else first)
-    records = _split_files(files, decode).select(
+    return _explode_records(_split_files(files, decode), details, wanted, F.lit(1))
+
+
+def _explode_records(
+    split: DataFrame, details: list[str], wanted: Column, first_line_no: Column
+) -> DataFrame:
+    records = split.select(
         *details,
         "_places",
         "record_count",
+        first_line_no.alias("_first"),
         F.posexplode(F.when(_is_accepted(), wanted)).alias("_index", "_record"),
     )
     written = records.withColumn("_fields", csv_text.fields(F.col("_record"))).withColumns(
         {name: _written_field(F.col("_fields"), name) for name in RECORD_FIELDS}
     )
     values = F.struct(*[csv_text.field_value(F.col(name)).alias(name) for name in RECORD_FIELDS])
-    line_no = F.col("_index") + 1
+    line_no = F.col("_index") + F.col("_first")
     # The generator and the null-safe test keep later filters from being pushed down to the scan,
     # where Spark would split every file and record again to evaluate them.
     return written.withColumn("_values", values).select(
@@ -90,6 +98,59 @@ def export_lines(files: DataFrame) -> DataFrame:
     return export_records(files).where(~F.col("is_last")).drop("is_last")
 
 
+def lines_of_parts(parts: DataFrame) -> DataFrame:
+    """``export_lines`` for files that are stored in parts, each holding whole records.
+
+    The parts of a large file learn their header and line numbers from one small row per part.
+    """
+    key, size = ["file_id", "part_offset"], F.array_size("_records")
+    file = Window.partitionBy("file_id")
+    counted = _split_files(parts.where("part_length < size_bytes"), read_as_latin1)
+    context = counted.select(*key, "_places", size.alias("size")).select(
+        *key,
+        F.min_by("_places", F.expr("if(size > 0, part_offset, NULL)")).over(file).alias("places"),
+        (F.sum("size").over(file.orderBy("part_offset")) - F.col("size")).alias("before"),
+        (F.sum("size").over(file) - 1).alias("all_records"),
+    )
+    split = _split_files(parts.join(lookup_table(context), key, "left"), read_as_latin1)
+    split = split.withColumns(
+        {
+            "_places": F.coalesce("places", "_places"),
+            "record_count": F.coalesce("all_records", "record_count"),
+        }
+    )
+    wanted = F.slice("_records", F.when(F.col("before") > 0, 1).otherwise(2), size)
+    records = _explode_records(split, ["file_id"], wanted, F.greatest("before", F.lit(1)))
+    return records.where(~F.col("is_last")).drop("is_last")
+
+
+def headers_of_parts(parts: DataFrame) -> DataFrame:
+    """One row per file that is stored in parts, with just its header as ``file_bytes``."""
+    first = csv_text.first_record(read_as_latin1(F.col("file_bytes")))
+    header = F.min_by("first", F.when(F.isnotnull("first"), F.col("part_offset")))
+    by_file = parts.withColumn("first", first).groupBy("file_id", "ledger", "file_name")
+    return by_file.agg(F.encode(F.coalesce(header, F.lit("")), LATIN1).alias("file_bytes"))
+
+
+def named_columns(files: DataFrame) -> DataFrame:
+    """Every record after a header, as ``headers`` and ``fields``, less the unnamed columns.
+
+    A comma at the end of each line makes such a column. All others stay, also in rejected files.
+    """
+    named = F.transform("_header", lambda name, place: F.when(name.isNotNull(), place))
+    records = _split_files(files, read_as_latin1).select(
+        "file_id",
+        F.array_compact("_header").alias("headers"),
+        F.array_compact(named).alias("_named"),
+        F.slice("_records", 2, F.array_size("_records")).alias("_records"),
+    )
+    written = records.select("*", F.posexplode_outer("_records")).where(F.isnotnull("pos"))
+    fields = F.transform("_named", lambda place: csv_text.field_value(F.get("_fields", place)))
+    return written.withColumn("_fields", F.explode(F.array(csv_text.fields(F.col("col"))))).select(
+        "file_id", (F.col("pos") + 1).alias("line_no"), "headers", fields.alias("fields")
+    )
+
+
 def validate_files(files: DataFrame) -> DataFrame:
     """Each file's character set, its number of records, and its first defect or ``ok``."""
     last_fields = csv_text.fields(F.try_element_at("_records", F.lit(-1)))

@@ -33,6 +33,15 @@ def latest_exports(
     )
 
 
+def require_reports(files: DataFrame) -> None:
+    """Fail unless every file has its unit and month. Without, all would restate one report."""
+    if unknown := files.where(F.isnull("unit_id") | F.isnull("fiscal_month")).count():
+        raise ValueError(
+            f"{unknown} files belong to no report; put them in folders like "
+            "expenses/unit_id=7/fiscal_month=2024-01"
+        )
+
+
 def in_force(lines: DataFrame, loads: DataFrame) -> DataFrame:
     """The lines, or sums per load, of each report's latest load, with its unit, month and year.
 

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.functions.money import FIXED_RATE
+from erario.functions.money import FIXED_RATE, checked_rate
 from erario.ledgers import EXPENSES, REVENUES, Ledger
 from erario.operators.cleaning import clean_lines, sum_lines, to_trusted
 from erario.operators.consolidation import consolidate, lines_of
@@ -25,10 +25,12 @@ class Books:
     data_dir: str
     rate: Decimal = FIXED_RATE
 
+    def __post_init__(self) -> None:
+        checked_rate(self.rate)
+
     def export_files(self, ledger: Ledger | None = None) -> DataFrame:
         """Delivered files, one per row."""
-        files = read_export_files(self.spark, self.data_dir)
-        return files.where(ledger.owns_row()) if ledger else files
+        return read_export_files(self.spark, self.data_dir, ledger)
 
     def loads(self, ledger: Ledger | None = None) -> DataFrame:
         """The log of the loads that filled the raw tables."""

@@ -19,13 +19,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.dates import as_utc
+from erario.functions.money import or_zero, total
 from erario.ledgers import LEDGERS, Ledger
-from erario.operators.rates import RATE_DATE, require_rate
+from erario.operators.groups import join_group_facts
+from erario.operators.rates import RATE_DATE, chosen_rate, require_rate
 from erario.plans.books import Books
 from erario.plans.journal import RetryPolicy, RunJournal
-from erario.plans.zone_builds import DEFAULT_RUN_TIME, write_consolidated, write_raw, write_trusted
+from erario.plans.zone_builds import (
+    DEFAULT_RUN_TIME,
+    traced_lines,
+    write_consolidated,
+    write_raw,
+    write_trusted,
+)
 from erario.session import run_together
 from erario.sources import zones
+from erario.sources.csv_files import PART_BYTES, read_in_parts
+from erario.sources.plain_files import list_plain_files
+from erario.sources.tables import both_ledgers
 from erario.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,6 +46,10 @@ class RunFailedError(RuntimeError):
     """A task used up its retries. The run can be resumed once the cause is mended."""
 
 
+class RunSupersededError(RuntimeError):
+    """Something else has replaced a table that the run wrote, so the run can't be continued."""
+
+
 @dataclass(frozen=True)
 class Task:
     """One step of the run, and the table it replaces."""
@@ -54,6 +69,7 @@ class EtlRun:
         settings = self.journal.settings()
         self._books = Books(warehouse.spark, settings["data_dir"], Decimal(settings["rate"]))
         self._run_time = datetime.fromisoformat(settings["run_time"])
+        self._part_bytes = settings["part_bytes"]
         self._branches = [self._branch(ledger) for ledger in LEDGERS]
         self._consolidate = Task("consolidate", zones.CONSOLIDATED, self._write_refined)
         self.tasks = [*(task for branch in self._branches for task in branch), self._consolidate]
@@ -66,35 +82,49 @@ class EtlRun:
         rate: Decimal,
         run_time: datetime,
         run_id: str | None = None,
+        part_bytes: int | None = None,
     ) -> "EtlRun":
-        """Store a new run's settings, so that both ledgers get one rate and one load time."""
+        """Store a new run's settings, so that both ledgers get one rate and one load time.
+
+        With ``part_bytes``, the run takes plain files and reads them in parts of that size.
+        """
         run_id = run_id or uuid.uuid4().hex
         RunJournal(warehouse.root / "runs" / run_id).save_settings(
-            {"data_dir": data_dir, "rate": str(rate), "run_time": as_utc(run_time).isoformat()}
+            {
+                "data_dir": data_dir,
+                "rate": str(rate),
+                "run_time": as_utc(run_time).isoformat(),
+                "part_bytes": part_bytes,
+            }
         )
         return cls(warehouse, run_id)
 
     def _branch(self, ledger: Ledger) -> list[Task]:
-        store, books = self.warehouse, self._books
-        landing, raw = zones.landing(ledger), zones.raw(ledger)
+        store, books, in_parts = self.warehouse, self._books, self._part_bytes is not None
+        landing = zones.landed_parts(ledger) if in_parts else zones.landing(ledger)
+
+        def land() -> None:
+            if in_parts:
+                listed = list_plain_files(store.spark, books.data_dir).where(ledger.owns_row())
+                store.replace(landing, read_in_parts(listed, self._part_bytes))
+            else:
+                store.replace(landing, books.export_files(ledger))
+
+        def load() -> None:
+            write_raw(store, ledger, store.read(landing), self._run_time, in_parts=in_parts)
+
+        def clean() -> None:
+            write_trusted(store, ledger, store.read(zones.raw(ledger)), books.rate, traced=in_parts)
+
         return [
-            Task(
-                f"land_{ledger.name}",
-                landing,
-                lambda: store.replace(landing, books.export_files(ledger)),
-            ),
-            Task(
-                f"load_{ledger.name}",
-                raw,
-                lambda: write_raw(store, ledger, store.read(landing), self._run_time),
-            ),
-            Task(
-                f"clean_{ledger.name}",
-                zones.trusted(ledger),
-                lambda: write_trusted(store, ledger, store.read(raw), books.rate),
-            ),
+            Task(f"land_{ledger.name}", landing, land),
+            Task(f"load_{ledger.name}", zones.raw(ledger), load),
+            Task(f"clean_{ledger.name}", zones.trusted(ledger), clean),
         ]
 
+    def _version_of(self, task: Task) -> int:
+        return self.warehouse.open(task.output).version()
+
     def _write_refined(self) -> None:
         trusted = [self.warehouse.read(zones.trusted(ledger)) for ledger in LEDGERS]
         write_consolidated(self.warehouse, *trusted)
@@ -107,12 +137,19 @@ class EtlRun:
         A task that keeps failing holds up only the tasks after it. ``before_attempt`` is called
         as part of every attempt, so an error from it fails the attempt.
         """
-        execution = self.journal.begin_execution()
         finished = self.journal.finished_tasks()
+        for task in self.tasks:
+            if task.name in finished and finished[task.name] != self._version_of(task):
+                raise RunSupersededError(
+                    f"{task.output.full_name} has changed since run {self.run_id} wrote it; "
+                    "start a new run"
+                )
+        execution = self.journal.begin_execution()
 
-        def attempt(task: Task) -> None:
+        def attempt(task: Task) -> int:
             before_attempt(task)
             task.action()
+            return self._version_of(task)
 
         def run_in_order(tasks: list[Task]) -> bool:
             return all(
@@ -151,11 +188,78 @@ def run_budget_etl(
     ``rate`` is given; without either, the run fails before it writes. Files with a wrong header
     are listed and skipped. A failed run raises ``RunFailedError``, and ``resume_run`` continues it.
     """
-    rate = rate or require_rate(Books(spark, data_dir).fx_responses(), rate_date)
+    rate = chosen_rate(rate, Books(spark, data_dir).fx_responses, rate_date)
     run = EtlRun.set_up(Warehouse(spark, output_root), data_dir, rate, run_time, run_id)
     return run.execute(RetryPolicy(delay_seconds=retry_delay))
 
 
+def build_zones_from_large_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_root: str | None = None,
+    part_bytes: int = PART_BYTES,
+    rates_dir: str | None = None,
+    rate_date: date = RATE_DATE,
+    rate: Decimal | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    run_id: str | None = None,
+    retry_delay: float = RetryPolicy.delay_seconds,
+) -> DataFrame:
+    """Run the whole job on a folder of plain CSV files of any size.
+
+    A file above ``part_bytes`` is landed and loaded in parts, by many tasks. The rows, rules and
+    retries are those of ``run_budget_etl``. The stored rates may lie in another folder,
+    ``rates_dir``. Afterwards, ``account_for_files`` tells what became of each file.
+    """
+    if part_bytes < 1:
+        raise ValueError("part_bytes must be positive")
+    rate = chosen_rate(rate, Books(spark, rates_dir or data_dir).fx_responses, rate_date)
+    run = EtlRun.set_up(Warehouse(spark, output_root), data_dir, rate, run_time, run_id, part_bytes)
+    return run.execute(RetryPolicy(delay_seconds=retry_delay))
+
+
+def account_for_files(spark: SparkSession, output_root: str) -> DataFrame:
+    """Follow every file that ``build_zones_from_large_files`` landed through the stored zones.
+
+    Shows whether it was accepted, its raw and trusted rows, their ``amount``, and the part of that
+    whose source name reached the refined table.
+    """
+    warehouse = Warehouse(spark, output_root)
+
+    def stored(table: Callable[[Ledger], Table]) -> DataFrame:
+        return both_ledgers(lambda ledger: warehouse.read(table(ledger)).drop("ledger"))
+
+    names = warehouse.read(zones.CONSOLIDATED).select("source_name").distinct()
+    by_name = traced_lines(warehouse).groupBy("file_id", "source_name")
+    sums = by_name.agg(F.count("*").alias("lines"), total("amount").alias("amount"))
+    trusted = (
+        join_group_facts(sums, names.withColumn("refined", F.lit(True)), ["source_name"], "left")
+        .groupBy("file_id")
+        .agg(
+            F.sum("lines").alias("trusted_rows"),
+            total("amount").alias("amount"),
+            total(F.when(F.col("refined"), F.col("amount"))).alias("refined_amount"),
+        )
+    )
+    raw = stored(zones.raw).groupBy("file_id").agg(F.count("*").alias("raw_rows"))
+    return (
+        stored(zones.landed_parts)
+        .where(F.col("part_offset") == 0)
+        .join(stored(zones.rejected_files).select("file_id", "missing_headers"), "file_id", "left")
+        .join(raw, "file_id", "left")
+        .join(trusted, "file_id", "left")
+        .select(
+            "file_id",
+            "ledger",
+            "size_bytes",
+            F.isnull("missing_headers").alias("accepted"),
+            *[F.zeroifnull(name).alias(name) for name in ("raw_rows", "trusted_rows")],
+            *[or_zero(name).alias(name) for name in ("amount", "refined_amount")],
+        )
+    )
+
+
 def resume_run(
     spark: SparkSession,
     output_root: str,
@@ -163,7 +267,10 @@ def resume_run(
     run_id: str,
     retry_delay: float = RetryPolicy.delay_seconds,
 ) -> DataFrame:
-    """Continue a stopped run from what it stored, attempting only its unfinished tasks."""
+    """Continue a stopped run from what it stored, attempting only its unfinished tasks.
+
+    If a later run has replaced any of its tables, this raises ``RunSupersededError``.
+    """
     run = EtlRun(Warehouse(spark, output_root), run_id)
     return run.execute(RetryPolicy(delay_seconds=retry_delay))
 

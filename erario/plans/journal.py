@@ -58,27 +58,29 @@ class RunJournal:
         outcomes = self._folder / "outcomes"
         return [(outcomes / name).read_json() for name in outcomes.names()]
 
-    def finished_tasks(self) -> set[str]:
-        """The tasks that have succeeded in any execution."""
+    def finished_tasks(self) -> dict[str, int]:
+        """The tasks that have succeeded in any execution, with the version that each one wrote."""
         attempts = [(self._attempts / name).read_json() for name in self._attempts.names()]
-        return {attempt["task_name"] for attempt in attempts if attempt["succeeded"]}
+        return {done["task_name"]: done["version"] for done in attempts if done["succeeded"]}
 
     def attempts(self) -> DataFrame:
         """Every recorded attempt and its outcome."""
         return self._folder.spark.read.schema(_ATTEMPT_SCHEMA).json(self._attempts.path)
 
     def try_task(
-        self, execution: int, task_name: str, action: Callable[[], object], policy: RetryPolicy
+        self, execution: int, task_name: str, action: Callable[[], int], policy: RetryPolicy
     ) -> bool:
-        """Attempt a task until it succeeds or has no retries left. Say whether it succeeded."""
+        """Attempt a task until it succeeds or has no retries left. Say whether it succeeded.
+
+        ``action`` returns the version of the table that it wrote.
+        """
         for attempt in range(1, policy.retries + 2):
             if attempt > 1:
                 sleep(policy.delay_seconds)
             try:
-                action()
-                error = None
+                version, error = action(), None
             except Exception as failure:
-                error = f"{type(failure).__name__}: {failure}"
+                version, error = None, f"{type(failure).__name__}: {failure}"
                 log.warning("attempt %d of %s failed: %s", attempt, task_name, error)
             (self._attempts / f"{execution:04d}-{task_name}-{attempt}.json").create_json(
                 {
@@ -87,6 +89,7 @@ class RunJournal:
                     "attempt": attempt,
                     "succeeded": error is None,
                     "error": error,
+                    "version": version,
                 }
             )
             if error is None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from erario.functions.money import FIXED_RATE
 from erario.ledgers import EXPENSES, LINE_KEY, RECORD_FIELDS, REVENUES
 from erario.operators import cleaning, consolidation
-from erario.operators.exports import export_records
+from erario.operators.exports import export_lines, export_records, named_columns
 from erario.operators.questions import measure_per_name
 from erario.operators.rates import RATE_DATE, require_rate
 from erario.plans.books import Books
@@ -20,6 +20,17 @@ def show_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("file_id", "ledger", "line_no", *RECORD_FIELDS, "is_last")
 
 
+def show_named_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of every delivered file, without the columns that have no header."""
+    return named_columns(Books(spark, data_dir).export_files())
+
+
+def show_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the accepted files without each file's last, which goes by its position."""
+    lines = export_lines(Books(spark, data_dir).export_files())
+    return lines.select("file_id", "ledger", "line_no", *RECORD_FIELDS)
+
+
 def show_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows that pass the total-line filter."""
     return cleaning.drop_total_lines(Books(spark, data_dir).raw())

@@ -5,6 +5,17 @@ from erario.plans.exploration_sql import SORT_ORDER
 
 EXPORT_RECORDS = statement("SELECT * EXCLUDE (is_ragged) FROM records")
 
+NAMED_COLUMNS = statement("""
+SELECT file_id, own.line_no,
+    list_filter(head.fields, lambda name: name IS NOT NULL) AS headers,
+    list_transform(
+        list_filter(range(1, len(head.fields) + 1), lambda n: head.fields[n] IS NOT NULL),
+        lambda n: own.fields[n]) AS fields
+FROM split_records AS own JOIN split_records AS head USING (file_id)
+WHERE head.line_no = 0 AND own.line_no > 0""")
+
+EXPORT_LINES = statement("SELECT * EXCLUDE (is_ragged, is_last) FROM file_lines")
+
 BOOKINGS = statement("SELECT * FROM raw WHERE NOT contains(item, 'TOTAL')")
 
 SPLIT_LABELS = statement("""

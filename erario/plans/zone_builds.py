@@ -15,8 +15,7 @@ from erario.operators.repeats import without_repeats
 from erario.plans.books import Books
 from erario.session import run_together
 from erario.sources import zones
-from erario.sources.csv_files import read_ledger_lines
-from erario.sources.tables import SCHEMAS, both_ledgers, plain_file_id
+from erario.sources.tables import SCHEMAS, both_ledgers
 from erario.sources.warehouse import Table, Warehouse
 
 # The load time of a call that names none, fixed so that such calls can be repeated exactly.
@@ -29,32 +28,43 @@ class UnreadableAmountError(ValueError):
 
 
 def write_raw(
-    warehouse: Warehouse, ledger: Ledger, files: DataFrame, run_time: datetime
+    warehouse: Warehouse,
+    ledger: Ledger,
+    files: DataFrame,
+    run_time: datetime,
+    *,
+    in_parts: bool = False,
 ) -> DataFrame:
     """Replace a ledger's raw table with the lines of ``files``, and list the files it rejects."""
-    lines = cleaning.stamp_load_time(exports.export_lines(files), run_time)
+    lines = exports.lines_of_parts(files) if in_parts else exports.export_lines(files)
+    rejected = exports.rejected_files(exports.headers_of_parts(files) if in_parts else files)
     raw, _ = run_together(
         warehouse.spark,
-        partial(warehouse.replace, zones.raw(ledger), lines),
-        partial(warehouse.replace, zones.rejected_files(ledger), exports.rejected_files(files)),
+        partial(warehouse.replace, zones.raw(ledger), cleaning.stamp_load_time(lines, run_time)),
+        partial(warehouse.replace, zones.rejected_files(ledger), rejected),
     )
     return raw
 
 
 def write_trusted(
-    warehouse: Warehouse, ledger: Ledger, raw: DataFrame, rate: Decimal, strict: bool = False
+    warehouse: Warehouse,
+    ledger: Ledger,
+    raw: DataFrame,
+    rate: Decimal,
+    strict: bool = False,
+    traced: bool = False,
 ) -> DataFrame:
     """Replace a ledger's trusted table with ``raw`` cleaned, and list the lines without an amount.
 
     With ``strict``, an unreadable amount fails the job and leaves the trusted table as it was.
+    With ``traced``, each line keeps the id of its file.
     """
     unreadable = cleaning.lines_without_amount(raw).withColumnsRenamed(
         {"load_id": "export_id", "file_id": "export_id"}
     )
     report = partial(warehouse.replace, zones.unreadable_amounts(ledger), unreadable)
-    build = partial(
-        warehouse.replace, zones.trusted(ledger), cleaning.to_trusted(raw, ledger, rate)
-    )
+    lines = cleaning.clean_lines(raw, rate).withColumnRenamed("amount", ledger.measure)
+    build = partial(warehouse.replace, (zones.traced if traced else zones.trusted)(ledger), lines)
     if not strict:
         return run_together(warehouse.spark, build, report)[0]
     culprit = report().where(F.col("amount_text").isNotNull()).first()
@@ -66,6 +76,13 @@ def write_trusted(
     return build()
 
 
+def traced_lines(warehouse: Warehouse) -> DataFrame:
+    """The lines of both trusted tables with their ``file_id``, if they were written traced."""
+    return both_ledgers(
+        lambda side: warehouse.read(zones.traced(side)).withColumnRenamed(side.measure, "amount")
+    )
+
+
 def write_consolidated(warehouse: Warehouse, expenses: DataFrame, revenues: DataFrame) -> DataFrame:
     """Replace the refined table with the totals of both trusted ledgers."""
     return warehouse.replace(zones.CONSOLIDATED, consolidate(expenses, revenues))
@@ -126,30 +143,6 @@ def build_raw_revenues(
     return write_raw(Warehouse(spark, output_root), REVENUES, files, run_time)
 
 
-def build_zones_from_large_files(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output_root: str | None = None,
-    rate: Decimal = FIXED_RATE,
-    run_time: datetime = DEFAULT_RUN_TIME,
-) -> DataFrame:
-    """Build the raw, trusted and refined tables from CSV files that are too large to land.
-
-    The files lie in the folders ``expenses`` and ``revenues``, and are read in parallel blocks.
-    """
-    warehouse = Warehouse(spark, output_root)
-
-    def build(ledger: Ledger) -> DataFrame:
-        lines = read_ledger_lines(spark, f"{data_dir}/{ledger.name}", ledger)
-        identified = lines.withColumn("file_id", plain_file_id("file_path"))
-        raw = warehouse.replace(zones.raw(ledger), cleaning.stamp_load_time(identified, run_time))
-        return write_trusted(warehouse, ledger, raw, rate)
-
-    trusted = run_together(spark, *[partial(build, ledger) for ledger in LEDGERS])
-    return write_consolidated(warehouse, *trusted)
-
-
 def build_fx_rates(
     spark: SparkSession, data_dir: str, *, output_root: str | None = None
 ) -> DataFrame:

@@ -1,77 +1,86 @@
-"""Read large CSV exports from disk, each file shared among as many tasks as it has blocks.
+"""Cut CSV files of any size into parts that hold whole records.
 
-Deliveries of many files are rows of a table, and are read by ``operators.exports``. This reader is
-for the other case: a few files of gigabytes each, too large to be one value. All files must have
-the same column order, and no field may hold a line break unless ``multi_line`` is set, which gives
-up splitting.
+Whether a line break ends a record depends on every quote before it. So each block of a file is
+read in parallel under all three states that a reader can be in at its start. Following those few
+numbers from the first block on gives each block's true state, and its first true record end.
 """
 
 import re
+from collections.abc import Iterator
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.functions.text import LATIN1
-from erario.ledgers import RECORD_FIELDS, Ledger
+from erario.functions.csv_text import INSIDE_QUOTES
+from erario.sources.plain_files import contents_of, read_ranges, spread_ranges, whole_files
 from erario.sources.scratch import materialize
 
+PART_BYTES = 16 << 20
 
-def scan_csv(
-    spark: SparkSession, path: str, *, encoding: str = LATIN1, multi_line: bool = False
-) -> DataFrame:
-    """All columns of headed CSV files as text, with each record's ``file_path`` and ``position``.
+# The states, each with a text that leads to it. What follows a closing quote reads as at the start
+# of a field: another quote goes on within quotes, and anything else doesn't.
+_AT_FIELD_START, _IN_FIELD, _IN_QUOTES = range(3)
+_LEADS = (b",", b"x", b',"')
 
-    Positions sort a file's records in their order. With the encoding ``UTF-8``, undecodable bytes
-    become U+FFFD. A file whose header differs from the others' fails the scan.
-    """
-    records = spark.read.csv(
-        path, header=True, encoding=encoding, escape='"', enforceSchema=False, multiLine=multi_line
-    )
-    position = F.struct(
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"),
-    )
-    return records.select("*", "_metadata.file_path", position.alias("position"))
+_CLOSED = f'(?<=[,\n])"{INSIDE_QUOTES}"'
+_CLOSED_FIELD = re.compile(_CLOSED.encode())
+_TO_RECORD_END = re.compile(f'(?:[^"\n]++|{_CLOSED}?+|")*+'.encode())
+_TO_LAST_QUOTES = re.compile(rf'(?:[^"]++|{_CLOSED}(?!\Z)|(?<![,\n])")*+'.encode())
 
 
-def drop_unnamed_columns(records: DataFrame) -> DataFrame:
-    """Drop the columns without a header, such as the one that a comma at each line's end makes."""
-    return records.drop(*[name for name in records.columns if re.fullmatch(r"_c\d+", name)])
+def read_in_parts(files: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """The listed files in parts of about ``part_bytes``, with ``part_offset`` and ``file_bytes``.
 
-
-def number_records(records: DataFrame) -> DataFrame:
-    """Replace each record's ``position`` by its ``line_no`` in its file, from 1, and ``is_last``.
-
-    Only the blocks are counted and ordered, so a file is never sorted or gathered in one task.
-    Positions depend on how a scan is split, so the records are stored with them first.
+    A file's parts, in order, are exactly its bytes. Every file has one at least, an empty file too.
     """
-    records = materialize(records.select("*", "position.*").drop("position"))
-    file, size = Window.partitionBy("file_path"), F.col("size")
-    first_line_no = F.sum(size).over(file.orderBy("block")) - size + 1
-    blocks = (
-        records.groupBy("file_path", "block")
-        .agg(F.min("row").alias("first_row"), F.count("*").alias("size"))
-        .select(
-            "file_path",
-            "block",
-            (first_line_no - F.col("first_row")).alias("shift"),
-            F.sum(size).over(file).alias("record_count"),
-        )
+    size, offset = F.col("size_bytes"), F.col("part_offset")
+    large = files.where(size > part_bytes)
+    blocks = large.withColumn(
+        "part_offset", F.explode(F.sequence(F.lit(0), size - 1, F.lit(part_bytes)))
+    ).select("path", offset, F.least(size - offset, F.lit(part_bytes)).alias("part_length"))
+    parts = (
+        spread_ranges(blocks)
+        .mapInArrow(_read_blocks, "path string, offset bigint, readings array<array<bigint>>")
+        .groupBy("path")
+        .applyInArrow(_parts_of_file, "path string, part_offset bigint, part_end bigint")
     )
-    line_no = (F.col("row") + F.col("shift")).cast("int")
-    return (
-        records.join(materialize(blocks), ["file_path", "block"])
-        .withColumns({"line_no": line_no, "is_last": line_no == F.col("record_count")})
-        .drop("block", "row", "shift", "record_count")
+    ranges = (
+        large.join(materialize(parts), "path")
+        .where(offset < size)
+        .withColumn("part_length", F.coalesce("part_end", size) - offset)
+        .drop("part_end")
     )
+    return read_ranges(whole_files(files.where(size <= part_bytes)).unionByName(ranges))
 
 
-def read_ledger_lines(spark: SparkSession, path: str, ledger: Ledger, **options) -> DataFrame:
-    """The records of a ledger's CSV files, but for each file's last, with the raw zone's names.
+def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        readings = [[_read_after(lead, block) for lead in _LEADS] for block in contents_of(batch)]
+        yield pa.record_batch(
+            {"path": batch["path"], "offset": batch["part_offset"], "readings": readings}
+        )
 
-    The options are those of ``scan_csv``.
-    """
-    names = dict(zip(ledger.headers, RECORD_FIELDS))
-    records = drop_unnamed_columns(scan_csv(spark, path, **options)).withColumnsRenamed(names)
-    lines = number_records(records).where(~F.col("is_last"))
-    return lines.select("file_path", "line_no", *RECORD_FIELDS)
+
+def _read_after(lead: bytes, block: bytes) -> tuple[int | None, int]:
+    """Where in the block the first record ends, if any does, and the state at the block's end."""
+    text = lead + block
+    line_break = _TO_RECORD_END.match(text).end()
+    unread = _TO_LAST_QUOTES.match(text).end()
+    if unread == len(text):
+        state = _AT_FIELD_START if text.endswith((b",", b"\n")) else _IN_FIELD
+    else:
+        state = _AT_FIELD_START if _CLOSED_FIELD.match(text, unread) else _IN_QUOTES
+    return line_break + 1 - len(lead) if line_break < len(text) else None, state
+
+
+def _parts_of_file(blocks: pa.Table) -> pa.Table:
+    starts, state = [0], _AT_FIELD_START
+    for block in blocks.select(["offset", "readings"]).sort_by("offset").to_pylist():
+        record_end, state = block["readings"][state]
+        if record_end and block["offset"]:
+            starts.append(block["offset"] + record_end)
+    offsets, ends = (pa.array(bounds, pa.int64()) for bounds in zip(*pairwise([*starts, None])))
+    paths = pa.repeat(blocks["path"][0], len(starts))
+    return pa.table({"path": paths, "part_offset": offsets, "part_end": ends})

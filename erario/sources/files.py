@@ -65,6 +65,23 @@ class Location:
         if store.exists(path) or not store.rename(draft, path):
             raise FileExistsError(self.path)
 
+    def take_place_of(self, address: "Location", keep_as: "Location") -> None:
+        """Move this folder to ``address``. What was there is kept, or put back if the move fails."""
+        occupied = address.exists()
+        if occupied:
+            address._move_to(keep_as)
+        try:
+            self._move_to(address)
+        finally:
+            if occupied and not address.exists():
+                keep_as._move_to(address)
+
+    def _move_to(self, target: "Location") -> None:
+        (store, path), (_, destination) = self._resolve(), target._resolve()
+        store.mkdirs(destination.getParent())
+        if store.exists(destination) or not store.rename(path, destination):
+            raise OSError(f"can't move {self.path} to {target.path}")
+
     def new_child(self, purpose: str) -> "Location":
         """A name in this folder that nothing else has used."""
         return self / f"{purpose}-{uuid.uuid4().hex}"

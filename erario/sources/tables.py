@@ -7,12 +7,13 @@ import re
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from erario.functions.dates import utc_day
 from erario.ledgers import LEDGERS, Ledger
 from erario.sources.files import Location
+from erario.sources.plain_files import list_plain_files, read_ranges, whole_files
 
 _RAW_LINES = (
     "load_id bigint, line_no int, source_label string, item string, amount_text string, "
@@ -49,8 +50,12 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path would have to be a folder. A pattern also matches a table that is one file.
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", data_dir)
-    return reader.parquet(f"{literal_folder}/{{{name}.parquet}}")
+    return reader.parquet(f"{literal_path(data_dir)}/{{{name}.parquet}}")
+
+
+def literal_path(path: str) -> str:
+    """A path written so that Spark takes none of its characters for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
 def both_ledgers(rows_of: Callable[[Ledger], DataFrame]) -> DataFrame:
@@ -59,29 +64,12 @@ def both_ledgers(rows_of: Callable[[Ledger], DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tagged)
 
 
-def plain_file_id(path: str) -> Column:
-    """An id for the plain file at a column of paths, from its name and that of its folder."""
-    return F.xxhash64(F.substring_index(path, "/", -2))
-
-
-def read_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered files: the ``export_files`` table or, without it, plain files.
-
-    Plain files lie in the folders ``expenses`` and ``revenues``. They are identified by their
-    ledger and name, dated by their modification time and all attributed to unit 0. Spark skips
-    plain files that are empty or hidden.
-    """
+def read_export_files(
+    spark: SparkSession, data_dir: str, ledger: Ledger | None = None
+) -> DataFrame:
+    """The files delivered for one ledger or both: the ``export_files`` table, or else plain files."""
+    wanted = ledger.owns_row() if ledger else F.lit(True)
     if (Location(spark, data_dir) / "export_files.parquet").exists():
-        return read_table(spark, data_dir, "export_files")
-    files = both_ledgers(
-        lambda ledger: spark.read.format("binaryFile").load(f"{data_dir}/{ledger.name}")
-    )
-    return files.select(
-        plain_file_id("path").alias("file_id"),
-        "ledger",
-        F.lit(0).cast("bigint").alias("unit_id"),
-        F.trunc(utc_day("modificationTime"), "month").alias("fiscal_month"),
-        F.col("modificationTime").alias("exported_at"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("content").alias("file_bytes"),
-    )
+        return read_table(spark, data_dir, "export_files").where(wanted)
+    files = read_ranges(whole_files(list_plain_files(spark, data_dir).where(wanted)))
+    return files.select(StructType.fromDDL(SCHEMAS["export_files"]).names)

@@ -1,5 +1,7 @@
 """The tables that carry the ledgers from delivery to report: landing, raw, trusted and refined."""
 
+from dataclasses import replace
+
 from erario.ledgers import EXPENSES, RECORD_FIELDS, REVENUES, Ledger
 from erario.sources.tables import SCHEMAS
 from erario.sources.warehouse import Table
@@ -50,6 +52,16 @@ def landing(ledger: Ledger) -> Table:
     )
 
 
+def landed_parts(ledger: Ledger) -> Table:
+    """The ledger's area of the landing zone for files of any size."""
+    return Table(
+        "landing",
+        f"{ledger.name}_parts",
+        f"Every delivered export of {ledger.name}, byte for byte, in parts that hold whole records.",
+        f"{SCHEMAS['export_files']}, size_bytes bigint, part_offset bigint, part_length bigint",
+    )
+
+
 def raw(ledger: Ledger) -> Table:
     """The ledger's raw table."""
     content = _columns(landing(ledger), "file_bytes")
@@ -102,6 +114,12 @@ def trusted(ledger: Ledger) -> Table:
     )
 
 
+def traced(ledger: Ledger) -> Table:
+    """The ledger's trusted table, as the jobs write it that keep each line's ``file_id``."""
+    table = trusted(ledger)
+    return replace(table, schema=f"{table.schema}, file_id bigint")
+
+
 def unreadable_amounts(ledger: Ledger) -> Table:
     """The lines that reached the ledger's trusted table without an amount."""
     lines = raw(ledger)

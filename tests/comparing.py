@@ -1,6 +1,7 @@
 """Compare Spark results with DuckDB's, or with rows written out in a test."""
 
 import math
+import re
 from collections.abc import Iterable
 from datetime import datetime, timezone
 from pathlib import Path
@@ -67,7 +68,9 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
+    """Names and types, without time units and the engines' own names for list elements."""
+    detail = re.compile(r"\[.*|(?<=<)\w+: | not null")
+    return [(field.name, detail.sub("", str(field.type))) for field in table.schema]
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:

@@ -4,17 +4,13 @@ import random
 from collections import defaultdict
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from erario import EXPENSES
 from erario.functions import csv_text
 from erario.functions.text import read_as_utf8
 from erario.operators import exports
 from erario.plans.exploration import encoding_audit, scan_exports_lossy
 from erario.plans.steps import show_export_records
-from erario.sources import csv_files
 from erario.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.building import EXPENSES_CSV, REVENUES_CSV, export_file, frame
@@ -127,31 +123,9 @@ def test_validation_names_the_first_defect(spark):
     assert [row[1:] for row in report] == list(cases.values())
 
 
-def test_files_in_many_blocks_lose_only_their_last_record(spark, tmp_path, configured):
-    configured({"spark.sql.files.maxPartitionBytes": "16k"})
-    expected = []
-    for name, length in {"a": 5000, "b": 3, "c": 0}.items():
-        lines = [(f"{n} - AÇÃO", f'{name} 3/4"', f" {n},00 ") for n in range(length)]
-        written = [f'{label},"{item}"","{amount}",' for label, item, amount in lines]
-        text = "\r\n".join(["Fonte de Recursos,Despesa,Liquidado,", *written, ",Soma,1,"])
-        (tmp_path / f"{name}.csv").write_bytes(text.encode("latin-1"))
-        expected += [(line_no, *line) for line_no, line in enumerate(lines, start=1)]
-    assert csv_files.scan_csv(spark, str(tmp_path)).select("position.block").distinct().count() > 5
-    lines = csv_files.read_ledger_lines(spark, str(tmp_path), EXPENSES)
-    assert [line[1:] for line in rows(lines)] == expected
-
-
-def test_file_scan_drops_unnamed_columns_and_can_read_lossily(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes(EXPENSES_CSV)
-    records = csv_files.drop_unnamed_columns(
-        csv_files.scan_csv(spark, str(tmp_path), encoding="UTF-8")
-    )
-    assert records.columns == [*EXPENSES.headers, "file_path", "position"]
-    assert records.orderBy("position").first()["Despesa"] == "SAL�RIOS"
-
-
-def test_file_scan_refuses_mixed_column_orders(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes(EXPENSES_CSV)
-    (tmp_path / "b.csv").write_bytes(b"Despesa,Fonte de Recursos,Liquidado,\nx,y,1,\n")
-    with pytest.raises((PySparkException, Py4JJavaError), match="FAILED_READ_FILE"):
-        csv_files.read_ledger_lines(spark, str(tmp_path), EXPENSES).collect()
+def test_only_columns_without_a_header_are_dropped(spark):
+    files = revenue_files(spark, b'a,,b,\n1,2,"\xe7\n3",4\n5', b"", b"only a header")
+    assert ordered_rows(exports.named_columns(files)) == [
+        (0, 1, ["a", "b"], ["1", "ç\n3"]),
+        (0, 2, ["a", "b"], ["5", None]),
+    ]
