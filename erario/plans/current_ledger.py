@@ -11,8 +11,9 @@ from erario.functions.money import FIXED_RATE, or_zero, total
 from erario.ledgers import LOAD_KEY, REPORT_KEY
 from erario.operators.cleaning import clean_lines
 from erario.operators.exports import check_headers, export_lines
-from erario.operators.restatements import latest_exports
+from erario.operators.restatements import latest_exports, require_reports
 from erario.plans.books import Books
+from erario.sources.input_log import pending_deliveries
 from erario.sources.scratch import materialize
 from erario.sources.warehouse import Table, Warehouse
 
@@ -26,6 +27,7 @@ CURRENT_LINES = Table(
     f"{_EXPORT}, line_no int, source_id string, source_name string, item string, "
     "amount decimal(20,2)",
     partition_by="fiscal_month",
+    bucket="pmod(unit_id DIV 1024, 4096)",
     key=tuple(REPORT_KEY),
 )
 CURRENT_EXPORTS = Table(
@@ -79,36 +81,53 @@ def merge_loads(warehouse: Warehouse, loads: DataFrame, lines: DataFrame) -> Non
     otherwise. So batches can be merged in any order, and any number of times.
     """
     newer = _newer_than_stored(warehouse, latest_exports(loads).withColumn("file_id", _no_id()))
-    new_lines = lines.where(_in_id_range(newer, "load_id")).join(newer, LOAD_KEY)
-    _replace_reports(warehouse, newer, new_lines)
+    _store_loads(warehouse, newer, lines)
+
+
+def _store_loads(warehouse: Warehouse, loads: DataFrame, lines: DataFrame) -> None:
+    own_lines = lines.where(_in_id_range(loads, "load_id")).join(loads, LOAD_KEY)
+    _replace_reports(warehouse, loads, own_lines)
+
+
+def take_in_late_lines(warehouse: Warehouse, books: Books) -> None:
+    """Store again the loads in force that have rows in raw files not seen before."""
+    for delivery in pending_deliveries(warehouse, CURRENT_LINES.name, books.data_dir):
+        if warehouse.open(CURRENT_EXPORTS).exists():
+            loads = warehouse.read(CURRENT_EXPORTS).where(F.isnotnull("load_id"))
+            if not delivery.starts_over:
+                loads = loads.join(delivery.raw.select(*LOAD_KEY).distinct(), LOAD_KEY, "left_semi")
+            _store_loads(warehouse, materialize(loads), books.lines())
 
 
 def merge_files(warehouse: Warehouse, files: DataFrame, rate: Decimal) -> DataFrame:
-    """Merge delivered files into the current ledger, and return the outcome for every report.
+    """Merge delivered files into the current ledger, and return each report's candidate.
 
-    A report's candidate is its latest file with a proper header. The outcome is ``inserted`` for a
-    new report, ``replaced``, ``stale`` if a later export is stored, or ``untouched`` if the report
-    has no candidate. Only the files that win are split into lines.
+    That is its latest file with a proper header. Only the files that win are split into lines.
     """
     checked = materialize(check_headers(files).drop("file_bytes"))
     is_accepted = F.array_size("missing_headers") == 0
-    warehouse.replace(UNMERGED_FILES, checked.where(~is_accepted))
     accepted = checked.where(is_accepted)
+    require_reports(accepted)
+    warehouse.replace(UNMERGED_FILES, checked.where(~is_accepted))
     candidates = latest_exports(accepted, "file_id").withColumn("load_id", _no_id())
 
-    before = warehouse.read(CURRENT_EXPORTS).select(*REPORT_KEY, _recency().alias("stored"))
     newer = _newer_than_stored(warehouse, candidates)
     winners = files.where(_in_id_range(newer, "file_id")).join(newer, "file_id", "left_semi")
     lines = clean_lines(export_lines(winners), rate)
     _replace_reports(warehouse, newer, lines.withColumn("load_id", _no_id()))
+    return candidates
 
+
+def _outcomes(warehouse: Warehouse, loads: DataFrame, candidates: DataFrame) -> DataFrame:
+    logged = loads.select(*REPORT_KEY).distinct().withColumn("logged", F.lit(True))
+    stored = warehouse.read(CURRENT_EXPORTS).select(*REPORT_KEY, _recency().alias("stored"))
     outcome = (
-        F.when(F.col("stored").isNull(), "inserted")
-        .when(F.col("file_id").isNull(), "untouched")
+        F.when(F.col("file_id").isNull(), "untouched")
         .when(F.col("stored") > _recency(), "stale")
+        .when(F.col("logged").isNull(), "inserted")
         .otherwise("replaced")
     )
-    reports = before.join(candidates, REPORT_KEY, "full")
+    reports = logged.join(candidates, REPORT_KEY, "full").join(stored, REPORT_KEY)
     return reports.select("ledger", "unit_id", "fiscal_month", outcome.alias("outcome"), "file_id")
 
 
@@ -123,8 +142,10 @@ def upsert_restated_exports(
     """Maintain the current ledger from the load log, restated exports replacing earlier ones.
 
     The loads exported before ``backfill_until`` are stored first, and the rest are merged in.
+    Lines that arrive late for a load in force enter with the next run.
     """
     books, warehouse = Books(spark, data_dir, rate), Warehouse(spark, output_root)
+    take_in_late_lines(warehouse, books)
     is_backfill = F.col("exported_at") < day_start(backfill_until)
     for batch in (is_backfill, ~is_backfill):
         merge_loads(warehouse, books.loads().where(batch), books.lines())
@@ -140,11 +161,15 @@ def merge_new_export_files(
 ) -> DataFrame:
     """Merge the delivered files into the current ledger, after any logged loads that it lacks.
 
-    Returns every report's outcome, with the count and sum of the lines now stored for it.
+    Returns every report's outcome, with the count and sum of the lines now stored for it. The
+    outcome is ``untouched`` without a candidate, ``stale`` if a later export is in force,
+    ``inserted`` if the load log lacks the report, and else ``replaced``. A rerun says the same.
     """
     books, warehouse = Books(spark, data_dir, rate), Warehouse(spark, output_root)
+    take_in_late_lines(warehouse, books)
     merge_loads(warehouse, books.loads(), books.lines())
-    outcomes = merge_files(warehouse, books.export_files(), rate)
+    candidates = merge_files(warehouse, books.export_files(), rate)
+    outcomes = _outcomes(warehouse, books.loads(), candidates)
     stored = (
         warehouse.read(CURRENT_LINES)
         .groupBy(*REPORT_KEY)

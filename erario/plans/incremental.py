@@ -15,6 +15,8 @@ from erario.operators.cleaning import clean_lines
 from erario.operators.consolidation import join_totals
 from erario.plans.books import Books
 from erario.sources import zones
+from erario.sources.input_log import pending_deliveries
+from erario.sources.scratch import staged
 from erario.sources.warehouse import Table, Warehouse
 
 DAILY_LINES = Table(
@@ -113,7 +115,7 @@ class ConsolidatedTotals:
                 name,
                 "The totals of the batches merged so far, with the time of their latest line.",
                 f"{zones.CONSOLIDATED.schema}, last_loaded_at timestamp",
-                key=("source_id", "source_name"),
+                key=("source_name",),
             )
         )
         self._sides = warehouse.open(
@@ -122,8 +124,8 @@ class ConsolidatedTotals:
                 f"{name}_sides",
                 "Expenses so far per source id and name, and revenues so far per name.",
                 "ledger string, source_id string, source_name string, amount decimal(30,2), "
-                "loaded_at timestamp",
-                key=("ledger", "source_id", "source_name"),
+                "loaded_at timestamp, batch bigint",
+                key=("source_name",),
             )
         )
 
@@ -136,33 +138,38 @@ class ConsolidatedTotals:
 
         Batches come with rising numbers. Each table records the number in the same step that
         applies the batch, so one that is offered again, or was interrupted, counts exactly once.
+        Only the stored files that hold one of the batch's names are rewritten.
         """
-        sides = self._sides
-        if not sides.has_applied(batch):
-            latest = F.max("loaded_at").alias("loaded_at")
-            new_sums = (
-                clean_lines(raw, self._rate)
-                .where(F.col("source_name").isNotNull())
-                .withColumn("source_id", EXPENSES.only("source_id"))
-                .groupBy(*sides.table.key)
-                .agg(converted_total("usd_cents", self._rate).alias("amount"), latest)
-            )
-            merged = (
-                sides.read()
-                .unionByName(new_sums)
-                .groupBy(*sides.table.key)
-                .agg(total("amount").alias("amount"), latest)
-            )
-            sides.replace(merged, batch)
+        if not self._sides.has_applied(batch):
+            self._add_to_sides(raw, batch)
         if not self._refined.has_applied(batch):
-            self._refined.replace(_consolidate_totals(sides.read()), batch)
-
-    def merge_loaded_until(self, raw: DataFrame, end_micros: int) -> None:
-        """Merge the rows loaded since the last such merge, through an instant that numbers them."""
-        loaded_at, merged_until = F.col("loaded_at"), self._sides.last_batch()
-        if merged_until is not None:
-            raw = raw.where(loaded_at > F.timestamp_micros(F.lit(merged_until)))
-        self.merge(raw.where(loaded_at <= F.timestamp_micros(F.lit(end_micros))), end_micros)
+            changed, shown = self._sides.read(), self._refined.last_batch()
+            if shown is not None:
+                changed = changed.where(F.col("batch") > shown)
+            self._refined.upsert(_consolidate_totals(changed), changed, batch)
+
+    def clear(self, batch: int) -> None:
+        """Forget all earlier batches. This step is numbered like a batch, and happens once."""
+        for table in (self._sides, self._refined):
+            if table.exists() and not table.has_applied(batch):
+                table.replace(table.read().limit(0), batch)
+
+    def _add_to_sides(self, raw: DataFrame, batch: int) -> None:
+        """All rows of a name that the batch touches are stored anew, under the batch's number."""
+        side = ["ledger", "source_id", "source_name"]
+        latest = F.max("loaded_at").alias("loaded_at")
+        sums = (
+            clean_lines(raw, self._rate)
+            .where(F.col("source_name").isNotNull())
+            .withColumn("source_id", EXPENSES.only("source_id"))
+            .groupBy(*side)
+            .agg(converted_total("usd_cents", self._rate).alias("amount"), latest)
+        )
+        with staged(sums, self._sides.location.spark) as new_sums:
+            earlier = self._sides.read().join(new_sums, "source_name", "left_semi").drop("batch")
+            merged = earlier.unionByName(new_sums).groupBy(*side)
+            merged = merged.agg(total("amount").alias("amount"), latest, F.lit(batch).alias("batch"))
+            self._sides.upsert(merged, new_sums, batch)
 
 
 def _consolidate_totals(totals: DataFrame) -> DataFrame:
@@ -185,13 +192,18 @@ def merge_consolidated_increments(
 ) -> DataFrame:
     """Bring the refined table up to date by merging the raw rows one load year at a time.
 
-    A later run on the same warehouse merges only the rows loaded after those it already holds.
+    A later run on the same warehouse reads only the files that are new, however old their rows.
     The last batch is offered a second time, as it is after a restart, and changes nothing then.
     """
-    totals = ConsolidatedTotals(Warehouse(spark, output_root), "merged_consolidated", rate)
-    raw = Books(spark, data_dir).raw()
-    years = raw.groupBy(F.year(utc_day("loaded_at"))).agg(F.unix_micros(F.max("loaded_at")))
-    ends = sorted(end for _, end in years.collect())
-    for end in ends + ends[-1:]:
-        totals.merge_loaded_until(raw, end)
+    warehouse = Warehouse(spark, output_root)
+    totals = ConsolidatedTotals(warehouse, "merged_consolidated", rate)
+    for delivery in pending_deliveries(warehouse, "merged_consolidated", data_dir):
+        first_batch = delivery.number * (date.max.year + 1)
+        if delivery.starts_over:
+            totals.clear(first_batch)
+        load_years = delivery.raw.select(F.year(utc_day("loaded_at"))).distinct()
+        years = sorted(year for (year,) in load_years.collect())
+        for year in years + years[-1:]:
+            days = DayRange(date(year, 1, 1), date(year, 12, 31))
+            totals.merge(days.loaded_rows(delivery.raw), first_batch + year)
     return totals.read()

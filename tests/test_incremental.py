@@ -10,6 +10,7 @@ from erario.functions.money import FIXED_RATE
 from erario.plans import current_ledger, current_ledger_sql, incremental, incremental_sql
 from erario.plans.books import Books
 from erario.plans.incremental import ConsolidatedTotals, DayRange
+from erario.sources.input_log import pending_deliveries
 from erario.sources.warehouse import StoredTable, Warehouse
 from tests.building import (
     REVENUES_CSV,
@@ -72,18 +73,92 @@ def test_a_later_run_merges_the_rest_of_a_year(spark, tmp_path, output_root):
     assert rows(merged) == [("1", "A", 7, 3, instant("2023-08-01"))]
 
 
+def test_late_rows_are_merged_once_whatever_their_load_time(spark, tmp_path, output_root):
+    lines = raw_lines(("1 - A", "x", "3"), loaded_at="2023-01-15")
+    books = write_books(tmp_path, raw_expenses=lines, raw_revenues=lines)
+    options = {"output_root": output_root, "rate": Decimal(1)}
+    incremental.merge_consolidated_increments(spark, books, **options)
+    late = {"2021-05-05": "40", "2023-01-15": "500", "2023-02-01": "6000"}
+    arrivals = [raw_line(2, n, "1 - A", "x", late[day], day) for n, day in enumerate(late)]
+    add_rows(books, "raw_expenses", arrivals)
+    merged = incremental.merge_consolidated_increments(spark, books, **options)
+    assert rows(merged) == [("1", "A", 6543, 3, instant("2023-02-01"))]
+    again = incremental.merge_consolidated_increments(spark, books, **options)
+    assert again.inputFiles() == merged.inputFiles()
+
+    lines = raw_lines(("2 - B", "x", "7"))
+    rewritten = write_books(tmp_path / "rewritten", raw_expenses=lines, raw_revenues=lines)
+    merged = incremental.merge_consolidated_increments(spark, rewritten, **options)
+    assert rows(merged) == [("2", "B", 7, 7, instant("2023-01-15"))]
+
+
+def test_an_unconfirmed_delivery_comes_again_as_it_was(spark, tmp_path, output_root):
+    def pending():
+        return pending_deliveries(Warehouse(spark, output_root), "job", books)
+
+    books = write_books(tmp_path, raw_expenses=raw_lines(("1 - A", "first", "3")))
+    next(pending())
+    add_rows(books, "raw_revenues", raw_lines(("1 - A", "second", "3")))
+    found = [(one.number, one.starts_over, rows(one.raw.select("item"))) for one in pending()]
+    assert found == [(1, True, [("first",)]), (2, False, [("second",)])]
+    assert list(pending()) == []
+
+
+def test_late_lines_enter_the_load_in_force(spark, tmp_path, output_root):
+    def current():
+        options = {"output_root": output_root, "rate": Decimal(1)}
+        return current_ledger.upsert_restated_exports(spark, books, **options)
+
+    loads = [load(1, "expenses", exported_at="2022-06-01"), load(2, "expenses")]
+    lines = [raw_line(1, 1, "1 - A", "x", "1"), raw_line(2, 1, "1 - A", "x", "2")]
+    books = write_books(tmp_path, export_loads=loads, raw_expenses=lines)
+    current()
+    add_rows(books, "raw_expenses", [raw_line(n, 2, "1 - A", "x", "5", "2022-01-01") for n in (1, 2)])
+    merged = current()
+    assert rows(merged.select("load_id", "line_no", "amount")) == [(2, 1, 2), (2, 2, 5)]
+    assert current().inputFiles() == merged.inputFiles()
+
+
+def test_a_small_batch_leaves_the_files_of_other_names(spark, tmp_path, output_root, configured):
+    configured({"spark.sql.files.maxRecordsPerFile": "2"})
+    lines = raw_lines(*[(f"{n} - N{n}", "x", "1") for n in range(12)])
+    raw = Books(spark, write_books(tmp_path, raw_expenses=lines, raw_revenues=lines)).raw()
+    totals = ConsolidatedTotals(Warehouse(spark, output_root), "totals", Decimal(1))
+    totals.merge(raw, 0)
+    before = set(totals.read().inputFiles())
+    totals.merge(raw.where("ledger = 'revenues' AND line_no = 1"), 1)
+    assert len(before - set(totals.read().inputFiles())) == 1 < len(before)
+    assert [row[2:4] for row in rows(totals.read())] == [(1, 2)] + [(1, 1)] * 11
+
+
+def test_a_restatement_leaves_the_files_of_other_units(
+    spark, tmp_path, output_root, many_partitions
+):
+    loads = [load(n, "expenses", unit_id=n % 10 * 5000) for n in range(11)]
+    lines = [raw_line(n, 1, "1 - A", "x", "1") for n in range(11)]
+    books = Books(spark, write_books(tmp_path, export_loads=loads, raw_expenses=lines))
+    warehouse = Warehouse(spark, output_root)
+    tables = [current_ledger.CURRENT_LINES, current_ledger.CURRENT_EXPORTS]
+    current_ledger.merge_loads(warehouse, books.loads().where("load_id < 10"), books.lines())
+    before = [set(warehouse.read(table).inputFiles()) for table in tables]
+    current_ledger.merge_loads(warehouse, books.loads(), books.lines())
+    for table, files in zip(tables, before):
+        assert len(files - set(warehouse.read(table).inputFiles())) == 1 < len(files)
+        assert rows(warehouse.read(table).select("load_id")) == [(n,) for n in range(1, 11)]
+
+
 def test_a_merge_that_was_interrupted_counts_once(spark, tmp_path, output_root, monkeypatch):
     lines = raw_lines(("1 - A", "x", "3"))
     raw = Books(spark, write_books(tmp_path, raw_expenses=lines, raw_revenues=lines)).raw()
     totals = ConsolidatedTotals(Warehouse(spark, output_root), "totals", Decimal(1))
-    replace = StoredTable.replace
+    upsert = StoredTable.upsert
 
-    def replace_and_stop(table, *arguments):
-        replace(table, *arguments)
+    def upsert_and_stop(table, *arguments):
+        upsert(table, *arguments)
         raise OSError("made-up crash")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(StoredTable, "replace", replace_and_stop)
+        patch.setattr(StoredTable, "upsert", upsert_and_stop)
         totals.merge(raw, 0)
     totals.merge(raw, 0)
     assert rows(totals.read()) == [("1", "A", 3, 3, instant("2023-01-15"))]
@@ -138,5 +213,6 @@ def test_files_add_replace_or_are_stale_and_merge_only_once(spark, tmp_path, out
     warehouse = Warehouse(spark, output_root)
     assert rows(warehouse.read(current_ledger.UNMERGED_FILES).select("file_id")) == [(13,)]
     stored_files = sorted(warehouse.read(current_ledger.CURRENT_LINES).inputFiles())
-    current_ledger.merge_new_export_files(spark, books, output_root=output_root)
+    again = current_ledger.merge_new_export_files(spark, books, output_root=output_root)
+    assert rows(again) == rows(outcomes)
     assert sorted(warehouse.read(current_ledger.CURRENT_LINES).inputFiles()) == stored_files
