@@ -26,6 +26,8 @@ from erario.plans import (
     incremental,
     line_checks,
     master_data,
+    publishing,
+    release,
     reports,
     steps,
     zone_builds,
@@ -38,7 +40,9 @@ Job = Callable[..., DataFrame]
 _JOB_MODULES = (
     etl,
     zone_builds,
+    release,
     reports,
+    publishing,
     ad_hoc,
     exploration,
     steps,

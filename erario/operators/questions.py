@@ -78,16 +78,19 @@ def mean_lines(sums: DataFrame) -> DataFrame:
     return number_rows(means, order, "place", within=["ledger"])
 
 
-def answer_all_questions(sums: DataFrame) -> DataFrame:
+def answer_all_questions(sums: DataFrame, consolidated: DataFrame | None = None) -> DataFrame:
     """All eight answers from one state of both ledgers' sums per source id and name.
 
-    Each row has the ``question``, a ``source_name``, its ``amount`` and its ``place``.
+    Each row has the ``question``, a ``source_name``, its ``amount`` and its ``place``. Given a
+    ``consolidated`` table, the rankings are taken from it, and the sums need no ids.
     """
-    sums = materialize(sums)
+    if consolidated is None:
+        sums = materialize(sums)
+        consolidated = consolidate_lines(sums)
     question = F.coalesce(*[ledger.only(F.lit(number)) for number, ledger in MEANS.items()])
     columns = ["question", "source_name", "amount", "place"]
     means = mean_lines(sums).withColumn("question", question).select(*columns)
-    return _all_rankings(consolidate_lines(sums)).select(*columns).union(means)
+    return _all_rankings(consolidated).select(*columns).union(means)
 
 
 def _all_rankings(consolidated: DataFrame) -> DataFrame:

@@ -19,9 +19,7 @@ from erario.operators.identities import name_presence
 from erario.operators.ordering import dense_ranks, running_totals, top_ranks
 from erario.operators.questions import TOP_COUNT, leading_sources, with_gross_margin
 from erario.plans.books import Books
-from erario.sources import zones
 from erario.sources.scratch import materialize
-from erario.sources.tables import both_ledgers
 from erario.sources.warehouse import Table, Warehouse
 
 REPORT_PACK = Table(
@@ -120,20 +118,6 @@ def publish_report_pack(
     return Warehouse(spark, output_root).replace(REPORT_PACK, questions.answer_all_questions(sums))
 
 
-def publish_zone_reports(spark: SparkSession, output_root: str) -> DataFrame:
-    """Answer all eight questions from the trusted tables that a run of the whole job stored."""
-    warehouse = Warehouse(spark, output_root)
-
-    def sums(ledger: Ledger) -> DataFrame:
-        by_source = warehouse.read(zones.trusted(ledger)).groupBy("source_id", "source_name")
-        return by_source.agg(
-            total(ledger.measure).alias("amount"), F.count(ledger.measure).alias("known_amounts")
-        )
-
-    pack = warehouse.replace(REPORT_PACK, questions.answer_all_questions(both_ledgers(sums)))
-    return pack.orderBy("question", "place", "source_name")
-
-
 def source_drilldown(
     spark: SparkSession, data_dir: str, *, source_id: str = "001", rate: Decimal = FIXED_RATE
 ) -> DataFrame:

@@ -47,16 +47,15 @@ WORST_MARGIN_SOURCES = statement(_QUESTIONS[6])
 AVG_COLLECTED_PER_SOURCE = statement(_QUESTIONS[7])
 AVG_SPENT_PER_SOURCE = statement(_QUESTIONS[8])
 
-REPORT_PACK = statement(
-    " UNION ALL ".join(
-        f"""
-        SELECT {number} AS question, source_name,
-            COLUMNS('^(ranked_sum|avg_.*)$')::DECIMAL(30,2) AS amount,
-            COLUMNS('^(source_rank|sort_order)$')::BIGINT AS place
-        FROM ({answer})"""
-        for number, answer in _QUESTIONS.items()
-    )
+ALL_ANSWERS = " UNION ALL ".join(
+    f"""
+    SELECT {number} AS question, source_name,
+        COLUMNS('^(ranked_sum|avg_.*)$')::DECIMAL(30,2) AS amount,
+        COLUMNS('^(source_rank|sort_order)$')::BIGINT AS place
+    FROM ({answer})"""
+    for number, answer in _QUESTIONS.items()
 )
+REPORT_PACK = statement(ALL_ANSWERS)
 
 SOURCE_DRILLDOWN = statement("SELECT * FROM consolidated WHERE source_id = '001'")
 

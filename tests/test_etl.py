@@ -7,11 +7,10 @@ import pytest
 
 from erario import EXPENSES, REVENUES, cli
 from erario.operators.rates import MissingRateError
-from erario.plans import catalog, etl
+from erario.plans import catalog, etl, zone_builds
 from erario.plans.ad_hoc import query_zones
 from erario.plans.journal import RetryPolicy
-from erario.plans.reports import publish_zone_reports
-from erario.plans.zone_builds import build_zones_from_large_files
+from erario.plans.publishing import publish_zone_reports
 from erario.sources import zones
 from erario.sources.warehouse import Warehouse
 from tests.building import EXPENSES_CSV, REVENUES_CSV, export_file, instant, write_books
@@ -125,6 +124,27 @@ def test_a_failed_run_resumes_from_what_it_stored(spark, run, output_root):
     assert [outcome["status"] for outcome in run.journal.outcomes()] == ["failed", "succeeded"]
 
 
+def test_a_run_is_not_resumed_over_the_tables_of_a_later_one(spark, run, books, output_root):
+    def fail_cleaning(task):
+        if task.name == "clean_revenues":
+            raise OSError("made-up fault")
+
+    with pytest.raises(etl.RunFailedError):
+        run.execute(AT_ONCE, fail_cleaning)
+    later = rows(etl.run_budget_etl(spark, books, output_root=output_root, rate=Decimal(10)))
+    with pytest.raises(etl.RunSupersededError, match="landing.expenses has changed"):
+        etl.resume_run(spark, output_root, run_id=run.run_id)
+    assert rows(Warehouse(spark, output_root).read(zones.CONSOLIDATED)) == later
+
+
+@pytest.mark.parametrize("rate", ["0", "-1", "0.00004", "1000000", "NaN"])
+def test_a_given_rate_has_the_bounds_of_stored_ones(spark, books, output_root, rate):
+    for job in (etl.run_budget_etl, zone_builds.build_consolidated):
+        with pytest.raises(ValueError, match="above zero and below one million"):
+            job(spark, books, output_root=output_root, rate=Decimal(rate))
+    assert not Path(output_root).exists()
+
+
 def test_catalog_describes_every_stored_column(spark, books, output_root):
     entries = catalog.publish_zone_catalog(
         spark, books, output_root=output_root
@@ -148,7 +168,7 @@ def test_catalog_describes_every_stored_column(spark, books, output_root):
 
 
 def test_reading_files_in_blocks_gives_the_same_table(spark, csv_folder):
-    assert rows(build_zones_from_large_files(spark, csv_folder)) == CONSOLIDATED
+    assert rows(etl.build_zones_from_large_files(spark, csv_folder)) == CONSOLIDATED
 
 
 def test_command_line_runs_the_job_on_plain_csv_files(

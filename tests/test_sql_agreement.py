@@ -27,6 +27,10 @@ from erario.plans import (
     line_checks_sql,
     master_data,
     master_data_sql,
+    publishing,
+    publishing_sql,
+    release,
+    release_sql,
     reports,
     reports_sql,
     steps,
@@ -48,6 +52,9 @@ STATEMENTS = {
     zone_builds.dedupe_raw_zone: zone_builds_sql.DEDUPLICATED_RAW,
     etl.run_budget_etl: etl_sql.CONSOLIDATED_FROM_FILES,
     etl.resume_budget_etl: etl_sql.RECOVERY_DRILL,
+    release.release_checked_exports: release_sql.FILE_VERDICTS,
+    publishing.answer_from_stored_zones: publishing_sql.ANSWERS_FROM_FILES,
+    publishing.publish_open_zones: publishing_sql.PUBLISHED_TABLES,
     reports.top_sources_collected: reports_sql.TOP_SOURCES_COLLECTED,
     reports.top_sources_spent: reports_sql.TOP_SOURCES_SPENT,
     reports.best_margin_sources: reports_sql.BEST_MARGIN_SOURCES,
@@ -114,6 +121,8 @@ STATEMENTS = {
     audits.first_digit_screening: audits_sql.FIRST_DIGIT_SCREENING,
     budgets.revenue_concentration: budgets_sql.REVENUE_CONCENTRATION,
     steps.show_export_records: steps_sql.EXPORT_RECORDS,
+    steps.show_named_columns: steps_sql.NAMED_COLUMNS,
+    steps.show_export_lines: steps_sql.EXPORT_LINES,
     steps.show_bookings: steps_sql.BOOKINGS,
     steps.show_split_labels: steps_sql.SPLIT_LABELS,
     steps.show_converted_amounts: steps_sql.CONVERTED_AMOUNTS,
