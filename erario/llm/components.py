@@ -7,10 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.llm.workers import ship_package
 from erario.operators.graphs import contract, follow_merges
 from erario.operators.groups import with_group_aggregates
 from erario.sources.scratch import materialize
+from erario.sources.workers import ship_package
 
 LINKS_PER_TASK = 1_000_000
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from erario.llm.cap_filters import CapFilters, unit_rows
 from erario.llm.components import spanning_stars, with_component_ids
-from erario.llm.workers import ship_package
 from erario.operators.groups import join_group_facts
 from erario.sources.scratch import materialize
+from erario.sources.workers import ship_package
 
 _SMALL_BUCKET = 16
 _VECTORS_AT_ONCE = 1024

@@ -17,9 +17,10 @@ from xxhash import xxh64_intdigest
 
 from erario.llm.components import spanning_stars, with_component_ids
 from erario.llm.expressions import constant, spare_name, text_or_empty
-from erario.llm.workers import map_slices, ship_package, slice_bounds
+from erario.llm.workers import map_slices
 from erario.operators.groups import join_group_facts
 from erario.sources.scratch import materialize
+from erario.sources.workers import ship_package, slice_bounds
 
 BUCKET_LIMIT = 256
 _HASH_SEED = 42

@@ -11,20 +11,19 @@ from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
 from typing import Any
-from urllib.parse import quote, urlsplit
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from erario.llm.expressions import text_or_empty
 from erario.llm.warc_format import Record, read_records, record_member, sha1_label
-from erario.llm.workers import ship_package
 from erario.operators.groups import join_group_facts
 from erario.operators.lookups import BROADCAST_BYTES, lookup_table
 from erario.sources.files import Location
+from erario.sources.workers import open_store, ship_package
 
 RESPONSE, REVISIT = "response", "revisit"
 _MANIFEST = "manifest"
@@ -151,7 +150,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 def _write_archives(
     batches: Iterator[pa.RecordBatch], folder: str, date: str, archive_bytes: int, level: int
 ) -> Iterator[pa.RecordBatch]:
-    store, folder_path = _open_store(folder)
+    store, folder_path = open_store(folder)
     slices = (batch.slice(start, 64) for batch in batches for start in range(0, len(batch), 64))
     members = (_page_member(page, date, level) for some in slices for page in some.to_pylist())
     for first in members:
@@ -200,7 +199,7 @@ def _read_archives(
 ) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
     for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-        store, inner_path = _open_store(path)
+        store, inner_path = open_store(path)
         with store.open_input_file(inner_path) as archive:
             for record in read_records(io.BufferedReader(archive, _BUFFER_BYTES)):
                 if record.fault and strict:
@@ -234,11 +233,3 @@ def _row(path: str, record: Record) -> dict[str, Any]:
 def _integer(text: str | None) -> int | None:
     fits = re.fullmatch(r"-?[0-9]{1,19}", text or "") and -(1 << 63) <= int(text) < 1 << 63
     return int(text) if fits else None
-
-
-def _open_store(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for an address as Spark writes it, which is not escaped."""
-    address = urlsplit(uri)
-    path = uri.partition(":")[2].removeprefix(f"//{address.netloc}")
-    scheme = {"s3a": "s3"}.get(address.scheme, address.scheme)
-    return fs.FileSystem.from_uri(f"{scheme}://{address.netloc}{quote(path)}")

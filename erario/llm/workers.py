@@ -1,39 +1,15 @@
-"""Running this package's Python on the executors, in pieces of bounded size."""
+"""Running Python on a text column, in pieces of bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-import erario
-from erario.sources.files import TemporaryFolder
-from erario.sources.scratch import shared_folder
+from erario.sources.workers import ship_package, slice_bounds
 
 _SLICE_BYTES = 1 << 20
-_supplied_applications: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make ``erario`` importable on executors where it isn't installed, once per application."""
-    context = spark.sparkContext
-    if context.applicationId in _supplied_applications:
-        return
-    package = Path(erario.__file__).parent
-    if package.is_dir():  # Otherwise it was imported from an archive that Spark already ships.
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-            for source in package.rglob("*.py"):
-                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        target = TemporaryFolder(shared_folder(spark), "code").location / "erario-sources.zip"
-        target.create(content.getvalue())
-        context.addPyFile(target.uri())
-    _supplied_applications.add(context.applicationId)
 
 
 def map_slices(
@@ -53,10 +29,3 @@ def map_slices(
                 yield compute(batch[start:stop])
 
     return compute_slices(values)
-
-
-def slice_bounds(sizes: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
-    """Cut a run of items into slices that exceed ``budget`` by less than their last item."""
-    slice_of = (np.cumsum(sizes, dtype=np.int64) - sizes) // budget
-    starts = np.flatnonzero(np.diff(slice_of, prepend=-1)).tolist()
-    return zip(starts, [*starts[1:], len(sizes)])
