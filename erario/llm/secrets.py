@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.llm.expressions import constant, let, match_spans, running, spare_name, text_or_empty
-from erario.llm.trigrams import ANY_TEXT, TrigramIndex, trigram_query
+from erario.llm.trigrams import ANY_TEXT, TrigramIndex, telling_trigrams, trigram_query
 from erario.operators.lookups import BROADCAST_BYTES, lookup_table
 
 REDACTED = "[REDACTED]"
@@ -62,10 +62,10 @@ def index_for_secrets(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> TrigramIndex:
-    """An index of all documents by the trigrams that ``rules`` make mandatory."""
-    clauses = [clause for rule in rules for clause in trigram_query(rule.pattern)]
+    """An index of all documents by the rarest trigrams that ``rules`` make mandatory."""
+    trigrams = telling_trigrams(trigram_query(rule.pattern) for rule in rules)
     key = _doc_key(id_column, text_column)
-    return TrigramIndex.build(docs, key, text_or_empty(text_column), frozenset().union(*clauses))
+    return TrigramIndex.build(docs, key, text_or_empty(text_column), trigrams)
 
 
 def scan_secrets(

@@ -24,6 +24,7 @@ ANY_TEXT: Query = frozenset({frozenset()})
 _MOST_SPELLINGS = 16
 _MOST_CHARACTERS = 6
 _MOST_CLAUSES = 64
+_COMMONEST_FIRST = " eatinsrolhdcumpgfbyvwkxjqz"
 _REPEATS = (syntax.MAX_REPEAT, syntax.MIN_REPEAT, syntax.POSSESSIVE_REPEAT)
 
 
@@ -35,6 +36,19 @@ def trigram_query(pattern: str) -> Query:
     return _sequence(_parser.parse(pattern))[1]
 
 
+def telling_trigrams(queries: Iterable[Query], per_clause: int = 2) -> frozenset[str]:
+    """The trigrams of each clause that are likely to be rarest in prose.
+
+    They rule out almost as many texts as all its trigrams would, with far fewer postings.
+    """
+
+    def rarity(trigram: str) -> tuple[int, str]:
+        return sum((_COMMONEST_FIRST + letter).index(letter) for letter in trigram), trigram
+
+    clauses = (clause for query in queries for clause in query)
+    return frozenset().union(*(sorted(clause, key=rarity)[-per_clause:] for clause in clauses))
+
+
 def _sequence(parts: Iterable) -> tuple[set[str] | None, Query]:
     """All texts that ``parts`` match one after another, if they are few, and what they require."""
     spellings, query, complete = {""}, ANY_TEXT, True
@@ -103,7 +117,9 @@ class TrigramIndex:
         cls, docs: DataFrame, key: Column, text: Column, trigrams: Collection[str]
     ) -> "TrigramIndex":
         """Index every occurrence of ``trigrams`` in whole texts, whatever its case."""
-        anywhere = F.lit(f"(?=({_prefix_tree(trigrams)}))" if trigrams else "((?!))")
+        # Three character classes reject most places far faster than the tree's branches would.
+        classes = "".join(f"[{_escaped(sorted(set(letters)))}]" for letters in zip(*trigrams))
+        anywhere = F.lit(f"(?={classes})(?=({_prefix_tree(trigrams)}))" if trigrams else "((?!))")
         found = F.array_distinct(F.regexp_extract_all(F.lower(text), anywhere, 1))
         keyed = docs.select(key.alias("doc_key"), found.alias("found"))
         # The outer form keeps Spark from computing the trigrams again to test them for emptiness.
@@ -115,11 +131,14 @@ class TrigramIndex:
         return _simplest(clause & self.trigrams for clause in query)
 
     def candidates(self, queries: Mapping[str, Query]) -> DataFrame:
-        """Each ``doc_key`` that satisfies any of the answerable ``queries``, with their ``names``.
+        """Each ``doc_key`` that satisfies any of the ``queries``, with their ``names``.
 
         All posting lists are intersected in one aggregation: a trigram is a bit, a document gathers
         the bits of its postings, and a clause is a mask that they must cover.
         """
+        queries = {name: self.answerable(query) for name, query in queries.items()}
+        if ANY_TEXT in queries.values():
+            raise ValueError("a query without indexed trigrams needs a full scan")
         used = sorted({trigram for query in queries.values() for c in query for trigram in c})
         place = {trigram: (at // 63, 1 << at % 63) for at, trigram in enumerate(used)}
         terms = [(trigram, *place[trigram]) for trigram in used]
@@ -144,10 +163,14 @@ class TrigramIndex:
         return seen.select("doc_key", names.alias("names")).where(F.size("names") > 0)
 
 
+def _escaped(letters: Iterable[str]) -> str:
+    return "".join(rf"\x{ord(letter):02x}" for letter in letters)
+
+
 def _prefix_tree(texts: Collection[str]) -> str:
     """An expression for any of some equally long ASCII texts that reads each character once."""
     branches = []
     for first, alike in groupby(sorted(texts), key=operator.itemgetter(0)):
         rests = [text[1:] for text in alike]
-        branches.append(rf"\x{ord(first):02x}" + (_prefix_tree(rests) if rests[0] else ""))
+        branches.append(_escaped(first) + (_prefix_tree(rests) if rests[0] else ""))
     return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
