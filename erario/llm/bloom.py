@@ -36,7 +36,9 @@ class BlockedBloomFilter:
         blocks = max(1, min(wanted, max_bytes // (8 * _WORDS)))
         hashed = F.xxhash64(key)
         names = [f"word_{word}" for word in range(_WORDS)]
-        marks = rows.select(F.pmod(hashed, blocks), *[_bit(hashed, F.lit(w)) for w in range(_WORDS)])
+        marks = rows.select(
+            F.pmod(hashed, blocks), *[_bit(hashed, F.lit(w)) for w in range(_WORDS)]
+        )
         blanks = rows.sparkSession.range(blocks).select("id", *[F.lit(0)] * _WORDS)
         by_block = marks.union(blanks).toDF("block", *names).groupBy("block")
         filled = by_block.agg(F.array(*map(F.bit_or, names)).alias("words"))

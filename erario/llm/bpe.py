@@ -80,7 +80,9 @@ def _with_codec(
     """The file is read where the job starts. Each Python worker receives and indexes it once."""
     spark = rows.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
-    return map_slices(spark, values, lambda some: compute(_codec(definition.value), some), data_type)
+    return map_slices(
+        spark, values, lambda some: compute(_codec(definition.value), some), data_type
+    )
 
 
 @lru_cache(maxsize=1)
@@ -194,7 +196,9 @@ def _require_supported(spec: dict) -> None:
     """Refuse the options that would make chunks depend on each other, or merging on chance."""
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     last_step = splitter.get("pretokenizers", [splitter])[-1]
-    options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+    options = [
+        model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")
+    ]
     for token in spec["added_tokens"]:
         options += [token[name] for name in ("single_word", "lstrip", "rstrip")]
         options.append(token["normalized"] and spec["normalizer"])

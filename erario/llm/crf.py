@@ -39,7 +39,9 @@ class SpanTagger:
         As is usual, only features that some inside word has get a weight. Each weight has a step of
         its own, which grows while its gradient keeps its sign (resilient backpropagation).
         """
-        features = pd.Index(np.setdiff1d(words.features[words.form[inside]], [np.uint64(NO_FEATURE)]))
+        features = pd.Index(
+            np.setdiff1d(words.features[words.form[inside]], [np.uint64(NO_FEATURE)])
+        )
         if features.empty:
             return cls(features, np.zeros(0), -_LARGEST_SCORE, 0.0)
         known = features.get_indexer(words.features.ravel()).reshape(words.features.shape)

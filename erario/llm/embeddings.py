@@ -157,7 +157,8 @@ def _verify_tile(tile: pa.Table, threshold: float) -> pa.Table:
 
     at_left, at_right = np.nonzero(np.triu(close, 1) if low == high else close)
     left, right = left[at_left], right[at_right]
-    counts = np.bincount(left, copies[right], len(node)) + np.bincount(right, copies[left], len(node))
+    counts = np.bincount(left, copies[right], len(node))
+    counts += np.bincount(right, copies[left], len(node))
     linked, root = spanning_stars(left, right)
     n_links = counts[linked].astype(np.int64)
     return pa.table({"node": node[linked], "other": node[root], "n_links": n_links})

@@ -348,7 +348,9 @@ def _read(table: str, evidence: str, confidence: float) -> list[Signature]:
     for line in table.strip().splitlines():
         label, keywords, pattern = line.split(" ", 2)
         pattern = pattern.replace("LICENSE", "licen[cs]e").replace("V", "(?:version |ver |v ?)?")
-        signatures.append(Signature(label, tuple(keywords.split(",")), pattern, confidence, evidence))
+        signatures.append(
+            Signature(label, tuple(keywords.split(",")), pattern, confidence, evidence)
+        )
     return signatures
 
 

@@ -41,7 +41,8 @@ class Threshold:
 
     def is_broken(self, counts: Column) -> Column:
         """Whether a text with these counts lies outside the bounds."""
-        value = F.try_divide(counts[self.count], counts[self.per]) if self.per else counts[self.count]
+        count = counts[self.count]
+        value = F.try_divide(count, counts[self.per]) if self.per else count
         outside = (value < F.lit(self.least)) | (value > F.lit(self.most))
         return outside & (counts["n_words"] >= self.from_words)
 

@@ -9,7 +9,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.llm import bpe, embeddings, licenses, mixing, quality, secrets, simhash, toxicity, urls, warc
+from erario.llm import (
+    bpe,
+    embeddings,
+    licenses,
+    mixing,
+    quality,
+    secrets,
+    simhash,
+    toxicity,
+    urls,
+    warc,
+)
 from erario.llm.license_signatures import CORE_NAME
 from erario.llm.tables import read_corpus
 from erario.sources.files import TemporaryFolder
@@ -139,6 +150,6 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's fingerprint of 3-word shingles, and its group at 2 differing bits or fewer."""
+    """Each document's fingerprint of 3-word shingles, and its group at up to 2 differing bits."""
     groups = simhash.simhash_groups(read_corpus(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))

@@ -2,8 +2,8 @@
 
 PAGE_VERDICTS = r"""
 WITH rules(rule_host, rule_path, verdict) AS (
-    VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
-           ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
+    VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'),
+           ('example.org', '/en/1', 'block'), ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
 ),
 addresses AS MATERIALIZED (
     SELECT row_number() OVER () AS page_row, page_id,
@@ -21,8 +21,10 @@ forms AS (
 ),
 winners AS (
     SELECT page_row, as_written, rule_host || rule_path AS rule, verdict
-    FROM forms JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
-    QUALIFY row_number() OVER (PARTITION BY page_row ORDER BY as_written DESC, length(rule) DESC) = 1
+    FROM forms
+    JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+    QUALIFY row_number() OVER (
+        PARTITION BY page_row ORDER BY as_written DESC, length(rule) DESC) = 1
 )
 SELECT page_id, host, path, CASE WHEN as_written THEN rule END AS rule,
        coalesce(verdict, 'allow') AS verdict

@@ -119,7 +119,7 @@ def _verify(text: Column, rules: Column) -> Column:
             return F.struct(*[holder[name].alias(name) for name, holder in fields.items()])
 
         spans = match_spans(text, rule["pattern"], rule["group"])
-        long_enough = F.filter(spans, lambda span: span["end"] - span["start"] >= rule["min_length"])
+        long_enough = F.filter(spans, lambda s: s["end"] - s["start"] >= rule["min_length"])
         return F.transform(long_enough, described)
 
     ordered = F.sort_array(F.flatten(F.transform(rules, secrets_of)))

@@ -48,7 +48,8 @@ def simhash_groups(
     keyed = docs.select(F.col(id_column).alias("key"), text_or_empty(text_column).alias("text"))
     prints = materialize(_fingerprints(keyed, shingle_words))
     grouped = join_group_facts(prints, _classes(prints, max_distance), ["node"])
-    return grouped.select("key", "node", "component_id").toDF(id_column, "fingerprint", "component_id")
+    names = {"key": id_column, "node": "fingerprint"}
+    return grouped.select(*names, "component_id").withColumnsRenamed(names)
 
 
 def drop_near_duplicates(

@@ -19,7 +19,8 @@ _CHANCE_OF_A_FALSE_CUE = 0.05
 _LEAST_RATE_RATIO = 10.0
 _SCORE_OF_ONE_SURE_WORD = 0.8
 _SPAN_MARGINAL = 0.5
-_SCORED = "struct<score double, toxic_spans array<struct<start long, end long, probability double>>>"
+_SPAN = "struct<start long, end long, probability double>"
+_SCORED = f"struct<score double, toxic_spans array<{_SPAN}>>"
 
 
 def fit_toxicity_tagger(
@@ -107,8 +108,8 @@ def label_words(words: Words, toxic: np.ndarray) -> np.ndarray:
 
 def _is_near_copy(words: Words, texts: int) -> np.ndarray:
     """Whether most of a text's runs of three words occurred in earlier texts."""
-    forms = len(words.features)
-    run, distinct = pd.factorize((words.form[:-2] * forms + words.form[1:-1]) * forms + words.form[2:])
+    form, forms = words.form, len(words.features)
+    run, distinct = pd.factorize((form[:-2] * forms + form[1:-1]) * forms + form[2:])
     text, first_text = words.text[2:], np.full(len(distinct), texts)
     np.minimum.at(first_text, run, text)
     return 2 * np.bincount(text, first_text[run] < text, texts) > np.bincount(text, minlength=texts)

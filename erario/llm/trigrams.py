@@ -88,7 +88,9 @@ def _choice(branches: list[tuple[set[str] | None, Query]]) -> tuple[set[str] | N
 
 
 def _any_spelling(spellings: set[str]) -> Query:
-    return _simplest(frozenset(text[at : at + 3] for at in range(len(text) - 2)) for text in spellings)
+    return _simplest(
+        frozenset(text[at : at + 3] for at in range(len(text) - 2)) for text in spellings
+    )
 
 
 def _both(first: Query, second: Query) -> Query:
@@ -142,7 +144,9 @@ class TrigramIndex:
         used = sorted({trigram for query in queries.values() for c in query for trigram in c})
         place = {trigram: (at // 63, 1 << at % 63) for at, trigram in enumerate(used)}
         terms = [(trigram, *place[trigram]) for trigram in used]
-        terms = literal_rows(self.postings.sparkSession, terms, "trigram string, word int, bit long")
+        terms = literal_rows(
+            self.postings.sparkSession, terms, "trigram string, word int, bit long"
+        )
         words = [
             F.bit_or(F.when(F.col("word") == word, F.col("bit"))).alias(f"word_{word}")
             for word in range(len(used) // 63 + 1)

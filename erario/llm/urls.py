@@ -47,9 +47,9 @@ def filter_urls(
     canonical = _rules_that_would_fit(canonical_host(host), canonical_path(path), depths, lengths)
     split = with_fields(pages, split_url(text_or_empty(url_column)))
     probed = sieve.with_possible_hits(split, hits, F.array_union(written, canonical))
-    hits_as_written = F.when(F.size(hits) > 0, F.array_intersect(hits, written)).otherwise(F.array())
+    as_written = F.when(F.size(hits) > 0, F.array_intersect(hits, written)).otherwise(F.array())
     # A generator keeps Spark from copying the probes into the filters that follow.
-    probed = probed.withColumn(hits, F.explode(F.array(F.array(hits, hits_as_written))))
+    probed = probed.withColumn(hits, F.explode(F.array(F.array(hits, as_written))))
     suspect = F.size(F.flatten(hits)) > 0
 
     rank = F.struct("as_written", F.length("rule").alias("length"), "verdict", "rule")

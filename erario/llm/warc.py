@@ -113,7 +113,9 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
         return spark.read.schema(_ARCHIVES).parquet(manifest.path)
     options = {"pathGlobFilter": "*.warc.gz", "recursiveFileLookup": True}
     files = spark.read.load(folder, "binaryFile", **options)
-    return files.select("path", F.lit(None).cast("long").alias("records"), files.length.alias("bytes"))
+    return files.select(
+        "path", F.lit(None).cast("long").alias("records"), files.length.alias("bytes")
+    )
 
 
 def read_warc(archives: DataFrame, *, strict: bool = True, payloads: bool = True) -> DataFrame:

@@ -39,7 +39,9 @@ def record_member(headers: Mapping[str, object], block: bytes, level: int) -> by
         "WARC-Block-Digest": sha1_label(hashlib.sha1(block).digest()),
         "Content-Length": len(block),
     }
-    lines = [f"{name}: {value}" for name, value in {**headers, **framing}.items() if value is not None]
+    lines = [
+        f"{name}: {value}" for name, value in {**headers, **framing}.items() if value is not None
+    ]
     head = "\r\n".join(["WARC/1.1", *lines]).encode()
     return zlib.compress(b"".join([head, _BLANK_LINE, block, _BLANK_LINE]), level, _GZIP)
 

@@ -34,7 +34,8 @@ ODD_TEXTS = [
 # Names that the operators use while they work, and names that need quoting.
 CLASHING_COLUMNS = (
     *("key", "node", "count", "word", "size", "rate", "digest", "id", "vector", "with.dot"),
-    *("_fields", "_KEY", "_key_", "_place", "_kinds", "_hits", "_winner", "_law", "_count", "_first"),
+    *("_fields", "_KEY", "_key_", "_place", "_kinds", "_hits", "_winner"),
+    *("_law", "_count", "_first"),
 )
 
 

@@ -4,7 +4,7 @@ from collections import defaultdict
 
 
 def smallest_reachable(ids, links):
-    """For each position in ``ids``, the smallest non-null id that ``links`` of positions lead to."""
+    """For each position in ``ids``, the smallest non-null id among linked positions."""
     neighbours = defaultdict(set)
     for a, b in links:
         neighbours[a].add(b)

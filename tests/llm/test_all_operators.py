@@ -5,7 +5,19 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from erario.llm import bpe, embeddings, licenses, mixing, quality, queries, secrets, simhash, toxicity, urls, warc
+from erario.llm import (
+    bpe,
+    embeddings,
+    licenses,
+    mixing,
+    quality,
+    queries,
+    secrets,
+    simhash,
+    toxicity,
+    urls,
+    warc,
+)
 from erario.llm.tables import read_corpus
 from tests.llm.corpora import CLASHING_COLUMNS, documents, in_order, prose, write_corpus
 
@@ -31,7 +43,9 @@ def toxicity_without_labels(docs):
 
 
 def block_one_host(pages):
-    rules = pages.sparkSession.createDataFrame([("a.net", "/", "block")], ["host", "path", "verdict"])
+    rules = pages.sparkSession.createDataFrame(
+        [("a.net", "/", "block")], ["host", "path", "verdict"]
+    )
     return urls.filter_urls(pages, rules)
 
 
@@ -78,7 +92,9 @@ def test_other_columns_change_nothing(spark, small_corpus, table, operator, pass
     plain = operator(rows)
     extra = [*CLASHING_COLUMNS, *(name for name in plain.columns if name not in rows.columns)]
     found = operator(rows.withColumns({name: F.lit("mine") for name in extra})).collect()
-    assert in_order([row[name] for name in plain.columns] for row in found) == in_order(plain.collect())
+    assert in_order([row[name] for name in plain.columns] for row in found) == in_order(
+        plain.collect()
+    )
     others = {name: value for name, value in found[0].asDict().items() if name not in plain.columns}
     assert others == dict.fromkeys(CLASHING_COLUMNS * passes_columns_on, "mine")
 
@@ -92,7 +108,9 @@ def test_other_columns_are_not_archived(spark, small_corpus, tmp_path):
 
 @pytest.mark.parametrize("query", BUILT_IN_ONLY)
 def test_no_python_runs_on_the_executors(spark, small_corpus, query):
-    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan_of(query(spark, small_corpus)))
+    assert not re.search(
+        "Python|Pandas|Arrow|Cartesian|NestedLoop", plan_of(query(spark, small_corpus))
+    )
 
 
 @pytest.mark.parametrize(

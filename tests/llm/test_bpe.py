@@ -41,7 +41,7 @@ def assert_agreement(name, texts):
 
 def plain_merge(merges, tokens):
     tokens, ranked = list(tokens), {(a, b): (rank, c) for rank, (a, b, c) in enumerate(merges)}
-    while found := [(ranked[pair], at) for at, pair in enumerate(pairwise(tokens)) if pair in ranked]:
+    while found := [(ranked[ab], at) for at, ab in enumerate(pairwise(tokens)) if ab in ranked]:
         (_, merged), at = min(found)
         tokens[at : at + 2] = [merged]
     return tokens
@@ -70,7 +70,9 @@ def test_verification_and_merging_on_random_vocabularies(seed):
     draw = random.Random(seed)
     words = [draw.choices([0, 0, 1, 2], k=draw.choice([1, 2, 5, 9, 20, 90])) for _ in range(150)]
     tokens, word = table.encode(np.concatenate(words), np.repeat(range(150), list(map(len, words))))
-    assert [tokens[word == at].tolist() for at in range(150)] == [plain_merge(merges, w) for w in words]
+    assert [tokens[word == at].tolist() for at in range(150)] == [
+        plain_merge(merges, w) for w in words
+    ]
 
 
 def test_only_words_that_fail_verification_are_merged(monkeypatch):
@@ -87,7 +89,9 @@ def test_only_words_that_fail_verification_are_merged(monkeypatch):
     assert merged_words[0] == 0 < merged_words[1] < 120
 
 
-PIECES = st.sampled_from(["<|endoftext|>", "<|startoftext|>", "<|", " ", "  ", "\n", "'s", "Σ", "\u0301"])
+PIECES = st.sampled_from(
+    ["<|endoftext|>", "<|startoftext|>", "<|", " ", "  ", "\n", "'s", "Σ", "\u0301"]
+)
 
 
 @pytest.mark.parametrize("name", [WORD_ENDS, SPACES_KEPT])
@@ -128,7 +132,9 @@ def test_a_lossless_vocabulary_gives_the_text_back(spark):
 
 def test_null_and_unknown_ids_decode_to_nothing(spark):
     rows = [(None,), (np.array([99_999, 64, 99_999, 65], "<u4").tobytes(),)]
-    decoded = bpe.decode_documents(spark.createDataFrame(rows, "token_ids binary"), path_of(WORD_ENDS))
+    decoded = bpe.decode_documents(
+        spark.createDataFrame(rows, "token_ids binary"), path_of(WORD_ENDS)
+    )
     assert [row.decoded for row in decoded.collect()] == ["", "a b"]
 
 

@@ -46,8 +46,11 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 def test_every_stage_takes_odd_rows_by_itself(spark, tmp_path):
     rows = [*documents(ODD_TEXTS), (None,) * 5] * 2
     docs = read_corpus(spark, write_corpus(tmp_path, documents=rows), "documents")
-    counts = [len(stage(spark, docs, str(tmp_path)).collect()) for _, stage in corpus_pipeline.STAGES]
-    assert counts[:3] == [0, len(ODD_TEXTS) - 2, len(rows)] and counts[3] > 0 and counts[4] == len(rows)
+    counts = [
+        len(stage(spark, docs, str(tmp_path)).collect()) for _, stage in corpus_pipeline.STAGES
+    ]
+    assert counts[:3] == [0, len(ODD_TEXTS) - 2, len(rows)]
+    assert counts[3] > 0 and counts[4] == len(rows)
 
 
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):

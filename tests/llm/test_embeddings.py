@@ -44,14 +44,18 @@ def test_list_decoding_finds_exactly_the_filters_that_a_vector_passes():
     filters = replace(CapFilters.design(64, 100, 0.9, 0.01, seed=1), words=9, height=0.25, codes=2)
     units = unit_rows(np.random.default_rng(0).standard_normal((40, 64)))
     directions = [
-        (first[:, :, None, None] + second[:, None, :, None] + third[:, None, None, :]).reshape(64, -1)
+        (
+            first[:, :, None, None] + second[:, None, :, None] + third[:, None, None, :]
+        ).reshape(64, -1)
         for first, second, third in cap_filters._directions(filters)
     ]
     expected = set(zip(*np.nonzero(units @ np.hstack(directions) >= filters.height)))
     assert len(expected) > 400 and set(zip(*filters.decode(units))) == expected
 
 
-@pytest.mark.parametrize(("dimension", "vectors"), [(3, 10), (64, 50_000), (64, 10**7), (384, 10**5)])
+@pytest.mark.parametrize(
+    ("dimension", "vectors"), [(3, 10), (64, 50_000), (64, 10**7), (384, 10**5)]
+)
 def test_pairs_at_the_threshold_share_a_filter_at_any_size(dimension, vectors):
     filters = CapFilters.design(dimension, vectors, 0.9, 0.001, seed=0)
     random = np.random.default_rng(9)
@@ -65,7 +69,9 @@ def test_groups_match_brute_force_on_odd_vectors(spark, tmp_path):
     random = np.random.default_rng(1)
     base = unit_rows(random.standard_normal((40, 64)))
     step = at_cosine(base[:20], 0.93, random)
-    rows = as_rows(base, 7 * step, at_cosine(step, 0.93, random), at_cosine(base[20:], 0.8999, random))
+    rows = as_rows(
+        base, 7 * step, at_cosine(step, 0.93, random), at_cosine(base[20:], 0.8999, random)
+    )
     odd = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     short = [[1.0, 0.0], [3e38, 1e37], [1e-40, -0.0], [0.0, 1.0], [-1.0, 0.0], [2.0], [5.0]]
     rows += [(200 + at, vector, None) for at, vector in enumerate(odd + odd + short)]

@@ -66,7 +66,9 @@ def test_core_names_match_brute_force(spark, tmp_path, sample_dir):
 
 
 def test_every_signature_gets_past_its_own_prefilter(spark):
-    cases = [(at, text) for at, signature in enumerate(SIGNATURES) for text in examples_of(signature)]
+    cases = [
+        (at, text) for at, signature in enumerate(SIGNATURES) for text in examples_of(signature)
+    ]
     assert len({at for at, _ in cases}) == len(SIGNATURES) > 250
     rows = scanned(spark, [f"See: {text}." for _, text in cases])
     missed = [case for case, row in zip(cases, rows) if case[0] not in {d.priority for d in row.detections}]

@@ -64,7 +64,9 @@ def test_the_order_depends_on_the_seed_alone(spark, configured):
 
 
 def test_shares_can_be_measured_in_characters(spark):
-    mixed = mix_sources(corpus(spark, ab=100, abcdef=100), {"ab": 1, "abcdef": 1}, size_column="n_chars")
+    mixed = mix_sources(
+        corpus(spark, ab=100, abcdef=100), {"ab": 1, "abcdef": 1}, size_column="n_chars"
+    )
     assert rates_of(mixed) == pytest.approx({"ab": 2, "abcdef": 2 / 3})
 
 

@@ -38,7 +38,9 @@ def test_counts_match_brute_force(spark, tmp_path, sample_dir):
     draw = random.Random(1)
     pieces = ["a ", "a ", "b ", "a\n", "\n", "\r\n", "<é> "]
     texts = ["".join(draw.choices(pieces, k=length)) for length in range(150)]
-    texts += [*ODD_TEXTS, "x " * 8, "x " * 9, prose(1, 50_000) + " " + prose(1, 9000), "so\n" * 60_000]
+    texts += [
+        *ODD_TEXTS, "x " * 8, "x " * 9, prose(1, 50_000) + " " + prose(1, 9000), "so\n" * 60_000
+    ]
     rows = documents(texts) + stored_rows(sample_dir, "documents")
     rows += [rows[-1], (None, prose(2), None, None, None)]
     found = queries.document_quality(spark, write_corpus(tmp_path, documents=rows)).collect()

@@ -79,7 +79,9 @@ def test_components_do_not_depend_on_where_contraction_stops(spark, links_per_ta
         spark.createDataFrame(links, "a long, b long"),
         links_per_task,
     )
-    assert [row.component_id for row in found.orderBy("node").collect()] == smallest_reachable(ids, links)
+    assert [row.component_id for row in found.orderBy("node").collect()] == smallest_reachable(
+        ids, links
+    )
 
 
 def test_exactly_one_row_of_each_group_stays(spark):

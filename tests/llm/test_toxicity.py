@@ -46,14 +46,18 @@ def test_marginals_match_summing_over_all_taggings(length):
 
 def test_words_have_offsets_in_their_own_text():
     words = Words.of(["😀 Éte, éte!", "", "x1-y"])
-    assert list(zip(words.text, words.start, words.end)) == [(0, 2, 5), (0, 7, 10), (2, 0, 2), (2, 3, 4)]
+    assert list(zip(words.text, words.start, words.end)) == [
+        (0, 2, 5), (0, 7, 10), (2, 0, 2), (2, 3, 4)
+    ]
     assert words.form.tolist() == [0, 0, 1, 2]
 
 
 def test_spans_cover_the_offending_words(spark, tagger):
     long = prose(900, 200_000)
     expected = {
-        f"😀 {prose(901, 20)} UTTER zwackle, {prose(902, 9)} (grobnik)": ["UTTER zwackle", "grobnik"],
+        f"😀 {prose(901, 20)} UTTER zwackle, {prose(902, 9)} (grobnik)": [
+            "UTTER zwackle", "grobnik"
+        ],
         "snurfish": ["snurfish"],
         f"{long} snurfish": ["snurfish"],
         **dict.fromkeys([long, *ODD_TEXTS], []),
@@ -77,7 +81,9 @@ def test_the_sample_is_bounded_and_does_not_depend_on_partitions(spark, monkeypa
     texts, toxic = labelled_texts()
     docs = spark.createDataFrame(documents(texts) * 2, SCHEMAS["documents"])
     labels = [(at, None, int(is_toxic)) for at, is_toxic in enumerate(toxic)]
-    labels = spark.createDataFrame([*labels, (0, 1, 0), (1, 1, None), (None, 1, 1)], SCHEMAS["labels"])
+    labels = spark.createDataFrame(
+        [*labels, (0, 1, 0), (1, 1, None), (None, 1, 1)], SCHEMAS["labels"]
+    )
     samples, tokenize = [], Words.of
     monkeypatch.setattr(Words, "of", lambda sample: samples.append(sample) or tokenize(sample))
 
@@ -94,7 +100,9 @@ def test_without_both_classes_nothing_is_toxic(spark, tmp_path, labels):
     assert [row.predicted for row in queries.document_toxicity(spark, folder).collect()] == [0] * 9
 
 
-def test_held_out_documents_are_judged_well_and_never_learned_from(spark, tmp_path, larger_sample_dir):
+def test_held_out_documents_are_judged_well_and_never_learned_from(
+    spark, tmp_path, larger_sample_dir
+):
     def held_out(doc_id):
         return zlib.crc32(str(doc_id).encode()) % 3 == 1
 
@@ -109,5 +117,7 @@ def test_held_out_documents_are_judged_well_and_never_learned_from(spark, tmp_pa
 
     flipped = [(doc_id, None, label ^ held_out(doc_id)) for doc_id, label in toxic.items()]
     unnamed = [(*row[:2], None, None, None) for row in stored_rows(larger_sample_dir, "documents")]
-    again = queries.document_toxicity(spark, write_corpus(tmp_path, documents=unnamed, labels=flipped))
+    again = queries.document_toxicity(
+        spark, write_corpus(tmp_path, documents=unnamed, labels=flipped)
+    )
     assert in_order(again.collect()) == in_order(scored)

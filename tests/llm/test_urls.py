@@ -48,7 +48,8 @@ def test_a_long_list_matches_brute_force_however_full_the_filter(spark, filter_b
     draw = random.Random(6)
 
     def address(labels, characters):
-        return ".".join(draw.choices("abcdef", k=labels)), "/" + "".join(draw.choices("xyz", k=characters))
+        host = ".".join(draw.choices("abcdef", k=labels))
+        return host, "/" + "".join(draw.choices("xyz", k=characters))
 
     rules = [
         (*address(draw.randint(2, 4), draw.randint(1, 3)), draw.choice(["allow", "block"]))
@@ -79,7 +80,9 @@ def test_incomplete_rules(spark):
         return [(row.rule, row.verdict) for row in judged.collect()]
 
     assert verdicts([]) == [(None, "allow")] * 3
-    rules = [("A.net", None, "block"), ("b.net", "x/", "block"), (None, "", "block"), ("", "", "block")]
+    rules = [
+        ("A.net", None, "block"), ("b.net", "x/", "block"), (None, "", "block"), ("", "", "block")
+    ]
     assert verdicts(rules) == [(None, "allow"), ("a.net", "block"), ("b.net/x/", "block")]
     with pytest.raises(Exception, match="must allow or block"):
         verdicts([("a.net", "/", "deny")])
@@ -89,5 +92,7 @@ def test_the_bloom_filter_keeps_all_members_and_few_others(spark):
     keys = spark.range(60_000).withColumn("key", F.format_string("host%d/", "id"))
     sieve = BlockedBloomFilter.build(keys.where("id < 10000"), "key")
     hits = sieve.with_possible_hits(keys, "hits", F.array("key")).where(F.size("hits") > 0)
-    members, others = hits.agg(*[F.count_if(F.expr(f"id {op} 10000")) for op in ("<", ">=")]).first()
+    members, others = hits.agg(
+        *[F.count_if(F.expr(f"id {op} 10000")) for op in ("<", ">=")]
+    ).first()
     assert members == 10_000 and others < 150

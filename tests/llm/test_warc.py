@@ -65,7 +65,8 @@ def test_files_are_standard_and_only_committed_ones_are_listed(spark, tmp_path):
     [archive] = tmp_path.glob("*.warc.gz")
     head, _, rest = gzip.decompress(archive.read_bytes()).partition(b"\r\n\r\n")
     assert head.startswith(b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:")
-    assert b"WARC-Date: 2024-04-01T00:00:00Z\r\nWARC-Target-URI: http://example.org/a%20b\r\n" in head
+    assert b"WARC-Date: 2024-04-01T00:00:00Z\r\n" in head
+    assert b"WARC-Target-URI: http://example.org/a%20b\r\n" in head
     assert head.endswith(b"Content-Length: %d" % (len(rest) - 4))
     assert rest.endswith("\r\n\r\n<p>é</p>\r\n\r\n".encode())
 
@@ -93,7 +94,9 @@ def test_files_are_standard_and_only_committed_ones_are_listed(spark, tmp_path):
 def test_a_damaged_record_is_named_and_the_next_is_read(damaged, fault):
     large = member(random.Random(1).randbytes(50_000))
     records = list(read_records(io.BytesIO(large + damaged + large), max_record_bytes=200_000))
-    assert [record.fault and record.fault.partition(":")[0] for record in records] == [None, fault, None]
+    assert [record.fault and record.fault.partition(":")[0] for record in records] == [
+        None, fault, None
+    ]
     assert [record.offset for record in records] == [0, len(large), len(large + damaged)]
 
 
