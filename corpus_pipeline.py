@@ -20,7 +20,8 @@ from erario.sources.scratch import materialize
 
 def keep_good_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that break a quality rule. Null and empty texts are too short."""
-    return apply_quality_rules(docs.select(*DOCUMENT_COLUMNS)).where("kept").select(*DOCUMENT_COLUMNS)
+    judged = apply_quality_rules(docs.select(*DOCUMENT_COLUMNS))
+    return judged.where("kept").select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +47,9 @@ def mix_and_shuffle(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's packed token ids, and a digest of what they decode to. A null text has none."""
-    encoded = encode_documents(docs.select(*DOCUMENT_COLUMNS), default_tokenizer_path(), decode=True)
+    encoded = encode_documents(
+        docs.select(*DOCUMENT_COLUMNS), default_tokenizer_path(), decode=True
+    )
     digest = F.sha2("decoded", 256).alias("decoded_sha256")
     return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", digest)
 
