@@ -168,7 +168,9 @@ class ConsolidatedTotals:
         with staged(sums, self._sides.location.spark) as new_sums:
             earlier = self._sides.read().join(new_sums, "source_name", "left_semi").drop("batch")
             merged = earlier.unionByName(new_sums).groupBy(*side)
-            merged = merged.agg(total("amount").alias("amount"), latest, F.lit(batch).alias("batch"))
+            merged = merged.agg(
+                total("amount").alias("amount"), latest, F.lit(batch).alias("batch")
+            )
             self._sides.upsert(merged, new_sums, batch)
 
 

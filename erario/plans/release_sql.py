@@ -20,5 +20,6 @@ FILE_VERDICTS = statement(
     SELECT *, coalesce(fault, if(row_number() OVER latest = 1, 'released', 'superseded')) AS verdict
     FROM checked
     WINDOW latest AS (
-        PARTITION BY ledger, unit_id, fiscal_month, fault ORDER BY exported_at DESC, file_id DESC)""",
+        PARTITION BY ledger, unit_id, fiscal_month, fault ORDER BY exported_at DESC, file_id DESC
+    )""",
 )

@@ -66,7 +66,7 @@ class Location:
             raise FileExistsError(self.path)
 
     def take_place_of(self, address: "Location", keep_as: "Location") -> None:
-        """Move this folder to ``address``. What was there is kept, or put back if the move fails."""
+        """Move this folder to ``address``. What was there is kept, or put back on a failure."""
         occupied = address.exists()
         if occupied:
             address._move_to(keep_as)

@@ -67,7 +67,7 @@ def both_ledgers(rows_of: Callable[[Ledger], DataFrame]) -> DataFrame:
 def read_export_files(
     spark: SparkSession, data_dir: str, ledger: Ledger | None = None
 ) -> DataFrame:
-    """The files delivered for one ledger or both: the ``export_files`` table, or else plain files."""
+    """The files of one ledger or both: the ``export_files`` table, or else plain files."""
     wanted = ledger.owns_row() if ledger else F.lit(True)
     if (Location(spark, data_dir) / "export_files.parquet").exists():
         return read_table(spark, data_dir, "export_files").where(wanted)

@@ -166,7 +166,7 @@ class StoredTable:
     def _entries(self, partitions: Collection[str] | None = None) -> list[str]:
         """The folders and files in force, relative to the table."""
         entries = self._current_note()["folders"]
-        return [one for one in entries if partitions is None or self._partition_of(one) in partitions]
+        return [e for e in entries if partitions is None or self._partition_of(e) in partitions]
 
     def _addresses(self, entries: Collection[str]) -> list[str]:
         return [(self.location / entry).path for entry in sorted(entries)]
@@ -181,7 +181,7 @@ class StoredTable:
         return [f"{folder}/{name}" for name in (self.location / folder).names()]
 
     def _without(self, entries: list[str], unwanted: Collection[str]) -> list[str]:
-        """``entries`` less the ``unwanted`` ones. A folder that loses files gives its other files."""
+        """``entries`` less the ``unwanted``. A folder that loses files gives its other files."""
         opened = {entry.rpartition("/")[0] for entry in unwanted}
         listed = (self._children(entry) if entry in opened else [entry] for entry in entries)
         return sorted(set().union(*listed).difference(unwanted))

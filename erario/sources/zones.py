@@ -57,7 +57,7 @@ def landed_parts(ledger: Ledger) -> Table:
     return Table(
         "landing",
         f"{ledger.name}_parts",
-        f"Every delivered export of {ledger.name}, byte for byte, in parts that hold whole records.",
+        f"Every delivered export of {ledger.name}, byte for byte, in parts of whole records.",
         f"{SCHEMAS['export_files']}, size_bytes bigint, part_offset bigint, part_length bigint",
     )
 

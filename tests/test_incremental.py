@@ -113,7 +113,9 @@ def test_late_lines_enter_the_load_in_force(spark, tmp_path, output_root):
     lines = [raw_line(1, 1, "1 - A", "x", "1"), raw_line(2, 1, "1 - A", "x", "2")]
     books = write_books(tmp_path, export_loads=loads, raw_expenses=lines)
     current()
-    add_rows(books, "raw_expenses", [raw_line(n, 2, "1 - A", "x", "5", "2022-01-01") for n in (1, 2)])
+    add_rows(
+        books, "raw_expenses", [raw_line(n, 2, "1 - A", "x", "5", "2022-01-01") for n in (1, 2)]
+    )
     merged = current()
     assert rows(merged.select("load_id", "line_no", "amount")) == [(2, 1, 2), (2, 2, 5)]
     assert current().inputFiles() == merged.inputFiles()

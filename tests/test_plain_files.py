@@ -27,7 +27,9 @@ def deliver(tmp_path, files):
 
 
 def test_every_file_lands_whatever_its_name_and_size(spark, tmp_path):
-    names = ["_first.csv", ".hidden", "a b [1] 50%.csv.gz", "ação: 1.csv", "2023/a.csv", "2024/a.csv"]
+    names = [
+        "_first.csv", ".hidden", "a b [1] 50%.csv.gz", "ação: 1.csv", "2023/a.csv", "2024/a.csv"
+    ]
     files = {f"expenses/{name}": b"x" * size for size, name in enumerate(names)}
     landed = zone_builds.land_export_files(spark, deliver(tmp_path, files))
     assert rows(landed.select("size_bytes", "file_name")) == [

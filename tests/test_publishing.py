@@ -28,7 +28,9 @@ def test_answers_follow_the_stored_refined_table_and_write_nothing(spark, run_at
     edited = run_at(Decimal(1)).withColumn("total_spent", F.lit(7))
     Warehouse(spark, output_root).replace(zones.CONSOLIDATED, edited)
     before = set(Path(output_root).rglob("*"))
-    assert rows(publishing.answer_stored_questions(spark, output_root).where("question IN (2, 8)")) == [
+    assert rows(
+        publishing.answer_stored_questions(spark, output_root).where("question IN (2, 8)")
+    ) == [
         (2, "FUNDO - SUPERAVIT", 7, 1),
         (2, "TESOURO", 7, 1),
         (8, "AVULSA", -2, 3),
@@ -43,7 +45,9 @@ def test_any_client_reads_the_last_whole_publication(spark, run_at, output_root)
     for rate in (1, 2):
         run_at(Decimal(rate))
         publishing.publish_zones(spark, output_root)
-    expected = [("001", "TESOURO", 2020, Decimal("4000.02")), ("002", "FUNDO - SUPERAVIT", 400, 200)]
+    expected = [
+        ("001", "TESOURO", 2020, Decimal("4000.02")), ("002", "FUNDO - SUPERAVIT", 400, 200)
+    ]
     assert duckdb.sql(f"FROM '{address}/*.parquet' ORDER BY ALL").fetchall() == expected
 
     # A stored file is damaged on purpose, so that the next copy fails.
