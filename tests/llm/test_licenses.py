@@ -52,9 +52,11 @@ def examples_of(signature):
 
 def test_core_names_match_brute_force(spark, tmp_path, sample_dir):
     draw = random.Random(2)
-    pieces = ["MIT ", "License-", "license", "apache\n", "General_", "public ", "é", " ", "\xa0", "lesser "]
+    pieces = ["MIT ", "License-", "license", "apache\n", "General_", "public ", "lesser "]
+    pieces += ["é", " ", "\xa0"]
     texts = ["".join(draw.choices(pieces, k=80)) for _ in range(150)]
-    texts += [*ODD_TEXTS, "MİT license", "submit licenses", "the MIT License, or Apache license 2. " * 8000]
+    texts += [*ODD_TEXTS, "MİT license", "submit licenses"]
+    texts.append("the MIT License, or Apache license 2. " * 8000)
     rows = documents(texts) + stored_rows(sample_dir, "documents")
     rows += [rows[0], (None, "mit license", None, None, None)]
     found = queries.document_licenses(spark, write_corpus(tmp_path, documents=rows)).collect()
@@ -71,8 +73,8 @@ def test_every_signature_gets_past_its_own_prefilter(spark):
     ]
     assert len({at for at, _ in cases}) == len(SIGNATURES) > 250
     rows = scanned(spark, [f"See: {text}." for _, text in cases])
-    missed = [case for case, row in zip(cases, rows) if case[0] not in {d.priority for d in row.detections}]
-    assert not missed
+    matched = [{detection.priority for detection in row.detections} for row in rows]
+    assert not [(at, text) for (at, text), found in zip(cases, matched) if at not in found]
 
 
 def test_notices_get_their_most_specific_label(spark):

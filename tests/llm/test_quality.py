@@ -80,7 +80,10 @@ def test_bounds_are_inclusive(spark):
     [
         ([], [[], [], []]),
         ([Threshold("long", "n_words", most=2)], [[], [], ["long"]]),
-        ([Threshold("marks", "n_symbols", per="n_words", most=0.2, from_words=3)], [[], [], ["marks"]]),
+        (
+            [Threshold("marks", "n_symbols", per="n_words", most=0.2, from_words=3)],
+            [[], [], ["marks"]],
+        ),
     ],
 )
 def test_a_table_of_ones_own(spark, rules, expected):

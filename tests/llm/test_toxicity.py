@@ -20,7 +20,10 @@ from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose, stored_rows
 def labelled_texts(count=240):
     insults = ["Grobnik", "utter zwackle", "snurfish"]
     toxic = [at % 4 == 0 for at in range(count)]
-    texts = [f"{prose(at, 30)} {insults[at % 3] * toxic[at]} {prose(at + count, 30)}" for at in range(count)]
+    texts = [
+        f"{prose(at, 30)} {insults[at % 3] * toxic[at]} {prose(at + count, 30)}"
+        for at in range(count)
+    ]
     return texts, toxic
 
 
