@@ -53,7 +53,7 @@ def fx_quote_sensitivity(
         F.struct(
             F.lit(basis).alias("basis"),
             F.lit(prices.get(basis)).cast(RATE).alias("rate"),
-            converted_total("usd_cents", prices.get(basis, Decimal(0))).alias("amount"),
+            converted_total("usd_cents", prices.get(basis, Decimal(1))).alias("amount"),
         )
         for basis in PRICES
     ]

@@ -168,7 +168,8 @@ def test_catalog_describes_every_stored_column(spark, books, output_root):
 
 
 def test_reading_files_in_blocks_gives_the_same_table(spark, csv_folder):
-    assert rows(etl.build_zones_from_large_files(spark, csv_folder)) == CONSOLIDATED
+    refined = etl.build_zones_from_large_files(spark, csv_folder, rate=Decimal("5.1945"))
+    assert rows(refined) == CONSOLIDATED
 
 
 def test_command_line_runs_the_job_on_plain_csv_files(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from erario import EXPENSES, cli
 from erario.operators.exports import export_lines
 from erario.operators.groups import with_group_aggregates
-from erario.plans import budgets, currency, exploration, line_checks, reports, zone_builds
+from erario.plans import budgets, currency, etl, exploration, line_checks, reports
 from erario.plans.books import Books
 from erario.plans.incremental import DayRange
 from tests.building import add_rows, load, raw_line, write_books
@@ -61,7 +61,7 @@ def test_no_job_runs_python_crosses_tables_or_windows_a_whole_table(spark, sampl
         job
         for job in cli.jobs().values()
         if "data_dir" in inspect.signature(job).parameters
-        and job is not zone_builds.build_zones_from_large_files
+        and job is not etl.build_zones_from_large_files
     ]
     with ThreadPoolExecutor(4) as pool:
         plans += list(pool.map(lambda job: plan_of(job(spark, sample_dir)), jobs))
