@@ -1,23 +1,41 @@
 """DuckDB statements of the corpus results that SQL can state, to test the Spark jobs against."""
 
-PAGE_VERDICTS = r"""
+
+def _unescaped(text: str) -> str:
+    return rf"""url_decode(regexp_replace(replace(replace({text}, '%', '%25'), '+', '%2B'),
+        '%25(2[de]|3[0-9]|[46][1-9a-f]|[57][0-9a]|5f|7e)', '%\1', 'gi'))"""
+
+
+def _ascii_lower(text: str) -> str:
+    return f"translate({text}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+
+PAGE_VERDICTS = rf"""
 WITH rules(rule_host, rule_path, verdict) AS (
     VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'),
            ('example.org', '/en/1', 'block'), ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
 ),
 addresses AS MATERIALIZED (
     SELECT row_number() OVER () AS page_row, page_id,
-           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
-                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           {_ascii_lower("regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)")} AS host,
            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages
 ),
+decoded AS (
+    SELECT page_row, {_ascii_lower(_unescaped("string_split(host, '@')[-1]"))} AS host,
+           regexp_replace('/' || {_unescaped("path")}, '/\.\.?$', '\0/') AS path
+    FROM addresses
+),
 forms AS (
     SELECT page_row, true AS as_written, host, path FROM addresses
     UNION ALL
-    SELECT page_row, false, regexp_replace(string_split(host, '@')[-1], '\.?(:[0-9]*)?$', ''),
-           regexp_replace('/' || path, '/(\.?/)+', '/', 'g')
-    FROM addresses
+    SELECT page_row, false, regexp_replace(host, '\.?(:[0-9]*)?$', ''),
+           list_reduce(
+               string_split(regexp_replace(path, '/(\.?/)+', '/', 'g'), '/'),
+               lambda reached, segment: if(
+                   segment = '..', regexp_replace(reached, '/[^/]*$', ''), reached || '/' || segment
+               ))
+    FROM decoded
 ),
 winners AS (
     SELECT page_row, as_written, rule_host || rule_path AS rule, verdict

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.llm import bloom
-from erario.llm.expressions import constant, let, spare_name, text_or_empty, with_fields
+from erario.llm.expressions import constant, let, running, spare_name, text_or_empty, with_fields
 from erario.operators.lookups import lookup_table
 from erario.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
+# The hex codes of letters, digits and "-._~", which mean the same escaped or not (RFC 3986).
+_UNRESERVED = "(?i:2[de]|3[0-9]|[46][1-9a-f]|[57][0-9a]|5f|7e)"
 
 
 def filter_urls(
@@ -28,7 +30,8 @@ def filter_urls(
     wins; among equally long ones, a block, and then the last in alphabetical order.
 
     If no rule fits the URL as written, ``rule`` is null and its canonical form is tried, so that a
-    port or a doubled slash doesn't get past the list. If none fits that, ``default`` holds.
+    port, an escaped letter or a detour through ``..`` doesn't get past the list. If none fits that,
+    ``default`` holds.
 
     Pages that the Bloom filter clears are never shuffled. The others are looked up once for each
     distinct set of possible hits, so a hot host costs no more than a rare one.
@@ -81,13 +84,43 @@ def split_url(url: Column) -> Column:
 
 
 def canonical_host(host: Column) -> Column:
-    """The host without credentials, port and final dot."""
-    return F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:[0-9]*)?\z", "")
+    """The host without credentials, needless escapes, port and final dot."""
+    name = _ascii_lower(let(F.substring_index(host, "@", -1), _unescaped))
+    return F.regexp_replace(name, r"\.?(:[0-9]*)?\z", "")
 
 
 def canonical_path(path: Column) -> Column:
-    """The path without empty and ``.`` segments. An empty path is the root."""
-    return F.regexp_replace(F.concat(F.lit("/"), path), r"(?<=/)\.?/", "")
+    """The path without needless escapes, and with empty, ``.`` and ``..`` segments resolved.
+
+    An empty path is the root, and nothing lies above the root.
+    """
+
+    def resolved(rooted: Column) -> Column:
+        closed = F.regexp_replace(rooted, r"/\.\.?\z", "$0/")
+        segments = F.split(F.regexp_replace(closed, r"(?<![^/])\.?/", ""), "/")
+        reached = F.array_join(F.reverse(let(F.reverse(segments), _never_left)), "/")
+        return F.when(rooted.rlike("/[./]"), F.concat(F.lit("/"), reached)).otherwise(rooted)
+
+    return let(F.concat(F.lit("/"), F.ltrim(let(path, _unescaped), F.lit("/"))), resolved)
+
+
+def _never_left(backwards: Column) -> Column:
+    """Of a path's segments, last first, those that no later ``..`` steps out of."""
+    steps = F.transform(backwards, lambda segment: F.when(segment == "..", -1).otherwise(1))
+    return let(
+        running(running(steps), F.greatest),
+        lambda deepest: F.filter(
+            backwards,
+            lambda _, at: F.get(deepest, at) > F.greatest(F.get(deepest, at - 1), F.lit(0)),
+        ),
+    )
+
+
+def _unescaped(text: Column) -> Column:
+    """Decode the escapes of unreserved characters. Other escapes, and broken ones, stay."""
+    shielded = F.replace(F.replace(text, F.lit("%"), F.lit("%25")), F.lit("+"), F.lit("%2B"))
+    decoded = F.url_decode(F.regexp_replace(shielded, f"%25({_UNRESERVED})", "%$1"))
+    return F.when(text.contains("%"), decoded).otherwise(text)
 
 
 def _ascii_lower(text: Column) -> Column:
@@ -95,12 +128,16 @@ def _ascii_lower(text: Column) -> Column:
 
 
 def _listed(rules: DataFrame) -> DataFrame:
-    """One row per ``rule``, written as host and path in one. If listed both ways, it blocks."""
-    host = _ascii_lower(F.col("host"))
-    path = F.regexp_replace(text_or_empty("path"), "^(?=[^/])", "/")
+    """One row per ``rule``, written as host and path in one. If listed both ways, it blocks.
+
+    A path with needless escapes is also listed without them, to meet canonical URLs.
+    """
+    host, path = _ascii_lower(F.col("host")), F.col("path")
+    written = F.regexp_replace(text_or_empty("path"), "^(?=[^/])", "/")
     verdict = F.when(F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict"))
     return (
         rules.where(host != "")
+        .withColumn("path", F.explode(F.array_distinct(F.array(written, _unescaped(written)))))
         .groupBy(
             F.concat(host, path).alias("rule"),
             F.size(F.split(host, r"\.")).alias("depth"),

@@ -1,6 +1,9 @@
 """URL verdicts against SQL and brute force, and the Bloom filter's error rates."""
 
 import random
+import re
+import string
+from urllib.parse import unquote
 
 import duckdb
 import pytest
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 
 from erario.llm import queries, queries_sql
 from erario.llm.bloom import BlockedBloomFilter
-from erario.llm.urls import filter_urls
+from erario.llm.urls import canonical_path, filter_urls
 from tests.llm.corpora import in_order, stored_rows, write_corpus
 
 RULES = "host string, path string, verdict string"
@@ -24,6 +27,9 @@ VERDICTS = {
     "://com/de/a://b/\nc": ("com", "/de/a://b/\nc", "com/de/", "block"),
     "x://É.com/fr/": ("É.com", "/fr/", "com/fr/", "allow"),
     "http://me@example.com.:80//./de/": ("me@example.com.:80", "//./de/", None, "block"),
+    "http://a.%43om/%64e/": ("a.%43om", "/%64e/", None, "block"),
+    "http://a.com/x/%2E./../de/": ("a.com", "/x/%2E./../de/", None, "block"),
+    "http://a.com/de%2F%zz%": ("a.com", "/de%2F%zz%", None, "allow"),
     "http://" + "a." * 20_000 + "com/de/": ("a." * 20_000 + "com", "/de/", "com/de/", "block"),
 }
 
@@ -72,6 +78,29 @@ def test_a_long_list_matches_brute_force_however_full_the_filter(spark, filter_b
     assert in_order(found.collect()) == in_order(plain_verdict(*page) for page in pages)
 
 
+def test_canonical_paths_match_walking_their_segments(spark):
+    def unescape(escape):
+        plain = unquote(escape[0])
+        return plain if plain in string.ascii_letters + string.digits + "-._~" else escape[0]
+
+    def walk(path):
+        segments, reached = re.sub("%[0-9a-fA-F]{2}", unescape, path).split("/"), []
+        for segment in segments:
+            if segment == "..":
+                del reached[-1:]
+            elif segment not in ("", "."):
+                reached.append(segment)
+        return "/" + "/".join(reached + [""] * (segments[-1] in ("", ".", "..")))
+
+    draw = random.Random(8)
+    pieces = ["/", "/", "/", ".", "..", "a", "é", "+", "%", "%2e", "%2F", "%41", "%25", "\n"]
+    paths = {"".join(draw.choices(pieces, k=draw.randrange(12))) for _ in range(3000)}
+    paths |= {f"/%{code:02x}" for code in range(256)} | {"/a" * 20_000 + "/.." * 19_999}
+    frame = spark.createDataFrame([(path,) for path in paths], "path string")
+    found = frame.select("path", canonical_path(F.col("path")))
+    assert dict(found.collect()) == {path: walk(path) for path in paths}
+
+
 def test_incomplete_rules(spark):
     pages = spark.createDataFrame([("http://a.net",), ("http://b.net/x/1",), (None,)], "url string")
 
@@ -84,6 +113,7 @@ def test_incomplete_rules(spark):
         ("A.net", None, "block"), ("b.net", "x/", "block"), (None, "", "block"), ("", "", "block")
     ]
     assert verdicts(rules) == [(None, "allow"), ("a.net", "block"), ("b.net/x/", "block")]
+    assert verdicts([("b.net", "/%78/", "block")])[2] == ("b.net/x/", "block")
     with pytest.raises(Exception, match="must allow or block"):
         verdicts([("a.net", "/", "deny")])
 
