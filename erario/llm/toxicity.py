@@ -1,11 +1,12 @@
 """Toxicity: a conditional random field tags offending words, and their marginals score the text."""
 
+from collections.abc import Sequence
 from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from erario.llm.crf import SpanTagger
@@ -45,9 +46,58 @@ def fit_toxicity_tagger(
     Null ids and labels teach nothing. A document labelled both ways is toxic, and repeated rows
     count once. Without examples of both classes, the tagger finds nothing toxic.
     """
+    examples = docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"))
+    marks = labels.select(F.col(id_column).alias("id"), (F.col(label_column) == 1).alias("toxic"))
+    rows = _training_sample(examples, marks, max_documents, max_characters)
+    words = Words.of([row.text for row in rows])
+    return SpanTagger.fit(words, label_words(words, np.array([row.toxic for row in rows], bool)))
+
+
+def fit_tagger_on_spans(
+    annotated: DataFrame,
+    *,
+    text_column: str = "text",
+    spans_column: str = "toxic_spans",
+    max_documents: int = 4000,
+    max_characters: int = 8_000_000,
+) -> SpanTagger:
+    """Train the tagger on texts in which annotators marked the offending passages.
+
+    Spans have a ``start`` and an exclusive ``end`` in code points, as ``score_toxicity`` gives
+    them, so corrected output can train the next tagger. Every word that a span touches is toxic.
+    The sample is drawn and bounded as in ``fit_toxicity_tagger``.
+
+    An empty list marks a clean text. A null list teaches nothing, and a span that is empty, null or
+    has a null bound marks no word. Equal texts count once, with the greatest of their lists.
+    Without any marked word, the tagger finds nothing toxic.
+    """
+    text, spans = text_or_empty(text_column), F.col(spans_column)
+    sound = F.filter(spans, lambda span: span["start"] < span["end"])
+    examples = annotated.select(F.xxhash64(text), text, sound).toDF("id", "text", "spans")
+    marks = annotated.where(spans.isNotNull()).select(F.xxhash64(text), F.size(sound) > 0)
+    rows = _training_sample(examples, marks.toDF("id", "toxic"), max_documents, max_characters)
+    words = Words.of([row.text for row in rows])
+    return SpanTagger.fit(words, words_in_spans(words, [row.spans for row in rows]))
+
+
+def words_in_spans(words: Words, spans: Sequence[Sequence[Row]]) -> np.ndarray:
+    """Which words overlap one of their own text's ``spans``."""
+    inside = np.zeros(len(words.form), bool)
+    bounds = np.searchsorted(words.text, np.arange(len(spans) + 1))
+    for marked, first, stop in zip(spans, bounds, bounds[1:]):
+        for span in marked:
+            ended = np.searchsorted(words.end[first:stop], span.start, "right")
+            begun = np.searchsorted(words.start[first:stop], span.end)
+            inside[first + ended : first + begun] = True
+    return inside
+
+
+def _training_sample(
+    examples: DataFrame, marks: DataFrame, max_documents: int, max_characters: int
+) -> list[Row]:
+    """One of the ``examples`` for each drawn ``id``, with whether ``marks`` call it ``toxic``."""
     verdicts = (
-        labels.select(F.col(id_column).alias("id"), (F.col(label_column) == 1).alias("toxic"))
-        .dropna()
+        marks.dropna()
         .groupBy("id")
         .agg(F.max("toxic").alias("toxic"))
         .withColumn("draw", F.xxhash64("id"))
@@ -57,16 +107,13 @@ def fit_toxicity_tagger(
         for side in (True, False)
     )
     sample = materialize(
-        docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"))
-        .join(F.broadcast(toxic.union(clean)), "id")
+        examples.join(F.broadcast(toxic.union(clean)), "id")
         .groupBy("toxic", "draw")
-        .agg(F.max("text").alias("text"))
+        .agg(*[F.max(name).alias(name) for name in examples.columns if name != "id"])
         .withColumn("size", F.length("text"))
         .where(F.col("size") <= max_characters // 50)
     )
-    rows = sorted(_within_budget(sample, max_characters // 2).collect(), key=lambda row: row.draw)
-    words = Words.of([row.text for row in rows])
-    return SpanTagger.fit(words, label_words(words, np.array([row.toxic for row in rows], bool)))
+    return sorted(_within_budget(sample, max_characters // 2).collect(), key=lambda row: row.draw)
 
 
 def _within_budget(sample: DataFrame, characters: int) -> DataFrame:

@@ -8,11 +8,18 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 
 from erario.llm import queries
 from erario.llm.crf import SpanTagger, forward_backward
 from erario.llm.tables import SCHEMAS
-from erario.llm.toxicity import fit_toxicity_tagger, label_words, score_toxicity
+from erario.llm.toxicity import (
+    fit_tagger_on_spans,
+    fit_toxicity_tagger,
+    label_words,
+    score_toxicity,
+    words_in_spans,
+)
 from erario.llm.word_features import Words
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose, stored_rows, write_corpus
 
@@ -71,6 +78,23 @@ def test_spans_cover_the_offending_words(spark, tagger):
         assert (0.7 <= row.score <= 1) if expected[row.text] else (0 <= row.score < 0.1)
 
 
+def test_a_span_marks_the_words_it_touches_in_its_own_text():
+    words = Words.of(["😀 ab cd ef", "", "gh ij", "kl"])
+    spans = [[(4, 8)], [(0, 9)], [(-5, 1), (4, 99)], []]
+    marked = [[Row(start=start, end=end) for start, end in own] for own in spans]
+    assert words_in_spans(words, marked).tolist() == [False, True, False, True, True, False]
+
+
+def test_annotated_spans_teach_the_tagger(spark):
+    rows = [(prose(at, 40), []) for at in range(40)]
+    rows += [(f"é utter zwackle {prose(at, 40)}", [(2, 15), None, (None, 30)]) for at in range(8)]
+    rows += [(rows[-1][0], []), (rows[-2][0], None), ("utter zwackle " * 50, None), (None, [])]
+    annotated = spark.createDataFrame(rows, "text string, marks array<struct<start int, end int>>")
+    learned = fit_tagger_on_spans(annotated, spans_column="marks")
+    unseen = Words.of([f"{prose(90, 10)} Utter zwackle {prose(91, 10)}", prose(92)])
+    assert np.flatnonzero(learned.marginals(unseen) > 0.5).tolist() == [10, 11]
+
+
 def test_copies_of_a_toxic_text_do_not_taint_its_other_words():
     texts, toxic = labelled_texts()
     texts += [f"{prose(999)} harmless grobnik {prose(at, 2)}" for at in range(60)]
