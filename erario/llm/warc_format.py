@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
@@ -95,7 +96,7 @@ def _parse(offset: int, content: bytes) -> Record:
         return Record(offset, "not a WARC record")
     headers = _fields(head)
     length = headers.get("content-length", "")
-    if not length.isdecimal() or rest[int(length) :] != _BLANK_LINE:
+    if not re.fullmatch("[0-9]{1,20}", length) or rest[int(length) :] != _BLANK_LINE:
         return Record(offset, "wrong content length", headers)
 
     block = payload = rest[: int(length)]

@@ -82,6 +82,7 @@ def test_files_are_standard_and_only_committed_ones_are_listed(spark, tmp_path):
         (altered(b"content\r", b"CONTENT\r"), "wrong block digest"),
         (altered(b"Length: 7", b"Length: 6"), "wrong content length"),
         (altered(b"Length: 7", b"Length: 70"), "wrong content length"),
+        (altered(b"Length: 7", b"Length: " + b"7" * 5000), "wrong content length"),
         (altered(b"WARC/", b"HTTP/"), "not a WARC record"),
         (member(WARC_Payload_Digest="sha1:" + "A" * 32), "wrong payload digest"),
         (member()[:-6] + b"broken", "unreadable gzip member"),
