@@ -124,6 +124,8 @@ def _double_reach(state: DataFrame, values: Sequence[str]) -> DataFrame:
     from_above = state.select(
         F.col("node").alias("ancestor"), F.struct("ancestor", "lowest").alias("above")
     )
+    # A node that has no ancestor left looks itself up, so that all such nodes share no join key.
+    state = state.withColumn("ancestor", F.coalesce("ancestor", "node"))
     reached = F.col("below").isNotNull()
     lowest = F.least("lowest", "above.lowest")
     unsettled = (reached != F.col("reached")) | (reached & (lowest != F.col("lowest")))
