@@ -30,6 +30,11 @@ def first_record(text: Column) -> Column:
     return F.regexp_substr(text, F.lit(_RECORD))
 
 
+def leading_records(text: Column, count: int) -> Column:
+    """The first ``count`` records of a file, found without splitting the rest."""
+    return records(F.regexp_extract(text, rf"\A(?:(?:\r?\n)*+{_RECORD}){{0,{count}}}+", 0))
+
+
 def fields(record: Column) -> Column:
     """The fields of a record as written, quotes included."""
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)

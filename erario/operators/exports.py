@@ -26,9 +26,11 @@ def _header_names(header_record: Column) -> Column:
     return F.transform(csv_text.fields(F.coalesce(header_record, F.lit(""))), csv_text.field_value)
 
 
-def _split_files(files: DataFrame, decode: Decoder) -> DataFrame:
-    """Add each file's records, its header, and where the header puts the three fields."""
-    split = files.withColumn("_records", csv_text.records(decode(F.col("file_bytes"))))
+def _split_files(files: DataFrame, decode: Decoder, leading: int | None = None) -> DataFrame:
+    """Add each file's records or ``leading`` ones, its header, and where that puts the fields."""
+    text = decode(F.col("file_bytes"))
+    records = csv_text.records(text) if leading is None else csv_text.leading_records(text, leading)
+    split = files.withColumn("_records", records)
     headed = split.withColumn("_header", _header_names(F.get("_records", 0)))
     expected = [_expected_headers()[index] for index in range(len(RECORD_FIELDS))]
     places = F.array(*[F.array_position("_header", name).cast("int") - 1 for name in expected])
@@ -65,7 +67,9 @@ def export_records(
     """
     details = [name for name in files.columns if name != "file_bytes"]
     wanted = F.slice("_records", 2, F.col("record_count") if first is None else first)
-    return _explode_records(_split_files(files, decode), details, wanted, F.lit(1))
+    # Beside the wanted records: the header, and one more to tell whether the file goes on.
+    leading = None if first is None else first + 2
+    return _explode_records(_split_files(files, decode, leading), details, wanted, F.lit(1))
 
 
 def _explode_records(

@@ -44,6 +44,22 @@ def test_lone_carriage_return_is_an_ordinary_character(spark):
     assert split(spark, ["a\rb,c\r\r\nd"]) == [[["a\rb", "c\r"], ["d"]]]
 
 
+@pytest.mark.parametrize("count", [0, 2, 50_000])
+def test_leading_records_are_the_first_of_all_records(spark, count):
+    chance = random.Random(4)
+    texts = ["".join(chance.choices('a,"\r\n\n', k=chance.randrange(16))) for _ in range(5000)]
+    table = frame(spark, [(text,) for text in [*texts, "a\r\n\n" * 60_000]], "text string")
+    expected = F.slice(csv_text.records(F.col("text")), 1, count)
+    assert table.where(csv_text.leading_records(F.col("text"), count) != expected).isEmpty()
+
+
+def test_a_preview_marks_only_the_true_last_record(spark):
+    files = revenue_files(spark, *[HEADER + b'\na,"b\nc",1' * lines for lines in (1, 2, 3, 9)])
+    preview = exports.export_records(files, first=2)
+    assert preview.count() == 7
+    assert rows(preview.where("is_last").select("file_id", "line_no")) == [(0, 1), (1, 2)]
+
+
 def test_huge_fields_and_records_are_read_whole(spark):
     quoted, wide = split(spark, ['"' + 'a"",\n' * 200_000 + '"', "x," * 100_000])
     assert quoted == [['a",\n' * 200_000]]
