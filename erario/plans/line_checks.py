@@ -1,7 +1,6 @@
 """Check the lines of the raw zone, and what cleaning and consolidation do to them."""
 
 from decimal import Decimal
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,6 @@ from erario.operators.cleaning import read_amounts, where_computed
 from erario.operators.repeats import double_bookings
 from erario.operators.subtotals import compare_subtotals
 from erario.plans.books import Books
-from erario.session import run_together
 from erario.sources.tables import SCHEMAS
 from erario.sources.warehouse import Table, Warehouse
 
@@ -56,17 +54,15 @@ def quarantine_bad_lines(
     """Sort raw lines into a table of sound ones and a quarantine, and return the quarantine.
 
     A line is held for a missing or malformed source, item or amount, or for lost characters.
-    Total lines go to neither table.
+    Total lines go to neither table. The raw tables are read once.
     """
     warehouse = Warehouse(spark, output_root)
-    screened = quality.screen_lines(Books(spark, data_dir).raw())
-    is_sound = F.col("reasons") == ""
-    quarantined, _ = run_together(
-        spark,
-        partial(warehouse.replace, QUARANTINED_LINES, screened.where(~is_sound)),
-        partial(warehouse.replace, PASSED_LINES, screened.where(is_sound)),
+    warehouse.open(PASSED_LINES).replace_and_divert(
+        quality.screen_lines(Books(spark, data_dir).raw()),
+        is_unfit=F.col("reasons") != "",
+        divert=lambda held: warehouse.replace(QUARANTINED_LINES, quality.screen_lines(held)),
     )
-    return quarantined
+    return warehouse.read(QUARANTINED_LINES)
 
 
 def repair_misread_text(spark: SparkSession, data_dir: str) -> DataFrame:

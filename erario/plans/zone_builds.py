@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.money import FIXED_RATE
-from erario.ledgers import EXPENSES, LEDGERS, REVENUES, Ledger
+from erario.ledgers import EXPENSES, LEDGERS, RECORD_FIELDS, REVENUES, Ledger
 from erario.operators import cleaning, exports, rates
 from erario.operators.consolidation import consolidate
 from erario.operators.repeats import without_repeats
@@ -57,23 +57,22 @@ def write_trusted(
     """Replace a ledger's trusted table with ``raw`` cleaned, and list the lines without an amount.
 
     With ``strict``, an unreadable amount fails the job and leaves the trusted table as it was.
-    With ``traced``, each line keeps the id of its file.
+    With ``traced``, each line keeps the id of its file. ``raw`` is read once.
     """
-    unreadable = cleaning.lines_without_amount(raw).withColumnsRenamed(
-        {"load_id": "export_id", "file_id": "export_id"}
-    )
-    report = partial(warehouse.replace, zones.unreadable_amounts(ledger), unreadable)
+
+    def report(unreadable: DataFrame) -> None:
+        listed = warehouse.replace(zones.unreadable_amounts(ledger), unreadable)
+        if strict and (culprit := listed.where(F.isnotnull("amount_text")).first()):
+            raise UnreadableAmountError(
+                f"can't read {culprit.amount_text!r} in {ledger.name}, "
+                f"export {culprit.export_id}, line {culprit.line_no}"
+            )
+
+    export_id = F.col("file_id" if "file_id" in raw.columns else "load_id").alias("export_id")
+    without_amount = F.when(F.isnull("usd_cents"), F.struct(export_id, "line_no", *RECORD_FIELDS))
     lines = cleaning.clean_lines(raw, rate).withColumnRenamed("amount", ledger.measure)
-    build = partial(warehouse.replace, (zones.traced if traced else zones.trusted)(ledger), lines)
-    if not strict:
-        return run_together(warehouse.spark, build, report)[0]
-    culprit = report().where(F.col("amount_text").isNotNull()).first()
-    if culprit:
-        raise UnreadableAmountError(
-            f"can't read {culprit.amount_text!r} in {ledger.name}, "
-            f"export {culprit.export_id}, line {culprit.line_no}"
-        )
-    return build()
+    table = warehouse.open((zones.traced if traced else zones.trusted)(ledger))
+    return table.replace_and_report(lines, without_amount, report)
 
 
 def traced_lines(warehouse: Warehouse) -> DataFrame:

@@ -69,14 +69,15 @@ class Location:
         """Move this folder to ``address``. What was there is kept, or put back on a failure."""
         occupied = address.exists()
         if occupied:
-            address._move_to(keep_as)
+            address.move_to(keep_as)
         try:
-            self._move_to(address)
+            self.move_to(address)
         finally:
             if occupied and not address.exists():
-                keep_as._move_to(address)
+                keep_as.move_to(address)
 
-    def _move_to(self, target: "Location") -> None:
+    def move_to(self, target: "Location") -> None:
+        """Give this folder another address, which must be free."""
         (store, path), (_, destination) = self._resolve(), target._resolve()
         store.mkdirs(destination.getParent())
         if store.exists(destination) or not store.rename(path, destination):

@@ -10,7 +10,7 @@ Each table has one writer at a time. Write errors always reach the caller.
 import uuid
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from erario.sources.files import Location
+from erario.sources.files import Location, TemporaryFolder
 from erario.sources.scratch import shared_folder
 
 # Once more writes than this have left small files in one partition, those files are joined.
@@ -55,9 +55,10 @@ class Table:
         """The parsed schema."""
         return StructType.fromDDL(self.schema)
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """The table's columns out of ``rows``, in its order and with its types."""
-        return rows.select(*[F.col(column.name).cast(column.dataType) for column in self.columns])
+    def conform(self, rows: DataFrame, *further: Column) -> DataFrame:
+        """The table's columns out of ``rows``, in its order and types, then ``further`` ones."""
+        own = [F.col(column.name).cast(column.dataType) for column in self.columns]
+        return rows.select(*own, *further)
 
 
 class StoredTable:
@@ -123,6 +124,44 @@ class StoredTable:
         self._write(rows, kept=[], batch=batch)
         return self.read()
 
+    def replace_and_report(
+        self, rows: DataFrame, finding: Column, report: Callable[[DataFrame], object]
+    ) -> DataFrame:
+        """``replace`` an unpartitioned table, and ``report`` findings on its rows, in one pass.
+
+        ``finding`` is a struct that is null for most rows. It is stored in the files beside the
+        table's columns, so the report reads only that. If the report fails, the table is unchanged.
+        """
+        version = self._new_version()
+        stored = self.table.conform(rows, finding.alias("_finding"))
+        stored.write.parquet(path := (self.location / version).path)
+        written = self.location.spark.read.schema(stored.schema).parquet(path)
+        report(written.where(F.isnotnull("_finding")).select("_finding.*"))
+        self._commit([version], None)
+        return self.read()
+
+    def replace_and_divert(
+        self, rows: DataFrame, is_unfit: Column, divert: Callable[[DataFrame], object]
+    ) -> None:
+        """``replace`` an unpartitioned table, but hand the unfit rows to ``divert``, in one pass.
+
+        ``divert`` must store them before it returns. If it fails, the table is unchanged.
+        """
+        version, draft = self._new_version(), TemporaryFolder(self.location, "draft")
+        fit, unfit = draft.location / "unfit=false", draft.location / "unfit=true"
+        try:
+            marked = self.table.conform(rows, is_unfit.eqNullSafe(True).alias("unfit"))
+            marked.write.parquet(draft.location.path, "append", partitionBy="unfit")
+            reader = self.location.spark.read.schema(self.table.schema)
+            divert(reader.parquet(unfit.path) if unfit.exists() else self._scan([]))
+            if fit.exists():
+                fit.move_to(self.location / version)
+                self._commit([version], None)
+            else:
+                self.replace(self._scan([]))
+        finally:
+            draft.discard()
+
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Take out the rows of ``partitions`` and add ``rows``. Other partitions aren't touched."""
         kept = [entry for entry in self._entries() if self._partition_of(entry) not in partitions]
@@ -192,8 +231,11 @@ class StoredTable:
             return reader.parquet().limit(0)
         return reader.option("basePath", self.location.path).parquet(*self._addresses(entries))
 
+    def _new_version(self) -> str:
+        return f"version=v{self.version() + 1:09d}-{uuid.uuid4().hex[:12]}"
+
     def _write(self, rows: DataFrame, kept: list[str], batch: int | None = None) -> None:
-        version = f"version=v{self.version() + 1:09d}-{uuid.uuid4().hex[:12]}"
+        version = self._new_version()
         rows, column = self.table.conform(rows), self.table.partition_by
         writer = rows.write
         if column:

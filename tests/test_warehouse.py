@@ -53,6 +53,39 @@ def test_replacing_is_whole_even_in_a_dynamic_overwrite_session(warehouse, notes
     assert rows(warehouse.replace(BY_YEAR, notes((2, "b", 2021)))) == [(2, "b", 2021)]
 
 
+@pytest.mark.parametrize("unfit_ids", [[], [2], [1, 2]])
+def test_unfit_rows_are_diverted_from_the_same_pass(spark, warehouse, notes, unfit_ids):
+    values, table = [(1, "a", 2020), (2, None, 2021)], warehouse.open(WHOLE)
+    table.replace_and_divert(
+        notes(*values), F.col("id").isin(unfit_ids), warehouse.open(MERGED).replace
+    )
+    assert rows(warehouse.read(MERGED)) == [row for row in values if row[0] in unfit_ids]
+    assert rows(spark.read.parquet(*table.paths())) == [r for r in values if r[0] not in unfit_ids]
+    assert len(table.location.names()) == 1
+
+
+def test_findings_are_read_from_the_written_files(warehouse, notes):
+    table, reports = warehouse.open(WHOLE), []
+    finding = F.when(F.isnull("note"), F.struct("id"))
+    stored = table.replace_and_report(notes((1, "a", 20), (2, None, 21)), finding, reports.append)
+    assert rows(stored) == [(1, "a", 20), (2, None, 21)]
+    assert rows(reports[0]) == [(2,)]
+    assert set(reports[0].inputFiles()) == set(stored.inputFiles())
+
+
+def test_a_failed_second_output_leaves_the_table_as_it_was(warehouse, notes):
+    def fail(_):
+        raise OSError("made-up failure")
+
+    table = warehouse.open(WHOLE)
+    table.replace(notes((1, "old", 2020)))
+    with pytest.raises(OSError):
+        table.replace_and_report(notes((2, "new", 2021)), F.struct("id"), fail)
+    with pytest.raises(OSError):
+        table.replace_and_divert(notes((2, "new", 2021)), F.lit(False), fail)
+    assert rows(table.read()) == [(1, "old", 2020)]
+
+
 def test_unwritable_root_fails_the_write(spark, notes, tmp_path):
     (tmp_path / "file").write_text("not a folder")
     with pytest.raises(WRITE_ERRORS):
