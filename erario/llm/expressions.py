@@ -27,6 +27,11 @@ def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def text_bytes(value: Column) -> Column:
+    """The size of a value of any type when written as text. Null has none."""
+    return F.zeroifnull(F.octet_length(value.cast("string")))
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column] = operator.add) -> Column:
     """The running totals of an array under an associative ``combine``.
 

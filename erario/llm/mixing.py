@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.llm.expressions import constant, let, running, spare_name
+from erario.llm.expressions import constant, let, running, spare_name, text_bytes
 from erario.operators.lookups import lookup_table
 from erario.sources.scratch import materialize
 
@@ -36,8 +36,9 @@ def mix_sources(
     ``shuffle_key`` (from 0 to 1), by which the result is sorted across partitions. Draws are hashes
     of seed, id and text, so reruns and retried tasks agree however the input is partitioned.
 
-    A null source is a source of its own. Null ids and texts are drawn like others, and rows equal
-    in both draw alike. A source of size zero gets no copies, and an empty table stays empty.
+    A null source is a source of its own. Null ids and texts are drawn like others. Each repeat of
+    a row has its own draws, so a mass of them neither tilts the shares nor gathers in one task. A
+    source of size zero gets no copies, and an empty table stays empty.
     """
     if not 0 <= epochs < math.inf or not all(0 <= w < math.inf for w in (weights or {}).values()):
         raise ValueError("epochs and weights must be finite and not negative")
@@ -45,33 +46,73 @@ def mix_sources(
     sizes = docs.groupBy(F.col(source_column).alias("source")).agg(F.sum(size).alias("size"))
     rates = _repeat_rates(materialize(sizes), weights, exponent, epochs)
 
-    source, law, count, first = (spare_name(docs, n) for n in ("source", "law", "count", "first"))
+    source, law, identity = (spare_name(docs, name) for name in ("source", "law", "identity"))
     laws = rates.select(F.col("source").alias(source), _poisson_law(F.col("rate")).alias(law))
-    laws = lookup_table(laws, extra_bytes=8 * F.size(F.col(law)["cumulative"]))
-    identity = F.xxhash64(F.lit(seed), id_column, text_column)
-    drawn = docs.join(laws, F.col(source_column).eqNullSafe(F.col(source)))
-    drawn = drawn.withColumn(count, _invert(F.col(law), _uniform(identity)))
-
-    last = F.col(count) - 1
-    run_starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(COPIES_PER_TASK)))
-    runs = drawn.withColumn(first, F.explode(run_starts))
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if not rates.where(F.col("rate") > COPIES_PER_TASK).isEmpty():
-        # A few documents are to fill much of the mix. Spread them out before they are copied.
-        runs = runs.repartition(partitions, identity, first)
-
-    run = F.sequence(first, F.least(F.col(first) + (COPIES_PER_TASK - 1), last))
+    law_bytes = 8 * F.size(F.col(law)["cumulative"])
+    laws = lookup_table(laws, extra_bytes=law_bytes + text_bytes(F.col(source)))
+    identified = _with_identities(docs, identity, id_column, text_column, seed)
+    drawn = identified.join(laws, F.col(source_column).eqNullSafe(F.col(source)))
+    drawn = drawn.withColumn("repeat_rate", F.col(law)["rate"])
+
+    # Where a few documents are to fill much of the mix, they are spread out before they are copied.
+    moderate = rates.where(F.col("rate") > COPIES_PER_TASK).isEmpty()
+    count = _invert(F.col(law), _uniform(F.col(identity)))
     copies = (
-        runs.withColumn("repeat_rate", F.col(law)["rate"])
-        .withColumn("copy", F.explode(run))
+        _replicate(drawn, count, "copy", spread_by=None if moderate else identity)
         .withColumn("shuffle_key", _uniform(F.xxhash64(identity, "copy")))
-        .drop(source, law, count, first)
+        .drop(source, law, identity)
     )
     # The keys are uniform, so equal ranges are balanced and the corpus need not be sampled first.
+    partitions = _shuffle_partitions(docs)
     key_range = (F.col("shuffle_key") * partitions).cast("int")
     return copies.repartitionById(partitions, key_range).sortWithinPartitions("shuffle_key")
 
 
+def _with_identities(
+    docs: DataFrame, name: str, id_column: str, text_column: str, seed: int
+) -> DataFrame:
+    """Add ``name``: a hash that differs from row to row, and doesn't depend on where rows lie.
+
+    Only rows that share their id are shuffled. Equal ones are counted first, then numbered.
+    """
+    identity = F.xxhash64(F.lit(seed), id_column, text_column)
+    shared, repeat = spare_name(docs, "shared"), spare_name(docs, "repeat")
+    ids = docs.groupBy(F.col(id_column).alias(shared)).count()
+    shared_ids = lookup_table(ids.where("count > 1").select(shared), text_bytes(F.col(shared)))
+    if shared_ids.isEmpty():
+        return docs.withColumn(name, identity)
+
+    same_id = F.col(id_column).eqNullSafe(F.col(shared))
+    tallied = (
+        docs.join(shared_ids, same_id, "left_semi")
+        .select(F.struct("*").alias("row"))
+        .groupBy("row")
+        .count()
+        .withColumn(name, F.xxhash64(F.lit(seed), F.to_json("row")))
+    )
+    numbered = _replicate(tallied, F.col("count"), repeat, spread_by=name)
+    alone = docs.join(shared_ids, same_id, "left_anti").withColumn(name, identity)
+    return alone.union(numbered.select("row.*", F.xxhash64(name, repeat)))
+
+
+def _replicate(rows: DataFrame, count: Column, name: str, spread_by: str | None) -> DataFrame:
+    """Each row ``count`` times, numbered from 0 in the column ``name``.
+
+    With a column to ``spread_by``, a row's copies are made by many tasks, a short run in each.
+    """
+    last, first = spare_name(rows, "last"), spare_name(rows, "first")
+    run_starts = F.when(F.col(last) >= 0, F.sequence(F.lit(0), last, F.lit(COPIES_PER_TASK)))
+    runs = rows.withColumn(last, count - 1).withColumn(first, F.explode(run_starts))
+    if spread_by:
+        runs = runs.repartition(_shuffle_partitions(rows), spread_by, first)
+    run = F.sequence(first, F.least(F.col(first) + (COPIES_PER_TASK - 1), last))
+    return runs.withColumn(name, F.explode(run)).drop(last, first)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _repeat_rates(
     sizes: DataFrame, weights: Mapping[str, float] | None, exponent: float, epochs: float
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from erario.llm import queries
 from erario.llm.mixing import mix_sources
 from erario.llm.tables import SCHEMAS
-from tests.llm.corpora import ODD_TEXTS, documents, prose
+from tests.llm.corpora import CLASHING_COLUMNS, ODD_TEXTS, documents, prose
 
 
 def corpus(spark, **sizes):
@@ -75,7 +75,32 @@ def test_null_and_repeated_rows_are_drawn_like_any(spark):
     rows += [(None, "nameless", None, None, None), rows[3]]
     mixed = mix_sources(spark.createDataFrame(rows, SCHEMAS["documents"]), epochs=30).collect()
     assert {row[:5] for row in mixed} == set(rows)
-    assert set(Counter(row.copy for row in mixed if row.doc_id == 3).values()) == {2}
+    assert Counter(row[:5] for row in mixed if row.copy == 0) == Counter(rows)
+    assert len({row.shuffle_key for row in mixed}) == len(mixed)
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_mass_of_repeated_rows_draws_independently_and_spreads_evenly(spark, doc_id):
+    repeats = [(doc_id, "again", "en", "web", 5)] * 4000
+    docs = corpus(spark, web=8000).union(spark.createDataFrame(repeats, SCHEMAS["documents"]))
+    mixed = mix_sources(docs).withColumn("task", F.spark_partition_id()).collect()
+
+    reached = Counter(row.copy for row in mixed if row.text == "again")
+    at_least = [1 - 1 / math.e, 1 - 2 / math.e, 1 - 2.5 / math.e]
+    assert [reached[copy] / 4000 for copy in range(3)] == pytest.approx(at_least, abs=0.03)
+    loads = Counter(row.task for row in mixed).values()
+    assert len(loads) == 8 and max(loads) < 1.2 * min(loads)
+    assert [row[:-1] for row in mixed] == mix_sources(docs.repartition(3)).collect()
+
+
+def test_repeated_rows_keep_their_other_columns(spark):
+    extra = dict.fromkeys([*CLASHING_COLUMNS, "row", "_identity", "_shared", "_last"], "mine")
+    docs = spark.createDataFrame([(None, None, None, None, None)] * 3, SCHEMAS["documents"])
+    docs = docs.withColumns({name: F.lit(value) for name, value in extra.items()})
+    docs = docs.withColumn("tags", F.create_map(F.lit("kind"), F.lit("blank")))
+    mixed = mix_sources(docs, epochs=30)
+    assert mixed.columns == [*docs.columns, "repeat_rate", "copy", "shuffle_key"]
+    assert [row[:-3] for row in mixed.collect() if row.copy == 0] == docs.collect()
 
 
 @pytest.mark.parametrize("options", [{"epochs": 0}, {"weights": {}}, {"weights": {"web": 0}}])
