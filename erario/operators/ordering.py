@@ -64,6 +64,25 @@ def number_rows(
     return running_totals(rows, order, {name: F.lit(1)}, within)
 
 
+def number_summary(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    within: Sequence[str] = (),
+    window_row_limit: int = WINDOW_ROW_LIMIT,
+) -> DataFrame:
+    """``number_rows`` for the result of an aggregation, which is often short but has no bound.
+
+    The rows are counted first. Up to ``window_row_limit``, one task numbers them, and neither that
+    nor a later sort needs a shuffle.
+    """
+    rows = materialize(rows)
+    if rows.count() > window_row_limit:
+        return number_rows(rows, order, name, within)
+    place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+    return rows.coalesce(1).withColumn(name, place.cast("bigint"))
+
+
 def dense_ranks(
     rows: DataFrame,
     measures: Mapping[str, str],

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from erario.functions.money import exact_mean, gross_margin, total
 from erario.ledgers import EXPENSES, REVENUES
 from erario.operators.consolidation import consolidate_lines
-from erario.operators.ordering import number_rows, top_ranks
+from erario.operators.ordering import number_summary, top_ranks
 from erario.sources.scratch import materialize
 
 TOP_COUNT = 5
@@ -75,7 +75,7 @@ def mean_lines(sums: DataFrame) -> DataFrame:
         exact_mean(total("amount"), F.sum("known_amounts")).alias("amount")
     )
     order = [F.desc_nulls_last("amount"), F.asc_nulls_last("source_name")]
-    return number_rows(means, order, "place", within=["ledger"])
+    return number_summary(means, order, "place", within=["ledger"])
 
 
 def answer_all_questions(sums: DataFrame, consolidated: DataFrame | None = None) -> DataFrame:
