@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from erario.llm.components import spanning_stars, with_component_ids
-from erario.llm.expressions import constant, spare_name, text_or_empty
+from erario.llm.expressions import constant, spare_name, text_bytes, text_or_empty
 from erario.llm.workers import map_slices
 from erario.operators.groups import join_group_facts
+from erario.operators.lookups import BROADCAST_BYTES, lookup_table
 from erario.sources.scratch import materialize
 from erario.sources.workers import ship_package, slice_bounds
 
 BUCKET_LIMIT = 256
 _HASH_SEED = 42
+_IDENTITY_BYTES = 48
 _SHINGLES_AT_ONCE = 65_535
 _FINGERPRINTS_AT_ONCE = 20_000
 
@@ -59,11 +61,15 @@ def drop_near_duplicates(
     text_column: str = "text",
     shingle_words: int = 3,
     max_distance: int = 2,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each group that ``simhash_groups`` finds.
 
     It is the row with the smallest id, null counting as largest. Rows that tie are told apart by
     their content, so every run keeps the same one.
+
+    Texts are shuffled once if the list of rows to drop exceeds ``broadcast_bytes``, or if some rows
+    are equal in both id and text. Otherwise they are filtered where they are read.
     """
     text = text_or_empty(text_column)
     identity = F.struct(
@@ -72,15 +78,26 @@ def drop_near_duplicates(
         F.xxhash64(text).alias("content"),
     )
     keyed = docs.select(identity.alias("key"), text.alias("text"))
-    key, place = spare_name(docs, "key"), spare_name(docs, "place")
-    classes = _classes(_fingerprints(keyed, shingle_words), max_distance)
-    keepers = classes.where("first_id = component_id").select(F.col("first_id").alias(key))
+    prints = materialize(_fingerprints(keyed, shingle_words).groupBy("key", "node").count())
+    keepers = _classes(prints, max_distance).where("first_id = component_id")
+    key = spare_name(docs, "key")
+    losers = prints.select(F.col("key").alias(key)).join(
+        keepers.select(F.col("first_id").alias(key)), key, "left_anti"
+    )
+    losers = lookup_table(losers, _IDENTITY_BYTES + text_bytes(F.col(key)["id"]), broadcast_bytes)
+
+    single = docs.withColumn(key, identity)
+    if not prints.where("count > 1").isEmpty():
+        single = _one_row_per_key(single, key, text_column)
+    return single.join(losers, key, "left_anti").drop(key)
+
 
+def _one_row_per_key(docs: DataFrame, key: str, text_column: str) -> DataFrame:
     # Spark applies a limit per window before the shuffle too, so a much-repeated row is no hot key.
-    other_columns = F.to_json(F.struct("*").dropFields(text_column))
-    single = docs.withColumns({key: identity, place: other_columns})
-    single = single.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(place)))
-    return single.where(F.col(place) == 1).join(keepers, key, "left_semi").drop(key, place)
+    place = spare_name(docs, "place")
+    placed = docs.withColumn(place, F.to_json(F.struct("*").dropFields(text_column)))
+    placed = placed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(place)))
+    return placed.where(F.col(place) == 1).drop(place)
 
 
 def _fingerprints(keyed: DataFrame, shingle_words: int) -> DataFrame:

@@ -84,7 +84,9 @@ def test_components_do_not_depend_on_where_contraction_stops(spark, links_per_ta
     )
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_exactly_one_row_of_each_group_stays(spark, configured, broadcast_bytes):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows = [
         (5, prose(1), "en", "b", 1),
         (5, prose(1), "en", "a", 1),
@@ -96,5 +98,14 @@ def test_exactly_one_row_of_each_group_stays(spark):
         (11, None, None, None, None),
         (12, "", None, None, None),
     ]
-    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, SCHEMAS["documents"]))
+    docs = spark.createDataFrame(rows, SCHEMAS["documents"])
+    kept = simhash.drop_near_duplicates(docs, broadcast_bytes=broadcast_bytes)
     assert in_order(kept.collect()) == in_order([rows[1], rows[5], rows[6], rows[7]])
+
+
+def test_a_few_duplicates_are_dropped_without_shuffling_texts(spark, configured):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = documents([prose(1), prose(2), prose(1).upper(), prose(2)])
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, SCHEMAS["documents"]))
+    assert not re.search(r"\bExchange ", kept._jdf.queryExecution().executedPlan().toString())
+    assert in_order(kept.collect()) == in_order(rows[:2])
