@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from erario.llm.cap_filters import CapFilters, unit_rows
 from erario.llm.components import spanning_stars, with_component_ids
+from erario.llm.crowded_caps import deal_into_tiles, links_within_cores, with_cores
 from erario.operators.groups import join_group_facts
 from erario.sources.scratch import materialize
 from erario.sources.workers import ship_package
@@ -37,7 +38,8 @@ def embedding_groups(
     reachable, and ``kept`` marks the rows with that id.
 
     Equal vectors are searched once. A crowded cap is compared in tiles of about ``tile_size``
-    vectors a side, which emit counts and one link per vector instead of pairs.
+    vectors a side, which emit counts and one link per vector instead of pairs. A large, tight group
+    of near copies is verified through its centre, at a cost in proportion to its size.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing;
     nor do vectors of different lengths. Repeated rows and ids count as rows of their own. A null
@@ -100,11 +102,11 @@ def _verified_links(
 ) -> DataFrame:
     """Rows that connect a ``node`` to an ``other`` and add ``n_links`` to its count.
 
-    A pair counts once: in the first crowded cap that it shares or, if there is none, on its own.
+    A pair counts once: in the most crowded cap that it shares or, if none is crowded, on its own.
     """
     is_small = F.col("members") <= _SMALL_BUCKET
-    crowds = caps.where(~is_small).groupBy("node")
-    crowds = crowds.agg(F.collect_list(F.struct("cap", "members")).alias("crowds"))
+    largest_first = F.sort_array(F.collect_list(F.struct("members", "cap")), asc=False)
+    crowds = caps.where(~is_small).groupBy("node").agg(largest_first.alias("crowds"))
     described = materialize(nodes.drop("first_id").join(crowds, "node", "left"))
 
     small = caps.where(is_small).select("cap", "node")
@@ -120,18 +122,13 @@ def _verified_links(
         .drop("caps", "other_caps")
     )
 
-    parts = F.ceil(F.col("members") / tile_size)
-    tiles = (
-        described.select("*", F.inline("crowds"))
-        .withColumn("earlier", F.filter("crowds.cap", lambda cap: cap < F.col("cap")))
-        .withColumn("part", F.pmod(F.xxhash64("node"), parts))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .withColumns({"low": F.least("part", "facing"), "high": F.greatest("part", "facing")})
-        .select("cap", "low", "high", "part", "node", "vector", "copies", "earlier")
-        .groupBy("cap", "low", "high")
+    crowded = materialize(with_cores(described.dropna(subset="crowds"), threshold, tile_size))
+    tiles = deal_into_tiles(crowded, tile_size).groupBy("cap", "low", "high")
+    return (
+        pairs.mapInArrow(partial(_verify_pairs, threshold=threshold), _LINKS)
+        .union(tiles.applyInArrow(lambda tile: _verify_tile(tile, threshold), _LINKS))
+        .union(links_within_cores(crowded))
     )
-    from_tiles = tiles.applyInArrow(lambda tile: _verify_tile(tile, threshold), _LINKS)
-    return pairs.mapInArrow(partial(_verify_pairs, threshold=threshold), _LINKS).union(from_tiles)
 
 
 def _verify_pairs(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:

@@ -9,6 +9,7 @@ import pytest
 
 from erario.llm import cap_filters, queries
 from erario.llm.cap_filters import CapFilters, unit_rows
+from erario.llm.crowded_caps import deal_into_tiles, links_within_cores, with_cores
 from erario.llm.embeddings import embedding_groups
 from erario.llm.tables import SCHEMAS
 from tests.llm.corpora import in_order, write_corpus
@@ -89,6 +90,32 @@ def test_a_large_group_is_counted_once_per_pair_in_tiles(spark, many_partitions)
     assert in_order(found.collect()) == in_order(plain_groups(rows))
 
 
+def test_tight_and_loose_groups_that_overlap_match_brute_force(spark):
+    random = np.random.default_rng(4)
+    centre = unit_rows(random.standard_normal((1, 64)))
+    neighbour = at_cosine(centre, 0.91, random)
+    shells = [(centre, 0.995), (centre, 0.9747), (centre, 0.95), (neighbour, 0.99)]
+    crowds = [at_cosine(middle.repeat(90, axis=0), cosine, random) for middle, cosine in shells]
+    rows = as_rows(*crowds, crowds[0][:9], 1e30 * crowds[2][:9], random.standard_normal((50, 64)))
+    vectors = spark.createDataFrame(rows, SCHEMAS["embeddings"])
+    found = embedding_groups(vectors, tile_size=48, miss_rate=1e-7)
+    assert in_order(found.collect()) == in_order(plain_groups(rows))
+
+
+@pytest.mark.parametrize(("cosine", "rows_each", "in_core"), [(0.99, 0, 400), (0.9, 20, 0)])
+def test_a_group_that_fills_many_caps_is_compared_in_one_at_most(spark, cosine, rows_each, in_core):
+    random = np.random.default_rng(5)
+    crowd = at_cosine(unit_rows(random.standard_normal((1, 64))).repeat(400, 0), cosine, random)
+    caps = [(400, cap) for cap in reversed(range(30))]
+    nodes = spark.createDataFrame(
+        [(node, vector, 1, caps) for node, vector, _ in as_rows(crowd)],
+        "node long, vector array<float>, copies long, crowds array<struct<members long, cap long>>",
+    )
+    crowded = with_cores(nodes, 0.9, tile_size=20)
+    assert deal_into_tiles(crowded, tile_size=20).count() == 400 * rows_each
+    assert [row.n_links for row in links_within_cores(crowded).collect()] == [399] * in_core
+
+
 def test_recall_just_above_the_threshold(spark):
     random = np.random.default_rng(3)
     base = unit_rows(random.standard_normal((1500, 64)))
