@@ -63,17 +63,19 @@ def match_spans(
     """``start`` and exclusive ``end`` of ``group`` in each leftmost, non-overlapping match.
 
     Matches must not be empty, and ``group`` must end where its match ends. ``measure`` is the
-    length of a piece of text in the unit of the offsets.
+    length of a piece of text in the unit of the offsets. The whole match begins at ``match_start``.
     """
 
+    def span(lengths: Column, end: Column) -> Column:
+        start, match_start = end - lengths[0], end - lengths[1]
+        return F.struct(start.alias("start"), end.alias("end"), match_start.alias("match_start"))
+
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         ends = running(F.zip_with(gaps, matches, lambda gap, match: measure(gap) + measure(match)))
-        spans = F.zip_with(
-            F.regexp_extract_all(text, pattern, group),
-            ends,
-            lambda part, end: F.struct((end - measure(part)).alias("start"), end.alias("end")),
-        )
+        parts = F.regexp_extract_all(text, pattern, group)
+        lengths = F.zip_with(parts, matches, lambda part, m: F.array(measure(part), measure(m)))
+        spans = F.zip_with(lengths, ends, span)
         return F.when(F.size(matches) > 0, spans).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, pattern, 0), locate)

@@ -5,6 +5,7 @@ two versions of a corpus are cheap to compare.
 """
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,7 +114,10 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of generic ones."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of generic ones.
+
+    A generic span is the whole match, so that of an assignment starts at its keyword.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
@@ -123,7 +127,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(spans, ",")
 
     generic = [rule.kind for rule in secrets.GENERIC_RULES]
-    return secrets.scan_secrets(read_corpus(spark, data_dir, "documents")).select(
+    rules = [replace(rule, whole_match=rule.kind in generic) for rule in secrets.RULES]
+    return secrets.scan_secrets(read_corpus(spark, data_dir, "documents"), rules).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in generic],
         F.sha2(listed(of_kinds(*generic)), 256).alias("base_sha256"),

@@ -18,13 +18,15 @@ class SecretRule:
     """A kind of secret. ``pattern`` keeps to the syntax that Java and Python share.
 
     The secret is ``group``, which ends the match. Matches whose secret has fewer than
-    ``min_length`` characters are dropped.
+    ``min_length`` characters are dropped. The span found is the secret's or, with ``whole_match``,
+    that of the entire match, such as an assignment with its keyword.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 _ASSIGNED_VALUE = r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -98,7 +100,7 @@ def scan_secrets(
     table = constant(
         [{**asdict(r), "place": at, "always": r.kind not in indexed} for at, r in enumerate(rules)],
         "array<struct<kind string, pattern string, group int, min_length int, place int, "
-        "always boolean>>",
+        "whole_match boolean, always boolean>>",
     )
     due = F.filter(table, lambda rule: rule["always"] | F.array_contains(kinds, rule["kind"]))
     return (
@@ -115,8 +117,10 @@ def _doc_key(id_column: str, text_column: str) -> Column:
 def _verify(text: Column, rules: Column) -> Column:
     def secrets_of(rule: Column) -> Column:
         def described(span: Column) -> Column:
-            fields = {"start": span, "place": rule, "end": span, "kind": rule}
-            return F.struct(*[holder[name].alias(name) for name, holder in fields.items()])
+            start = F.when(rule["whole_match"], span["match_start"]).otherwise(span["start"])
+            fields = {"place": rule, "end": span, "kind": rule}
+            rest = [holder[name].alias(name) for name, holder in fields.items()]
+            return F.struct(start.alias("start"), *rest)
 
         spans = match_spans(text, rule["pattern"], rule["group"])
         long_enough = F.filter(spans, lambda s: s["end"] - s["start"] >= rule["min_length"])
