@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 
 from erario.functions.money import FIXED_RATE
 from erario.ledgers import LINE_KEY, LOAD_KEY
+from erario.operators.abbreviations import Abbreviations
+from erario.operators.cleaning import convert_currency
+from erario.operators.groups import CROWD_ROWS, with_nested_sums
 from erario.operators.repeats import without_repeats
 from erario.plans.books import Books
-from erario.sources.scratch import materialize, materialize_all
+from erario.sources.scratch import materialize
 
 # A wider group's estimate counts as much as this many lines of the narrower group.
 PRIOR_LINES = 3
@@ -30,9 +33,6 @@ MIN_SPREAD = 0.1
 SIGNS = {"positive": 0.97, "negative": 0.01, "zero": 0.01, "unreadable": 0.01}
 REASONS = ("size", "pairing", "sign")
 
-# A cell holds the lines that are most alike: those of one unit, source and item.
-_CELL = ["unit_key", "source_key", "item_key"]
-
 
 def _leaning(own_sum: Column, own_lines: Column, prior: Column | float) -> Column:
     """A group's mean, drawn towards ``prior`` the more, the fewer lines the group has."""
@@ -43,92 +43,101 @@ def _two_places(number: Column) -> Column:
     return F.rint(number * 100) / 100
 
 
-def _describe(lines: DataFrame) -> DataFrame:
-    """Add each line's cell, its ``sign``, and its ``size``: the log amount less the ``season``.
-
-    Cells are keyed by hashes, which are much cheaper to join on than the texts.
-    """
+def _sign() -> Column:
+    """The place of a line's kind of amount in ``SIGNS``."""
     amount = F.col("amount")
-    sign = F.when(amount > 0, 0).when(amount < 0, 1).when(amount == 0, 2).otherwise(3)
-    features = {
-        "unit_key": F.xxhash64("ledger", "unit_id"),
-        "source_key": F.xxhash64("source_id"),
-        "item_key": F.xxhash64("ledger", "item"),
-        "month": F.zeroifnull(F.month("fiscal_month")),
-    }
-    stored = materialize(lines.withColumns({"sign": sign, "log_amount": F.log(F.abs(amount))}))
-    described = stored.withColumns(features)
+    return F.when(amount > 0, 0).when(amount < 0, 1).when(amount == 0, 2).otherwise(3)
+
+
+def _log_amount() -> Column:
+    return F.log(F.abs("amount"))
+
+
+def _season(lines: DataFrame) -> Column:
+    """The usual log amount in a line's ledger and calendar month."""
+    month = F.zeroifnull(F.month("fiscal_month"))
     ledger = Window.partitionBy("ledger")
     mean = F.zeroifnull(F.try_divide(F.sum("log_sum").over(ledger), F.sum("sized").over(ledger)))
     # At most thirteen rows per ledger: the calendar months, and one for lines without a month.
     seasons = (
-        described.groupBy("ledger", "month")
-        .agg(F.sum("log_amount").alias("log_sum"), F.count("log_amount").alias("sized"))
-        .select("ledger", "month", _leaning(F.col("log_sum"), F.col("sized"), mean).alias("season"))
+        lines.groupBy("ledger", month.alias("month"))
+        .agg(F.sum(_log_amount()).alias("log_sum"), F.count(_log_amount()).alias("sized"))
+        .select("ledger", "month", _leaning(F.col("log_sum"), F.col("sized"), mean))
     )
-    seasonal = described.join(F.broadcast(materialize(seasons)), ["ledger", "month"])
-    return seasonal.withColumn("size", F.col("log_amount") - F.col("season"))
+    years = {}
+    for name, number, usual in seasons.collect():
+        years.setdefault(name, [0.0] * 13)[number] = usual
+    own = [F.when(F.col("ledger") == name, F.get(F.lit(y), month)) for name, y in years.items()]
+    return F.coalesce(*own, F.lit(0.0))
 
 
-def _learn(described: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per cell, its own sizes and what its item and unit lead one to expect; per ledger, the
-    ``spread`` of sizes within a cell.
-    """
-    sized, size_sum = F.col("sized"), F.col("size_sum")
-    cells = materialize(
-        described.groupBy(*_CELL, "ledger").agg(
-            F.count("*").alias("lines"),
-            F.count("size").alias("sized"),
-            F.zeroifnull(F.sum("size")).alias("size_sum"),
-            (F.var_pop("size") * F.count("size")).alias("squares"),
-            *[F.count_if(F.col("sign") == code).alias(sign) for code, sign in enumerate(SIGNS)],
-        )
-    )
+def _has_size() -> Column:
+    return F.when(F.col("amount") != 0, 1).otherwise(0)
 
-    def summed(group: str, keys: list[str], *columns: str) -> DataFrame:
-        return cells.groupBy(*keys).agg(*[F.sum(name).alias(f"{group}_{name}") for name in columns])
 
-    variance = F.try_divide(F.sum("squares"), F.sum(F.greatest(sized - 1, F.lit(0))))
-    spread = F.greatest(F.coalesce(F.sqrt(variance), F.lit(1.0)), F.lit(MIN_SPREAD))
-    ledgers, *groups = materialize_all(
-        cells.groupBy("ledger").agg(spread.alias("spread")),
-        summed("item_source", ["item_key", "source_key"], "lines"),
-        summed("unit_source", ["unit_key", "source_key"], "lines"),
-        summed("unit", ["unit_key"], "lines", "sized", "size_sum"),
-        summed("item", ["item_key"], "lines", "sized", "size_sum", *SIGNS),
-    )
-    informed = cells
-    for group in groups:
-        informed = informed.join(group, [key for key in _CELL if key in group.columns])
+def _peers() -> Column:
+    """How many other lines of a line's cell have a size."""
+    return F.col("cell_sized") - _has_size()
 
-    def size_elsewhere(group: str) -> Column:
-        return _leaning(F.col(f"{group}_size_sum") - size_sum, F.col(f"{group}_sized") - sized, 0.0)
 
-    def rarity(group: str) -> Column:
-        return -F.log((F.col(f"{group}_source_lines") - 0.5) / F.col(f"{group}_lines"))
+def _size_sums(group: str, size: Column) -> dict[str, Column]:
+    return {f"{group}_sized": _has_size(), f"{group}_size_sum": F.coalesce(size, F.lit(0.0))}
 
-    expectations = informed.select(
-        *_CELL,
-        sized,
-        size_sum,
-        *[f"item_{name}" for name in ("lines", *SIGNS)],
-        (size_elsewhere("item") + size_elsewhere("unit")).alias("prior_size"),
-        ((rarity("item") + rarity("unit")) / 2).alias("rarity"),
-    )
-    return expectations, ledgers
 
+def _learn(lines: DataFrame, size: Column, crowd_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The lines with the counts and sizes of their groups; per ledger, the ``spread`` of sizes
+    within a cell.
+
+    A cell holds the lines that are most alike: those of one unit, source and item. There are
+    nearly as many cells as lines, so they are summed where their lines meet, and never become a
+    table to be joined back.
+    """
+    line, sized = F.lit(1), F.col("cell_sized")
+    by_unit = [
+        (["unit_id", "ledger"], {"unit_lines": line, **_size_sums("unit", size)}),
+        (["source_id"], {"unit_source_lines": line}),
+        (["item"], _size_sums("cell", size)),
+    ]
+    summed = with_nested_sums(lines, by_unit, crowd_rows)
+    # Many lines have no peers. Their cell's sum is their own size, and needn't be carried along.
+    carried = F.when(_peers() > 0, F.col("cell_size_sum"))
+    in_units = materialize(summed.withColumn("cell_size_sum", carried))
+
+    from_mean = size - F.try_divide("cell_size_sum", sized)
+    freedom = F.when(_has_size() == 1, (sized - 1) / sized)
+    variance = F.try_divide(F.sum(from_mean * from_mean), F.sum(freedom))
+    spread = F.greatest(F.coalesce(F.sqrt(variance), F.lit(1.0)), F.lit(MIN_SPREAD))
+    ledgers = materialize(in_units.groupBy("ledger").agg(spread.alias("spread")))
+
+    signs = {f"item_{sign}": (_sign() == code).cast("int") for code, sign in enumerate(SIGNS)}
+    by_item = [
+        (["item", "ledger"], {"item_lines": line, **_size_sums("item", size), **signs}),
+        (["source_id"], {"item_source_lines": line}),
+    ]
+    return with_nested_sums(in_units, by_item, crowd_rows), ledgers
 
-def score_lines(lines: DataFrame) -> DataFrame:
+
+def score_lines(lines: DataFrame, crowd_rows: int = CROWD_ROWS) -> DataFrame:
     """Add ``expected_amount``, the three surprises, ``anomaly_score`` and its ``main_reason``.
 
     ``lines`` has ``ledger``, ``unit_id``, ``fiscal_month``, ``source_id``, ``item`` and ``amount``.
+    Groups of more than ``crowd_rows`` lines are shared among tasks, which changes no score.
     """
-    described = _describe(lines)
-    cells, ledgers = _learn(described)
+    stored = materialize(lines)
+    season = _season(stored)
+    seasonal_size = _log_amount() - season
+    informed, ledgers = _learn(stored, seasonal_size, crowd_rows)
+    size, sized, peers = F.col("size"), F.col("cell_sized"), _peers()
+    size_sum = F.coalesce("cell_size_sum", size, F.lit(0.0))
+
+    def size_elsewhere(group: str) -> Column:
+        return _leaning(F.col(f"{group}_size_sum") - size_sum, F.col(f"{group}_sized") - sized, 0.0)
+
+    def rarity(group: str) -> Column:
+        return -F.log((F.col(f"{group}_source_lines") - 0.5) / F.col(f"{group}_lines"))
 
-    size = F.col("size")
-    peers = F.col("sized") - size.isNotNull().cast("int")
-    expected = _leaning(F.col("size_sum") - F.zeroifnull(size), peers, F.col("prior_size"))
+    prior_size = size_elsewhere("item") + size_elsewhere("unit")
+    expected = _leaning(size_sum - F.zeroifnull(size), peers, prior_size)
     # The fewer peers a line has, the less certain is the expectation that it is measured against.
     deviation = (size - expected) / (F.col("spread") * F.sqrt(1 + 1 / (peers + 1)))
     alike_in_sign = F.get(F.array(*[f"item_{sign}" for sign in SIGNS]), "sign") - 1
@@ -141,13 +150,13 @@ def score_lines(lines: DataFrame) -> DataFrame:
         *[F.when(value == greatest, name) for name, value in surprises.items()]
     )
     return (
-        described.join(cells, _CELL)
+        informed.withColumns({"size": seasonal_size, "sign": _sign()})
         .join(F.broadcast(ledgers), "ledger")
         .select(
             *lines.columns,
-            _two_places(F.exp(expected + F.col("season"))).alias("expected_amount"),
+            _two_places(F.exp(expected + season)).alias("expected_amount"),
             _two_places(F.zeroifnull(deviation * deviation / 2)).alias("size_surprise"),
-            _two_places(F.col("rarity")).alias("pairing_surprise"),
+            _two_places((rarity("item") + rarity("unit")) / 2).alias("pairing_surprise"),
             _two_places(-F.log(sign_share)).alias("sign_surprise"),
         )
         .withColumn("anomaly_score", _two_places(sum(surprises.values())))
@@ -163,6 +172,10 @@ def score_line_anomalies(
     Repeated rows count once. Lines of unlogged loads are scored without a unit or month.
     """
     books = Books(spark, data_dir, rate)
-    lines = without_repeats(books.lines().select(*LINE_KEY, "source_id", "item", "amount"))
+    columns = [*LINE_KEY, "source_id", "item"]
+    items = Abbreviations.of(books.lines(), "item")
+    lines = items.shorten(without_repeats(books.lines().select(*columns, "usd_cents")))
     reports = books.loads().select(*LOAD_KEY, "unit_id", "fiscal_month")
-    return score_lines(lines.drop("page").join(reports, LOAD_KEY, "left"))
+    placed = convert_currency(lines.join(reports.hint("shuffle_hash"), LOAD_KEY, "left"), rate)
+    scored = score_lines(placed.select(*columns, "amount", "unit_id", "fiscal_month"))
+    return items.spell_out(scored)

@@ -1,10 +1,16 @@
 """Facts about a row's group, without gathering the group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from erario.sources.scratch import materialize
+
+# A group with more rows than this is crowded, and is not gathered in one task.
+CROWD_ROWS = 500_000
+_SHARES = 1 << 16
+
 
 def join_group_facts(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -23,3 +29,45 @@ def join_group_facts(
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group, as a window over ``keys`` would. Reads ``rows`` twice."""
     return join_group_facts(rows, rows.groupBy(*keys).agg(*aggregates), keys)
+
+
+def with_nested_sums(
+    rows: DataFrame,
+    levels: Sequence[tuple[Sequence[str], Mapping[str, Column]]],
+    crowd_rows: int = CROWD_ROWS,
+) -> DataFrame:
+    """Add sums over ever narrower groups, for all of which the rows are shuffled just once.
+
+    A level names the keys that it adds to those before it, and the values to sum. Windows sum the
+    ordinary groups. The few crowded ones are summed beforehand and broadcast, so that their rows
+    can be shared out among tasks by the next level's keys. ``rows`` is read several times.
+    """
+    outermost = list(levels[0][0])
+    groupings = [[key for own, _ in levels[: at + 1] for key in own] for at in range(len(levels))]
+    finer = [*(F.hash(*keys) for keys in groupings[1:]), F.spark_partition_id()]
+    dealt = rows.withColumns({"_share": F.lit(None).cast("int"), "_crowded": F.lit(True)})
+    crowds = []
+    for keys, (_, sums), share in zip(groupings, levels, finer):
+        totals = [F.sum(value).alias(f"_all_{name}") for name, value in sums.items()]
+        groups = dealt.where("_crowded").groupBy(*keys)
+        sized = groups.agg((F.count("*") > crowd_rows).alias("_crowded"), *totals)
+        crowded = materialize(sized.where("_crowded"))
+        if crowded.isEmpty():
+            break
+        crowds.append(crowded.drop("_crowded"))
+        flags = F.broadcast(crowded.select(*keys, "_crowded"))
+        dealt = join_group_facts(dealt.drop("_crowded"), flags, keys, "left").withColumn(
+            "_share", F.when(F.col("_crowded"), F.pmod(share, _SHARES)).otherwise(F.col("_share"))
+        )
+
+    together = [*outermost, "_share"] if crowds else outermost
+    # One sort in the narrowest window's order keeps every window from sorting for itself.
+    order = [*together, *groupings[-1][len(outermost) :]]
+    summed = dealt.drop("_crowded").repartition(*together).sortWithinPartitions(*order)
+    for keys, (_, sums) in zip(groupings, levels):
+        group = Window.partitionBy(*together, *keys[len(outermost) :])
+        summed = summed.withColumns({name: F.sum(v).over(group) for name, v in sums.items()})
+    for keys, (_, sums), crowded in zip(groupings, levels, crowds):
+        summed = join_group_facts(summed, F.broadcast(crowded), keys, "left")
+        summed = summed.withColumns({name: F.coalesce(f"_all_{name}", name) for name in sums})
+    return summed.select(*rows.columns, *[name for _, sums in levels for name in sums])

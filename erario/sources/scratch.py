@@ -53,5 +53,5 @@ def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
 
 def _store_in(folder: TemporaryFolder, rows: DataFrame) -> DataFrame:
     table = folder.location / "rows"
-    rows.write.parquet(table.path)
+    rows.write.parquet(table.path, compression="zstd")
     return table.spark.read.schema(rows.schema).parquet(table.path)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from erario import EXPENSES, cli
+from erario.models import anomalies
 from erario.operators.exports import export_lines
 from erario.operators.groups import with_group_aggregates
 from erario.plans import budgets, currency, etl, exploration, line_checks, reports
@@ -139,3 +140,31 @@ def test_results_survive_the_loss_of_what_executors_hold(spark, sample_dir, many
     for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
         cached.unpersist(True)
     assert in_any_order(result.collect()) == before != []
+
+
+@pytest.fixture
+def writes(monkeypatch):
+    """The path, plan and options of every Parquet write."""
+    noted, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path, *arguments, **options):
+        noted.append((path, plan_of(writer._df), options))
+        write(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return noted
+
+
+@pytest.fixture
+def restated_dir(tmp_path):
+    """Twenty loads of an item and its subtotal. The last restates the first, a year later."""
+    loads = [load(n, "expenses", unit_id=n, exported_at="2022-06-01") for n in range(19)]
+    loads.append(load(19, "expenses", unit_id=0, exported_at="2023-06-01"))
+    items = list(enumerate(["OBRAS", "SUBTOTAL"], start=1))
+    lines = [raw_line(n, at, "1 - A", item, "5") for n in range(20) for at, item in items]
+    return write_books(tmp_path, export_loads=loads, raw_expenses=lines)
+
+
+def test_scores_need_no_shuffled_table_of_groups(spark, restated_dir, as_if_large):
+    plan = plan_of(anomalies.score_line_anomalies(spark, restated_dir))
+    assert plan.count("Exchange hashpartitioning") == 1
