@@ -67,10 +67,12 @@ def _in_id_range(exports: DataFrame, id_column: str) -> Column:
     return F.col(id_column).between(first, last)
 
 
-def _replace_reports(warehouse: Warehouse, exports: DataFrame, lines: DataFrame) -> None:
+def _replace_reports(
+    warehouse: Warehouse, exports: DataFrame, lines: DataFrame, arranged: bool = False
+) -> None:
     """Lines go first: if the job stops in between, the same merge is simply done again."""
     if not exports.isEmpty():
-        warehouse.open(CURRENT_LINES).upsert(lines, replacing=exports)
+        warehouse.open(CURRENT_LINES).upsert(lines, replacing=exports, arranged=arranged)
         warehouse.open(CURRENT_EXPORTS).upsert(exports)
 
 
@@ -85,8 +87,10 @@ def merge_loads(warehouse: Warehouse, loads: DataFrame, lines: DataFrame) -> Non
 
 
 def _store_loads(warehouse: Warehouse, loads: DataFrame, lines: DataFrame) -> None:
-    own_lines = lines.where(_in_id_range(loads, "load_id")).join(loads, LOAD_KEY)
-    _replace_reports(warehouse, loads, own_lines)
+    """The join is the lines' only shuffle: it leaves those of a load, and so a report, together."""
+    in_range = lines.where(_in_id_range(loads, "load_id"))
+    own_lines = in_range.join(loads.hint("shuffle_hash"), LOAD_KEY)
+    _replace_reports(warehouse, loads, own_lines, arranged=True)
 
 
 def take_in_late_lines(warehouse: Warehouse, books: Books) -> None:

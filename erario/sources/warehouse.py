@@ -173,13 +173,20 @@ class StoredTable:
         self._join_small_files()
 
     def upsert(
-        self, rows: DataFrame, replacing: DataFrame | None = None, batch: int | None = None
+        self,
+        rows: DataFrame,
+        replacing: DataFrame | None = None,
+        batch: int | None = None,
+        arranged: bool = False,
     ) -> None:
         """Store ``rows`` in place of all stored rows with the same keys, and record ``batch``.
 
         ``replacing`` names the keys to take out, if those are more than the keys of ``rows``. Only
         the files that hold any of them are rewritten, so the cost follows the change and not the
         table. A partition column must be part of the key.
+
+        ``arranged`` rows come from a shuffle that left each key's rows together. They are written
+        where they are, and not shuffled again by partition and bucket.
         """
         key, column = list(self.table.key), self.table.partition_by
         keys = (rows if replacing is None else replacing).select(*key)
@@ -189,10 +196,11 @@ class StoredTable:
         if searched:
             stored = self._scan(searched).select(*key, "_metadata.file_path")
             rewritten = _distinct_values(stored.join(keys, key, "left_semi"), _entry("file_path"))
+        rows = self.table.conform(rows) if arranged else self._arrange(rows)
         if rewritten:
             staying = self._scan(rewritten).join(keys, key, "left_anti")
-            rows = self.table.conform(staying).union(self.table.conform(rows))
-        self._write(rows, self._without(self._entries(), rewritten), batch)
+            rows = self.table.conform(staying).union(rows)
+        self._store(rows, self._without(self._entries(), rewritten), batch)
         self._join_small_files()
 
     def _note(self, version: int) -> Location:
@@ -235,14 +243,19 @@ class StoredTable:
         return f"version=v{self.version() + 1:09d}-{uuid.uuid4().hex[:12]}"
 
     def _write(self, rows: DataFrame, kept: list[str], batch: int | None = None) -> None:
-        version = self._new_version()
+        self._store(self._arrange(rows), kept, batch)
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
         rows, column = self.table.conform(rows), self.table.partition_by
-        writer = rows.write
-        if column:
-            # Rebalancing avoids both a spray of small files and a single task for a hot partition.
-            bucketed = rows.withColumn("_bucket", F.expr(self.table.bucket or "0"))
-            writer = bucketed.hint("rebalance", column, "_bucket").drop("_bucket").write
-        writer.parquet((self.location / version).path, partitionBy=column)
+        if not column:
+            return rows
+        # Rebalancing avoids both a spray of small files and a single task for a hot partition.
+        bucketed = rows.withColumn("_bucket", F.expr(self.table.bucket or "0"))
+        return bucketed.hint("rebalance", column, "_bucket").drop("_bucket")
+
+    def _store(self, rows: DataFrame, kept: list[str], batch: int | None) -> None:
+        version = self._new_version()
+        rows.write.parquet((self.location / version).path, partitionBy=self.table.partition_by)
         self._commit(kept + self._folders_in(version), batch)
 
     def _commit(self, entries: list[str], batch: int | None) -> None:

@@ -13,7 +13,7 @@ from erario import EXPENSES, cli
 from erario.models import anomalies
 from erario.operators.exports import export_lines
 from erario.operators.groups import with_group_aggregates
-from erario.plans import budgets, currency, etl, exploration, line_checks, reports
+from erario.plans import budgets, currency, current_ledger, etl, exploration, line_checks, reports
 from erario.plans.books import Books
 from erario.plans.incremental import DayRange
 from tests.building import add_rows, load, raw_line, write_books
@@ -168,3 +168,9 @@ def restated_dir(tmp_path):
 def test_scores_need_no_shuffled_table_of_groups(spark, restated_dir, as_if_large):
     plan = plan_of(anomalies.score_line_anomalies(spark, restated_dir))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_merged_lines_are_not_shuffled_again_to_be_written(spark, restated_dir, writes):
+    assert current_ledger.upsert_restated_exports(spark, restated_dir).count() == 19
+    first, second = [plan for path, plan, _ in writes if "trusted/current_lines" in path]
+    assert "REBALANCE" not in first + second
