@@ -88,7 +88,7 @@ def monetary_unit_sample(
     payments = _payments(on_hit_pages, rate, "page_start", "source_name", "item")
     on_page = F.sum("spent").over(Window.partitionBy(*PAGE_KEY).orderBy("line_no"))
     return (
-        without_repeats(payments, page_lines)
+        without_repeats(payments, page_lines, gather_pages=True)
         .withColumn("spent", to_reais("usd_cents", rate))
         .withColumn("line_end", F.col("page_start") + on_page)
         .withColumn("hits", hits(F.col("line_end") - F.col("spent"), F.col("line_end")))

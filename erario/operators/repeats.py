@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erario.functions.bits import bit_of, word_of
 from erario.functions.money import TOTAL, to_dollars
 from erario.ledgers import LOAD_KEY
 from erario.operators.cleaning import where_computed
+from erario.operators.key_filters import KeyFilter
 from erario.sources.scratch import materialize
 
 # A page is this many consecutive line numbers of a load. Pages share a huge load among tasks.
@@ -18,17 +20,37 @@ def page_of_line(page_lines: int = PAGE_LINES) -> Column:
     return F.floor(F.col("line_no") / page_lines)
 
 
-def without_repeats(rows: DataFrame, page_lines: int = PAGE_LINES) -> DataFrame:
+def without_repeats(
+    rows: DataFrame, page_lines: int = PAGE_LINES, *, gather_pages: bool = False
+) -> DataFrame:
     """Every line once, with its ``page``. Rows that share ledger, load and number must be equal.
 
-    Each task reduces its part of a page to a set, which the page's length bounds however many
-    copies there are. Unlike ``distinct``, this keeps a page together, so that later windows and
-    sums over pages need no shuffle and written files compress well.
+    A pass over the keys finds the pages on which a number repeats. Only those are shuffled, and
+    all other rows stay where they are read. With ``gather_pages``, ``rows`` is read just once and
+    every page is brought together, so that later windows and sums over pages need no shuffle.
     """
     content = [name for name in rows.columns if name not in PAGE_KEY]
+    paged = rows.withColumn("page", page_of_line(page_lines)).select(*PAGE_KEY, *content)
+    if gather_pages:
+        return _distinct_by_page(paged, content)
+    suspects, single = KeyFilter.of(_pages_with_repeats(paged), PAGE_KEY).split(paged)
+    return single.union(_distinct_by_page(suspects, content))
+
+
+def _pages_with_repeats(paged: DataFrame) -> DataFrame:
+    """Pages with more rows than line numbers. As bits, 64 numbers take one row of the shuffle."""
+    line_no = F.col("line_no")
+    numbers = F.zeroifnull(F.bit_count(F.bit_or(bit_of(line_no))))
+    words = paged.groupBy(*PAGE_KEY, word_of(line_no).alias("word"))
+    return words.agg((F.count("*") > numbers).alias("repeats")).where("repeats")
+
+
+def _distinct_by_page(paged: DataFrame, content: list[str]) -> DataFrame:
+    """Each task reduces its part of a page to a set, which the page's length bounds however many
+    copies there are. Unlike ``distinct``, this keeps a page together, so files compress well.
+    """
     return (
-        rows.withColumn("page", page_of_line(page_lines))
-        .groupBy(*PAGE_KEY)
+        paged.groupBy(*PAGE_KEY)
         .agg(F.collect_set(F.struct(*content)).alias("_lines"))
         .select(*PAGE_KEY, F.inline("_lines"))
     )

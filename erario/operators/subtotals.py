@@ -18,7 +18,7 @@ def compare_subtotals(raw: DataFrame, page_lines: int = PAGE_LINES) -> DataFrame
     A subtotal covers the bookings of its load and label since that label's previous subtotal.
     Repeated rows count once.
     """
-    rows = without_repeats(_rows_to_compare(raw), page_lines)
+    rows = without_repeats(_rows_to_compare(raw), page_lines, gather_pages=True)
     stretches = _close_across_pages(_close_within_pages(rows))
     return (
         stretches.groupBy(*_SECTION, "inner_closer", "closer")

@@ -38,6 +38,7 @@ STREAMED_TRUSTED_LINES = Table(
     "ledger string, load_id bigint, line_no int, source_id string, source_name string, "
     "item string, amount decimal(20,2), loaded_at timestamp, load_month date",
     partition_by="load_month",
+    bucket="pmod(load_id DIV 16384, 4096)",
     key=tuple(LINE_KEY),
 )
 

@@ -16,6 +16,7 @@ from erario.operators.groups import with_group_aggregates
 from erario.plans import budgets, currency, current_ledger, etl, exploration, line_checks, reports
 from erario.plans.books import Books
 from erario.plans.incremental import DayRange
+from erario.streaming import ingestion
 from tests.building import add_rows, load, raw_line, write_books
 from tests.comparing import in_any_order
 
@@ -174,3 +175,10 @@ def test_merged_lines_are_not_shuffled_again_to_be_written(spark, restated_dir,
     assert current_ledger.upsert_restated_exports(spark, restated_dir).count() == 19
     first, second = [plan for path, plan, _ in writes if "trusted/current_lines" in path]
     assert "REBALANCE" not in first + second
+
+
+def test_a_month_of_many_loads_is_written_by_several_tasks(spark, tmp_path, many_partitions):
+    lines = [raw_line(n * 50_000, 1, "1 - A", "x", "1") for n in range(10)]
+    stored = ingestion.stream_trusted_lines(spark, write_books(tmp_path, raw_expenses=lines * 2))
+    assert stored.count() == 10
+    assert len(stored.inputFiles()) > 1
