@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from erario.operators.key_filters import KeyFilter
 from erario.sources.files import Location, TemporaryFolder
 from erario.sources.scratch import shared_folder
 
@@ -189,17 +190,20 @@ class StoredTable:
         where they are, and not shuffled again by partition and bucket.
         """
         key, column = list(self.table.key), self.table.partition_by
-        keys = (rows if replacing is None else replacing).select(*key)
+        as_stored = [F.col(name).cast(self.table.columns[name].dataType) for name in key]
+        keys = (rows if replacing is None else replacing).select(*as_stored)
+        # Only the stored rows that pass this filter have to meet the keys in a join.
+        key_filter = KeyFilter.of(keys, key)
         searched, rewritten = self._entries(), []
         if column and searched:
             searched = self._entries(_distinct_values(keys, F.col(column).cast("string")))
         if searched:
-            stored = self._scan(searched).select(*key, "_metadata.file_path")
+            stored, _ = key_filter.split(self._scan(searched).select(*key, "_metadata.file_path"))
             rewritten = _distinct_values(stored.join(keys, key, "left_semi"), _entry("file_path"))
         rows = self.table.conform(rows) if arranged else self._arrange(rows)
         if rewritten:
-            staying = self._scan(rewritten).join(keys, key, "left_anti")
-            rows = self.table.conform(staying).union(rows)
+            suspects, others = key_filter.split(self.table.conform(self._scan(rewritten)))
+            rows = others.unionByName(suspects.join(keys, key, "left_anti")).union(rows)
         self._store(rows, self._without(self._entries(), rewritten), batch)
         self._join_small_files()
 

@@ -16,6 +16,7 @@ from erario.operators.groups import with_group_aggregates
 from erario.plans import budgets, currency, current_ledger, etl, exploration, line_checks, reports
 from erario.plans.books import Books
 from erario.plans.incremental import DayRange
+from erario.sources.warehouse import Table, Warehouse
 from erario.streaming import ingestion
 from tests.building import add_rows, load, raw_line, write_books
 from tests.comparing import in_any_order
@@ -30,6 +31,22 @@ def final_plan_of(table) -> str:
     return plan_of(table).partition("== Initial Plan ==")[0]
 
 
+def shuffled_rows(table) -> int:
+    """Compute ``table``, and count the rows that its shuffles write."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        children = node.children()
+        count = sum(below(children.apply(at)) for at in range(children.size()))
+        if node.nodeName() == "Exchange":
+            count += node.metrics().apply("shuffleRecordsWritten").value()
+        return count
+
+    table.collect()
+    return below(table._jdf.queryExecution().executedPlan().executedPlan())
+
+
 @pytest.fixture(autouse=True)
 def whole_plans(configured):
     configured(
@@ -182,3 +199,20 @@ def test_a_month_of_many_loads_is_written_by_several_tasks(spark, tmp_path, many
     stored = ingestion.stream_trusted_lines(spark, write_books(tmp_path, raw_expenses=lines * 2))
     assert stored.count() == 10
     assert len(stored.inputFiles()) > 1
+
+
+def test_a_merge_does_not_shuffle_the_rows_that_stay(spark, output_root, as_if_large, monkeypatch):
+    yearly = Table("zone", "yearly", "Merged.", "id int, year int", "year", key=("id", "year"))
+    table = Warehouse(spark, output_root).open(yearly)
+    numbers = spark.range(5000).withColumn("year", F.lit(2020))
+    table.upsert(numbers)
+    moved, write = [], DataFrameWriter.parquet
+
+    def count_and_write(writer, *arguments, **options):
+        moved.append(shuffled_rows(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_and_write)
+    table.upsert(numbers.where("id = 7"))
+    assert table.read().count() == 5000
+    assert 0 < sum(moved) < 50
