@@ -216,3 +216,9 @@ def test_a_merge_does_not_shuffle_the_rows_that_stay(spark, output_root, as_if_l
     table.upsert(numbers.where("id = 7"))
     assert table.read().count() == 5000
     assert 0 < sum(moved) < 50
+
+
+def test_the_quarantine_sorts_no_lines_and_screens_them_once(spark, odd_dir, writes):
+    assert not line_checks.quarantine_bad_lines(spark, odd_dir).isEmpty()
+    assert not any("Sort" in plan or options.get("partitionBy") for _, plan, options in writes)
+    assert sum("raw_expenses.parquet" in plan for _, plan, _ in writes) == 1
