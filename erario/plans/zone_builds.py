@@ -212,7 +212,8 @@ def dedupe_raw_zone(
 ) -> DataFrame:
     """Write new raw tables without the rows that retried loads stored twice.
 
-    Equal content under another load or line number is another record, and stays.
+    Equal content under another load or line number is another record, and stays. Pages without
+    repeats are copied by the task that reads them, with no shuffle.
     """
     books, warehouse = Books(spark, data_dir), Warehouse(spark, output_root)
 

@@ -13,6 +13,7 @@ from erario import EXPENSES, cli
 from erario.models import anomalies
 from erario.operators.exports import export_lines
 from erario.operators.groups import with_group_aggregates
+from erario.operators.repeats import without_repeats
 from erario.plans import budgets, currency, current_ledger, etl, exploration, line_checks, reports
 from erario.plans.books import Books
 from erario.plans.incremental import DayRange
@@ -222,3 +223,11 @@ def test_the_quarantine_sorts_no_lines_and_screens_them_once(spark, odd_dir, wri
     assert not line_checks.quarantine_bad_lines(spark, odd_dir).isEmpty()
     assert not any("Sort" in plan or options.get("partitionBy") for _, plan, options in writes)
     assert sum("raw_expenses.parquet" in plan for _, plan, _ in writes) == 1
+
+
+def test_only_pages_with_repeats_are_gathered(spark, tmp_path):
+    lines = [raw_line(n // 1000, n % 1000, "1 - A", "x", "1") for n in range(5000)]
+    raw = Books(spark, write_books(tmp_path, raw_expenses=lines + lines[:3])).raw()
+    kept = without_repeats(raw, page_lines=1).collect()
+    assert sorted((row.load_id, row.line_no) for row in kept) == [line[:2] for line in lines]
+    assert [(row.load_id, row.line_no) for row in kept[:-3]] == [line[:2] for line in lines[3:]]
