@@ -45,9 +45,10 @@ def require_reports(files: DataFrame) -> None:
 def in_force(lines: DataFrame, loads: DataFrame) -> DataFrame:
     """The lines, or sums per load, of each report's latest load, with its unit, month and year.
 
-    Lines of superseded and unlogged loads are left out.
+    Lines of superseded and unlogged loads are left out. A task holds only its share of the loads,
+    and the lines pass through it unsorted.
     """
-    current = lines.join(latest_exports(loads).drop("exported_at"), LOAD_KEY)
+    current = lines.join(latest_exports(loads).drop("exported_at").hint("shuffle_hash"), LOAD_KEY)
     return current.withColumn("fiscal_year", F.year("fiscal_month"))
 
 

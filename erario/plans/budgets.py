@@ -100,9 +100,11 @@ def budget_rollup(spark: SparkSession, data_dir: str, *, rate: Decimal = FIXED_R
     """
     books = Books(spark, data_dir, rate)
     columns = ["fiscal_year", "unit_kind", "unit_id", "source_name"]
+    # Shuffling to the units puts the finest sums and the levels into different tasks' memory.
+    kinds = books.units().select("unit_id", "unit_kind").hint("shuffle_hash")
     finest = (
         books.current_sums("fiscal_year", "unit_id", "source_name")
-        .join(books.units().select("unit_id", "unit_kind"), "unit_id", "left")
+        .join(kinds, "unit_id", "left")
         .withColumn("counted_unit", F.col("unit_id"))
     )
     left_out = F.array(*[F.grouping(column) == 1 for column in columns])

@@ -231,3 +231,8 @@ def test_only_pages_with_repeats_are_gathered(spark, tmp_path):
     kept = without_repeats(raw, page_lines=1).collect()
     assert sorted((row.load_id, row.line_no) for row in kept) == [line[:2] for line in lines]
     assert [(row.load_id, row.line_no) for row in kept[:-3]] == [line[:2] for line in lines[3:]]
+
+
+def test_lines_meet_their_loads_unsorted(spark, restated_dir, as_if_large):
+    plan = final_plan_of(budgets.budget_rollup(spark, restated_dir))
+    assert not re.search(r"Sort \[.*load_id|SortMergeJoin", plan)
