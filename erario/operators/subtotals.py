@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from erario.functions.money import dollar_total, parse_cents, to_dollars, total_or_zero
 from erario.functions.text import SUBTOTAL_MARKER, is_line_item
 from erario.ledgers import LINE_KEY, LOAD_KEY
+from erario.operators.key_filters import KeyFilter
 from erario.operators.repeats import PAGE_LINES, without_repeats
-from erario.sources.scratch import materialize
 
 _SECTION = ["load_id", "ledger", "source_label"]
 
@@ -43,15 +43,11 @@ def _rows_to_compare(raw: DataFrame) -> DataFrame:
     """The subtotals and bookings of the sections that have a subtotal, which few do."""
     item = F.col("item")
     is_subtotal = item.startswith(SUBTOTAL_MARKER)
-    # A hash keeps the list of sections small. If it lets another section in, no harm is done.
-    hashed = raw.withColumn("section", F.xxhash64(*_SECTION))
-    sections = materialize(hashed.where(is_subtotal).select("section").distinct())
-    return (
-        hashed.where(is_subtotal | is_line_item(item))
-        .withColumn("is_subtotal", is_subtotal)
-        .join(sections, "section", "left_semi")
-        .select(*LINE_KEY, "source_label", "is_subtotal", parse_cents("amount_text").alias("cents"))
-    )
+    # If the filter lets another section in, no harm is done: no subtotal closes its lines.
+    sections = KeyFilter.of(raw.where(is_subtotal), _SECTION).stored()
+    rows, _ = sections.split(raw.where(is_subtotal | is_line_item(item)))
+    cents = parse_cents("amount_text").alias("cents")
+    return rows.select(*LINE_KEY, "source_label", is_subtotal.alias("is_subtotal"), cents)
 
 
 def _close_within_pages(rows: DataFrame) -> DataFrame:

@@ -236,3 +236,9 @@ def test_only_pages_with_repeats_are_gathered(spark, tmp_path):
 def test_lines_meet_their_loads_unsorted(spark, restated_dir, as_if_large):
     plan = final_plan_of(budgets.budget_rollup(spark, restated_dir))
     assert not re.search(r"Sort \[.*load_id|SortMergeJoin", plan)
+
+
+def test_sections_without_a_subtotal_are_not_shuffled(spark, restated_dir, as_if_large):
+    lines = [raw_line(99, n, "1 - A", "x", "1") for n in range(5000)]
+    add_rows(restated_dir, "raw_expenses", lines)
+    assert 0 < shuffled_rows(line_checks.check_subtotals(spark, restated_dir)) < 200
