@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from erario.functions.bits import WORD_BITS, bit_of, word_of
+from erario.operators.groups import join_group_facts
 from erario.operators.quantiles import BandedValues, nearest_rank
 from erario.sources.scratch import materialize
 
@@ -103,17 +105,30 @@ def _moments(histogram: DataFrame, key: Sequence[str]) -> DataFrame:
 def last_rows(rows: DataFrame, group: Sequence[str], position: str, count: int) -> DataFrame:
     """The distinct rows at the ``count`` greatest positions of each group.
 
-    Every input partition is first cut down on its own, so a huge group, or a row with a huge
-    number of copies, reaches no single task whole.
+    Positions are whole numbers, and null is the least. They alone decide where each group's end
+    begins, so the rows are only filtered and never sorted. A huge group, or a row with a huge
+    number of copies, reaches no single task whole. Reads ``rows`` twice.
     """
-    from_the_end = F.desc(position)
-    local_rank = F.dense_rank().over(Window.partitionBy(*group, "_part").orderBy(from_the_end))
-    rank = F.dense_rank().over(Window.partitionBy(*group).orderBy(from_the_end))
-    contenders = (
-        rows.withColumn("_part", F.spark_partition_id())
-        .withColumn("_rank", local_rank)
-        .where(F.col("_rank") <= count)
-        .distinct()
+    if count < 1:
+        return rows.limit(0)
+    starts = _tail_starts(rows, group, position, count).hint("shuffle_hash")
+    is_last = F.isnull("_start") | (F.col(position) >= F.col("_start"))
+    return join_group_facts(rows, starts, group, "left").where(is_last).drop("_start").distinct()
+
+
+def _tail_starts(rows: DataFrame, group: Sequence[str], position: str, count: int) -> DataFrame:
+    """The ``count``-th greatest distinct position of each group that has so many."""
+    place, held, wanted = F.col(position), F.bit_count("_bits"), F.col("_wanted")
+    from_the_end = Window.partitionBy(*group).orderBy(F.desc("_word"))
+    so_far = F.sum(held).over(from_the_end.rowsBetween(Window.unboundedPreceding, 0))
+    highest_first = F.lit(list(reversed(range(WORD_BITS))))
+    taken = F.filter(highest_first, lambda bit: F.getbit("_bits", bit) == 1)
+    start = F.col("_word") * WORD_BITS + F.get(taken, (wanted - 1).cast("int"))
+    return (
+        rows.where(place.isNotNull())
+        .groupBy(*group, word_of(place).alias("_word"))
+        .agg(F.bit_or(bit_of(place)).alias("_bits"))
+        .withColumns({"_rank": F.row_number().over(from_the_end), "_wanted": count - so_far + held})
+        .where((F.col("_rank") <= count) & wanted.between(1, held))
+        .select(*group, start.alias("_start"))
     )
-    last = contenders.withColumn("_rank", rank).where(F.col("_rank") <= count)
-    return last.select(*rows.columns).distinct()

@@ -242,3 +242,8 @@ def test_sections_without_a_subtotal_are_not_shuffled(spark, restated_dir, as_if
     lines = [raw_line(99, n, "1 - A", "x", "1") for n in range(5000)]
     add_rows(restated_dir, "raw_expenses", lines)
     assert 0 < shuffled_rows(line_checks.check_subtotals(spark, restated_dir)) < 200
+
+
+def test_the_ends_of_loads_are_found_without_sorting_their_lines(spark, restated_dir, as_if_large):
+    plan = final_plan_of(exploration.preview_trusted_tail(spark, restated_dir))
+    assert not re.search(r"Sort \[.*line_no|SortMergeJoin", plan)
